@@ -173,19 +173,23 @@ class Dashboard:
     def __init__(self, store: Store):
         self._store = store
 
-    def ask(self, tile: Tile) -> DataFrame:
-        """One row per group of the tile, with a column per measure."""
+    def ask(self, tile: Tile, page_filters: Filters | None = None) -> DataFrame:
+        """One row per group of the tile, with a column per measure.
+
+        `page_filters` narrow the tile further, as far as its subject has their dimensions.
+        """
         subject = SUBJECTS[tile.subject]
+        shared = {name: allowed for name, allowed in (page_filters or {}).items() if name in subject.dimensions}
         rows = subject.prepare(self._store.read(subject.table))
-        if {*tile.by, *tile.filters} - set(rows.columns):
+        if {*tile.by, *tile.filters, *shared} - set(rows.columns):
             rows = _with_hazard(rows, self._store)
-        for dimension, allowed in tile.filters.items():
+        for dimension, allowed in (*tile.filters.items(), *shared.items()):
             rows = rows.where(_condition(dimension, allowed))
         answer = summarize(rows, *tile.by, **{name: subject.measures[name] for name in tile.measures})
         return answer if tile.top is None else answer.orderBy(F.desc(tile.measures[0]), *tile.by).limit(tile.top)
 
     def page(self, filters: Filters | None = None, tiles: Iterable[str] = TILES) -> DataFrame:
-        """The standard tiles as one table of figures. A filter applies to every tile whose subject has its dimension."""
+        """The standard tiles under common filters, as one table with a row per figure."""
         filters = filters or {}
         if unknown := set(filters).difference(*(subject.dimensions for subject in SUBJECTS.values())):
             raise ValueError(f"no tile can be filtered by {sorted(unknown)}")
@@ -199,9 +203,8 @@ class Dashboard:
 
     def _figures(self, name: str, filters: Filters) -> DataFrame:
         tile = TILES[name]
-        tile = tile.where(**{key: value for key, value in filters.items() if key in SUBJECTS[tile.subject].dimensions})
         cell = ", ".join(f"concat('{key}=', coalesce(string({key}), '(unknown)'))" for key in tile.by) or "'all'"
         figures = ", ".join(f"'{measure}', CAST({measure} AS decimal(38,2))" for measure in tile.measures)
-        return self.ask(tile).selectExpr(
+        return self.ask(tile, filters).selectExpr(
             f"'{name}' AS tile", f"concat_ws(', ', {cell}) AS cell", f"stack({len(tile.measures)}, {figures}) AS (measure, figure)"
         )

@@ -93,7 +93,8 @@ def check_storage(stock: DataFrame, bins: DataFrame, declarations: DataFrame, ru
         _under_each_name(join_skewed(placed, items, ["wh_id", "sprid"])),
         *BIN,
         "hazard_class",
-        item_count="count(*)",
+        all_items="count(*)",
+        item_count="count_if(bin_count = 1)",
         units="sum(units) FILTER (WHERE bin_count = 1)",
         hazmat_weight="sum(units * weight) FILTER (WHERE bin_count = 1)",
     )
@@ -128,7 +129,7 @@ def _over_limit(amounts: DataFrame, limits: Mapping[str, float]) -> DataFrame:
 
 def _incompatible(in_bins: DataFrame, rules: StorageRules) -> DataFrame:
     """Test each bin's classes, of which there are fewer than a hundred, against the list of rules."""
-    bins = summarize(in_bins, *BIN, held="map_from_entries(collect_list(struct(hazard_class, item_count)))")
+    bins = summarize(in_bins, *BIN, held="map_from_entries(collect_list(struct(hazard_class, all_items)))")
     pairs = f"CAST(array({', '.join(f'array{pair}' for pair in rules.pairs)}) AS array<array<string>>)"
     broken = f"filter({pairs}, pair -> map_contains_key(held, pair[0]) AND map_contains_key(held, pair[1]))"
     return (

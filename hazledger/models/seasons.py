@@ -20,8 +20,9 @@ def season_profiles(shipping: DataFrame, min_picks: int) -> DataFrame:
 
 def season_clusters(shipping: DataFrame, min_picks: int = 24, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Cluster the profiles by k-means. The tightest of several seeded starts wins, as one can settle on outliers."""
-    profiles, (items,) = materialize_and_measure(season_profiles(shipping, min_picks), "profiles", "count(*)")
-    if not items:
+    profiles = season_profiles(shipping, min_picks)
+    profiles, (varied,) = materialize_and_measure(profiles, "profiles", "min(profile) != max(profile)")
+    if not varied:
         return profiles.selectExpr("*", "0 AS cluster")
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=40, tol=0.001)

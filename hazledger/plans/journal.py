@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 
+from py4j.protocol import Py4JJavaError
+
 from hazledger.settings import Settings
 from hazledger.sources import files
 from hazledger.sources.store import Store, Table
@@ -41,7 +43,7 @@ class Journal:
     def _load(self) -> dict[str, str | None]:
         try:
             record = json.loads(files.read_text(self._store.spark, self._path) or "{}")
-        except json.JSONDecodeError:
+        except (json.JSONDecodeError, Py4JJavaError):
             return {}
         return record["finished"] if record.get("settings") == self._settings else {}
 

@@ -63,7 +63,7 @@ class Feeds:
     """Starts feeds from the log files at `log_path`. Each method returns the table that its feed maintains."""
 
     def __init__(self, log_path: str, reports: Reports, runner: Runner):
-        reports.sources.check(["tran_log", "hazmat_classification"])
+        reports.sources.check(["hazmat_classification"])
         self._picks = runner.read_log(log_path).where(is_pick(reports.settings))
         self._reports = reports
         self._runner = runner

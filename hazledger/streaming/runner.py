@@ -6,10 +6,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hazledger.sources.schemas import SOURCE_COLUMNS, Columns, ddl
+from hazledger.sources.schemas import SOURCE_COLUMNS, Columns, conform, ddl
 from hazledger.sources.store import Store, Table
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -29,9 +30,17 @@ class Runner:
 
     def read_log(self, path: str) -> DataFrame:
         """The movement log at `path`, a Parquet file or a folder of them, as a stream."""
+        columns = SOURCE_COLUMNS["tran_log"]
+        present = self.store.spark.read.option("recursiveFileLookup", True)
+        try:
+            conform(present.parquet(path), columns, "tran_log")
+        except AnalysisException as error:
+            # A folder in which nothing has arrived yet has no schema to check.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         folder, _, name = path.rstrip("/").rpartition("/")
         # A file stream refuses the plain path of a file, but takes a pattern that matches it.
-        return self._read_files(f"{folder or '.'}/{{{name}}}", SOURCE_COLUMNS["tran_log"])
+        return self._read_files(f"{folder or '.'}/{{{name}}}", columns)
 
     def read_table(self, table: Table) -> DataFrame:
         """The rows of a table that is only ever appended to, as a stream, without its folder column."""
