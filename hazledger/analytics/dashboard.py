@@ -48,7 +48,9 @@ def _with_hazard(rows: DataFrame, store: Store) -> DataFrame:
 
 
 def _stocked(rows: DataFrame) -> DataFrame:
-    renamed = rows.withColumnsRenamed({"SprID": "item", "SprPrSKU": "product", "SprOwnerSuID": "supplier", "location_id": "bin"})
+    renamed = rows.withColumnsRenamed(
+        {"SprID": "item", "SprPrSKU": "product", "SprOwnerSuID": "supplier", "location_id": "bin"}
+    )
     return renamed.withColumn("warehouse", padded_warehouse("WHID"))
 
 
@@ -87,7 +89,12 @@ SUBJECTS = {
         tables.QUANTITY_ON_HAND,
         _stocked,
         ("warehouse", "supplier", "product", "item", *HAZARD),
-        {"units": "sum(QtyInWarehouse)", "available_units": "sum(QtyAvailable)", "stock_value": "sum(Value)", "items": "count(DISTINCT item)"},
+        {
+            "units": "sum(QtyInWarehouse)",
+            "available_units": "sum(QtyAvailable)",
+            "stock_value": "sum(Value)",
+            "items": "count(DISTINCT item)",
+        },
     ),
     "bins": Subject(
         tables.INVENTORY_BY_LOCATION,
@@ -206,5 +213,7 @@ class Dashboard:
         cell = ", ".join(f"concat('{key}=', coalesce(string({key}), '(unknown)'))" for key in tile.by) or "'all'"
         figures = ", ".join(f"'{measure}', CAST({measure} AS decimal(38,2))" for measure in tile.measures)
         return self.ask(tile, filters).selectExpr(
-            f"'{name}' AS tile", f"concat_ws(', ', {cell}) AS cell", f"stack({len(tile.measures)}, {figures}) AS (measure, figure)"
+            f"'{name}' AS tile",
+            f"concat_ws(', ', {cell}) AS cell",
+            f"stack({len(tile.measures)}, {figures}) AS (measure, figure)",
         )

@@ -77,4 +77,5 @@ def frequent_items(picks: DataFrame, declarations: DataFrame, min_share: float =
     )
     items = whole.selectExpr("inline(top) AS (item_number, approx_picks)", "total_picks")
     frequent = items.where(F.col("approx_picks") >= 0.9 * min_share * F.col("total_picks"))
-    return tag_hazmat(frequent, declarations, "item_number").selectExpr(*items.columns, "hazmat_sprid IS NOT NULL AS is_hazmat")
+    tagged = tag_hazmat(frequent, declarations, "item_number")
+    return tagged.selectExpr(*items.columns, "hazmat_sprid IS NOT NULL AS is_hazmat")

@@ -23,7 +23,9 @@ def _class_periods(declarations: DataFrame) -> DataFrame:
         valid_from="if(bool_or(loaded_at IS NULL), NULL, min(loaded_at))",
     )
     so_far = firsts.selectExpr("sprid", "valid_from", f"max(hazard_class) OVER {_IN_TIME} AS hazard_class")
-    starts = summarize(so_far, "sprid", "hazard_class", valid_from="if(bool_or(valid_from IS NULL), NULL, min(valid_from))")
+    starts = summarize(
+        so_far, "sprid", "hazard_class", valid_from="if(bool_or(valid_from IS NULL), NULL, min(valid_from))"
+    )
     return starts.selectExpr("sprid", "valid_from", f"lead(valid_from) OVER {_IN_TIME} AS valid_to", "hazard_class")
 
 

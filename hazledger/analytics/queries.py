@@ -77,11 +77,23 @@ def shared_bin_groups(spark: SparkSession, data_dir: str, settings: Settings = P
     return bins.shared_bin_groups(Reports.from_folder(spark, data_dir, settings).locations)
 
 
+def _site_rules(rules: dict | None) -> segregation.StorageRules:
+    return segregation.StorageRules(**rules) if rules else segregation.EXAMPLE_RULES
+
+
 def storage_segregation_check(spark: SparkSession, data_dir: str, rules: dict | None = None) -> DataFrame:
     """Bins and warehouses that break the storage rules. Option: rules, with the fields of StorageRules."""
     reports = Reports.from_folder(spark, data_dir)
-    site_rules = segregation.StorageRules(**rules) if rules else segregation.EXAMPLE_RULES
-    return segregation.check_storage(reports.stock, hazmat_bins(reports.sources), reports.declarations, site_rules)
+    all_bins = hazmat_bins(reports.sources)
+    return segregation.check_storage(reports.stock, all_bins, reports.declarations, _site_rules(rules))
+
+
+def incompatible_order_contents(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, rules: dict | None = None
+) -> DataFrame:
+    """Orders that combine hazard classes which must be kept apart. Option: rules."""
+    reports = Reports.from_folder(spark, data_dir, settings)
+    return segregation.check_orders(reports.shipping, reports.declarations, _site_rules(rules))
 
 
 def monthly_warehouse_shipments(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -133,7 +145,9 @@ def co_shipped_item_pairs(spark: SparkSession, data_dir: str, settings: Settings
     return orders.co_shipped_pairs(reports.shipping, reports.declarations, **options)
 
 
-def unusual_pick_quantities(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: float) -> DataFrame:
+def unusual_pick_quantities(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: float
+) -> DataFrame:
     """Picks far above their item's median quantity. Option: factor."""
     return orders.unusual_quantities(Reports.from_folder(spark, data_dir, settings).shipping, **options)
 
@@ -153,7 +167,9 @@ def approx_order_size_quantiles(spark: SparkSession, data_dir: str, settings: Se
     return estimates.order_size_quantiles(Reports.from_folder(spark, data_dir, settings).shipping)
 
 
-def approx_frequent_items(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: float) -> DataFrame:
+def approx_frequent_items(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: float
+) -> DataFrame:
     """The items that dominate picking in the raw log. Option: min_share."""
     sources = Sources.from_folder(spark, data_dir)
     picks = sources["tran_log"].where(is_pick(settings))
@@ -205,7 +221,9 @@ def stock_value_by_supplier_family(spark: SparkSession, data_dir: str) -> DataFr
     return suppliers.family_stock(reports.sources["catalog_supplier"], reports.stock)
 
 
-def dashboard_ad_hoc_queries(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: object) -> DataFrame:
+def dashboard_ad_hoc_queries(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: object
+) -> DataFrame:
     """Publish the five tables to a scratch folder and answer the dashboard's tiles. Options: filters, tiles."""
     store = Store.open(spark)
     refresh(Reports.from_folder(spark, data_dir, settings), store)

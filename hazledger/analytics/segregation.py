@@ -1,4 +1,4 @@
-"""A check of storage against a site's rules on keeping hazard classes apart and within permitted amounts."""
+"""Checks of storage and orders against a site's rules on keeping hazard classes apart and within permitted amounts."""
 
 from __future__ import annotations
 
@@ -52,7 +52,9 @@ class StorageRules:
     @property
     def pairs(self) -> list[tuple[str, str]]:
         """Each forbidden pair once, the lesser class first."""
-        return sorted({(min(one, other), max(one, other)) for one, others in self.keep_apart.items() for other in others})
+        return sorted(
+            {(min(one, other), max(one, other)) for one, others in self.keep_apart.items() for other in others}
+        )
 
 
 # A starting point in the manner of common segregation charts. Real rules come from a site's own permit.
@@ -66,12 +68,24 @@ EXAMPLE_RULES = StorageRules(
         "5": ("6.1", "8"),
         "5.1": ("5.2",),
     },
-    warehouse_limits={"1": 500, "2.1": 3000, "2.3": 200, "3": 10_000, "4": 5000, "5.1": 4000, "5.2": 1000, "6.1": 2000, "8": 10_000},
+    warehouse_limits={
+        "1": 500,
+        "2.1": 3000,
+        "2.3": 200,
+        "3": 10_000,
+        "4": 5000,
+        "5.1": 4000,
+        "5.2": 1000,
+        "6.1": 2000,
+        "8": 10_000,
+    },
     bin_limits={"1": 100, "2.1": 500, "2.3": 50, "3": 1000, "4": 500, "5": 250, "6.1": 250},
 )
 
 
-def check_storage(stock: DataFrame, bins: DataFrame, declarations: DataFrame, rules: StorageRules = EXAMPLE_RULES) -> DataFrame:
+def check_storage(
+    stock: DataFrame, bins: DataFrame, declarations: DataFrame, rules: StorageRules = EXAMPLE_RULES
+) -> DataFrame:
     """One row per finding, among items that are in stock. `bins` has the bins of all warehouses.
 
     - 'incompatible_in_bin': a bin holds two classes that must be kept apart.
@@ -100,9 +114,11 @@ def check_storage(stock: DataFrame, bins: DataFrame, declarations: DataFrame, ru
     )
     in_bins = materialize(in_bins, "bin-classes")
     amounts = {"item_count": "count(*)", "units": "sum(units)"}
-    in_warehouses = summarize(_under_each_name(items), "wh_id", "hazard_class", **amounts, hazmat_weight="sum(units * weight)")
+    in_warehouses = summarize(
+        _under_each_name(items), "wh_id", "hazard_class", **amounts, hazmat_weight="sum(units * weight)"
+    )
     findings = {
-        "incompatible_in_bin": _incompatible(in_bins, rules),
+        "incompatible_in_bin": _incompatible(in_bins, BIN, rules),
         "bin_over_limit": _over_limit(in_bins, rules.bin_limits),
         "warehouse_over_limit": _over_limit(in_warehouses, rules.warehouse_limits),
         "not_checkable": summarize(items.where("declared IS NULL OR weight IS NULL"), "wh_id", **amounts),
@@ -111,6 +127,15 @@ def check_storage(stock: DataFrame, bins: DataFrame, declarations: DataFrame, ru
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled).select(*FINDING)
 
 
+def check_orders(shipping: DataFrame, declarations: DataFrame, rules: StorageRules = EXAMPLE_RULES) -> DataFrame:
+    """Orders for which one warehouse picked classes that must be kept apart, and so need separate parcels."""
+    order = ("order_number", "Warehouse")
+    cleaned = declarations.select("sprid", normalized_class("hazard_class").alias("declared"))
+    lines = summarize(shipping, *order, "item_number", units="sum(tran_qty)").where("units > 0")
+    classed = _under_each_name(with_item_attributes(lines, cleaned, "item_number", "declared"))
+    return _incompatible(summarize(classed, *order, "hazard_class", all_items="count(*)"), order, rules)
+
+
 def _under_each_name(items: DataFrame) -> DataFrame:
     """Repeat classed items under each name that a rule can know them by: '4.2' is also '4'."""
     names = "array_distinct(array(declared, substring_index(declared, '.', 1)))"
@@ -127,13 +152,12 @@ def _over_limit(amounts: DataFrame, limits: Mapping[str, float]) -> DataFrame:
     return limited.where("hazmat_weight > weight_limit")
 
 
-def _incompatible(in_bins: DataFrame, rules: StorageRules) -> DataFrame:
-    """Test each bin's classes, of which there are fewer than a hundred, against the list of rules."""
-    bins = summarize(in_bins, *BIN, held="map_from_entries(collect_list(struct(hazard_class, all_items)))")
+def _incompatible(classes: DataFrame, place: Sequence[str], rules: StorageRules) -> DataFrame:
+    """Test the classes of each bin or order, of which there are fewer than a hundred, against the rules."""
+    places = summarize(classes, *place, held="map_from_entries(collect_list(struct(hazard_class, all_items)))")
     pairs = f"CAST(array({', '.join(f'array{pair}' for pair in rules.pairs)}) AS array<array<string>>)"
     broken = f"filter({pairs}, pair -> map_contains_key(held, pair[0]) AND map_contains_key(held, pair[1]))"
-    return (
-        bins.where("size(held) > 1")
-        .selectExpr(*BIN, "held", f"explode({broken}) AS pair")
-        .selectExpr(*BIN, "pair[0] AS hazard_class", "pair[1] AS other_class", "held[pair[0]] + held[pair[1]] AS item_count")
+    found = places.where("size(held) > 1").selectExpr("*", f"explode({broken}) AS pair")
+    return found.selectExpr(
+        *place, "pair[0] AS hazard_class", "pair[1] AS other_class", "held[pair[0]] + held[pair[1]] AS item_count"
     )

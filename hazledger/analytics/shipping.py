@@ -91,7 +91,9 @@ def rolling_volume(shipping: DataFrame, settings: Settings) -> DataFrame:
     order_days = summarize(shipping, "Warehouse", "order_number", "start_date", units="sum(coalesce(tran_qty, 0))")
     next_day = "lead(start_date) OVER (PARTITION BY Warehouse, order_number ORDER BY start_date)"
     stays = order_days.selectExpr("*", f"least({next_day}, date_add(start_date, {span})) AS end_date")
-    steps = stays.selectExpr("Warehouse", "stack(2, start_date, units, 1L, end_date, 0L, -1L) AS (start_date, units, step)")
+    steps = stays.selectExpr(
+        "Warehouse", "stack(2, start_date, units, 1L, end_date, 0L, -1L) AS (start_date, units, step)"
+    )
     changes = summarize(steps, "Warehouse", "start_date", units="sum(units)", step="sum(step)")
 
     # Each day with a change also stands for the quiet days before it; a warehouse's last, for those after.
@@ -100,7 +102,10 @@ def rolling_volume(shipping: DataFrame, settings: Settings) -> DataFrame:
     last = F.greatest("start_date", F.when(F.lead("start_date").over(by_day).isNull(), F.lit(settings.run_date)))
     days = changes.withColumn("days", F.sequence(first, last)).selectExpr("*", "explode(days) AS day")
     series = days.selectExpr(
-        "Warehouse", "day AS start_date", "if(day = start_date, units, 0) AS units", "if(day = start_date, step, 0) AS step"
+        "Warehouse",
+        "day AS start_date",
+        "if(day = start_date, units, 0) AS units",
+        "if(day = start_date, step, 0) AS step",
     )
     rolling = series.select(
         "Warehouse",
@@ -114,7 +119,9 @@ def rolling_volume(shipping: DataFrame, settings: Settings) -> DataFrame:
 
 def top_items(shipping: DataFrame, declarations: DataFrame, per_class: int = 10) -> DataFrame:
     """The most shipped items of each hazard class in each month."""
-    monthly = summarize(shipping, "tran_date", "item_number", units="sum(tran_qty)", order_count="count(DISTINCT order_number)")
+    monthly = summarize(
+        shipping, "tran_date", "item_number", units="sum(tran_qty)", order_count="count(DISTINCT order_number)"
+    )
     classed = with_item_attributes(monthly.where("units > 0"), declarations, "item_number", "hazard_class")
     best = top_k(classed, ["tran_date", "hazard_class"], [F.desc("units"), "item_number"], per_class, "item_rank")
     return best.select("tran_date", "hazard_class", "item_rank", "item_number", "units", "order_count")

@@ -1,5 +1,6 @@
 -- The figures of the dashboard's standard tiles, without filters.
--- uses: quantity_on_hand, inventory_by_location, shipping_details, order_hazmat_totals, supplier_details, item_attributes
+-- uses: quantity_on_hand, inventory_by_location, shipping_details, supplier_details
+-- uses: order_hazmat_totals, item_attributes
 WITH hazards AS (SELECT * FROM item_attributes SEMI JOIN quantity_on_hand USING (sprid)),
 stock AS (
     SELECT *, if(length(WHID) = 1, '0' || WHID, WHID) AS site FROM quantity_on_hand JOIN hazards USING (SprID)
@@ -20,7 +21,8 @@ tiles(tile, cell, measures, figures) AS (
     SELECT 'flammable_liquids', 'hazard_class=3, warehouse=' || site, ['units'], [sum(QtyInWarehouse)::BIGINT]
     FROM stock WHERE hazard_class = '3' GROUP BY site
     UNION ALL
-    (SELECT 'largest_owners', 'supplier=' || coalesce(SprOwnerSuID::VARCHAR, '(unknown)'), ['stock_value'], [sum("Value")]
+    (SELECT 'largest_owners', 'supplier=' || coalesce(SprOwnerSuID::VARCHAR, '(unknown)'),
+            ['stock_value'], [sum("Value")]
      FROM stock GROUP BY SprOwnerSuID ORDER BY sum("Value") DESC NULLS LAST, SprOwnerSuID NULLS FIRST LIMIT 10)
     UNION ALL
     SELECT 'bins_by_warehouse', 'warehouse=' || if(length(WHID) = 1, '0' || WHID, WHID), ['bins'],

@@ -7,7 +7,8 @@ WITH monthly AS (
     GROUP BY ALL
 )
 SELECT tran_date, hazard_class,
-       (row_number() OVER (PARTITION BY tran_date, hazard_class ORDER BY units DESC, item_number))::INTEGER AS item_rank,
+       (row_number() OVER (PARTITION BY tran_date, hazard_class ORDER BY units DESC, item_number))::INTEGER
+           AS item_rank,
        item_number, units, order_count
 FROM monthly
 WHERE units > 0

@@ -21,7 +21,12 @@ from hazledger.settings import Settings
 def item_stock(stock: DataFrame) -> DataFrame:
     """One row per warehouse and item, across owners and prices."""
     return summarize(
-        stock, "WHID", "SprID", units="sum(QtyInWarehouse)", available_units="sum(QtyAvailable)", stock_value="sum(Value)"
+        stock,
+        "WHID",
+        "SprID",
+        units="sum(QtyInWarehouse)",
+        available_units="sum(QtyAvailable)",
+        stock_value="sum(Value)",
     )
 
 
@@ -40,7 +45,9 @@ def by_warehouse_and_class(stock: DataFrame, declarations: DataFrame) -> DataFra
 
 def weight_by_un_number(stock: DataFrame, declarations: DataFrame) -> DataFrame:
     """Each warehouse's register: units and hazardous weight per UN number and packing group."""
-    items = with_item_attributes(item_stock(stock), declarations, "SprID", "un_id_number", "packing_group", "haz_mat_weight")
+    items = with_item_attributes(
+        item_stock(stock), declarations, "SprID", "un_id_number", "packing_group", "haz_mat_weight"
+    )
     return summarize(
         items.withColumn("weight", usable_weight("haz_mat_weight")),
         "WHID",

@@ -31,7 +31,8 @@ def scorecard(suppliers: DataFrame, stock: DataFrame, shipping: DataFrame) -> Da
     item_units = summarize(shipping, F.col("item_number").alias("SprID"), units="sum(tran_qty)")
     items = join_skewed(offers.select("SupplierID", "SprID").distinct(), item_units, "SprID")
     picked = summarize(items, "SupplierID", picked_units="sum(units)")
-    return card.join(owned, "SupplierID", "left").join(picked, "SupplierID", "left").fillna(0, ["owned_units", "picked_units"])
+    card = card.join(owned, "SupplierID", "left").join(picked, "SupplierID", "left")
+    return card.fillna(0, ["owned_units", "picked_units"])
 
 
 def products_by_country_and_class(suppliers: DataFrame) -> DataFrame:
@@ -68,11 +69,12 @@ def non_live_stock(stock: DataFrame, products: DataFrame, live_status: str) -> D
         prstatusname="max(prstatusname)",
         Status_Reason="max(Status_Reason)",
     )
-    held = summarize(stock.where("SprPrSKU IS NOT NULL"), "SprPrSKU", "WHID", units="sum(QtyInWarehouse)", stock_value="sum(Value)")
-    return (
-        join_skewed(held, statuses, "SprPrSKU", "left")
-        .where("live IS NOT TRUE")
-        .selectExpr("SprPrSKU", "WHID", "live IS NOT NULL AS in_catalog", "prstatusname", "Status_Reason", "units", "stock_value")
+    held = summarize(
+        stock.where("SprPrSKU IS NOT NULL"), "SprPrSKU", "WHID", units="sum(QtyInWarehouse)", stock_value="sum(Value)"
+    )
+    not_live = join_skewed(held, statuses, "SprPrSKU", "left").where("live IS NOT TRUE")
+    return not_live.selectExpr(
+        "SprPrSKU", "WHID", "live IS NOT NULL AS in_catalog", "prstatusname", "Status_Reason", "units", "stock_value"
     )
 
 
@@ -80,7 +82,9 @@ def parent_links(accounts: DataFrame) -> DataFrame:
     """Each supplier as `node`, with its `parent`: the smallest other known supplier that its rows name."""
     known = accounts.selectExpr("suid AS suparentsuid", "true AS known").distinct()
     claims = join_skewed(accounts.where("suid IS NOT NULL"), known, "suparentsuid", "left")
-    return summarize(claims, F.col("suid").alias("node"), parent="min(suparentsuid) FILTER (WHERE known AND suparentsuid != suid)")
+    return summarize(
+        claims, F.col("suid").alias("node"), parent="min(suparentsuid) FILTER (WHERE known AND suparentsuid != suid)"
+    )
 
 
 def family_roots(accounts: DataFrame) -> DataFrame:
@@ -92,7 +96,9 @@ def family_stock(accounts: DataFrame, stock: DataFrame) -> DataFrame:
     """Every supplier's own hazmat stock, and that of itself and all its subsidiaries at any depth."""
     owned = summarize(stock, F.col("SprOwnerSuID").alias("node"), units="sum(QtyInWarehouse)", value="sum(Value)")
     links = parent_links(accounts).join(owned, "node", "left")
-    links = links.selectExpr("node", "parent", "1L AS members", "coalesce(units, 0) AS units", "coalesce(value, 0) AS value")
+    links = links.selectExpr(
+        "node", "parent", "1L AS members", "coalesce(units, 0) AS units", "coalesce(value, 0) AS value"
+    )
     return sum_descendants(links, ["members", "units", "value"]).selectExpr(
         "node AS suid",
         "total_members AS family_size",

@@ -33,12 +33,19 @@ FEEDS = ("shipping", "order_totals", "hourly_picks", "pick_slots", "latest_picks
 
 
 def _settings(args: Arguments) -> Settings:
-    given = {field.name: getattr(args, field.name, None) for field in fields(Settings)}
-    return Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items() if value is not None})
+    given = {}
+    for field in fields(Settings):
+        value = getattr(args, field.name, None)
+        if value is not None:
+            given[field.name] = tuple(value) if isinstance(value, list) else value
+    return Settings(**given)
 
 
 def _sources(spark: SparkSession, args: Arguments) -> Sources:
-    return Sources.from_catalog(spark, args.sources) if args.catalog else Sources.from_folder(spark, args.sources)
+    sources = Sources.from_catalog(spark, args.sources) if args.catalog else Sources.from_folder(spark, args.sources)
+    if args.log_archive:
+        return sources.replacing(tran_log=log_archive.archived_window(Store(spark, args.log_archive), _settings(args)))
+    return sources
 
 
 def _reports(spark: SparkSession, args: Arguments) -> Reports:
@@ -59,22 +66,17 @@ def _republish_summary(store: Store) -> None:
 
 def run_refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the dashboard's tables in full."""
-    reports = _reports(spark, args)
-    if args.log_archive:
-        log = log_archive.archived_window(Store(spark, args.log_archive), reports.settings)
-        reports = Reports(reports.sources.replacing(tran_log=log), reports.settings)
     tables = [table for table in PUBLISHED if not args.only or table.name in args.only]
-    refresh(reports, Store(spark, args.target), tables, args.resume)
+    refresh(_reports(spark, args), Store(spark, args.target), tables, args.resume)
 
 
 def run_advance(spark: SparkSession, args: Arguments) -> None:
     """Move the shipping table, the order totals and the shipment summary to a new run date."""
     reports, store = _reports(spark, args), Store(spark, args.target)
     last_run = incremental.LastRun(args.last_run_date, args.loaded_before)
-    incremental.advance_shipping(reports, store, last_run)
-    if store.exists(incremental.ORDER_TOTALS):
-        incremental.advance_order_totals(reports, store, last_run)
-    else:
+    has_totals = store.exists(incremental.ORDER_TOTALS)
+    incremental.advance_shipping(reports, store, last_run, with_order_totals=has_totals)
+    if not has_totals:
         incremental.rebuild_order_totals(store)
     _republish_summary(store)
 
@@ -101,7 +103,8 @@ def run_archive_log(spark: SparkSession, args: Arguments) -> None:
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Feed tables from arriving log files. Without --run-date, no pick is too recent."""
     reports = Reports(_sources(spark, args), replace(_settings(args), open_ended=args.run_date is None))
-    feeds = Feeds(args.log or extract_path(args.sources, "tran_log"), reports, Runner(Store(spark, args.target), args.interval))
+    runner = Runner(Store(spark, args.target), args.interval)
+    feeds = Feeds(args.log or extract_path(args.sources, "tran_log"), reports, runner)
     for name in args.feeds:
         getattr(feeds, name)()
     if args.interval:
@@ -145,9 +148,10 @@ def _month(text: str) -> date:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    sources, target, settings, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    sources, archive, target, settings, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     sources.add_argument("--sources", required=True, help="folder of Parquet extracts")
     sources.add_argument("--catalog", action="store_true", help="take --sources as a namespace of the catalog")
+    archive.add_argument("--log-archive", metavar="ROOT", help="read the log from the target of archive-log")
     target.add_argument("--target", required=True, help="root folder of the stored tables")
     settings.add_argument("--run-date", type=date.fromisoformat, help="default: today")
     settings.add_argument("--months", type=int, help="length of the shipping window; default: 24")
@@ -158,13 +162,14 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     output.add_argument("--output", help="new folder for the whole result; default: print its first rows")
     output.add_argument("--format", choices=("parquet", "orc", "csv", "json"), default="parquet")
     output.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows to print")
-    return sources, target, settings, output
+    return sources, archive, target, settings, output
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    sources, target, settings, output = _shared_options()
+    sources, archive, target, settings, output = _shared_options()
     parser = argparse.ArgumentParser(prog="hazledger", description=__doc__)
+    parser.set_defaults(log_archive=None)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -172,18 +177,20 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    options = command("refresh", run_refresh, sources, target, settings)
+    options = command("refresh", run_refresh, sources, archive, target, settings)
     options.add_argument("--only", nargs="+", choices=[table.name for table in PUBLISHED])
     options.add_argument("--resume", action="store_true", help="skip the tables that the last refresh finished")
-    options.add_argument("--log-archive", metavar="ROOT", help="read the log from the target of archive-log")
 
-    options = command("advance", run_advance, sources, target, settings)
+    options = command("advance", run_advance, sources, archive, target, settings)
     options.add_argument("--last-run-date", type=date.fromisoformat, required=True)
     options.add_argument(
-        "--loaded-before", type=datetime.fromisoformat, required=True, help="the last run saw all log rows loaded before this time"
+        "--loaded-before",
+        type=datetime.fromisoformat,
+        required=True,
+        help="the last run saw all log rows loaded before this time",
     )
 
-    options = command("backfill", run_backfill, sources, target, settings)
+    options = command("backfill", run_backfill, sources, archive, target, settings)
     options.add_argument("month", type=_month, nargs="+", metavar="YYYY-MM")
 
     command("merge-declarations", run_merge_declarations, sources, target)

@@ -35,4 +35,11 @@ def well_formed_class(text: Column) -> Column:
 
 def normalized_class(text: str) -> Column:
     """The hazard class of spellings such as '3 ' and 'Class 9'; null if there is none."""
-    return well_formed_class(F.regexp_replace(text, r"(?i)class|\s", ""))
+    return well_formed_class(F.regexp_extract(text, r"(?i)\A\s*+(?:class)?\s*+([0-9.]+)\s*\z", 1))
+
+
+def packing_severity(group: str) -> Column:
+    """3 for packing group I, the most dangerous, down to 1 for III; 0 if unreadable. 'ii' and '2' are II."""
+    spellings = {3: "I|1", 2: "II|2", 1: "III|3"}
+    matches = (F.when(F.col(group).rlike(rf"(?i)\A *({form}) *\z"), severity) for severity, form in spellings.items())
+    return F.coalesce(*matches, F.lit(0))

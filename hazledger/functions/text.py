@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 def words(text: Column | str) -> Column:
     """The distinct runs of ASCII letters and digits in `text`, in lower case.
 
-    Other characters go first, because lower-casing turns a few of them into ASCII letters.
+    Only ASCII letters are lowered, because `lower` turns a few other characters into ASCII letters.
     """
-    spaced = F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " "))
-    return F.array_distinct(F.array_remove(F.split(spaced, " "), ""))
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit("[a-z0-9]+"), 0))

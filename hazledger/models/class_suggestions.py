@@ -18,9 +18,12 @@ from hazledger.sources.scratch import materialize
 
 def describe_products(declarations: DataFrame) -> DataFrame:
     """Each declared product's terms, from its names and product classes, and its `declared_class`."""
-    terms = product_terms(declarations, word=words("prname"), product_class=F.array("clid"), class_word=words("clinternalref"))
-    declared = declarations.groupBy("prsku").agg(F.max(well_formed_class(F.col("hazard_class"))).alias("declared_class"))
-    return terms.join(declared, "prsku")
+    wordings = declarations.select("prsku", "prname", "clid", "clinternalref").distinct()
+    terms = product_terms(
+        wordings, word=words("prname"), product_class=F.array("clid"), class_word=words("clinternalref")
+    )
+    declared_class = F.max(well_formed_class(F.col("hazard_class"))).alias("declared_class")
+    return terms.join(declarations.groupBy("prsku").agg(declared_class), "prsku")
 
 
 def train(examples: DataFrame, classes: Sequence[str], model_dir: str) -> None:
@@ -43,5 +46,7 @@ def suggest_classes(declarations: DataFrame, model_dir: str) -> DataFrame:
     classes = sorted(row[0] for row in examples.select("declared_class").distinct().collect())
     if classes:
         train(examples, classes, model_dir)
-    suggested = suggest(described, model_dir) if classes else described.selectExpr("*", "string(NULL) AS suggested_class")
+        suggested = suggest(described, model_dir)
+    else:
+        suggested = described.selectExpr("*", "string(NULL) AS suggested_class")
     return suggested.select("prsku", "declared_class", "held_out", "suggested_class")

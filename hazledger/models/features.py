@@ -6,6 +6,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TERM_RANGE = 2**18
 FEATURE_COUNT = 2**15
 
 
@@ -15,14 +16,13 @@ def product_terms(rows: DataFrame, **fields: Column) -> DataFrame:
     Terms are hashed into a fixed range before they are gathered, which bounds a product's list however many
     rows it has. Products whose SKU ends in 0 or 5 are held out, to measure the models on.
     """
-
-    def hashed(name: str, values: Column) -> Column:
-        present = F.coalesce(F.array_compact(values), F.array())
-        return F.transform(present, lambda value: F.pmod(F.hash(F.lit(name), value), F.lit(8 * FEATURE_COUNT)))
-
-    terms = F.concat(*(hashed(name, values) for name, values in fields.items()))
-    exploded = rows.where("prsku IS NOT NULL").select("prsku", F.explode_outer(terms).alias("term"))
-    gathered = exploded.distinct().groupBy("prsku").agg(F.collect_list("term").alias("terms"))
+    lists = (part for name, values in fields.items() for part in (F.lit(name), values.cast("array<string>")))
+    stacked = rows.where("prsku IS NOT NULL").select(
+        "prsku", F.stack(F.lit(len(fields)), *lists).alias("field", "list")
+    )
+    values = stacked.selectExpr("prsku", "field", "explode_outer(list) AS value")
+    terms = values.selectExpr("prsku", f"if(value IS NULL, NULL, pmod(hash(field, value), {TERM_RANGE})) AS term")
+    gathered = terms.distinct().groupBy("prsku").agg(F.collect_list("term").alias("terms"))
     return gathered.selectExpr("*", "right(prsku, 1) IN ('0', '5') AS held_out")
 
 

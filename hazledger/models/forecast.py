@@ -70,8 +70,9 @@ def forecast_picks(shipping: DataFrame, start: date, days: int = 28) -> DataFram
 
     shares = past.groupBy("Warehouse").agg(F.try_divide(F.sum("weight"), F.lit(all_weight)).alias("share"))
     rows = shares.select("*", F.posexplode(F.lit(network)).alias("ahead", "network"))
-    rows = join_null_safe(rows, daily.selectExpr("Warehouse", "ahead", "picks AS actual"), ["Warehouse", "ahead"], "left")
-    last_week = daily.where("ahead BETWEEN -7 AND -1").selectExpr("Warehouse", "ahead + 7 AS weekday", "picks AS baseline")
+    actuals = daily.selectExpr("Warehouse", "ahead", "picks AS actual")
+    rows = join_null_safe(rows, actuals, ["Warehouse", "ahead"], "left")
+    last_week = past.where("ahead >= -7").selectExpr("Warehouse", "ahead + 7 AS weekday", "picks AS baseline")
     rows = join_null_safe(rows.selectExpr("*", "ahead % 7 AS weekday"), last_week, ["Warehouse", "weekday"], "left")
     return rows.selectExpr(
         "Warehouse",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hazledger.functions.text import words
 from hazledger.models.features import product_terms, term_vectorizer
 from hazledger.reports.classification import tag_classified
-from hazledger.sources.scratch import materialize_and_measure
+from hazledger.sources.scratch import materialize
 
 
 def describe_products(products: DataFrame) -> DataFrame:
@@ -38,9 +38,11 @@ def score(described: DataFrame, model_dir: str) -> DataFrame:
 
 def score_catalog(products: DataFrame, declarations: DataFrame, model_dir: str) -> DataFrame:
     """Train on the products that are not held out, then score all. With nothing to learn from, scores are 0.5."""
-    examples = tag_classified(describe_products(products), declarations, "prsku")
-    examples, (usable,) = materialize_and_measure(examples, "examples", "count_if(NOT held_out)")
-    if usable:
-        train(examples.where("NOT held_out"), model_dir)
-    scored = score(examples, model_dir) if usable else examples.withColumn("score", F.lit(0.5))
+    described = materialize(tag_classified(describe_products(products), declarations, "prsku"), "examples")
+    examples = described.where("NOT held_out")
+    if examples.isEmpty():
+        scored = described.withColumn("score", F.lit(0.5))
+    else:
+        train(examples, model_dir)
+        scored = score(described, model_dir)
     return scored.select("prsku", "classified", "held_out", "score")

@@ -38,7 +38,9 @@ def hazard_class_suggestions(spark: SparkSession, data_dir: str, model_dir: str
     return suggest_classes(Reports.from_folder(spark, data_dir).declarations, _model_folder(spark, model_dir))
 
 
-def warehouse_pick_forecast(spark: SparkSession, data_dir: str, settings: Settings = PINNED, days_back: int = 28) -> DataFrame:
+def warehouse_pick_forecast(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, days_back: int = 28
+) -> DataFrame:
     """Four weeks of daily picks per warehouse, as forecast `days_back` days before the run date. 0 looks ahead."""
     start = settings.run_date - timedelta(days_back)
     return forecast_picks(Reports.from_folder(spark, data_dir, settings).shipping, start)

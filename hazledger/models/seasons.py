@@ -8,20 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.operators.grouping import summarize
-from hazledger.sources.scratch import materialize_and_measure
+from hazledger.sources.scratch import materialize
 
 
 def season_profiles(shipping: DataFrame, min_picks: int) -> DataFrame:
     """For items with enough picks, the share of them in each calendar month, January first and years pooled."""
     shares = ", ".join(f"count_if(month = {month}) / count(*)" for month in range(1, 13))
     picks = shipping.selectExpr("item_number", "month(start_date) AS month")
-    return summarize(picks, "item_number", pick_rows="count(*)", profile=f"array({shares})").where(f"pick_rows >= {min_picks}")
+    profiles = summarize(picks, "item_number", pick_rows="count(*)", profile=f"array({shares})")
+    return profiles.where(f"pick_rows >= {min_picks}")
 
 
 def season_clusters(shipping: DataFrame, min_picks: int = 24, clusters: int = 4, starts: int = 3) -> DataFrame:
     """Cluster the profiles by k-means. The tightest of several seeded starts wins, as one can settle on outliers."""
-    profiles = season_profiles(shipping, min_picks)
-    profiles, (varied,) = materialize_and_measure(profiles, "profiles", "min(profile) != max(profile)")
+    profiles = materialize(season_profiles(shipping, min_picks), "profiles")
+    (varied,) = profiles.selectExpr("min(profile) != max(profile)").first()
     if not varied:
         return profiles.selectExpr("*", "0 AS cluster")
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_skewed
-from hazledger.sources.scratch import materialize_and_measure
+from hazledger.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -22,8 +22,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     merges: list[DataFrame] = []
     while True:
         between = edges.where("a != b").selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges, (remaining,) = materialize_and_measure(between, "edges", "count(*)")
-        if merges and not remaining:
+        edges = materialize(between, "edges")
+        if merges and edges.isEmpty():
             break
         leaders = _leaders(edges, scope, seed=len(merges))
         merges.append(leaders)

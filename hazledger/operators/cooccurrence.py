@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import join_group_total, join_skewed
+from hazledger.operators.joins import join_group_total, join_skewed, spread
 from hazledger.operators.ranking import top_k
 from hazledger.sources.scratch import materialize
 
@@ -53,6 +53,4 @@ def _meetings(proposing: DataFrame, tile_size: int) -> DataFrame:
     tile = ["basket", "low", "high"]
     ones = lines.selectExpr("basket", "block AS low", f"explode(sequence(block, {blocks} - 1)) AS high", "line AS one")
     others = lines.selectExpr("basket", "explode(sequence(0, block)) AS low", "block AS high", "line AS other")
-    # A stated number of partitions keeps Spark from merging tiles, whose input is far smaller than their output.
-    tasks = int(proposing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return ones.repartition(tasks, *tile).join(others, tile).where("low < high OR one.item < other.item")
+    return spread(ones, *tile).join(others.hint("merge"), tile).where("low < high OR one.item < other.item")

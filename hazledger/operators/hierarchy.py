@@ -12,17 +12,22 @@ from pyspark.sql import DataFrame
 
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_skewed
-from hazledger.sources.scratch import materialize_and_measure
+from hazledger.sources.scratch import materialize
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Add each node's `root` and `depth` below it. Where the walk never ends, both are null and `looped` is true."""
     walk = links.selectExpr(
-        "node", "parent", "coalesce(parent, node) AS top", "bigint(parent IS NOT NULL) AS steps", "parent IS NULL AS ended"
+        "node",
+        "parent",
+        "coalesce(parent, node) AS top",
+        "bigint(parent IS NOT NULL) AS steps",
+        "parent IS NULL AS ended",
     )
     walking_before = None
     while True:
-        walk, (walking,) = materialize_and_measure(walk, "roots", "count_if(NOT ended)")
+        walk = materialize(walk, "roots")
+        walking = walk.where("NOT ended").count()
         # Depths have no gaps, so a pass that ends no walk leaves only walks that never end.
         if walking in (0, walking_before):
             break
@@ -47,11 +52,10 @@ def sum_descendants(links: DataFrame, values: Sequence[str]) -> DataFrame:
     start = links.selectExpr(
         "*", "parent AS ancestor", "node AS least", *(f"{value} AS {total}" for total, value in totals.items())
     )
-    walk, (reached_before,) = materialize_and_measure(start, "families", "count(*)")
+    walk, reached_before = materialize(start, "families"), None
     while True:
-        walk, (reached, unsettled) = materialize_and_measure(
-            _double_reach(walk, links.columns, list(totals)), "families", "count_if(reached)", "count_if(reached AND moved)"
-        )
+        walk = materialize(_double_reach(walk, links.columns, list(totals)), "families")
+        reached, unsettled = walk.where("reached").selectExpr("count(*)", "count_if(moved)").first()
         # Once the set of ancestors stops shrinking, it holds exactly the members of loops.
         if reached in (0, reached_before) and not unsettled:
             break

@@ -89,3 +89,11 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     Multiplying a sum by that number equals joining every copy, without making the rows.
     """
     return rows.groupBy(*rows.columns).count().withColumnRenamed("count", name)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by `keys` ahead of a step whose output is far larger than its input.
+
+    Adaptive execution merges partitions by the size of their input, unless their number is stated.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

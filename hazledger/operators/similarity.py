@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import join_group_total, join_skewed
+from hazledger.operators.joins import join_group_total, join_skewed, spread
 from hazledger.sources.scratch import materialize
 
 # Signatures are as wide as this many per set allow. Sets from `LONG_SET` tokens up use single tokens.
@@ -46,9 +46,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     pairs = pairs.selectExpr(
         "left_set", "right_set", f"{shared} / (size(left_tokens) + size(right_tokens) - {shared}) AS similarity"
     ).where(F.col("similarity") >= threshold)
-    for side in ("left", "right"):
-        pairs = join_skewed(pairs, named.selectExpr(f"set_id AS {side}_set", f"id AS {side}_id"), f"{side}_set")
-    return pairs.select("left_id", "right_id", "similarity")
+    return _member_pairs(pairs, named).select("left_id", "right_id", "similarity")
 
 
 def signature_positions(threshold: float) -> set[tuple[int, bool, tuple[int, ...]]]:
@@ -77,9 +75,7 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
     spark = sets.sparkSession
     sizes, roles, positions = zip(*sorted(signature_positions(threshold)))
     patterns = spark.createDataFrame(pa.table({"size": sizes, "as_larger": roles, "positions": positions}))
-    # Sets are spread out first, because each is about to become some dozens of rows.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sets = sets.repartition(tasks, "set_id").selectExpr("*", "bigint(size(tokens)) AS size")
+    sets = spread(sets, "set_id").selectExpr("*", "bigint(size(tokens)) AS size")
     kept = ("set_id", "on_left", "size")
 
     short = sets.join(F.broadcast(patterns), "size").selectExpr(
@@ -111,3 +107,15 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
         f" AND least(left_size, right_size) >= {threshold}D * greatest(left_size, right_size) - {SLACK}"
     )
     return met.select("left_set", "right_set").distinct()
+
+
+def _member_pairs(pairs: DataFrame, named: DataFrame) -> DataFrame:
+    """Turn pairs of sets into pairs of their members, in tiles, since one set can have masses on both sides."""
+    lefts = named.where("on_left").selectExpr("set_id AS left_set", "id AS left_id")
+    rights = named.where("NOT on_left").selectExpr("set_id AS right_set", "id AS right_id")
+    tiles = summarize(rights, "right_set", tiles="floor(sqrt(count(*)))")
+    dealt = join_skewed(rights, tiles, "right_set").selectExpr(
+        *rights.columns, "pmod(xxhash64(right_id), tiles) AS tile"
+    )
+    halves = spread(join_skewed(join_skewed(pairs, tiles, "right_set"), lefts, "left_set"), "left_id")
+    return join_skewed(halves.selectExpr("*", "explode(sequence(0, tiles - 1)) AS tile"), dealt, ["right_set", "tile"])

@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.functions.dates import between_midnights, instant
-from hazledger.operators.joins import join_null_safe, join_skewed
+from hazledger.operators.joins import join_skewed
 from hazledger.reports.classification import PRODUCT_KEY, product_attributes
-from hazledger.reports.shipping import in_window, is_pick, order_activity, shipping_details
+from hazledger.reports.shipping import in_window, order_activity, picks_in_window, shipping_details
 from hazledger.reports.tables import MERGED_ATTRIBUTES, SHIPPING_DETAILS
 from hazledger.reports.views import Reports
-from hazledger.settings import Settings, shift_months
+from hazledger.settings import shift_months
 from hazledger.sources.schemas import SOURCE_COLUMNS
 from hazledger.sources.store import Partitioning, Store, Table
 
@@ -48,21 +48,37 @@ class LastRun:
         return ~arrived | (F.col("start_tran_date") > instant(self.run_date))
 
 
-def advance_shipping(reports: Reports, store: Store, last_run: LastRun) -> None:
+def advance_shipping(reports: Reports, store: Store, last_run: LastRun, with_order_totals: bool = False) -> None:
     """Move the shipping table to the run date of `reports`: add new and late picks, and drop expired ones.
 
-    Only log rows that the last run missed are joined. The other sources must not have changed in ways that
-    affect older picks; after such a change, use `backfill_shipping` or a refresh.
+    Only log rows that the last run missed are read. The other sources must not have changed in ways that
+    affect older picks; after such a change, use `backfill_shipping` or a refresh. `with_order_totals` also
+    keeps the table that `rebuild_order_totals` wrote in step.
     """
     sources, settings = reports.sources, reports.settings
     if settings.run_date < last_run.run_date:
         raise ValueError(f"cannot move back from {last_run.run_date} to {settings.run_date}; run a refresh")
-    stored = store.read(SHIPPING_DETAILS)
-    expired = stored.where((F.col("tran_date") < settings.first_date) & ~in_window(settings))
-    store.replace_partitions(SHIPPING_DETAILS, stored.where(in_window(settings)), store.partitions(SHIPPING_DETAILS, expired))
+    expired = store.read(SHIPPING_DETAILS).where((F.col("tran_date") < settings.first_date) & ~in_window(settings))
+    missed = sources.replacing(tran_log=sources["tran_log"].where(last_run.missed()))
+    store.append_missing(SHIPPING_DETAILS, shipping_details(missed, settings))
 
-    arrivals = sources.replacing(tran_log=sources["tran_log"].where(last_run.missed()))
-    store.append_missing(SHIPPING_DETAILS, shipping_details(arrivals, settings))
+    # Expired rows go last, so that a run that stops before the totals are merged finds their orders again.
+    current = store.read(SHIPPING_DETAILS).where(in_window(settings))
+    if with_order_totals:
+        orders = expired.select("order_number").union(picks_in_window(missed, settings).select("control_number"))
+        _merge_order_totals(store, current, orders.distinct())
+    store.replace_partitions(SHIPPING_DETAILS, current, store.partitions(SHIPPING_DETAILS, expired))
+
+
+def _merge_order_totals(store: Store, shipping: DataFrame, orders: DataFrame) -> None:
+    """Insert, update and delete the totals of some orders.
+
+    They are totalled again instead of being adjusted by differences, so neither a redelivered pick nor a
+    repeated run can count twice.
+    """
+    totals = order_activity(join_skewed(shipping, orders, "order_number", "left_semi"))
+    changes = orders.toDF("Ordernumber").join(totals, "Ordernumber", "left")
+    store.upsert(ORDER_TOTALS, changes, deleted="pick_rows IS NULL")
 
 
 def backfill_shipping(reports: Reports, store: Store, months: Collection[date]) -> None:
@@ -78,24 +94,6 @@ def rebuild_order_totals(store: Store) -> None:
     store.replace(ORDER_TOTALS, order_activity(store.read(SHIPPING_DETAILS)))
 
 
-def advance_order_totals(reports: Reports, store: Store, last_run: LastRun) -> None:
-    """After `advance_shipping`, insert, update and delete the totals of the orders that it can have changed.
-
-    Those orders are totalled again from the shipping table instead of being adjusted by differences, so
-    neither a redelivered pick nor a repeated run can count twice.
-    """
-    orders = _orders_affected(reports.sources["tran_log"], last_run, reports.settings)
-    totals = order_activity(join_skewed(store.read(SHIPPING_DETAILS), orders, "order_number", "left_semi"))
-    changes = orders.toDF("Ordernumber").join(totals, "Ordernumber", "left")
-    store.upsert(ORDER_TOTALS, changes, deleted="pick_rows IS NULL")
-
-
-def _orders_affected(log: DataFrame, last_run: LastRun, settings: Settings) -> DataFrame:
-    added = last_run.missed() & in_window(settings)
-    expired = in_window(replace(settings, run_date=last_run.run_date)) & ~in_window(settings)
-    return log.where(is_pick(settings) & (added | expired)).selectExpr("control_number AS order_number").distinct()
-
-
 def merge_product_attributes(store: Store, declarations: DataFrame) -> None:
     """Merge newly arrived declarations into the stored product attributes.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from dataclasses import asdict
 
 from py4j.protocol import Py4JJavaError
@@ -21,6 +22,7 @@ class Journal:
 
     def __init__(self, store: Store, settings: Settings, resume: bool):
         self._store = store
+        self._lock = threading.Lock()
         self._path = f"{store.root}/_refresh.json"
         self._settings = json.loads(json.dumps(asdict(settings), default=str))
         self._finished: dict[str, str | None] = self._load() if resume else {}
@@ -48,5 +50,6 @@ class Journal:
         return record["finished"] if record.get("settings") == self._settings else {}
 
     def _save(self) -> None:
-        record = {"settings": self._settings, "finished": self._finished}
-        files.write_text(self._store.spark, self._path, json.dumps(record))
+        with self._lock:
+            record = {"settings": self._settings, "finished": self._finished.copy()}
+            files.write_text(self._store.spark, self._path, json.dumps(record))

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from concurrent.futures import Future, wait
 from contextlib import ExitStack
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from hazledger.plans.journal import Journal
-from hazledger.reports.shipping import shipment_summary
-from hazledger.reports.stock import inventory_by_location
+from hazledger.reports.shipping import SHIPPING_SOURCES, shipment_summary
+from hazledger.reports.stock import BIN_SOURCES, STOCK_SOURCES, inventory_by_location
+from hazledger.reports.suppliers import SUPPLIER_SOURCES
 from hazledger.reports.tables import (
     INVENTORY_BY_LOCATION,
     PUBLISHED,
@@ -21,33 +23,38 @@ from hazledger.reports.tables import (
     SUPPLIER_DETAILS,
 )
 from hazledger.reports.views import Reports
+from hazledger.session import SparkThreads
 from hazledger.sources.scratch import staged
 from hazledger.sources.store import Store, Table
 
 logger = logging.getLogger(__name__)
 
-_COMMON = ("hazmat_classification", "code_list")
-_STOCK = (*_COMMON, "inventory_quantity", "stock_product", "catalog_supplier", "supplier_stock_product")
 SOURCES_OF = {
-    QUANTITY_ON_HAND: _STOCK,
-    INVENTORY_BY_LOCATION: (*_STOCK, "stored_item"),
-    SHIPPING_DETAILS: (*_COMMON, "tran_log", "bin_location", "wms_order"),
-    SUPPLIER_DETAILS: (*_COMMON, "product", "supplier_part", "catalog_supplier"),
+    QUANTITY_ON_HAND: STOCK_SOURCES,
+    INVENTORY_BY_LOCATION: STOCK_SOURCES + BIN_SOURCES,
+    SHIPPING_DETAILS: SHIPPING_SOURCES,
+    SUPPLIER_DETAILS: SUPPLIER_SOURCES,
     SHIPMENT_SUMMARY: (),
 }
 SUMMARY_INPUTS = (SHIPPING_DETAILS, INVENTORY_BY_LOCATION)
 
 
 class RefreshError(RuntimeError):
-    """A report could not be published. Its table, and those still to come, keep their old content."""
+    """A report could not be published. Its table, and those not yet begun, keep their old content."""
 
     def __init__(self, report: str):
         super().__init__(f"the refresh stopped at report {report}")
         self.report = report
 
 
-def refresh(reports: Reports, store: Store, tables: Collection[Table] = PUBLISHED, resume: bool = False) -> list[str]:
-    """Replace the tables in full, and return the names of those that were built.
+def refresh(
+    reports: Reports,
+    store: Store,
+    tables: Collection[Table] = PUBLISHED,
+    resume: bool = False,
+    concurrency: int = len(PUBLISHED),
+) -> list[str]:
+    """Replace the tables in full, up to `concurrency` at a time, and return the names of those built.
 
     All source schemas are checked before anything is written. Asking for the shipment summary also
     publishes the two tables that it is made from. With `resume`, tables that the last refresh finished
@@ -57,33 +64,51 @@ def refresh(reports: Reports, store: Store, tables: Collection[Table] = PUBLISHE
     reports.sources.check(sorted({name for table in wanted for name in SOURCES_OF[table]}))
 
     journal = Journal(store, reports.settings, resume)
-    if not all(map(journal.is_finished, SUMMARY_INPUTS)):
+    if journal.is_finished(SHIPMENT_SUMMARY) and not all(map(journal.is_finished, SUMMARY_INPUTS)):
         journal.mark_unfinished(SHIPMENT_SUMMARY)
     pending = [table for table in PUBLISHED if table in wanted and not journal.is_finished(table)]
+    _publish_all(reports, store, pending, journal, concurrency)
+    return [table.name for table in pending]
 
-    with ExitStack() as temporary:
-
-        @cache
-        def stock() -> DataFrame:
-            if QUANTITY_ON_HAND in pending and INVENTORY_BY_LOCATION in pending:
-                return temporary.enter_context(staged(store.spark, reports.stock, "stock"))
-            return reports.stock
-
-        builders = {
-            QUANTITY_ON_HAND: stock,
-            INVENTORY_BY_LOCATION: lambda: inventory_by_location(stock(), reports.product_attributes, reports.locations),
-            SHIPPING_DETAILS: lambda: reports.shipping,
-            SHIPMENT_SUMMARY: lambda: summary_of_published(store),
-            SUPPLIER_DETAILS: lambda: reports.suppliers,
-        }
-        for table in pending:
-            try:
-                store.replace(table, builders[table]())
-            except Exception as error:
-                raise RefreshError(table.name) from error
+
+def _publish_all(reports: Reports, store: Store, pending: list[Table], journal: Journal, concurrency: int) -> None:
+    """Overlap the reports, so that one's last few tasks do not leave the cluster idle. None begins after a failure."""
+    started: dict[Table, Future] = {}
+    failures: list[tuple[Table, Exception]] = []
+    shared_stock: Future | None = None
+
+    def build(table: Table) -> DataFrame:
+        if table is SHIPPING_DETAILS:
+            return reports.shipping
+        if table is SUPPLIER_DETAILS:
+            return reports.suppliers
+        if table is SHIPMENT_SUMMARY:
+            return summary_of_published(store)
+        stock = shared_stock.result() if shared_stock else reports.stock
+        if table is INVENTORY_BY_LOCATION:
+            return inventory_by_location(stock, reports.product_attributes, reports.locations)
+        return stock
+
+    def publish(table: Table) -> None:
+        if table is SHIPMENT_SUMMARY:
+            wait([started[needed] for needed in SUMMARY_INPUTS if needed in started])
+        if failures:
+            return
+        try:
+            store.replace(table, build(table))
             journal.mark_finished(table)
             logger.info("published %s for %s", table.name, reports.settings.run_date)
-    return [table.name for table in pending]
+        except Exception as error:
+            failures.append((table, error))
+
+    with ExitStack() as temporary, SparkThreads(store.spark, concurrency) as threads:
+        if QUANTITY_ON_HAND in pending and INVENTORY_BY_LOCATION in pending:
+            shared_stock = threads.submit(lambda: temporary.enter_context(staged(store.spark, reports.stock, "stock")))
+        for table in pending:
+            started[table] = threads.submit(publish, table)
+    if failures:
+        table, error = failures[0]
+        raise RefreshError(table.name) from error
 
 
 def summary_of_published(store: Store) -> DataFrame:
@@ -92,10 +117,10 @@ def summary_of_published(store: Store) -> DataFrame:
 
 
 def describe_published(store: Store) -> DataFrame:
-    """The rows, columns and distinct items of each published table, measured on its files."""
+    """The rows, columns and distinct items of each published table, as it reads back."""
 
     def describe(table: Table) -> DataFrame:
-        rows = store.spark.read.parquet(store.path(table)) if store.exists(table) else store.read(table)
+        rows = store.read(table)
         item = "item_number" if "item_number" in table.columns else "SprID"
         return rows.selectExpr(
             f"'{table.name}' AS report",

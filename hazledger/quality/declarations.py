@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.functions.hazards import normalized_un_number, usable_weight
+from hazledger.functions.hazards import (
+    normalized_class,
+    normalized_un_number,
+    packing_severity,
+    says_yes,
+    usable_weight,
+)
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_skewed
 from hazledger.reports.classification import item_attributes
 from hazledger.sources.schemas import HAZARD_ATTRIBUTES
 
+YES_NO_ATTRIBUTES = ("haz_goods", "battery_or_battery_included", "lithium_battery")
+
 
 def conflicts(declarations: DataFrame) -> DataFrame:
     """One row per item and attribute with several declared values, with the least and the greatest."""
@@ -62,8 +70,8 @@ def un_number_spellings(declarations: DataFrame) -> DataFrame:
     declared = declarations.where("un_id_number IS NOT NULL")
     spellings = summarize(declared, "un_id_number", row_count="count(*)", item_count="count(DISTINCT sprid)")
     wins = summarize(item_attributes(declared, "sprid", "un_id_number"), "un_id_number", wins="count(*)")
-    checked = spellings.join(wins, "un_id_number", "left").withColumn("normalized", normalized_un_number("un_id_number"))
-    return checked.selectExpr(
+    repaired = spellings.withColumn("normalized", normalized_un_number("un_id_number"))
+    return repaired.join(wins, "un_id_number", "left").selectExpr(
         "un_id_number",
         "normalized",
         "CASE WHEN normalized IS NULL THEN 'invalid' WHEN normalized = un_id_number THEN 'valid'"
@@ -79,5 +87,51 @@ def undeclared_offers(live_products: DataFrame, links: DataFrame, declarations:
     declared = declarations.selectExpr("prsku AS PrSKU", "supplierid AS SupplierID").distinct()
     hazmat = summarize(declared, "PrSKU", declaring_suppliers="count(SupplierID)")
     live_hazmat = hazmat.join(live_products.select("PrSKU").distinct(), "PrSKU", "left_semi")
-    offers = summarize(links.where("SupplierID IS NOT NULL"), "PrSKU", "SupplierID", any_active="count_if(IsActive) > 0")
+    offers = summarize(
+        links.where("SupplierID IS NOT NULL"), "PrSKU", "SupplierID", any_active="count_if(IsActive) > 0"
+    )
     return join_skewed(offers.join(declared, ["PrSKU", "SupplierID"], "left_anti"), live_hazmat, "PrSKU")
+
+
+def understated_hazards(declarations: DataFrame) -> DataFrame:
+    """Items whose merged attribute looks milder than one of their declarations.
+
+    The merge takes the greatest text, so packing group 'III' hides the more dangerous 'I', and 'no' hides
+    'Yes'. One row per item and attribute, with the `reported` value and the most `severe` one.
+    """
+    severities = {name: says_yes(name).cast("int") for name in YES_NO_ATTRIBUTES}
+    severities["packing_group"] = packing_severity("packing_group")
+    cells = [part for name, severity in severities.items() for part in (F.lit(name), name, severity)]
+    values = declarations.select(
+        "sprid", F.stack(F.lit(len(severities)), *cells).alias("attribute", "text", "severity")
+    )
+    items = summarize(
+        values.dropna(),
+        "sprid",
+        "attribute",
+        merged="max(struct(text, severity))",
+        worst="max(struct(severity, text))",
+    )
+    understated = items.where("worst.severity > merged.severity")
+    return understated.selectExpr("sprid", "attribute", "merged.text AS reported", "worst.text AS severe")
+
+
+def class_outliers(declarations: DataFrame) -> DataFrame:
+    """Items declared with another hazard class than most uses of their UN number have.
+
+    A UN number determines the class, so one of the two is likely wrong. Spellings are repaired first, and
+    each item counts once per class. Numbers without a class that has more than half of the uses are skipped.
+    """
+    uses = declarations.select(
+        "sprid",
+        normalized_un_number("un_id_number").alias("un_number"),
+        normalized_class("hazard_class").alias("declared_class"),
+    )
+    uses = uses.dropna().distinct()
+    usual = summarize(
+        summarize(uses, "un_number", "declared_class", votes="count(*)"),
+        "un_number",
+        usual_class="max_by(declared_class, votes)",
+        agreement="max(votes) / sum(votes)",
+    )
+    return join_skewed(uses, usual.where("agreement > 0.5"), "un_number").where("declared_class != usual_class")

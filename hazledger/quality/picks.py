@@ -9,7 +9,7 @@ from hazledger.functions.dates import month_start, seconds_between
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_null_safe, join_skewed
 from hazledger.reports.classification import tag_hazmat, with_item_attributes
-from hazledger.reports.shipping import in_window, is_live_order, is_pick, warehouse_labels
+from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, is_live_order, is_pick, warehouse_labels
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
 from hazledger.sources.schemas import MOVEMENT
@@ -43,6 +43,7 @@ def _fails(condition: Column) -> Column:
 
 def exclusion_reasons(sources: Sources, settings: Settings) -> DataFrame:
     """Account for every log row, per warehouse: 'reported', or the first rule that keeps it out."""
+    sources.check(SHIPPING_SOURCES)
     early = F.when(_fails(is_pick(settings)), "not_pick").when(_fails(in_window(settings)), "out_of_range")
     # Rows that are already decided give up their keys, and so collapse before any join.
     keys = {"item_number": "item_number", "location_id": "location_id", "order_number": "control_number"}

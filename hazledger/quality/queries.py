@@ -85,3 +85,19 @@ def location_report_overstatement(spark: SparkSession, data_dir: str, settings:
     """By how much summing the location report overstates each warehouse's stock."""
     reports = Reports.from_folder(spark, data_dir, settings)
     return stock.location_overstatement(reports.stock, reports.product_attributes, reports.locations)
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that the stock report drops from the snapshot or counts again, per warehouse."""
+    reports = Reports.from_folder(spark, data_dir)
+    return stock.snapshot_reconciliation(reports.sources, reports.stock)
+
+
+def understated_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose merged attributes look milder than one of their declarations."""
+    return declarations.understated_hazards(Reports.from_folder(spark, data_dir).declarations)
+
+
+def un_number_class_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items whose hazard class is not the usual one for their UN number."""
+    return declarations.class_outliers(Reports.from_folder(spark, data_dir).declarations)

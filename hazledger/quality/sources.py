@@ -52,13 +52,15 @@ def profile_columns(sources: Sources) -> DataFrame:
 
     def profile(table: str) -> DataFrame:
         columns = ", ".join(counts(column, kind) for column, kind in SOURCE_COLUMNS[table].items())
-        return summarize(sources[table], columns=f"array({columns})").selectExpr(f"'{table}' AS table_name", "inline(columns)")
+        profiled = summarize(sources[table], columns=f"array({columns})")
+        return profiled.selectExpr(f"'{table}' AS table_name", "inline(columns)")
 
     return reduce(DataFrame.unionByName, map(profile, SOURCE_COLUMNS))
 
 
 def repeated_keys(sources: Sources) -> DataFrame:
     """Per table, the keys on several rows, and those whose rows differ in more than their arrival."""
+    sources.check(EXPECTED_KEYS)
 
     def measure(table: str) -> DataFrame:
         key, rows = EXPECTED_KEYS[table], sources[table].drop("loaded_at")
@@ -83,6 +85,7 @@ def orphan_keys(sources: Sources) -> DataFrame:
 
     Both sides are reduced to distinct values first, so a hot key is one row of the join.
     """
+    sources.check(sorted({column.split(".")[0] for pair in FOREIGN_KEYS.items() for column in pair}))
 
     def values(qualified: str) -> DataFrame:
         table, column = qualified.split(".")

@@ -7,7 +7,8 @@ WITH texts AS (
 ),
 numbers AS (UNPIVOT hazmat_classification ON haz_mat_weight, weight_cells_batts INTO NAME attribute VALUE declared),
 ranges AS (
-    SELECT sprid, attribute, count(DISTINCT declared) AS value_count, min(declared) AS min_text, max(declared) AS max_text
+    SELECT sprid, attribute, count(DISTINCT declared) AS value_count,
+           min(declared) AS min_text, max(declared) AS max_text
     FROM texts GROUP BY ALL
     UNION ALL BY NAME
     SELECT sprid, attribute, count(DISTINCT declared) AS value_count,

@@ -5,7 +5,8 @@ WITH stock AS (
     FROM quantity_on_hand GROUP BY ALL
 ),
 located AS (
-    SELECT WHID, count(*) AS location_rows, sum(QtyInWarehouse)::BIGINT AS location_units, sum("Value") AS location_value
+    SELECT WHID, count(*) AS location_rows, sum(QtyInWarehouse)::BIGINT AS location_units,
+           sum("Value") AS location_value
     FROM inventory_by_location GROUP BY ALL
 )
 SELECT *, location_units / stock_units AS overstatement FROM stock JOIN located USING (WHID)

@@ -1,6 +1,7 @@
 -- Values that their target lacks, per referring column.
 WITH checked(source_column, cell, found) AS (
-    SELECT 'inventory_quantity.sprid', sprid::VARCHAR, sprid IN (SELECT sprid FROM stock_product) FROM inventory_quantity
+    SELECT 'inventory_quantity.sprid', sprid::VARCHAR, sprid IN (SELECT sprid FROM stock_product)
+    FROM inventory_quantity
     UNION ALL
     SELECT 'hazmat_classification.sprid', sprid, sprid IN (SELECT sprid FROM stock_product) FROM hazmat_classification
     UNION ALL

@@ -9,7 +9,9 @@ WITH keyed(table_name, key_text, content) AS (
     UNION ALL SELECT 'supplier_part', supplierid || '/' || prsku, to_json(t) FROM supplier_part AS t
     UNION ALL SELECT 'tran_log', tran_log_id::VARCHAR, to_json(t) FROM (SELECT * EXCLUDE (loaded_at) FROM tran_log) AS t
 ),
-counted AS (SELECT table_name, key_text, count(*) AS copies, count(DISTINCT content) AS versions FROM keyed GROUP BY ALL)
+counted AS (
+    SELECT table_name, key_text, count(*) AS copies, count(DISTINCT content) AS versions FROM keyed GROUP BY ALL
+)
 SELECT table_name, coalesce(sum(copies) FILTER (key_text IS NULL), 0)::BIGINT AS null_key_rows,
        count(key_text) AS key_count, count(key_text) FILTER (copies > 1) AS repeated_keys,
        count(key_text) FILTER (versions > 1) AS conflicting_keys,

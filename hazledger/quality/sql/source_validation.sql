@@ -1,17 +1,28 @@
 -- Null, blank and padded values per column. Unpivoting leaves the nulls out.
 WITH cells(table_name, column_name, cell) AS (
     SELECT 'tran_log', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM tran_log) ON *)
-    UNION ALL SELECT 'wms_order', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM wms_order) ON *)
-    UNION ALL SELECT 'bin_location', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM bin_location) ON *)
-    UNION ALL SELECT 'stored_item', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM stored_item) ON *)
-    UNION ALL SELECT 'inventory_quantity', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM inventory_quantity) ON *)
-    UNION ALL SELECT 'stock_product', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM stock_product) ON *)
-    UNION ALL SELECT 'supplier_stock_product', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM supplier_stock_product) ON *)
-    UNION ALL SELECT 'hazmat_classification', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM hazmat_classification) ON *)
-    UNION ALL SELECT 'product', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM product) ON *)
-    UNION ALL SELECT 'supplier_part', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM supplier_part) ON *)
-    UNION ALL SELECT 'catalog_supplier', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM catalog_supplier) ON *)
-    UNION ALL SELECT 'code_list', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM code_list) ON *)
+    UNION ALL
+    SELECT 'wms_order', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM wms_order) ON *)
+    UNION ALL
+    SELECT 'bin_location', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM bin_location) ON *)
+    UNION ALL
+    SELECT 'stored_item', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM stored_item) ON *)
+    UNION ALL
+    SELECT 'inventory_quantity', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM inventory_quantity) ON *)
+    UNION ALL
+    SELECT 'stock_product', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM stock_product) ON *)
+    UNION ALL
+    SELECT 'supplier_stock_product', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM supplier_stock_product) ON *)
+    UNION ALL
+    SELECT 'hazmat_classification', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM hazmat_classification) ON *)
+    UNION ALL
+    SELECT 'product', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM product) ON *)
+    UNION ALL
+    SELECT 'supplier_part', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM supplier_part) ON *)
+    UNION ALL
+    SELECT 'catalog_supplier', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM catalog_supplier) ON *)
+    UNION ALL
+    SELECT 'code_list', * FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM code_list) ON *)
 ),
 sizes(table_name, row_count) AS (
     SELECT 'tran_log', count(*) FROM tran_log

@@ -1,7 +1,10 @@
 -- Items and warehouses where stock and bins do not meet in the location report.
 -- uses: item_stock, hazmat_bins, bin_warehouses
 WITH binned AS (
-    SELECT sprid, wh_id, count(*) AS bins FROM hazmat_bins WHERE wh_id IS NOT NULL AND location_id IS NOT NULL GROUP BY ALL
+    SELECT sprid, wh_id, count(*) AS bins
+    FROM hazmat_bins
+    WHERE wh_id IS NOT NULL AND location_id IS NOT NULL
+    GROUP BY ALL
 ),
 judged AS (
     SELECT sprid AS sprid, wh_id, CASE

@@ -1,7 +1,7 @@
 -- Spellings of UN numbers, their repair and their use.
 WITH spelled AS (
     SELECT sprid, un_id_number, un_id_number = max(un_id_number) OVER (PARTITION BY sprid) AS wins,
-           'UN' || nullif(regexp_extract(regexp_replace(un_id_number, '[ -]', '', 'g'), '^([Uu][Nn])?([0-9]{4})$', 2), '')
+           'UN' || nullif(regexp_extract(translate(un_id_number, ' -', ''), '^([Uu][Nn])?([0-9]{4})$', 2), '')
                AS normalized
     FROM hazmat_classification
     WHERE un_id_number IS NOT NULL

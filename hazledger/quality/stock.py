@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.functions.identifiers import padded_warehouse
+from hazledger.functions.identifiers import padded_warehouse, warehouse_text
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_skewed
 from hazledger.reports.classification import only_hazmat
+from hazledger.reports.stock import positive_stock
+from hazledger.sources.extracts import Sources
 
 
 def repeated_prices(stock: DataFrame, prices: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -25,7 +27,8 @@ def repeated_prices(stock: DataFrame, prices: DataFrame, declarations: DataFrame
         max_price="max(sprwholesale)",
     ).where("price_rows > 1")
     reported = summarize(stock, "SprID", "SprOwnerSuID", units="sum(QtyInWarehouse)").toDF("sprid", "sprsuid", "units")
-    return only_hazmat(repeated, declarations, "sprid").join(reported, ["sprid", "sprsuid"], "left").selectExpr(
+    both = only_hazmat(repeated, declarations, "sprid").join(reported, ["sprid", "sprsuid"], "left")
+    return both.selectExpr(
         *repeated.columns,
         "coalesce(units, 0) AS reported_units",
         "coalesce(units - units DIV price_rows, 0) AS surplus_units",
@@ -64,7 +67,8 @@ def location_overstatement(stock: DataFrame, attributes: DataFrame, locations: D
     """
     items = summarize(stock, "SprID", "WHID", listed="count(*)", units="sum(QtyInWarehouse)", worth="sum(Value)")
     bins = summarize(locations, "sprid", "wh_id", bins="count(*)").toDF("SprID", "WHID", "bins")
-    items = join_skewed(items.join(bins, ["SprID", "WHID"], "left"), summarize(attributes, "SprID", variants="count(*)"), "SprID")
+    variants = summarize(attributes, "SprID", variants="count(*)")
+    items = join_skewed(items.join(bins, ["SprID", "WHID"], "left"), variants, "SprID")
     return summarize(
         items.selectExpr("*", "variants * coalesce(bins, 1) AS repeats"),
         "WHID",
@@ -76,3 +80,26 @@ def location_overstatement(stock: DataFrame, attributes: DataFrame, locations: D
         location_value="sum(worth * repeats)",
         overstatement="sum(units * repeats) / sum(units)",
     )
+
+
+def snapshot_reconciliation(sources: Sources, stock: DataFrame) -> DataFrame:
+    """Per warehouse, the bridge from the hazmat units of the snapshot to those of the stock report.
+
+    Snapshot units, less those of unknown products and then of unknown warehouses, plus those that repeated
+    lookup rows count again, are the reported units.
+    """
+    rows = summarize(positive_stock(sources), "sprid", "whid", units="sum(qtyinwarehouse)")
+    rows = only_hazmat(rows, sources["hazmat_classification"], "sprid")
+    products = sources["stock_product"].selectExpr("sprid", "true AS product").distinct()
+    warehouses = sources.codes("wms_warehouse", "whid", "name").selectExpr("whid", "true AS warehouse").distinct()
+    snapshot = summarize(
+        join_skewed(join_skewed(rows, products, "sprid", "left"), warehouses, "whid", "left"),
+        warehouse_text("whid").alias("WHID"),
+        snapshot_units="sum(units)",
+        unknown_product_units="sum(if(product IS NULL, units, 0))",
+        unknown_warehouse_units="sum(if(product AND warehouse IS NULL, units, 0))",
+    )
+    reported = summarize(stock, "WHID", reported_units="sum(QtyInWarehouse)")
+    both = snapshot.join(reported, "WHID", "left").fillna(0, "reported_units")
+    counted_once = "snapshot_units - unknown_product_units - unknown_warehouse_units"
+    return both.selectExpr(*snapshot.columns, f"reported_units - ({counted_once}) AS repeated_units", "reported_units")

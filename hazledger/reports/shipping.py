@@ -14,6 +14,8 @@ from hazledger.reports.tables import SHIPMENT_SUMMARY, SHIPPING_DETAILS
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
 
+SHIPPING_SOURCES = ("tran_log", "hazmat_classification", "bin_location", "wms_order", "code_list")
+
 
 def is_pick(settings: Settings) -> Column:
     """Whether a log row is a pick."""
@@ -53,6 +55,15 @@ def with_bin_indicator(picks: DataFrame, sources: Sources) -> DataFrame:
     return join_skewed(picks, sources["bin_location"].distinct(), ["wh_id", "location_id"])
 
 
+def _distinct_picks(sources: Sources, settings: Settings) -> DataFrame:
+    """The window's picks without redeliveries.
+
+    Copies collapse before any join because they compress so well that Spark would not see them as skew.
+    """
+    sources.check(SHIPPING_SOURCES)
+    return picks_in_window(sources, settings).drop("tran_type", "loaded_at").distinct()
+
+
 def _describe(picks: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """The distinct report rows of some picks. Date labels are added last, to keep them out of shuffles."""
     rows = picks.withColumnRenamed("control_number", "order_number")
@@ -64,12 +75,12 @@ def _describe(picks: DataFrame, sources: Sources, settings: Settings) -> DataFra
         "month_name": month_label("start_tran_date"),
         "tran_date": month_start("start_tran_date"),
     }
-    return rows.drop("tran_type", "wh_id", "location_id", "loaded_at").distinct().withColumns(labels)
+    return rows.drop("wh_id", "location_id").distinct().withColumns(labels)
 
 
 def pick_transactions(sources: Sources, settings: Settings) -> DataFrame:
     """The distinct picks for customer orders in the window; `hazmat_sprid` is null for ordinary goods."""
-    picks = tag_hazmat(picks_in_window(sources, settings), sources["hazmat_classification"], "item_number")
+    picks = tag_hazmat(_distinct_picks(sources, settings), sources["hazmat_classification"], "item_number")
     return _describe(picks, sources, settings).selectExpr(*SHIPPING_DETAILS.columns)
 
 
@@ -79,7 +90,7 @@ def shipping_details(sources: Sources, settings: Settings) -> DataFrame:
     Rows are distinct as a whole. A redelivered pick appears once, but a pick whose bin, order or
     warehouse is described in two ways appears twice.
     """
-    picks = only_hazmat(picks_in_window(sources, settings), sources["hazmat_classification"], "item_number")
+    picks = only_hazmat(_distinct_picks(sources, settings), sources["hazmat_classification"], "item_number")
     described = _describe(picks, sources, settings).selectExpr("*", "item_number AS hazmat_sprid")
     return described.selectExpr(*SHIPPING_DETAILS.columns)
 

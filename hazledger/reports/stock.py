@@ -8,11 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.functions.identifiers import warehouse_text
+from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import count_copies, join_fan_out, join_skewed
 from hazledger.reports.classification import only_hazmat
 from hazledger.reports.tables import INVENTORY_BY_LOCATION, QUANTITY_ON_HAND, STOCKED_PRODUCT_COLUMNS
 from hazledger.sources.extracts import Sources
 
+STOCK_SOURCES = (
+    "inventory_quantity",
+    "hazmat_classification",
+    "stock_product",
+    "code_list",
+    "catalog_supplier",
+    "supplier_stock_product",
+)
+BIN_SOURCES = ("stored_item", "stock_product", "hazmat_classification")
+
 # Each quantity of the stock report, and the snapshot column that it sums.
 QUANTITIES = {
     "QtyInWarehouse": "qtyinwarehouse",
@@ -62,12 +73,14 @@ def owned_stock(sources: Sources) -> DataFrame:
     owners = count_copies(owner_accounts(sources), "owner_copies")
 
     hazmat_products = only_hazmat(products, sources["hazmat_classification"], "sprid")
-    rows = join_skewed(positive_stock(sources), hazmat_products, "sprid")
+    per_account = {name: f"sum({column})" for name, column in QUANTITIES.items()}
+    rows = summarize(positive_stock(sources), "sprid", "whid", "ownerid", **per_account)
+    rows = join_skewed(rows, hazmat_products, "sprid")
     rows = join_skewed(rows, names, "whid")
     rows = join_skewed(rows, owners, "ownerid", "left")
 
     copies = "product_copies * name_copies * coalesce(owner_copies, 1)"
-    sums = [F.expr(f"sum({column} * {copies})") for column in QUANTITIES.values()]
+    sums = [F.expr(f"sum({name} * {copies})") for name in QUANTITIES]
     grouped = rows.groupBy("sprid", "sprprsku", warehouse_text("whid"), "WH_Name", "SprOwnerSuID", "SuName")
     return grouped.agg(*sums).toDF("SprID", "SprPrSKU", "WHID", "WH_Name", "SprOwnerSuID", "SuName", *QUANTITIES)
 
@@ -83,6 +96,7 @@ def quantity_on_hand(sources: Sources) -> DataFrame:
 
     Two different prices give two rows with the full quantity each; a repeated price doubles the quantity.
     """
+    sources.check(STOCK_SOURCES)
     prices = count_copies(wholesale_prices(sources), "price_copies")
     priced = join_skewed(owned_stock(sources), prices, ["SprID", "SprOwnerSuID"], "left").selectExpr(
         *QUANTITY_ON_HAND.key, *(f"{name} * coalesce(price_copies, 1) AS {name}" for name in QUANTITIES)
@@ -95,9 +109,11 @@ def quantity_on_hand(sources: Sources) -> DataFrame:
 
 def hazmat_bins(sources: Sources) -> DataFrame:
     """The distinct bins of every hazmat item in any warehouse, whether or not it is in stock."""
+    sources.check(BIN_SOURCES)
     items = sources["stock_product"].select("item_id", "sprid").distinct()
     hazmat = only_hazmat(items, sources["hazmat_classification"], "sprid")
-    return join_skewed(sources["stored_item"], hazmat, "item_id").select("wh_id", "sprid", "location_id").distinct()
+    placed = join_skewed(sources["stored_item"].distinct(), hazmat, "item_id")
+    return placed.select("wh_id", "sprid", "location_id").distinct()
 
 
 def hazmat_locations(sources: Sources, warehouse_ids: Sequence[str]) -> DataFrame:

@@ -10,6 +10,9 @@ from hazledger.reports.classification import supplier_attributes
 from hazledger.reports.tables import CATALOG_COLUMNS, SUPPLIER_DETAILS
 from hazledger.sources.extracts import Sources
 
+CATALOG_SOURCES = ("product", "code_list", "supplier_part", "catalog_supplier")
+SUPPLIER_SOURCES = (*CATALOG_SOURCES, "hazmat_classification")
+
 
 def _labelled(rows: DataFrame, sources: Sources, list_name: str, code: str, label: str, how: str) -> DataFrame:
     return join_skewed(rows, sources.codes(list_name, code, label).distinct(), code, how)
@@ -55,6 +58,7 @@ def supplier_catalog(sources: Sources) -> DataFrame:
 
     Products and offers are each made distinct before they meet, so their pairs are distinct too.
     """
+    sources.check(CATALOG_SOURCES)
     offers = _with_supplier(supplier_links(sources), sources)
     return join_fan_out(catalog_products(sources), offers, "PrSKU").selectExpr(*CATALOG_COLUMNS)
 
@@ -65,6 +69,7 @@ def supplier_details(sources: Sources, status: str) -> DataFrame:
     Declarations are matched by product and supplier only, so catalog classes and declared classes combine
     freely. Inactive offers stay; offers without a declaration do not.
     """
+    sources.check(SUPPLIER_SOURCES)
     declared = supplier_attributes(sources["hazmat_classification"]).selectExpr(
         "*", "SKU AS PrSKU", "Suppid AS SupplierID"
     )

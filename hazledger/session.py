@@ -1,15 +1,19 @@
-"""A Spark session with the settings that the jobs are written for."""
+"""A Spark session with the settings that the jobs are written for, and threads that share it."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     # Adaptive execution splits hot join keys and decides broadcasts from measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join by hashing instead of sorting wherever every partition of a lookup is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # A refresh generates more classes than the default cache of 100 holds, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -22,3 +26,14 @@ DEFAULTS = {
 def build_session(app_name: str = "hazledger", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and sizing come from `spark-submit` or from `conf`."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})}).getOrCreate()
+
+
+class SparkThreads(ThreadPoolExecutor):
+    """Threads whose Spark jobs keep the submitter's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession, count: int):
+        super().__init__(count)
+        self._spark = spark
+
+    def submit(self, function: Callable, /, *args: object, **kwargs: object) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(function), *args, **kwargs)

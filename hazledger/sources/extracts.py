@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazledger.session import SparkThreads
 from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError, conform
 
 
@@ -19,19 +20,20 @@ def extract_path(folder: str, name: str) -> str:
 class Sources:
     """The source tables by name, such as `sources["tran_log"]`. A job opens only those that it reads."""
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+        self._spark = spark
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Extracts stored as `<folder>/<name>.parquet`."""
-        return cls(lambda name: spark.read.parquet(extract_path(folder, name)))
+        return cls(spark, lambda name: spark.read.parquet(extract_path(folder, name)))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str | None = None) -> Sources:
         """Tables or views of the session's catalog, in any format, optionally under a namespace."""
-        return cls(lambda name: spark.table(f"{namespace}.{name}" if namespace else name))
+        return cls(spark, lambda name: spark.table(f"{namespace}.{name}" if namespace else name))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -45,14 +47,16 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables swapped, such as the log for its newly arrived rows."""
-        return Sources(lambda name: tables[name] if name in tables else self[name])
+        return Sources(self._spark, lambda name: tables[name] if name in tables else self[name])
 
     def check(self, names: Iterable[str] = SOURCE_COLUMNS) -> None:
-        """Check the tables now, and report all their faults in one error."""
+        """Open and check the tables now, all at once, and report all their faults in one error."""
+        with SparkThreads(self._spark, len(SOURCE_COLUMNS)) as threads:
+            openings = [threads.submit(self.__getitem__, name) for name in names if name not in self._opened]
         problems = []
-        for name in names:
+        for opening in openings:
             try:
-                self[name]
+                opening.result()
             except SchemaError as error:
                 problems.append(str(error))
         if problems:

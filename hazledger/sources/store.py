@@ -171,6 +171,6 @@ class Store:
         self.create(table)
         # A dynamic overwrite passes over folders that get no rows, so their new, empty content follows.
         for partition, version in before.items():
-            if version is not None and version == self.version(table, partition):
+            if (version or partition is None) and version == self.version(table, partition):
                 nothing = self.spark.createDataFrame([], rows.drop(*folders).schema).limit(0)
                 nothing.write.mode("overwrite").parquet(self.path(table, partition))

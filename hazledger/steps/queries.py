@@ -115,7 +115,9 @@ def declared_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten attributes merged into exactly one row per item."""
-    return classification.item_attributes(Reports.from_folder(spark, data_dir).declarations, "sprid", *HAZARD_ATTRIBUTES)
+    return classification.item_attributes(
+        Reports.from_folder(spark, data_dir).declarations, "sprid", *HAZARD_ATTRIBUTES
+    )
 
 
 def stored_product_attributes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -217,7 +219,9 @@ def order_activity(spark: SparkSession, data_dir: str, settings: Settings = PINN
     return shipping.order_activity(Reports.from_folder(spark, data_dir, settings).shipping)
 
 
-def stored_order_activity(spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None) -> DataFrame:
+def stored_order_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
     """Publish the shipping report, then build the table of order totals from what was published."""
     store = Store.open(spark, target)
     refresh(Reports.from_folder(spark, data_dir, settings), store, [SHIPPING_DETAILS])

@@ -21,7 +21,7 @@ from hazledger.functions.dates import slot_start
 from hazledger.operators.grouping import summarize
 from hazledger.plans.incremental import ORDER_TOTALS
 from hazledger.reports.classification import only_hazmat, with_item_attributes
-from hazledger.reports.shipping import in_window, is_pick, order_activity, shipping_details
+from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, is_pick, order_activity, shipping_details
 from hazledger.reports.tables import SHIPPING_DETAILS
 from hazledger.reports.views import Reports
 from hazledger.sources.schemas import MOVEMENT
@@ -104,14 +104,14 @@ class Feeds:
 
     def _hazmat_picks(self) -> DataFrame:
         def append(batch: DataFrame) -> None:
-            classed = with_item_attributes(batch, self._reports.declarations, "item_number", "hazard_class")
-            self._store.append_missing(HAZMAT_PICKS, classed.distinct())
+            classed = with_item_attributes(batch.distinct(), self._reports.declarations, "item_number", "hazard_class")
+            self._store.append_missing(HAZMAT_PICKS, classed)
 
         return self._runner.read_table(self._run(self._located_picks().select(*MOVEMENT), HAZMAT_PICKS, append))
 
     def _append_shipping(self, table: Table) -> Table:
         sources, settings = self._reports.sources, self._reports.settings
-        sources.check(["bin_location", "wms_order", "code_list"])
+        sources.check(name for name in SHIPPING_SOURCES if name != "tran_log")
 
         def append(batch: DataFrame) -> None:
             self._store.append_missing(table, shipping_details(sources.replacing(tran_log=batch), settings))

@@ -17,22 +17,29 @@ from hazledger.streaming.waves import join_slots
 
 
 def _feeds(store: Store, data_dir: str, settings: Settings) -> Feeds:
-    return Feeds(extract_path(data_dir, "tran_log"), Reports.from_folder(store.spark, data_dir, settings), Runner(store))
+    reports = Reports.from_folder(store.spark, data_dir, settings)
+    return Feeds(extract_path(data_dir, "tran_log"), reports, Runner(store))
 
 
-def stream_shipping_details(spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None) -> DataFrame:
+def stream_shipping_details(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
     """The shipping report, fed from the log as a stream."""
     store = Store.open(spark, target)
     return store.read(_feeds(store, data_dir, settings).shipping())
 
 
-def stream_order_totals(spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None) -> DataFrame:
+def stream_order_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
     """Each order's hazmat total, kept current as its picks arrive."""
     store = Store.open(spark, target)
     return store.read(_feeds(store, data_dir, settings).order_totals())
 
 
-def stream_hourly_picks(spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None) -> DataFrame:
+def stream_hourly_picks(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
     """Hazmat picking per warehouse, hazard class and hour."""
     store = Store.open(spark, target)
     return store.read(_feeds(store, data_dir, settings).hourly_picks())
@@ -46,7 +53,9 @@ def stream_pick_waves(
     return join_slots(store.read(_feeds(store, data_dir, settings).pick_slots(gap_minutes)), gap_minutes)
 
 
-def stream_latest_item_pick(spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None) -> DataFrame:
+def stream_latest_item_pick(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
     """The latest pick of every hazmat item in every warehouse."""
     store = Store.open(spark, target)
     return store.read(_feeds(store, data_dir, settings).latest_picks())

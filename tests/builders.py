@@ -96,7 +96,7 @@ def typical_tables(**changes: Sequence[dict]) -> Tables:
 def reports_of(spark: SparkSession, settings: Settings = PINNED, **changes: Sequence[dict]) -> Reports:
     """The reports over `typical_tables`."""
     tables = typical_tables(**changes)
-    return Reports(Sources(lambda name: _spark_table(spark, SOURCE_COLUMNS[name], tables[name])), settings)
+    return Reports(Sources(spark, lambda name: _spark_table(spark, SOURCE_COLUMNS[name], tables[name])), settings)
 
 
 def write_extracts(folder: Path, tables: Tables) -> str:

@@ -59,6 +59,8 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     """The same column names, types and rows as DuckDB gives for the statement."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
-    columns = [(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()) for field in expected.schema]
+    columns = [
+        (field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True).simpleString()) for field in expected.schema
+    ]
     assert actual.dtypes == columns, f"found {actual.dtypes}, expected {columns}"
     assert_rows(actual, expected.to_pylist())

@@ -22,75 +22,130 @@ BINS = ["A", "A", "B", "a", "FLOOR", "", *(f"R{number}" for number in range(12))
 ORDERS = ["W0"] * 10 + [f"W{number}" for number in range(70)] + ["W1 ", ""]
 STORE_NUMBERS = [
     *("7", "007", "+7", " 7\t", "\x017\x7f", "-7", "-0", "12.5", "12.", "1e3", "0x1A", "", "+", "1 2", "R9", "７"),
-    *("9223372036854775807", "9223372036854775808", "-9223372036854775808", " 7"),
+    *("9223372036854775807", "9223372036854775808", "-9223372036854775808", "\u00a07"),
 ]
 ANSWERS = ["Yes", "yes", "Y", " y ", "YES\n", "No", "no", "", "N/A"]
 UN_NUMBERS = ["UN1234", "UN1234", "un1234", "UN 12-34", "1234", "UN123", "UN1234\n", "UN１２３４", " ", "", "Un9999"]
 CLASSES = ["3", "3 ", "2.1", "5.1", "8", "1.4", "4.2", "9", "Class 9", "", "3\n", "～", "\U0001f525", None, None]
 WEIGHTS = [0.5, 2.25, 40.0, 7.0, 0.0, -0.0, -1.0, None, None, None, None, None, float("nan"), float("inf")]
+UNITS = [-4, 0, 1, 2, 5, 30, 400]
+PRICES = [Decimal(price) for price in ("0", "2.5", "-1", "99999.99")]
+LABELS = ["North", "north", "Süd - Ost", "", None]
 WORDS = ["Red", "RED", "paint", "Lamp", "oil", "2l", "Crème", "Kit", "工房", "can"]
 EDGES = [
     *(datetime(2022, 1, 31), datetime(2022, 2, 28), datetime(2023, 3, 12, 2), datetime(2023, 7, 1)),
     *(datetime(2023, 9, 2), datetime(2023, 12, 1), datetime(2024, 1, 1), datetime(2024, 1, 31), datetime(2024, 2, 29)),
 ]
-OFFSETS = [timedelta(microseconds=step) for step in (0, 0, 1, -1)] + [timedelta(minutes=m) for m in (30, 61, 900, -2000)]
+OFFSETS = [timedelta(seconds=seconds) for seconds in (0, 0, 1e-6, -1e-6, 1800, 3660, 54_000, -120_000)]
 TIMES = [edge + offset for edge in EDGES for offset in OFFSETS]
 
 
 def messy_tables(seed: int) -> Tables:
     """All twelve extracts. About one value in sixteen is null, and one row in eight comes twice."""
     chance = random.Random(seed)
+    tables: dict[str, list[dict]] = {}
 
-    def table(name: str, count: int, *pools: Sequence) -> list[dict]:
-        def value(pool: Sequence) -> object:
-            return None if chance.random() < 0.06 else chance.choice(pool)
+    def table(name: str, count: int, **pools: Sequence) -> None:
+        def value(column: str) -> object:
+            return None if chance.random() < 0.06 else chance.choice(pools[column])
 
-        rows = [dict(zip(SOURCE_COLUMNS[name], map(value, pools), strict=True)) for _ in range(count)]
-        return rows + chance.sample(rows, count // 8)
+        rows = [{column: value(column) for column in SOURCE_COLUMNS[name]} for _ in range(count)]
+        tables[name] = rows + chance.sample(rows, count // 8)
 
-    def codes(list_name: str, keys: Sequence, labels: Sequence) -> list[dict]:
+    def codes(list_name: str, keys: Sequence, labels: Sequence = LABELS) -> None:
         column = "code_text" if list_name == "warehouse" else "code_id"
-        listed = [*keys, *chance.sample(list(keys), 2), None]
-        return [{"list_name": list_name, column: key, "code_label": chance.choice(labels)} for key in listed]
+        for key in (*keys, *chance.sample(list(keys), 2), None):
+            tables["code_list"].append({"list_name": list_name, column: key, "code_label": chance.choice(labels)})
 
-    names = ["", "!?", *(chance.choice([" ", ", ", "\n"]).join(chance.sample(WORDS, chance.randint(1, 7))) for _ in range(40))]
-    units = [-4, 0, 1, 2, 5, 30, 400]
-    log = table(
-        "tran_log", 1500, range(1300), ["301"] * 8 + ["0301", "302"], TIMES, WAREHOUSES, BINS[:7], ORDERS, ITEMS,
-        [1, 1, 1, 1, 2, 2, 10, 15, *units], TIMES,
+    def product_name() -> str:
+        return chance.choice([" ", ", ", "\n"]).join(chance.sample(WORDS, chance.randint(1, 7)))
+
+    names = ["", "!?", *(product_name() for _ in range(40))]
+    table(
+        "tran_log",
+        1500,
+        tran_log_id=range(1300),
+        tran_type=["301"] * 8 + ["0301", "302"],
+        start_tran_date=TIMES,
+        wh_id=WAREHOUSES,
+        location_id=BINS[:7],
+        control_number=ORDERS,
+        item_number=ITEMS,
+        tran_qty=[1, 1, 1, 1, 2, 2, 10, 15, *UNITS],
+        loaded_at=TIMES,
+    )
+    redelivered = [row | {"loaded_at": chance.choice(TIMES)} for row in chance.sample(tables["tran_log"], 150)]
+    moved = [row | {"location_id": "B"} for row in chance.sample(tables["tran_log"], 60)]
+    tables["tran_log"] += redelivered + moved
+    table(
+        "wms_order",
+        110,
+        order_id=range(100),
+        order_number=ORDERS[8:],
+        store_order_number=STORE_NUMBERS,
+        type_id=[38, 414, 416, 419, 41],
+    )
+    table("bin_location", 60, wh_id=WAREHOUSES, location_id=BINS[:6], item_hu_indicator=["I", "I", "H"])
+    table("stored_item", 130, item_id=range(45), wh_id=WAREHOUSES, location_id=BINS)
+    table(
+        "inventory_quantity",
+        350,
+        sprid=ITEMS[:-8],
+        whid=[2, 5, 10, 10, 43, 77, -3],
+        ownerid=range(12),
+        **{column: UNITS for column in SOURCE_COLUMNS["inventory_quantity"] if column.startswith("qty")},
+    )
+    table("stock_product", 60, sprid=ITEMS[4:], sprprsku=SKUS, item_id=range(40))
+    table("supplier_stock_product", 300, sprid=ITEMS, sprsuid=SUPPLIERS, sprwholesale=PRICES)
+    table(
+        "hazmat_classification",
+        110,
+        sprid=ITEMS[::2] + ITEMS[::3],
+        prsku=SKUS[::3],
+        clid=[20, 21],
+        prname=names[:6],
+        supplierid=SUPPLIERS[:8],
+        un_id_number=UN_NUMBERS,
+        hazard_class=CLASSES,
+        packing_group=["I", "I", "II", "III", "ii", " ", None],
+        loaded_at=TIMES[::5],
+        **dict.fromkeys(["clinternalref", "suname", "battery_comp", "battery_shipment"], LABELS),
+        **dict.fromkeys(["haz_goods", "battery_or_battery_included", "lithium_battery"], ANSWERS),
+        **dict.fromkeys(["haz_mat_weight", "weight_cells_batts"], WEIGHTS),
+    )
+    tables["hazmat_classification"] += [
+        {"sprid": 100 + number, "un_id_number": "UN7777", "hazard_class": declared, "packing_group": group}
+        for number, declared in enumerate(["9", "Class 9", "8"])
+        for group in ("2", "III")
+    ]
+    table(
+        "product",
+        90,
+        prsku=SKUS,
+        prname=names,
+        prstatus=[1, 1, 2, 3, 9],
+        prcyid=range(4),
+        prbclgid=range(2),
+        clids=[[20], [21], [20, 21], [20, 20, None], [], [99], [22, 99]],
+        prdrid=range(4),
+        pracsid=range(5),
+    )
+    table("supplier_part", 220, prsku=SKUS, supplierid=[*SUPPLIERS[:10], 99], isactive=[True, False])
+    table(
+        "catalog_supplier",
+        22,
+        suid=SUPPLIERS[3:],
+        suname=LABELS,
+        sudropship=[True, False],
+        suparentsuid=[*SUPPLIERS[4:], 99, None],
+        sugenerallocation=LABELS,
+        sprownerid=range(11),
     )
-    redelivered = [row | {"loaded_at": chance.choice(TIMES)} for row in chance.sample(log, 150)]
-    moved = [row | {"location_id": "B"} for row in chance.sample(log, 60)]
-    labels = ["North", "north", "Süd - Ost", "", None]
-    return {
-        "tran_log": log + redelivered + moved,
-        "wms_order": table("wms_order", 110, range(100), ORDERS[8:], STORE_NUMBERS, [38, 414, 416, 419, 41]),
-        "bin_location": table("bin_location", 60, WAREHOUSES, BINS[:6], ["I", "I", "H"]),
-        "stored_item": table("stored_item", 130, range(45), WAREHOUSES, BINS),
-        "inventory_quantity": table("inventory_quantity", 350, ITEMS[:-8], [2, 5, 10, 10, 43, 77, -3], range(12), *[units] * 6),
-        "stock_product": table("stock_product", 60, ITEMS[4:], SKUS, range(40)),
-        "supplier_stock_product": table(
-            "supplier_stock_product", 300, ITEMS, SUPPLIERS, [Decimal(price) for price in ("0", "2.5", "-1", "99999.99")]
-        ),
-        "hazmat_classification": table(
-            "hazmat_classification", 110, ITEMS[::2] + ITEMS[::3], SKUS[::3], [20, 21], labels, names[:6], SUPPLIERS[:8],
-            labels, ANSWERS, UN_NUMBERS, ANSWERS, CLASSES, ["I", "I", "II", "III", "ii", " ", None], WEIGHTS, ANSWERS,
-            labels, WEIGHTS, labels, TIMES[::5],
-        ),
-        "product": table(
-            "product", 90, SKUS, names, [1, 1, 2, 3, 9], range(4), range(2),
-            [[20], [21], [20, 21], [20, 20, None], [], [99], [22, 99]], range(4), range(5),
-        ),
-        "supplier_part": table("supplier_part", 220, SKUS, SUPPLIERS[:10] + [99], [True, False]),
-        "catalog_supplier": table(
-            "catalog_supplier", 22, SUPPLIERS[3:], labels, [True, False], [*SUPPLIERS[4:], 99, None], labels, range(11)
-        ),
-        "code_list": [
-            *codes("warehouse", ["02", "05", "10", "43", ""], labels),
-            *codes("wms_warehouse", [2, 5, 10, 43, -3], labels),
-            *codes("product_class", [20, 21, 22], labels),
-            *codes("product_status", [2, 3], ["live product", "Discontinued", None]),
-            {"list_name": "product_status", "code_id": 1, "code_label": "Live Product"},
-            *(row for name in ("country", "discontinued_reason", "scan_sell_reason") for row in codes(name, range(3), labels)),
-        ],
-    }
+    tables["code_list"] = [{"list_name": "product_status", "code_id": 1, "code_label": "Live Product"}]
+    codes("warehouse", ["02", "05", "10", "43", ""])
+    codes("wms_warehouse", [2, 5, 10, 43, -3])
+    codes("product_class", [20, 21, 22])
+    codes("product_status", [2, 3], ["live product", "Discontinued", None])
+    for list_name in ("country", "discontinued_reason", "scan_sell_reason"):
+        codes(list_name, range(3))
+    return tables

@@ -40,7 +40,9 @@ def test_filters_take_values_unknowns_and_ranges(dashboard):
 
 
 def test_drilling_opens_one_cell(dashboard):
-    assert_rows(dashboard.ask(TILES["bins_by_warehouse"].drill("bin", warehouse="10")), [("10", "A", 1), ("10", "B", 1)])
+    assert_rows(
+        dashboard.ask(TILES["bins_by_warehouse"].drill("bin", warehouse="10")), [("10", "A", 1), ("10", "B", 1)]
+    )
 
 
 def test_one_warehouse_filter_reaches_stock_and_picks_and_spares_the_catalog(dashboard):

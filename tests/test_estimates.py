@@ -34,7 +34,12 @@ def test_distinct_counts_are_close_at_every_grain(shipping, picks):
     groups = defaultdict(list)
     for pick in picks:
         site, month = pick.Warehouse, pick.tran_date
-        for key in (("warehouse_month", site, month), ("warehouse", site, None), ("month", None, month), ("total", None, None)):
+        for key in (
+            ("warehouse_month", site, month),
+            ("warehouse", site, None),
+            ("month", None, month),
+            ("total", None, None),
+        ):
             groups[key].append(pick)
     found = estimates.distinct_orders(shipping).collect()
     assert_rows([row[:4] for row in found], [(*key, len(members)) for key, members in groups.items()])
@@ -92,7 +97,9 @@ def test_sample_draws_distinct_orders_evenly_from_every_stratum(shipping, picks)
     positions = []
     for stratum, orders in strata.items():
         size = min(5, len(orders))
-        assert sorted((row.draw, row.stratum_orders) for row in drawn[stratum]) == [(n + 1, len(orders)) for n in range(size)]
+        assert sorted((row.draw, row.stratum_orders) for row in drawn[stratum]) == [
+            (n + 1, len(orders)) for n in range(size)
+        ]
         assert len({row.order_number for row in drawn[stratum]} & orders) == size
         positions += [(sorted(orders).index(row.order_number) + 0.5) / len(orders) for row in drawn[stratum]]
     assert fmean(positions) == pytest.approx(0.5, abs=0.05)

@@ -36,7 +36,9 @@ def test_times_do_not_depend_on_the_session_zone(spark, zone):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", zone)
     # New York's clocks skipped the hour of the first time.
-    times = session.sql("SELECT TIMESTAMP_NTZ '2023-03-12 02:40:00' AS one, TIMESTAMP_NTZ '2023-03-12 01:39:59.5' AS other")
+    times = session.sql(
+        "SELECT TIMESTAMP_NTZ '2023-03-12 02:40:00' AS one, TIMESTAMP_NTZ '2023-03-12 01:39:59.5' AS other"
+    )
     derived = times.select(
         dates.slot_start("one", 60),
         dates.slot_start("one", 25),

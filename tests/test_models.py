@@ -40,7 +40,9 @@ def shipping(large):
 
 
 def test_classifier_ranks_held_out_hazmat_above_the_rest(large, tmp_path):
-    scored = score_catalog(large.sources["product"], large.declarations, f"{tmp_path}/model").where("held_out").collect()
+    scored = score_catalog(
+        large.sources["product"], large.declarations, f"{tmp_path}/model"
+    ).where("held_out").collect()
     ordinary = sorted(row.score for row in scored if not row.classified)
     beaten = [bisect_left(ordinary, row.score) + bisect_right(ordinary, row.score) for row in scored if row.classified]
     assert fmean(beaten) / (2 * len(ordinary)) > 0.85
@@ -61,13 +63,17 @@ def test_classifier_ignores_held_out_labels_and_its_saved_model_repeats_its_scor
 @pytest.mark.parametrize(("sku", "score"), [("P1", 1.0), ("P2", 0.0), ("P5", 0.5)])
 def test_classifier_copes_with_one_label_or_none(spark, tmp_path, sku, score):
     reports = reports_of(spark, product=[{"prsku": sku, "prname": None, "clids": None}])
-    assert_rows(score_catalog(reports.sources["product"], reports.declarations, f"{tmp_path}/m").select("score"), [(score,)])
+    assert_rows(
+        score_catalog(reports.sources["product"], reports.declarations, f"{tmp_path}/m").select("score"), [(score,)]
+    )
 
 
 def test_suggestions_beat_the_commonest_class_on_held_out_products(large, tmp_path):
     rows = suggest_classes(large.declarations, f"{tmp_path}/model").where("declared_class IS NOT NULL").collect()
     commonest = Counter(row.declared_class for row in rows if not row.held_out).most_common(1)[0][0]
-    gains = [(row.declared_class == row.suggested_class) - (row.declared_class == commonest) for row in rows if row.held_out]
+    gains = [
+        (row.declared_class == row.suggested_class) - (row.declared_class == commonest) for row in rows if row.held_out
+    ]
     assert fmean(gains) > 0.4
 
 
@@ -104,7 +110,12 @@ def test_forecast_lists_actual_and_baseline_picks_and_ignores_later_ones(messy):
     start = date(2024, 1, 5)
     picks = Counter(map(tuple, messy.shipping.select("Warehouse", "start_date").collect()))
     expected = [
-        (site, start + timedelta(ahead), picks[site, start + timedelta(ahead)], picks[site, start + timedelta(ahead % 7 - 7)])
+        (
+            site,
+            start + timedelta(ahead),
+            picks[site, start + timedelta(ahead)],
+            picks[site, start + timedelta(ahead % 7 - 7)],
+        )
         for site in {site for site, day in picks if day < start}
         for ahead in range(28)
     ]

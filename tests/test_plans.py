@@ -42,13 +42,15 @@ def test_hot_key_is_split_where_a_plain_join_would_keep_it_in_one_task(as_if_lar
     assert "skew=true" in executed(join_skewed(facts, lookup, "key").distinct())
 
 
-def test_shipping_report_splits_a_hot_item_bin_order_and_warehouse(as_if_large, sample_dir):
+@pytest.mark.parametrize(("join", "hash_limit"), [("SortMergeJoin", "0"), ("ShuffledHashJoin", "64m")])
+def test_shipping_report_splits_a_hot_item_bin_order_and_warehouse(as_if_large, sample_dir, join, hash_limit):
+    as_if_large.conf.set("spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", hash_limit)
     reports = Reports.from_folder(as_if_large, sample_dir, PINNED)
     log = reports.sources["tran_log"]
     pick = log.where(log.tran_log_id == reports.shipping.first().tran_log_id).drop("tran_log_id")
     hot = log.unionByName(pick.selectExpr("*", "explode(sequence(1L, 40000L)) AS tran_log_id")).repartition(8)
     plan = executed(Reports(reports.sources.replacing(tran_log=hot), PINNED).shipping)
-    assert plan.count("SortMergeJoin") == plan.count("SortMergeJoin(skew=true)") == 4
+    assert plan.count("Join") == plan.count(f"{join}(skew=true)") == 4
 
 
 def test_reports_force_no_broadcast_but_the_bounded_list_of_salted_keys(as_if_large, sample_dir):

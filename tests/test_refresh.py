@@ -18,7 +18,10 @@ from tests.comparison import assert_rows
 JANUARY = replace(PINNED, run_date=date(2024, 1, 31))
 NAMES = [table.name for table in PUBLISHED]
 # The first pick is only in January's window and the second only in February's.
-LOG = [{"tran_qty": 1, "start_tran_date": datetime(2022, 2, 10)}, {"tran_qty": 2, "start_tran_date": datetime(2024, 2, 10)}]
+LOG = [
+    {"tran_qty": 1, "start_tran_date": datetime(2022, 2, 10)},
+    {"tran_qty": 2, "start_tran_date": datetime(2024, 2, 10)},
+]
 
 
 class FailsInSummary(Store):
@@ -35,7 +38,7 @@ def test_restart_finishes_only_what_a_stopped_refresh_left_undone(spark, store):
     assert refresh(reports_of(spark, JANUARY, tran_log=LOG), store) == NAMES
 
     with pytest.raises(RefreshError, match="maintable"):
-        refresh(february, FailsInSummary(spark, store.root), resume=True)
+        refresh(february, FailsInSummary(spark, store.root), resume=True, concurrency=1)
     assert_rows(store.read(SHIPPING_DETAILS).select("tran_qty"), [(2,)])
     assert_rows(store.read(SHIPMENT_SUMMARY).select("tran_qty"), [(1,)])
 
@@ -47,7 +50,19 @@ def test_restart_finishes_only_what_a_stopped_refresh_left_undone(spark, store):
     assert refresh(february, store, resume=True) == [SHIPPING_DETAILS.name, SHIPMENT_SUMMARY.name]
 
 
-def test_second_refresh_gives_the_same_rows_and_leaves_nothing_temporary(spark, store, messy_dir, tmp_path, monkeypatch):
+def test_summary_is_not_built_from_a_shipping_table_that_failed(spark, store):
+    sources = reports_of(spark).sources
+    unreadable = sources["tran_log"].where("assert_true(tran_qty < 0, 'bad block') IS NULL")
+    with pytest.raises(RefreshError, match=SHIPPING_DETAILS.name):
+        refresh(Reports(sources.replacing(tran_log=unreadable), PINNED), store)
+    missing = [table.name for table in PUBLISHED if not store.exists(table)]
+    assert SHIPMENT_SUMMARY.name in missing
+    assert refresh(Reports(sources, PINNED), store, resume=True) == missing
+
+
+def test_second_refresh_gives_the_same_rows_and_leaves_nothing_temporary(
+    spark, store, messy_dir, tmp_path, monkeypatch
+):
     shared = tmp_path / "shared"
     monkeypatch.setattr(scratch, "shared_root", lambda _: str(shared))
     reports = Reports.from_folder(spark, messy_dir, PINNED)

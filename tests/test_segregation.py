@@ -1,12 +1,13 @@
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from hazledger import Reports
-from hazledger.analytics.segregation import EXAMPLE_RULES, StorageRules, check_storage
+from hazledger.analytics.segregation import EXAMPLE_RULES, StorageRules, check_orders, check_storage
 from hazledger.reports.stock import hazmat_bins
+from hazledger.settings import PINNED
 from tests.builders import reports_of
 from tests.comparison import assert_rows
 
@@ -22,7 +23,9 @@ def site(spark, *items, rules=RULES):
     numbered = list(enumerate(items))
     reports = reports_of(
         spark,
-        hazmat_classification=[{"sprid": n, "hazard_class": item[0], "haz_mat_weight": item[1]} for n, item in numbered],
+        hazmat_classification=[
+            {"sprid": n, "hazard_class": item[0], "haz_mat_weight": item[1]} for n, item in numbered
+        ],
         inventory_quantity=[{"sprid": n, "whid": 2, "qtyinwarehouse": item[2]} for n, item in numbered],
         stock_product=[{"sprid": n, "item_id": n} for n, _ in numbered],
         stored_item=[{"item_id": n, "wh_id": "02", "location_id": name} for n, item in numbered for name in item[3]],
@@ -52,13 +55,37 @@ def test_meaningless_rules_are_refused(keep_apart):
         StorageRules(keep_apart, {}, {})
 
 
-@pytest.mark.parametrize("extracts", ["messy_dir", "sample_dir"])
-def test_findings_equal_a_plain_check(spark, request, extracts):
-    reports = Reports.from_folder(spark, request.getfixturevalue(extracts))
-    classes, weights, units, bins = defaultdict(str), defaultdict(float), defaultdict(int), defaultdict(list)
+@pytest.fixture(params=["messy_dir", "sample_dir"])
+def reports(spark, request):
+    return Reports.from_folder(spark, request.getfixturevalue(request.param), PINNED)
+
+
+@pytest.fixture
+def classes(reports):
+    greatest = defaultdict(str)
     for row in reports.declarations.collect():
         if readable := re.fullmatch(r"(?:Class )?([1-9](?:\.\d)?)\s*", row.hazard_class or ""):
-            classes[row.sprid] = max(classes[row.sprid], readable[1])
+            greatest[row.sprid] = max(greatest[row.sprid], readable[1])
+    return greatest
+
+
+def test_order_findings_equal_a_plain_check(reports, classes):
+    orders = defaultdict(Counter)
+    for pick in reports.shipping.collect():
+        orders[pick.order_number, pick.Warehouse][pick.item_number] += pick.tran_qty or 0
+    expected = []
+    for order, units in orders.items():
+        for pair in EXAMPLE_RULES.pairs:
+            counts = [sum(classes[item].startswith(name) for item in +units) for name in pair]
+            if all(counts):
+                expected.append((*order, *pair, sum(counts)))
+    assert expected
+    assert_rows(check_orders(reports.shipping, reports.declarations), expected)
+
+
+def test_storage_findings_equal_a_plain_check(reports, classes):
+    weights, units, bins = defaultdict(float), defaultdict(int), defaultdict(list)
+    for row in reports.declarations.collect():
         if math.isfinite(row.haz_mat_weight or math.nan):
             weights[row.sprid] = max(weights[row.sprid], row.haz_mat_weight)
     for row in reports.stock.collect():
@@ -72,9 +99,14 @@ def test_findings_equal_a_plain_check(spark, request, extracts):
             expected.add(("not_checkable", warehouse, None, None, None))
         for name in {classes[item], classes[item][:1]}:
             for place in (None, *bins[warehouse, item]):
-                loads[warehouse, place, name] += count * weights[item] * (place is None or len(bins[warehouse, item]) == 1)
+                loads[warehouse, place, name] += count * weights[item] * (
+                    place is None or len(bins[warehouse, item]) == 1
+                )
     for (warehouse, place, name), load in loads.items():
-        scope, limits = ("warehouse", EXAMPLE_RULES.warehouse_limits) if place is None else ("bin", EXAMPLE_RULES.bin_limits)
+        scope, limits = ("warehouse", EXAMPLE_RULES.warehouse_limits) if place is None else (
+            "bin",
+            EXAMPLE_RULES.bin_limits,
+        )
         if load > limits.get(name, math.inf):
             expected.add((f"{scope}_over_limit", warehouse, place, name, None))
         for one, other in EXAMPLE_RULES.pairs:

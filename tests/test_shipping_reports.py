@@ -28,7 +28,9 @@ def test_a_pick_is_labelled_with_its_day_month_warehouse_and_order(spark):
 
 @pytest.mark.parametrize(("open_ended", "kept"), [(False, [(1,), (2,)]), (True, [(1,), (2,), (3,)])])
 def test_window_runs_from_midnight_to_midnight(spark, open_ended, kept):
-    log = picks_at(datetime(2022, 2, 27, 23, 59), datetime(2022, 2, 28), datetime(2024, 2, 29), datetime(2024, 2, 29, 6))
+    log = picks_at(
+        datetime(2022, 2, 27, 23, 59), datetime(2022, 2, 28), datetime(2024, 2, 29), datetime(2024, 2, 29, 6)
+    )
     reports = reports_of(spark, replace(PINNED, open_ended=open_ended), tran_log=log)
     assert_rows(reports.shipping.select("tran_log_id"), kept)
 

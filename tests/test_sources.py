@@ -8,7 +8,7 @@ from hazledger import Reports, Sources
 from hazledger.quality.sources import profile_columns
 from hazledger.settings import PINNED
 from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError
-from hazledger.sources.scratch import materialize_and_measure, shared_root, staged
+from hazledger.sources.scratch import shared_root, staged
 from tests.builders import arrow_table, typical_tables, write_extracts
 from tests.comparison import assert_rows
 
@@ -58,10 +58,3 @@ def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
-
-
-@pytest.mark.parametrize(("condition", "expected"), [("id < 3", [3, 2]), ("id < 0", [0, None]), ("false", [0, None])])
-def test_measures_are_taken_while_writing(spark, condition, expected):
-    rows, measures = materialize_and_measure(spark.range(9).where(condition).distinct(), "trial", "count(*)", "max(id)")
-    assert measures == expected
-    assert rows.count() == expected[0]

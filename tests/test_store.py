@@ -33,7 +33,9 @@ class TestReplace:
     def test_failed_job_leaves_the_old_content_and_no_debris(self, store, rows, table):
         store.replace(table, rows(START))
         before = sorted(Path(store.root).rglob("*"))
-        failing = rows(START).repartition(3).selectExpr("name", "day", "if(units = 3, raise_error('lost'), units) AS units")
+        failing = rows(START).repartition(3).selectExpr(
+            "name", "day", "if(units = 3, raise_error('lost'), units) AS units"
+        )
         with pytest.raises(Exception, match="lost"):
             store.replace(table, failing)
         assert_rows(store.read(table), START)

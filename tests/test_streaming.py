@@ -87,7 +87,9 @@ def test_feed_survives_disorder_redelivery_and_stops(spark, store, inbox, messy_
             catch_up(unreliable)
     os.utime(deliver(inbox, log[1300:] + log[:100]), (0, 0))
     rows = store.read(catch_up(store))
-    assert_matches_sql(join_slots(rows, 30) if feed is Feeds.pick_slots else rows, standalone_sql(definition), messy_dir)
+    assert_matches_sql(
+        join_slots(rows, 30) if feed is Feeds.pick_slots else rows, standalone_sql(definition), messy_dir
+    )
 
 
 def test_late_pick_joins_two_waves_of_a_running_feed(spark, store, inbox):

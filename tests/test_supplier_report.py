@@ -15,7 +15,9 @@ def test_catalog_classes_and_declared_classes_combine_freely(spark):
 
 def test_inactive_offer_stays_and_a_product_without_offers_is_only_in_the_catalog(spark):
     both = [{"prsku": "A"}, {"prsku": "B"}]
-    reports = reports_of(spark, product=both, hazmat_classification=both, supplier_part=[{"prsku": "B", "isactive": False}])
+    reports = reports_of(
+        spark, product=both, hazmat_classification=both, supplier_part=[{"prsku": "B", "isactive": False}]
+    )
     assert_rows(reports.suppliers.select("PrSKU", "IsActive"), [("B", False)])
     assert_rows(supplier_catalog(reports.sources).select("PrSKU", "SupplierID"), [("A", None), ("B", 7)])
 

@@ -37,8 +37,7 @@ def store_last_run(reports, store):
 
 
 def advance(reports, store):
-    incremental.advance_shipping(reports, store, LAST_RUN)
-    incremental.advance_order_totals(reports, store, LAST_RUN)
+    incremental.advance_shipping(reports, store, LAST_RUN, with_order_totals=True)
 
 
 def test_advance_equals_a_rebuild_and_can_be_repeated(reports, store):
@@ -49,7 +48,7 @@ def test_advance_equals_a_rebuild_and_can_be_repeated(reports, store):
         assert_rows(store.read(ORDER_TOTALS), order_activity(reports.shipping))
 
 
-def test_advance_takes_late_and_early_rows_and_leaves_quiet_months_alone(spark, store):
+def test_advance_needs_no_old_log_rows_and_leaves_quiet_months_alone(spark, store):
     def pick(order, picked, loaded):
         return {"control_number": order, "start_tran_date": picked, "loaded_at": loaded}
 
@@ -63,7 +62,7 @@ def test_advance_takes_late_and_early_rows_and_leaves_quiet_months_alone(spark,
     reports = reports_of(spark, tran_log=log, wms_order=[{"order_number": row["control_number"]} for row in log])
     store_last_run(reports, store)
     may = store.version(SHIPPING_DETAILS, date(2023, 5, 1))
-    advance(reports, store)
+    advance(narrowed(reports, "tran_log", "control_number != 'expired'"), store)
     totals = store.read(ORDER_TOTALS).select("Ordernumber", "Total_hazmat")
     assert_rows(totals, [("redelivered", 3), ("late", 3), ("loaded early", 3)])
     assert store.version(SHIPPING_DETAILS, date(2023, 5, 1)) == may
@@ -78,7 +77,9 @@ def test_backfill_changes_only_its_months_and_can_be_repeated(reports, store):
     months = [date(2023, 7, 1), date(2023, 12, 1)]
     store.replace(SHIPPING_DETAILS, narrowed(reports, "hazmat_classification", "loaded_at < '2023-01-01'").shipping)
     before, complete = store.read(SHIPPING_DETAILS).collect(), reports.shipping.collect()
-    expected = [row for row in before if row.tran_date not in months] + [row for row in complete if row.tran_date in months]
+    expected = [row for row in before if row.tran_date not in months] + [
+        row for row in complete if row.tran_date in months
+    ]
     assert len(before) < len(expected) < len(complete)
     september = store.version(SHIPPING_DETAILS, date(2023, 9, 1))
     for _ in range(2):
