@@ -103,12 +103,12 @@ def run_archive_log(spark: SparkSession, args: Arguments) -> None:
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Feed tables from arriving log files. Without --run-date, no pick is too recent."""
     reports = Reports(_sources(spark, args), replace(_settings(args), open_ended=args.run_date is None))
-    runner = Runner(Store(spark, args.target), args.interval)
+    runner = Runner(Store(spark, args.target), args.interval, state_partitions=args.state_partitions)
     feeds = Feeds(args.log or extract_path(args.sources, "tran_log"), reports, runner)
     for name in args.feeds:
         getattr(feeds, name)()
     if args.interval:
-        spark.streams.awaitAnyTermination()
+        feeds.wait()
 
 
 def run_dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -200,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("feeds", nargs="+", choices=FEEDS)
     options.add_argument("--log", help="folder in which log files arrive; default: that in --sources")
     options.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
+    options.add_argument("--state-partitions", type=int, help="fixed by the first run; default: one per core")
 
     options = command("dashboard", run_dashboard, target, output)
     options.add_argument("--tiles", nargs="+", choices=list(TILES), default=list(TILES))

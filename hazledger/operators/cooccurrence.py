@@ -53,4 +53,5 @@ def _meetings(proposing: DataFrame, tile_size: int) -> DataFrame:
     tile = ["basket", "low", "high"]
     ones = lines.selectExpr("basket", "block AS low", f"explode(sequence(block, {blocks} - 1)) AS high", "line AS one")
     others = lines.selectExpr("basket", "explode(sequence(0, block)) AS low", "block AS high", "line AS other")
-    return spread(ones, *tile).join(others.hint("merge"), tile).where("low < high OR one.item < other.item")
+    (at_most,) = proposing.groupBy("basket").count().selectExpr("coalesce(sum(count * count), 0) DIV 2").first()
+    return spread(ones, tile, at_most).join(others.hint("merge"), tile).where("low < high OR one.item < other.item")

@@ -15,6 +15,7 @@ Keys = str | Sequence[str]
 # At most this many keys are salted, which bounds their broadcast. Any other key holds less than
 # one part in this many of the rows, and takes the ordinary route.
 MAX_SALTED_KEYS = 2000
+ROWS_PER_TASK = 4_000_000
 
 
 def _quoted(keys: Keys) -> list[str]:
@@ -91,9 +92,10 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(*rows.columns).count().withColumnRenamed("count", name)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle by `keys` ahead of a step whose output is far larger than its input.
+def spread(rows: DataFrame, keys: Keys, rows_to_come: int = 0) -> DataFrame:
+    """Shuffle by `keys` ahead of a step that turns few rows into many, about `rows_to_come` if that is known.
 
-    Adaptive execution merges partitions by the size of their input, unless their number is stated.
+    Adaptive execution would merge the partitions by the size of their input, unless their number is stated.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows_to_come // ROWS_PER_TASK)
+    return rows.repartition(tasks, *_names(keys))

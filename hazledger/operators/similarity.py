@@ -75,10 +75,11 @@ def _signatures(sets: DataFrame, threshold: float) -> DataFrame:
     spark = sets.sparkSession
     sizes, roles, positions = zip(*sorted(signature_positions(threshold)))
     patterns = spark.createDataFrame(pa.table({"size": sizes, "as_larger": roles, "positions": positions}))
-    sets = spread(sets, "set_id").selectExpr("*", "bigint(size(tokens)) AS size")
+    sets = sets.selectExpr("*", "bigint(size(tokens)) AS size")
     kept = ("set_id", "on_left", "size")
 
-    short = sets.join(F.broadcast(patterns), "size").selectExpr(
+    patterned = spread(sets, "set_id", sets.count() * SIGNATURE_BUDGET).join(F.broadcast(patterns), "size")
+    short = patterned.selectExpr(
         *kept, "as_larger", "xxhash64(transform(positions, position -> tokens[int(position)])) AS signature"
     )
 

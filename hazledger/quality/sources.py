@@ -1,4 +1,4 @@
-"""Profiles of the raw extracts: missing values, repeated keys and references to nothing."""
+"""Profiles of the raw extracts: missing values, repeated keys and keys that point at nothing."""
 
 from __future__ import annotations
 

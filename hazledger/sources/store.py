@@ -2,7 +2,7 @@
 
 A table lies in `<root>/table=<name>`, which any Parquet reader can open. Making the name a partition of
 the root lets every replacement use Spark's dynamic partition overwrite: new files are written aside and
-swapped in when the job commits. A failed job so leaves the old content readable, and a job may read the
+swapped in when the job commits. So a failed job leaves the old content readable, and a job may read the
 table that it replaces. A table has one writer at a time.
 """
 
@@ -59,6 +59,8 @@ class Store:
     """The tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
+        if not root or set(root) & set("*?[]{}\\"):
+            raise ValueError(f"the root must be a plain folder, not {root!r}")
         self.spark = spark
         self.root = root.rstrip("/")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazledger.functions import dates, identifiers
-from hazledger.operators.joins import join_skewed
+from hazledger.operators.joins import count_copies, join_skewed
 from hazledger.plans.incremental import ORDER_TOTALS, PRODUCT_ATTRIBUTES, rebuild_order_totals
 from hazledger.plans.refresh import refresh
 from hazledger.reports import classification, shipping, stock, suppliers
@@ -37,14 +37,15 @@ def owner_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_rows_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive snapshot rows with their owning supplier, if it is known."""
+    """Positive snapshot rows with their owning supplier, if it is known, and how often that is listed."""
     sources = Sources.from_folder(spark, data_dir)
-    return join_skewed(stock.positive_stock(sources), stock.owner_accounts(sources), "ownerid", "left")
+    owners = count_copies(stock.owner_accounts(sources), "owner_copies")
+    return join_skewed(stock.positive_stock(sources), owners, "ownerid", "left")
 
 
 def stock_rows_with_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive snapshot rows with their owner's price rows. An unknown owner has no price."""
-    prices = stock.wholesale_prices(Sources.from_folder(spark, data_dir))
+    """Positive snapshot rows with their owner's prices, and how often each is listed. An unknown owner has none."""
+    prices = count_copies(stock.wholesale_prices(Sources.from_folder(spark, data_dir)), "price_copies")
     return join_skewed(stock_rows_with_owner(spark, data_dir), prices, ["SprID", "SprOwnerSuID"], "left")
 
 
@@ -94,9 +95,9 @@ def stock_report_view(spark: SparkSession, data_dir: str, view: str = "stock_rep
 
 
 def binned_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bin system's lots, with the stocked item that each belongs to."""
+    """The bin system's lots, once for each distinct stocked item and product that they belong to."""
     sources = Sources.from_folder(spark, data_dir)
-    return join_skewed(sources["stored_item"], sources["stock_product"], "item_id")
+    return join_skewed(sources["stored_item"], sources["stock_product"].distinct(), "item_id")
 
 
 def hazmat_bins(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
 -- Lots with their stocked item.
-SELECT * FROM stored_item JOIN stock_product USING (item_id)
+SELECT * FROM stored_item JOIN (SELECT DISTINCT * FROM stock_product) USING (item_id)

@@ -60,7 +60,7 @@ def latest_per_item(picks: DataFrame) -> DataFrame:
 
 
 class Feeds:
-    """Starts feeds from the log files at `log_path`. Each method returns the table that its feed maintains."""
+    """Starts feeds from the log files at `log_path`. A feed's method returns the table that it maintains."""
 
     def __init__(self, log_path: str, reports: Reports, runner: Runner):
         reports.sources.check(["hazmat_classification"])
@@ -99,6 +99,19 @@ class Feeds:
 
         return self._run(self._located_picks(), LATEST_PICKS, merge)
 
+    def wait(self) -> None:
+        """Block until one of the running streams ends, then stop the others. A stream's failure is raised."""
+        try:
+            while not any(query.awaitTermination(1) for query in self.queries.values()):
+                continue
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop all streams. Their checkpoints let a later run resume."""
+        for query in self.queries.values():
+            query.stop()
+
     def _located_picks(self) -> DataFrame:
         return self._picks.where("wh_id IS NOT NULL AND start_tran_date IS NOT NULL")
 

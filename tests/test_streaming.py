@@ -13,7 +13,7 @@ from hazledger.named import standalone_sql
 from hazledger.settings import PINNED
 from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError
 from hazledger.streaming.feeds import Feeds
-from hazledger.streaming.runner import STATE_STORE_SETTING, Runner
+from hazledger.streaming.runner import Runner
 from hazledger.streaming.waves import join_slots
 from tests.builders import arrow_table, reports_of, typical_tables
 from tests.comparison import assert_matches_sql, assert_rows
@@ -107,19 +107,29 @@ def test_late_pick_joins_two_waves_of_a_running_feed(spark, store, inbox):
         deliver(inbox, picks_after(30))
         assert_rows(waves(), [(0, 3), (90, 1)])
     finally:
-        for query in feeds.queries.values():
-            query.stop()
+        feeds.stop()
+
+
+def test_failure_of_one_running_stream_is_raised_and_stops_the_rest(spark, store, inbox):
+    deliver(inbox, picks_after(0))
+    feeds = Feeds(str(inbox), reports_of(spark), Runner(StopsAfterWriting(store), interval="200 milliseconds"))
+    feeds.hourly_picks()
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        feeds.wait()
+    assert not any(query.isActive for query in feeds.queries.values())
 
 
 def test_feeds_share_a_first_stage_and_keep_one_state_row_per_figure(spark, store, inbox):
     deliver(inbox, picks_after(*range(100)))
-    feeds = Feeds(str(inbox), reports_of(spark), Runner(store))
+    settings_before = spark.conf.getAll
+    feeds = Feeds(str(inbox), reports_of(spark), Runner(store, state_partitions=3))
     hours = feeds.hourly_picks()
     feeds.pick_slots(10)
     state = {name: query.lastProgress.stateOperators for name, query in feeds.queries.items()}
     assert [[operator.numRowsTotal for operator in operators] for operators in state.values()] == [[], [2], [10]]
     assert any(metric.startswith("rocksdb") for metric in state[hours.name][0].customMetrics)
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert state[hours.name][0].numShufflePartitions == 3
+    assert spark.conf.getAll == settings_before
 
 
 def test_small_batches_give_the_same_latest_pick(spark, store, inbox):
