@@ -22,7 +22,7 @@ from hazledger.session import build_session
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources, extract_path
 from hazledger.sources.schemas import SchemaError
-from hazledger.sources.store import Store
+from hazledger.sources.store import LostPartitionsError, Store
 from hazledger.streaming.feeds import Feeds
 from hazledger.streaming.runner import Runner
 
@@ -227,7 +227,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(build_session(f"hazledger {args.command}"), args)
-    except (SchemaError, RefreshError) as error:
+    except (SchemaError, RefreshError, LostPartitionsError) as error:
         logger.error("%s", error, exc_info=isinstance(error, RefreshError))
         return 1
     return 0

@@ -76,6 +76,7 @@ def _merge_order_totals(store: Store, shipping: DataFrame, orders: DataFrame) ->
     They are totalled again instead of being adjusted by differences, so neither a redelivered pick nor a
     repeated run can count twice.
     """
+    store.restore(ORDER_TOTALS, lambda: order_activity(shipping))
     totals = order_activity(join_skewed(shipping, orders, "order_number", "left_semi"))
     changes = orders.toDF("Ordernumber").join(totals, "Ordernumber", "left")
     store.upsert(ORDER_TOTALS, changes, deleted="pick_rows IS NULL")

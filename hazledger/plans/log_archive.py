@@ -24,6 +24,7 @@ def archive_log(store: Store, delivery: DataFrame) -> None:
     """Merge log rows into the months that they belong to. Movements without a time are quarantined."""
     dated = delivery.where("start_tran_date IS NOT NULL")
     undated = delivery.where("start_tran_date IS NULL")
+    store.require_whole(ARCHIVE)
     store.create(ARCHIVE)
     store.create(QUARANTINE)
     months = store.partitions(ARCHIVE, dated)

@@ -4,6 +4,9 @@ A table lies in `<root>/table=<name>`, which any Parquet reader can open. Making
 the root lets every replacement use Spark's dynamic partition overwrite: new files are written aside and
 swapped in when the job commits. So a failed job leaves the old content readable, and a job may read the
 table that it replaces. A table has one writer at a time.
+
+The swap itself drops a folder and then renames its successor. Should the application die between the two,
+a note beside the table tells the next writer which partitions are lost, so that it does not build on a gap.
 """
 
 from __future__ import annotations
@@ -21,10 +24,14 @@ from hazledger.sources import files
 from hazledger.sources.schemas import Columns, conform, ddl
 from hazledger.sources.scratch import scratch_folder, staged
 
-Partition = date | int
+Partition = date | int | str
 Combine = Callable[[DataFrame], DataFrame]
 
 
+class LostPartitionsError(RuntimeError):
+    """A write was cut off while it swapped folders, and those partitions have to be written again."""
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """How a table is split into folders: a column, its type, and the SQL that derives it from `inputs`."""
@@ -104,18 +111,37 @@ class Store:
         depth = 2 if table.partitioning and partition is None else 1
         return files.fingerprint(self.spark, self.path(table, partition), depth)
 
+    def lost_partitions(self, table: Table) -> list[str]:
+        """The partitions that an interrupted swap has left without files. Replacing them repairs the table."""
+        noted = files.read_text(self.spark, self._swap_note(table)) or ""
+        return [partition for partition in noted.split() if self.version(table, partition) is None]
+
+    def require_whole(self, table: Table) -> None:
+        """Refuse to go on with a table that has lost partitions."""
+        if lost := self.lost_partitions(table):
+            raise LostPartitionsError(f"{table.name} lost the partitions {lost} in an interrupted write")
+
+    def restore(self, table: Table, recompute: Callable[[], DataFrame]) -> None:
+        """Write any lost partitions again, from a function that computes the whole table."""
+        if lost := self.lost_partitions(table):
+            self.replace_partitions(table, recompute(), lost)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
-        self._overwrite(table, rows, self.partitions(table) if table.partitioning else [None])
+        if table.partitioning:
+            self._swap_partitions(table, rows, self.partitions(table) + self.lost_partitions(table))
+        else:
+            self._overwrite(table, rows, [None])
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
         """Replace these partitions with their share of `rows`. The files of all others stay as they are."""
         if partitions:
             chosen = F.expr(table.partitioning.expression).isin(*partitions)
-            self._overwrite(table, rows.where(chosen), partitions)
+            self._swap_partitions(table, rows.where(chosen), partitions)
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the distinct `rows` that a partitioned table lacks, so that a repeat adds nothing."""
+        self.require_whole(table)
         if not self.exists(table):
             self._append(table, rows)
             return
@@ -133,6 +159,7 @@ class Store:
         `combine`, the two rows go through that function instead, which must leave one row per key and move
         it to no third partition. Only partitions that gain or lose a row are rewritten.
         """
+        self.require_whole(table)
         with staged(self.spark, changes, "changes") as changed:
             keys = changed.select(*table.key)
             current = changed.where(f"NOT ({deleted})").select(*table.columns)
@@ -165,6 +192,17 @@ class Store:
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.partitionBy(*folders).mode("append").parquet(self.path(table))
 
+    def _swap_note(self, table: Table) -> str:
+        return f"{self.path(table)}/_swapping"
+
+    def _swap_partitions(self, table: Table, rows: DataFrame, partitions: Collection[Partition]) -> None:
+        covered, lost = set(map(str, partitions)), set(self.lost_partitions(table))
+        at_risk = lost | {partition for partition in covered if self.version(table, partition)}
+        if at_risk:
+            files.write_text(self.spark, self._swap_note(table), " ".join(sorted(at_risk)))
+        self._overwrite(table, rows, covered)
+        files.write_text(self.spark, self._swap_note(table), " ".join(sorted(lost - covered)))
+
     def _overwrite(self, table: Table, rows: DataFrame, covered: Collection[Partition | None]) -> None:
         before = {partition: self.version(table, partition) for partition in covered}
         rows, folders = self._laid_out(table, rows)

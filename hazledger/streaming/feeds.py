@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -59,12 +60,19 @@ def latest_per_item(picks: DataFrame) -> DataFrame:
     return latest.select(*LATEST_PICKS.key, "latest.*")
 
 
+def count_hours(picks: DataFrame) -> DataFrame:
+    """The number and units of distinct picks per warehouse, hazard class and clock hour."""
+    hour = slot_start("start_tran_date", 60).alias("hour_start")
+    return summarize(picks, "wh_id", "hazard_class", hour, picks="count(*)", units="sum(tran_qty)")
+
+
 class Feeds:
     """Starts feeds from the log files at `log_path`. A feed's method returns the table that it maintains."""
 
     def __init__(self, log_path: str, reports: Reports, runner: Runner):
         reports.sources.check(["hazmat_classification"])
-        self._picks = runner.read_log(log_path).where(is_pick(reports.settings))
+        self._log_path = log_path
+        self._log = runner.read_log(log_path)
         self._reports = reports
         self._runner = runner
         self._store = runner.store
@@ -76,28 +84,31 @@ class Feeds:
 
     def order_totals(self) -> Table:
         """Keep each order's hazmat total, number of picks and latest pick."""
-        picks = self._runner.read_table(self._append_shipping(ORDER_PICKS))
-        return self._upsert(order_activity(picks), LIVE_ORDER_TOTALS)
+        return self._aggregate(self._append_shipping(ORDER_PICKS), order_activity, LIVE_ORDER_TOTALS)
 
     def hourly_picks(self) -> Table:
         """Keep picks and units per warehouse, hazard class and hour, correcting past hours for late picks."""
-        hour = slot_start("start_tran_date", 60).alias("hour_start")
-        hours = summarize(self._hazmat_picks(), "wh_id", "hazard_class", hour, picks="count(*)", units="sum(tran_qty)")
-        return self._upsert(hours, HOURLY_PICKS)
+        return self._aggregate(self._append_hazmat_picks(), count_hours, HOURLY_PICKS)
 
     def pick_slots(self, gap_minutes: int = 30) -> Table:
         """Keep the time slots from which `waves.join_slots` reads waves of picking."""
         table = waves.slot_table(gap_minutes)
-        return self._upsert(waves.count_slots(self._hazmat_picks(), gap_minutes), table)
+        return self._aggregate(self._append_hazmat_picks(), partial(waves.count_slots, gap_minutes=gap_minutes), table)
 
     def latest_picks(self) -> Table:
         """Keep each hazmat item's latest pick per warehouse. A maximum ignores repeats, so one stage is enough."""
 
+        def latest(picks: DataFrame) -> DataFrame:
+            return only_hazmat(latest_per_item(picks), self._reports.declarations, "item_number")
+
+        def from_whole_log() -> DataFrame:
+            return latest(self._located_picks(self._store.spark.read.parquet(self._log_path, recursiveFileLookup=True)))
+
         def merge(batch: DataFrame) -> None:
-            latest = only_hazmat(latest_per_item(batch), self._reports.declarations, "item_number")
-            self._store.upsert(LATEST_PICKS, latest, combine=latest_per_item)
+            self._store.restore(LATEST_PICKS, from_whole_log)
+            self._store.upsert(LATEST_PICKS, latest(batch), combine=latest_per_item)
 
-        return self._run(self._located_picks(), LATEST_PICKS, merge)
+        return self._run(self._located_picks(self._log), LATEST_PICKS, merge)
 
     def wait(self) -> None:
         """Block until one of the running streams ends, then stop the others. A stream's failure is raised."""
@@ -112,15 +123,16 @@ class Feeds:
         for query in self.queries.values():
             query.stop()
 
-    def _located_picks(self) -> DataFrame:
-        return self._picks.where("wh_id IS NOT NULL AND start_tran_date IS NOT NULL")
+    def _located_picks(self, log: DataFrame) -> DataFrame:
+        picks = log.where(is_pick(self._reports.settings)).select(*MOVEMENT)
+        return picks.where("wh_id IS NOT NULL AND start_tran_date IS NOT NULL")
 
-    def _hazmat_picks(self) -> DataFrame:
+    def _append_hazmat_picks(self) -> Table:
         def append(batch: DataFrame) -> None:
             classed = with_item_attributes(batch.distinct(), self._reports.declarations, "item_number", "hazard_class")
             self._store.append_missing(HAZMAT_PICKS, classed)
 
-        return self._runner.read_table(self._run(self._located_picks().select(*MOVEMENT), HAZMAT_PICKS, append))
+        return self._run(self._located_picks(self._log), HAZMAT_PICKS, append)
 
     def _append_shipping(self, table: Table) -> Table:
         sources, settings = self._reports.sources, self._reports.settings
@@ -129,10 +141,14 @@ class Feeds:
         def append(batch: DataFrame) -> None:
             self._store.append_missing(table, shipping_details(sources.replacing(tran_log=batch), settings))
 
-        return self._run(self._picks.where(in_window(settings)), table, append)
+        return self._run(self._log.where(is_pick(settings) & in_window(settings)), table, append)
+
+    def _aggregate(self, picks: Table, figures: Callable[[DataFrame], DataFrame], table: Table) -> Table:
+        def merge(changed: DataFrame) -> None:
+            self._store.restore(table, lambda: figures(self._store.read(picks)))
+            self._store.upsert(table, changed)
 
-    def _upsert(self, figures: DataFrame, table: Table) -> Table:
-        return self._run(figures, table, lambda changed: self._store.upsert(table, changed))
+        return self._run(figures(self._runner.read_table(picks)), table, merge)
 
     def _run(self, rows: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> Table:
         if table.name not in self.queries:

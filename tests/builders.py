@@ -6,14 +6,17 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from hazledger import Reports, Settings, Sources
+from hazledger import Reports, Settings, Sources, Store
 from hazledger.settings import PINNED
 from hazledger.sources.schemas import SOURCE_COLUMNS, Columns, ddl
+from hazledger.sources.store import Partition, Table
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -105,3 +108,15 @@ def write_extracts(folder: Path, tables: Tables) -> str:
     for name, columns in SOURCE_COLUMNS.items():
         pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
+
+
+def cut_off_swap(store: Store, table: Table, partition: Partition) -> None:
+    """Act out a write that dies when the partition's old folder is gone and its new one is not yet in place."""
+
+    def die(*_: object) -> None:
+        folder = Path(store.path(table, partition))
+        folder.rename(folder.with_name(".out-of-sight"))
+        raise InterruptedError
+
+    with patch.object(store, "_overwrite", die), pytest.raises(InterruptedError):
+        store.replace_partitions(table, store.read(table), [partition])

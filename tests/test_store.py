@@ -6,8 +6,8 @@ import pytest
 
 from hazledger.operators.grouping import summarize
 from hazledger.sources.schemas import SchemaError
-from hazledger.sources.store import Partitioning, Table
-from tests.builders import arrow_table, frame
+from hazledger.sources.store import LostPartitionsError, Partitioning, Table
+from tests.builders import arrow_table, cut_off_swap, frame
 from tests.comparison import assert_rows
 
 COLUMNS = {"name": "string", "day": "date", "units": "bigint"}
@@ -60,6 +60,25 @@ def test_only_the_chosen_partitions_are_replaced_or_emptied(store, rows):
     assert store.partitions(MONTHLY) == [JAN, MAR]
 
 
+def test_partition_lost_in_a_swap_blocks_merges_until_it_is_restored(store, rows):
+    store.replace(MONTHLY, rows(START))
+    cut_off_swap(store, MONTHLY, FEB)
+    store.replace_partitions(MONTHLY, rows(START), [JAN])
+    for merge in (store.upsert, store.append_missing):
+        with pytest.raises(LostPartitionsError, match="2024-02-01"):
+            merge(MONTHLY, rows([("d", FEB, 4)]))
+    store.restore(MONTHLY, lambda: rows(START))
+    store.upsert(MONTHLY, rows([("d", FEB, 4)]))
+    assert_rows(store.read(MONTHLY), [*START, ("d", FEB, 4)])
+
+
+def test_full_replacement_repairs_a_lost_partition(store, rows):
+    store.replace(MONTHLY, rows(START))
+    cut_off_swap(store, MONTHLY, FEB)
+    store.replace(MONTHLY, rows(START[:1]))
+    assert store.lost_partitions(MONTHLY) == []
+
+
 def test_append_adds_only_missing_rows(store, rows):
     for delivery in (START[:2], START[1:], START, []):
         store.append_missing(MONTHLY, rows(delivery))

@@ -15,7 +15,7 @@ from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError
 from hazledger.streaming.feeds import Feeds
 from hazledger.streaming.runner import Runner
 from hazledger.streaming.waves import join_slots
-from tests.builders import arrow_table, reports_of, typical_tables
+from tests.builders import arrow_table, cut_off_swap, reports_of, typical_tables
 from tests.comparison import assert_matches_sql, assert_rows
 
 NINE = datetime(2023, 11, 15, 9)
@@ -40,7 +40,7 @@ def picks_after(*minutes):
 
 
 class StopsAfterWriting(Store):
-    """A store that fails once per table, after the write and so before the stream can record the batch."""
+    """A store that fails once per table before the stream can record the batch, and for upserts within the swap."""
 
     def __init__(self, store):
         super().__init__(store.spark, store.root)
@@ -57,6 +57,8 @@ class StopsAfterWriting(Store):
 
     def upsert(self, table, changes, **options):
         super().upsert(table, changes, **options)
+        if table.name not in self.stopped:
+            cut_off_swap(self, table, self.partitions(table)[-1])
         self._stop_once(table)
 
 
