@@ -12,219 +12,228 @@ from hazledger.reports.stock import hazmat_bins
 from hazledger.reports.suppliers import catalog_products
 from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
-from hazledger.sources.extracts import Sources
 from hazledger.sources.store import Store
 
 
-def stock_by_warehouse_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_by_warehouse_and_class(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Hazmat stock by warehouse and hazard class, with subtotals and a grand total."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     return stock.by_warehouse_and_class(reports.stock, reports.declarations)
 
 
-def stock_weight_by_un_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_weight_by_un_number(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Each warehouse's register of dangerous goods on site."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     return stock.weight_by_un_number(reports.stock, reports.declarations)
 
 
-def lithium_battery_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def lithium_battery_stock(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Lithium battery stock per warehouse, chemistry and packing."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     return stock.lithium_batteries(reports.stock, reports.declarations)
 
 
-def stock_value_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_value_by_owner(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The hazmat stock that each supplier owns."""
-    return stock.value_by_owner(Reports.from_folder(spark, data_dir).stock)
+    return stock.value_by_owner(Reports.of(spark, data).stock)
 
 
-def top_stock_items(spark: SparkSession, data_dir: str, **options: int) -> DataFrame:
+def top_stock_items(spark: SparkSession, data: str | Reports, **options: int) -> DataFrame:
     """The most valuable hazmat items of each warehouse. Option: per_warehouse."""
-    return stock.top_items(Reports.from_folder(spark, data_dir).stock, **options)
+    return stock.top_items(Reports.of(spark, data).stock, **options)
 
 
-def stock_value_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_value_pareto(spark: SparkSession, data: str | Reports) -> DataFrame:
     """All hazmat items ranked by stock value, with the cumulative share."""
-    return stock.value_pareto(Reports.from_folder(spark, data_dir).stock)
+    return stock.value_pareto(Reports.of(spark, data).stock)
 
 
-def stock_holds_and_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_holds_and_adjustments(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Stock on hold or awaiting corrections, per warehouse."""
-    return stock.holds_and_adjustments(Reports.from_folder(spark, data_dir).stock)
+    return stock.holds_and_adjustments(Reports.of(spark, data).stock)
 
 
-def idle_hazmat_stock(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: int) -> DataFrame:
+def idle_hazmat_stock(
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int
+) -> DataFrame:
     """Hazmat stock that has not been picked for a long time. Option: min_idle_days."""
-    reports = Reports.from_folder(spark, data_dir, settings)
-    return stock.idle_stock(reports.stock, reports.sources["tran_log"], settings, **options)
+    reports = Reports.of(spark, data, settings)
+    return stock.idle_stock(reports.stock, reports.sources["tran_log"], reports.settings, **options)
 
 
-def days_of_cover(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: int) -> DataFrame:
+def days_of_cover(spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int) -> DataFrame:
     """How many days each item's available stock lasts. Option: rate_days."""
-    reports = Reports.from_folder(spark, data_dir, settings)
-    return stock.days_of_cover(reports.stock, reports.shipping, settings.run_date, **options)
+    reports = Reports.of(spark, data, settings)
+    return stock.days_of_cover(reports.stock, reports.shipping, reports.settings.run_date, **options)
 
 
-def mixed_hazard_bins(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def mixed_hazard_bins(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Bins that hold items of different hazard classes."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return bins.mixed_bins(reports.locations, reports.declarations)
 
 
-def shared_bin_groups(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def shared_bin_groups(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Groups of hazmat items that are linked by shared bins."""
-    return bins.shared_bin_groups(Reports.from_folder(spark, data_dir, settings).locations)
+    return bins.shared_bin_groups(Reports.of(spark, data, settings).locations)
 
 
 def _site_rules(rules: dict | None) -> segregation.StorageRules:
     return segregation.StorageRules(**rules) if rules else segregation.EXAMPLE_RULES
 
 
-def storage_segregation_check(spark: SparkSession, data_dir: str, rules: dict | None = None) -> DataFrame:
+def storage_segregation_check(spark: SparkSession, data: str | Reports, rules: dict | None = None) -> DataFrame:
     """Bins and warehouses that break the storage rules. Option: rules, with the fields of StorageRules."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     all_bins = hazmat_bins(reports.sources)
     return segregation.check_storage(reports.stock, all_bins, reports.declarations, _site_rules(rules))
 
 
 def incompatible_order_contents(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, rules: dict | None = None
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, rules: dict | None = None
 ) -> DataFrame:
     """Orders that combine hazard classes which must be kept apart. Option: rules."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return segregation.check_orders(reports.shipping, reports.declarations, _site_rules(rules))
 
 
-def monthly_warehouse_shipments(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def monthly_warehouse_shipments(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Hazmat picks, orders, items and units per warehouse and month."""
-    return shipping.monthly_by_warehouse(Reports.from_folder(spark, data_dir, settings).shipping)
+    return shipping.monthly_by_warehouse(Reports.of(spark, data, settings).shipping)
 
 
-def monthly_class_shipments(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def monthly_class_shipments(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Orders, units and hazardous weight per month, hazard class and packing group."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return shipping.monthly_by_class(reports.shipping, reports.declarations)
 
 
-def hazmat_share_of_picks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def hazmat_share_of_picks(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The hazmat share of each warehouse's monthly picking."""
-    return shipping.hazmat_share(Reports.from_folder(spark, data_dir, settings).picks)
+    return shipping.hazmat_share(Reports.of(spark, data, settings).picks)
 
 
-def item_shipping_trend(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def item_shipping_trend(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Each item's monthly units against the month and the year before."""
-    return shipping.item_trend(Reports.from_folder(spark, data_dir, settings).shipping, settings)
+    reports = Reports.of(spark, data, settings)
+    return shipping.item_trend(reports.shipping, reports.settings)
 
 
-def rolling_warehouse_volume(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def rolling_warehouse_volume(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """A gapless daily series per warehouse, with 28-day units and orders."""
-    return shipping.rolling_volume(Reports.from_folder(spark, data_dir, settings).shipping, settings)
+    reports = Reports.of(spark, data, settings)
+    return shipping.rolling_volume(reports.shipping, reports.settings)
 
 
-def top_shipped_items(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: int) -> DataFrame:
+def top_shipped_items(
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int
+) -> DataFrame:
     """The most shipped items per month and hazard class. Option: per_class."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return shipping.top_items(reports.shipping, reports.declarations, **options)
 
 
-def store_order_totals(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def store_order_totals(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Hazmat units per shop order."""
-    return orders.store_order_totals(Reports.from_folder(spark, data_dir, settings).shipping)
+    return orders.store_order_totals(Reports.of(spark, data, settings).shipping)
 
 
-def order_manifests(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def order_manifests(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The dangerous goods manifest of each order and warehouse."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return orders.manifests(reports.shipping, reports.declarations)
 
 
-def co_shipped_item_pairs(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: int) -> DataFrame:
+def co_shipped_item_pairs(
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int
+) -> DataFrame:
     """Hazmat items that are repeatedly ordered together. Option: min_orders."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return orders.co_shipped_pairs(reports.shipping, reports.declarations, **options)
 
 
 def unusual_pick_quantities(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: float
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: float
 ) -> DataFrame:
     """Picks far above their item's median quantity. Option: factor."""
-    return orders.unusual_quantities(Reports.from_folder(spark, data_dir, settings).shipping, **options)
+    return orders.unusual_quantities(Reports.of(spark, data, settings).shipping, **options)
 
 
-def shipment_audit_sample(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: int) -> DataFrame:
+def shipment_audit_sample(
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int
+) -> DataFrame:
     """A repeatable sample of orders from every warehouse and month. Options: per_stratum, seed."""
-    return orders.audit_sample(Reports.from_folder(spark, data_dir, settings).shipping, **options)
+    return orders.audit_sample(Reports.of(spark, data, settings).shipping, **options)
 
 
-def approx_distinct_orders(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def approx_distinct_orders(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Estimated distinct orders and items per warehouse and month, with subtotals."""
-    return estimates.distinct_orders(Reports.from_folder(spark, data_dir, settings).shipping)
+    return estimates.distinct_orders(Reports.of(spark, data, settings).shipping)
 
 
-def approx_order_size_quantiles(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def approx_order_size_quantiles(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Estimated quantiles of the hazmat units per order, by month."""
-    return estimates.order_size_quantiles(Reports.from_folder(spark, data_dir, settings).shipping)
+    return estimates.order_size_quantiles(Reports.of(spark, data, settings).shipping)
 
 
 def approx_frequent_items(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: float
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: float
 ) -> DataFrame:
     """The items that dominate picking in the raw log. Option: min_share."""
-    sources = Sources.from_folder(spark, data_dir)
-    picks = sources["tran_log"].where(is_pick(settings))
-    return estimates.frequent_items(picks, sources["hazmat_classification"], **options)
+    reports = Reports.of(spark, data, settings)
+    picks = reports.sources["tran_log"].where(is_pick(reports.settings))
+    return estimates.frequent_items(picks, reports.declarations, **options)
 
 
-def hazard_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazard_class_history(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The periods during which each item carried each hazard class."""
-    return history.class_history(Reports.from_folder(spark, data_dir).declarations)
+    return history.class_history(Reports.of(spark, data).declarations)
 
 
-def classification_at_pick_time(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def classification_at_pick_time(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Picks by what was known about their item when they were made."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return history.class_at_pick_time(reports.shipping, reports.declarations)
 
 
-def supplier_scorecard(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def supplier_scorecard(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Products, owned stock and picks per supplier of live hazmat products."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return suppliers.scorecard(reports.suppliers, reports.stock, reports.shipping)
 
 
-def products_by_country_and_class(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def products_by_country_and_class(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Live hazmat products and their suppliers by country and hazard class."""
-    return suppliers.products_by_country_and_class(Reports.from_folder(spark, data_dir, settings).suppliers)
+    return suppliers.products_by_country_and_class(Reports.of(spark, data, settings).suppliers)
 
 
-def hazmat_share_by_product_class(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def hazmat_share_by_product_class(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The share of each product class's live products that is hazmat."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return suppliers.hazmat_share_by_class(reports.live_products, reports.declarations)
 
 
-def non_live_products_in_stock(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def non_live_products_in_stock(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Hazmat stock of products that are not live in the catalog."""
-    reports = Reports.from_folder(spark, data_dir, settings)
-    return suppliers.non_live_stock(reports.stock, catalog_products(reports.sources), settings.live_status)
+    reports = Reports.of(spark, data, settings)
+    return suppliers.non_live_stock(reports.stock, catalog_products(reports.sources), reports.settings.live_status)
 
 
-def supplier_family_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_family_roots(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Every supplier's top company."""
-    return suppliers.family_roots(Sources.from_folder(spark, data_dir)["catalog_supplier"])
+    return suppliers.family_roots(Reports.of(spark, data).sources["catalog_supplier"])
 
 
-def stock_value_by_supplier_family(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_value_by_supplier_family(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Hazmat stock rolled up the supplier hierarchy."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     return suppliers.family_stock(reports.sources["catalog_supplier"], reports.stock)
 
 
 def dashboard_ad_hoc_queries(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: object
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: object
 ) -> DataFrame:
     """Publish the five tables to a scratch folder and answer the dashboard's tiles. Options: filters, tiles."""
     store = Store.open(spark)
-    refresh(Reports.from_folder(spark, data_dir, settings), store)
+    refresh(Reports.of(spark, data, settings), store)
     return Dashboard(store).page(**options)

@@ -18,16 +18,7 @@ from hazledger.operators.joins import join_group_total, join_skewed
 from hazledger.reports.classification import with_item_attributes
 from hazledger.sources.scratch import materialize
 
-FINDING = (
-    "rule",
-    *BIN,
-    "hazard_class",
-    "other_class",
-    "item_count",
-    "units",
-    "hazmat_weight",
-    "weight_limit",
-)
+FINDING = ("rule", *BIN, "hazard_class", "other_class", "item_count", "units", "hazmat_weight", "weight_limit")
 
 
 @dataclass(frozen=True)

@@ -17,7 +17,7 @@ from hazledger.named import named_queries
 from hazledger.plans import incremental, log_archive
 from hazledger.plans.refresh import RefreshError, refresh, summary_of_published
 from hazledger.reports.tables import PUBLISHED, SHIPMENT_SUMMARY
-from hazledger.reports.views import Reports
+from hazledger.reports.views import PublishedReports, Reports
 from hazledger.session import build_session
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources, extract_path
@@ -124,9 +124,14 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query."""
     query = named_queries()[args.name]
     options = {name: _json_or_text(value) for name, value in args.option}
-    if "settings" in inspect.signature(query).parameters:
-        options["settings"] = _settings(args)
-    _deliver(query(spark, args.sources, **options), args)
+    if query.__module__.startswith("hazledger.streaming"):
+        rows = query(spark, args.sources, _settings(args), **options)
+    elif args.published:
+        published = PublishedReports(_sources(spark, args), _settings(args), Store(spark, args.published))
+        rows = query(spark, published, **options)
+    else:
+        rows = query(spark, _reports(spark, args), **options)
+    _deliver(rows, args)
 
 
 def _json_or_text(text: str) -> object:
@@ -207,9 +212,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--filter", type=_assignment, action="append", default=[], metavar="DIMENSION=VALUE")
     options.add_argument("--sql", help="a statement over the five tables, in place of the tiles")
 
-    options = command("query", run_query, settings, output)
+    options = command("query", run_query, sources, settings, output)
     options.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
-    options.add_argument("--sources", required=True, help="folder of Parquet extracts")
+    options.add_argument("--published", metavar="ROOT", help="read the reports from the target of a refresh")
     options.add_argument("--option", type=_assignment, action="append", default=[], metavar="NAME=JSON")
 
     commands.add_parser("list", help="List the named queries.")

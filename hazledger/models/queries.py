@@ -13,7 +13,6 @@ from hazledger.models.lookalikes import lookalike_products
 from hazledger.models.seasons import season_clusters
 from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
-from hazledger.sources.extracts import Sources
 from hazledger.sources.scratch import scratch_folder
 
 
@@ -21,31 +20,33 @@ def _model_folder(spark: SparkSession, model_dir: str | None) -> str:
     return model_dir or f"{scratch_folder(spark, 'models')}/model"
 
 
-def lookalike_unclassified_products(spark: SparkSession, data_dir: str, **options: float) -> DataFrame:
+def lookalike_unclassified_products(spark: SparkSession, data: str | Reports, **options: float) -> DataFrame:
     """Unclassified products named almost like a classified one. Option: min_similarity."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Reports.of(spark, data).sources
     return lookalike_products(sources["product"], sources["hazmat_classification"], **options)
 
 
-def hazmat_product_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def hazmat_product_classifier(spark: SparkSession, data: str | Reports, model_dir: str | None = None) -> DataFrame:
     """Every catalog product's learned likelihood of being hazmat."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Reports.of(spark, data).sources
     return score_catalog(sources["product"], sources["hazmat_classification"], _model_folder(spark, model_dir))
 
 
-def hazard_class_suggestions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def hazard_class_suggestions(spark: SparkSession, data: str | Reports, model_dir: str | None = None) -> DataFrame:
     """A learned hazard class beside the declared one, for every declared product."""
-    return suggest_classes(Reports.from_folder(spark, data_dir).declarations, _model_folder(spark, model_dir))
+    return suggest_classes(Reports.of(spark, data).declarations, _model_folder(spark, model_dir))
 
 
 def warehouse_pick_forecast(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, days_back: int = 28
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, days_back: int = 28
 ) -> DataFrame:
     """Four weeks of daily picks per warehouse, as forecast `days_back` days before the run date. 0 looks ahead."""
-    start = settings.run_date - timedelta(days_back)
-    return forecast_picks(Reports.from_folder(spark, data_dir, settings).shipping, start)
+    reports = Reports.of(spark, data, settings)
+    return forecast_picks(reports.shipping, reports.settings.run_date - timedelta(days_back))
 
 
-def item_season_clusters(spark: SparkSession, data_dir: str, settings: Settings = PINNED, **options: int) -> DataFrame:
+def item_season_clusters(
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int
+) -> DataFrame:
     """Hazmat items grouped by their seasonal picking pattern. Options: min_picks, clusters, starts."""
-    return season_clusters(Reports.from_folder(spark, data_dir, settings).shipping, **options)
+    return season_clusters(Reports.of(spark, data, settings).shipping, **options)

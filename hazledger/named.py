@@ -1,7 +1,8 @@
 """The named queries, and the SQL definitions that state what they return.
 
-A named query is a public function of some `queries` module. It takes a session and a folder of extracts.
-Most have a definition in DuckDB's dialect in the `sql` folder beside them, which the tests compare them with.
+A named query is a public function of some `queries` module. It takes a session and a folder of extracts or,
+unless it reads a stream, ready `Reports`. Most have a definition in DuckDB's dialect in the `sql` folder beside
+them, which the tests compare them with.
 """
 
 from __future__ import annotations

@@ -15,9 +15,9 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     """Give every `node` that has an edge to another a `component` label, which is one of its members.
 
     `edges` has the integer columns `a` and `b`, and the non-null `scope` columns, which keep separate
-    graphs apart. In each pass every node merges into whichever of itself and its neighbours has the least
-    hash. The graph shrinks by a constant factor whatever its shape, so passes grow with the logarithm of
-    the largest component, and no task gathers a node's neighbours or a component's members.
+    graphs apart. In each pass every node merges into one that is at most two steps away. The graph shrinks
+    by a constant factor, and a hub takes in all its leaves at once, so passes grow with the logarithm of the
+    largest component. No task gathers a node's neighbours or a component's members.
     """
     merges: list[DataFrame] = []
     while True:
@@ -41,8 +41,12 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
 
 def _leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    """Where each node merges. The hash is a fixed function of the pass, so a retried task agrees."""
-    ends = edges.selectExpr(
-        *scope, "explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS best"
-    )
-    return summarize(ends, *scope, "node", component=f"min_by(best, xxhash64({seed}, best))")
+    """Where each node merges: into its best neighbour or that one's best, whichever is better.
+
+    Better means a lower hash. It is a fixed function of the node and the pass, so a retried task agrees.
+    """
+    ends = edges.selectExpr(*scope, "stack(2, a, b, b, a) AS (node, neighbour)")
+    one_step = summarize(ends, *scope, "node", near=f"min_by(neighbour, xxhash64({seed}, neighbour))")
+    two_steps = join_skewed(one_step, one_step.toDF(*scope, "near", "far"), [*scope, "near"])
+    better = f"if(xxhash64({seed}, near) < xxhash64({seed}, far), near, far)"
+    return two_steps.selectExpr(*scope, "node", f"{better} AS component")

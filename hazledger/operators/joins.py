@@ -15,6 +15,7 @@ Keys = str | Sequence[str]
 # At most this many keys are salted, which bounds their broadcast. Any other key holds less than
 # one part in this many of the rows, and takes the ordinary route.
 MAX_SALTED_KEYS = 2000
+# The number of rows that `spread` lets one task produce.
 ROWS_PER_TASK = 4_000_000
 
 

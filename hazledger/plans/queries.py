@@ -13,68 +13,69 @@ from hazledger.plans.refresh import describe_published, refresh
 from hazledger.reports import tables
 from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
-from hazledger.sources.extracts import Sources
 from hazledger.sources.store import Store, Table
 
 
-def _publish(table: Table, spark: SparkSession, data_dir: str, settings: Settings, target: str | None) -> DataFrame:
+def _publish(
+    table: Table, spark: SparkSession, data: str | Reports, settings: Settings, target: str | None
+) -> DataFrame:
     store = Store.open(spark, target)
-    refresh(Reports.from_folder(spark, data_dir, settings), store, [table])
+    refresh(Reports.of(spark, data, settings), store, [table])
     return store.read(table)
 
 
 def quantity_on_hand(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Publish hazmat stock and its value per item, warehouse, owning supplier and price."""
-    return _publish(tables.QUANTITY_ON_HAND, spark, data_dir, settings, target)
+    return _publish(tables.QUANTITY_ON_HAND, spark, data, settings, target)
 
 
 def inventory_by_location(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Publish hazmat stock with its hazard attributes, once for every bin that holds the item."""
-    return _publish(tables.INVENTORY_BY_LOCATION, spark, data_dir, settings, target)
+    return _publish(tables.INVENTORY_BY_LOCATION, spark, data, settings, target)
 
 
 def shipping_details(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Publish the distinct hazmat picks for customer orders in the shipping window."""
-    return _publish(tables.SHIPPING_DETAILS, spark, data_dir, settings, target)
+    return _publish(tables.SHIPPING_DETAILS, spark, data, settings, target)
 
 
 def shipment_summary(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Publish each hazmat pick with its order's total and the stocked product's attributes."""
-    return _publish(tables.SHIPMENT_SUMMARY, spark, data_dir, settings, target)
+    return _publish(tables.SHIPMENT_SUMMARY, spark, data, settings, target)
 
 
 def supplier_details(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Publish live products per supplier, with the hazard attributes that the supplier declared."""
-    return _publish(tables.SUPPLIER_DETAILS, spark, data_dir, settings, target)
+    return _publish(tables.SUPPLIER_DETAILS, spark, data, settings, target)
 
 
 def refresh_reports(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Publish all five dashboard tables, and count the rows, columns and items of each."""
     store = Store.open(spark, target)
-    refresh(Reports.from_folder(spark, data_dir, settings), store)
+    refresh(Reports.of(spark, data, settings), store)
     return describe_published(store)
 
 
-def stock_listing_sorted(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stock_listing_sorted(spark: SparkSession, data: str | Reports, target: str | None = None) -> DataFrame:
     """Export the whole stock report in the order of warehouse number and item."""
     folder = f"{Store.open(spark, target).root}/stock_listing"
-    return export_listing(Reports.from_folder(spark, data_dir).stock, folder)
+    return export_listing(Reports.of(spark, data).stock, folder)
 
 
-def tran_log_monthly_folders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def tran_log_monthly_folders(spark: SparkSession, data: str | Reports, target: str | None = None) -> DataFrame:
     """Archive the movement log by month, and compare the rows received with the movements stored."""
-    store, log = Store.open(spark, target), Sources.from_folder(spark, data_dir)["tran_log"]
+    store, log = Store.open(spark, target), Reports.of(spark, data).sources["tran_log"]
     archive_log(store, log)
     return reconcile_archive(store, log)

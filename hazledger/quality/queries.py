@@ -9,95 +9,96 @@ from hazledger.reports.stock import hazmat_bins
 from hazledger.reports.suppliers import supplier_links
 from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
-from hazledger.sources.extracts import Sources
 
 
-def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_validation(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Check every source's schema, and count the null, blank and padded values of each column."""
-    return sources.profile_columns(Sources.from_folder(spark, data_dir))
+    return sources.profile_columns(Reports.of(spark, data).sources)
 
 
-def repeated_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_source_keys(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Repeated and conflicting keys, which multiply report rows and totals."""
-    return sources.repeated_keys(Sources.from_folder(spark, data_dir))
+    return sources.repeated_keys(Reports.of(spark, data).sources)
 
 
-def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_keys(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Source rows that point at nothing."""
-    return sources.orphan_keys(Sources.from_folder(spark, data_dir))
+    return sources.orphan_keys(Reports.of(spark, data).sources)
 
 
-def classification_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_conflicts(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Attributes on which an item's declarations disagree."""
-    return declarations.conflicts(Reports.from_folder(spark, data_dir).declarations)
+    return declarations.conflicts(Reports.of(spark, data).declarations)
 
 
-def classification_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_completeness(spark: SparkSession, data: str | Reports) -> DataFrame:
     """How many of each supplier's declared products lack an essential attribute."""
-    return declarations.completeness(Reports.from_folder(spark, data_dir).declarations)
+    return declarations.completeness(Reports.of(spark, data).declarations)
 
 
-def un_number_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def un_number_validation(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The spellings of UN numbers, with repairs."""
-    return declarations.un_number_spellings(Reports.from_folder(spark, data_dir).declarations)
+    return declarations.un_number_spellings(Reports.of(spark, data).declarations)
 
 
-def missing_supplier_declarations(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def missing_supplier_declarations(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Suppliers of live hazmat products who have declared nothing for them."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return declarations.undeclared_offers(reports.live_products, supplier_links(reports.sources), reports.declarations)
 
 
-def late_pick_arrivals(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def late_pick_arrivals(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Picks that reach the log late or more than once."""
-    return picks.late_arrivals(Sources.from_folder(spark, data_dir)["tran_log"], settings)
+    reports = Reports.of(spark, data, settings)
+    return picks.late_arrivals(reports.sources["tran_log"], reports.settings)
 
 
-def pick_exclusion_reasons(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def pick_exclusion_reasons(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Every log row, by whether it is reported or why not."""
-    return picks.exclusion_reasons(Sources.from_folder(spark, data_dir), settings)
+    reports = Reports.of(spark, data, settings)
+    return picks.exclusion_reasons(reports.sources, reports.settings)
 
 
-def multiplied_picks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def multiplied_picks(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Picks that the shipping report lists more than once."""
-    return picks.multiplied_picks(Reports.from_folder(spark, data_dir, settings).shipping)
+    return picks.multiplied_picks(Reports.of(spark, data, settings).shipping)
 
 
-def shipments_without_attributes(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def shipments_without_attributes(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Shipped items that have sold out, with the attributes that the shipment summary lacks."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return picks.shipped_without_attributes(reports.shipping, reports.stock, reports.declarations)
 
 
-def repeated_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeated_prices(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Repeated price rows, and the stock that they add to the report."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     return stock.repeated_prices(reports.stock, reports.sources["supplier_stock_product"], reports.declarations)
 
 
-def stock_bin_mismatches(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def stock_bin_mismatches(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Stock that shows no bin, and bins whose item has no stock."""
-    reports = Reports.from_folder(spark, data_dir, settings)
-    return stock.bin_mismatches(reports.stock, hazmat_bins(reports.sources), settings.warehouse_ids)
+    reports = Reports.of(spark, data, settings)
+    return stock.bin_mismatches(reports.stock, hazmat_bins(reports.sources), reports.settings.warehouse_ids)
 
 
-def location_report_overstatement(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def location_report_overstatement(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """By how much summing the location report overstates each warehouse's stock."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return stock.location_overstatement(reports.stock, reports.product_attributes, reports.locations)
 
 
-def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_reconciliation(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The units that the stock report drops from the snapshot or counts again, per warehouse."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     return stock.snapshot_reconciliation(reports.sources, reports.stock)
 
 
-def understated_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+def understated_hazards(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Items whose merged attributes look milder than one of their declarations."""
-    return declarations.understated_hazards(Reports.from_folder(spark, data_dir).declarations)
+    return declarations.understated_hazards(Reports.of(spark, data).declarations)
 
 
-def un_number_class_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def un_number_class_outliers(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Items whose hazard class is not the usual one for their UN number."""
-    return declarations.class_outliers(Reports.from_folder(spark, data_dir).declarations)
+    return declarations.class_outliers(Reports.of(spark, data).declarations)

@@ -8,46 +8,45 @@ from hazledger.operators.joins import join_skewed
 from hazledger.reports import classification, shipping, stock, suppliers
 from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
-from hazledger.sources.extracts import Sources
 
 
-def hazmat_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazmat_items(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The items that every report treats as hazmat."""
-    return classification.hazmat_items(Reports.from_folder(spark, data_dir).declarations)
+    return classification.hazmat_items(Reports.of(spark, data).declarations)
 
 
-def hazmat_locations(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def hazmat_locations(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The bins of each hazmat item in the reported warehouses."""
-    return Reports.from_folder(spark, data_dir, settings).locations
+    return Reports.of(spark, data, settings).locations
 
 
-def product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_attributes(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Hazard declarations merged per item, product, class and name."""
-    return Reports.from_folder(spark, data_dir).product_attributes
+    return Reports.of(spark, data).product_attributes
 
 
-def supplier_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_attributes(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Hazard declarations merged per item, product, class and declaring supplier."""
-    return classification.supplier_attributes(Reports.from_folder(spark, data_dir).declarations)
+    return classification.supplier_attributes(Reports.of(spark, data).declarations)
 
 
-def pick_transactions(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def pick_transactions(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """All distinct picks for customer orders in the window, with the hazmat ones tagged."""
-    return Reports.from_folder(spark, data_dir, settings).picks
+    return Reports.of(spark, data, settings).picks
 
 
-def order_hazmat_totals(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def order_hazmat_totals(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The hazmat units picked for each order."""
-    return shipping.order_hazmat_totals(Reports.from_folder(spark, data_dir, settings).shipping)
+    return shipping.order_hazmat_totals(Reports.of(spark, data, settings).shipping)
 
 
-def stocked_product_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stocked_product_attributes(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The distinct hazard attributes of the items that are in stock."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     stocked = reports.stock.select("SprID", "SprPrSKU").distinct()
     return stock.stocked_product_attributes(join_skewed(stocked, reports.product_attributes, "SprID"))
 
 
-def supplier_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def supplier_catalog(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Every catalog product per class and supplier, with status, reason and country."""
-    return suppliers.supplier_catalog(Sources.from_folder(spark, data_dir))
+    return suppliers.supplier_catalog(Reports.of(spark, data).sources)

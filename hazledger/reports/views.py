@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazledger.reports import classification, shipping, stock, suppliers
+from hazledger.reports import classification, shipping, stock, suppliers, tables
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
+from hazledger.sources.store import Store
 
 
 class Reports:
@@ -23,38 +24,79 @@ class Reports:
         """The reports over the Parquet extracts in a folder."""
         return cls(Sources.from_folder(spark, folder), settings)
 
+    @classmethod
+    def of(cls, spark: SparkSession, data: str | Reports, settings: Settings | None = None) -> Reports:
+        """What a named query works on: a folder of extracts, or ready reports, which keep their own settings."""
+        return data if isinstance(data, Reports) else cls.from_folder(spark, data, settings)
+
     @property
     def declarations(self) -> DataFrame:
+        """The raw hazard declarations."""
         return self.sources["hazmat_classification"]
 
     @cached_property
     def product_attributes(self) -> DataFrame:
+        """Declarations merged per item, product, class and name."""
         return classification.product_attributes(self.declarations)
 
     @cached_property
     def stock(self) -> DataFrame:
+        """The stock report."""
         return stock.quantity_on_hand(self.sources)
 
     @cached_property
     def locations(self) -> DataFrame:
+        """The bins of hazmat items in the reported warehouses."""
         return stock.hazmat_locations(self.sources, self.settings.warehouse_ids)
 
     @cached_property
     def inventory(self) -> DataFrame:
+        """The location report."""
         return stock.inventory_by_location(self.stock, self.product_attributes, self.locations)
 
     @cached_property
     def picks(self) -> DataFrame:
+        """All picks for customer orders in the window, hazmat or not."""
         return shipping.pick_transactions(self.sources, self.settings)
 
     @cached_property
     def shipping(self) -> DataFrame:
+        """The shipping report."""
         return shipping.shipping_details(self.sources, self.settings)
 
     @cached_property
     def live_products(self) -> DataFrame:
+        """The catalog's live products per product class."""
         return suppliers.live_products(self.sources, self.settings.live_status)
 
     @cached_property
     def suppliers(self) -> DataFrame:
+        """The supplier report."""
         return suppliers.supplier_details(self.sources, self.settings.live_status)
+
+
+class PublishedReports(Reports):
+    """Reports that are read from the tables of a refresh, so that analyses need not join the sources again.
+
+    `settings` should be those of that refresh. Whatever is not published still comes from the sources.
+    """
+
+    def __init__(self, sources: Sources, settings: Settings, store: Store):
+        super().__init__(sources, settings)
+        self._store = store
+
+    @cached_property
+    def stock(self) -> DataFrame:
+        return self._store.read(tables.QUANTITY_ON_HAND)
+
+    @cached_property
+    def inventory(self) -> DataFrame:
+        return self._store.read(tables.INVENTORY_BY_LOCATION)
+
+    @cached_property
+    def shipping(self) -> DataFrame:
+        return self._store.read(tables.SHIPPING_DETAILS)
+
+    @cached_property
+    def suppliers(self) -> DataFrame:
+        return self._store.read(tables.SUPPLIER_DETAILS)

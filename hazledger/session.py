@@ -8,13 +8,8 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
-    # Adaptive execution splits hot join keys and decides broadcasts from measured sizes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Join by hashing instead of sorting wherever every partition of a lookup is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.session.timeZone": "UTC",
+# Settings that take effect only when the application starts.
+AT_START = {
     # A refresh generates more classes than the default cache of 100 holds, and would compile them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes plans slow to build.
@@ -22,10 +17,24 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Settings that yield to those of the cluster or the caller.
+UNLESS_SET = {
+    # Join by hashing instead of sorting wherever every partition of a lookup is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.session.timeZone": "UTC",
+}
+
 
 def build_session(app_name: str = "hazledger", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. The master and sizing come from `spark-submit` or from `conf`."""
-    return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(conf or {})}).getOrCreate()
+    """Get or create a session. The master and sizing come from `spark-submit` or from `conf`.
+
+    The jobs give the same results in any session. They need adaptive execution, which is on by default, to
+    split hot join keys.
+    """
+    spark = SparkSession.builder.appName(app_name).config(map={**AT_START, **(conf or {})}).getOrCreate()
+    for name in UNLESS_SET.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, UNLESS_SET[name])
+    return spark
 
 
 class SparkThreads(ThreadPoolExecutor):

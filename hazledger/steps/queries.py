@@ -13,243 +13,248 @@ from hazledger.reports import classification, shipping, stock, suppliers
 from hazledger.reports.tables import QUANTITY_ON_HAND, SHIPPING_DETAILS
 from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
-from hazledger.sources.extracts import Sources
 from hazledger.sources.schemas import HAZARD_ATTRIBUTES, MOVEMENT
 from hazledger.sources.store import Store
 
 # From the stock snapshot to the two stock reports.
 
 
-def positive_stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def positive_stock_rows(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Snapshot rows with units in the warehouse."""
-    return stock.positive_stock(Sources.from_folder(spark, data_dir))
+    return stock.positive_stock(Reports.of(spark, data).sources)
 
 
-def hazmat_stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazmat_stock_rows(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Positive snapshot rows of hazmat items."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Reports.of(spark, data).sources
     return classification.only_hazmat(stock.positive_stock(sources), sources["hazmat_classification"], "sprid")
 
 
-def owner_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def owner_accounts(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The supplier behind each owner account, under the report's column names."""
-    return stock.owner_accounts(Sources.from_folder(spark, data_dir))
+    return stock.owner_accounts(Reports.of(spark, data).sources)
 
 
-def stock_rows_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_rows_with_owner(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Positive snapshot rows with their owning supplier, if it is known, and how often that is listed."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Reports.of(spark, data).sources
     owners = count_copies(stock.owner_accounts(sources), "owner_copies")
     return join_skewed(stock.positive_stock(sources), owners, "ownerid", "left")
 
 
-def stock_rows_with_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_rows_with_price(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Positive snapshot rows with their owner's prices, and how often each is listed. An unknown owner has none."""
-    prices = count_copies(stock.wholesale_prices(Sources.from_folder(spark, data_dir)), "price_copies")
-    return join_skewed(stock_rows_with_owner(spark, data_dir), prices, ["SprID", "SprOwnerSuID"], "left")
+    prices = count_copies(stock.wholesale_prices(Reports.of(spark, data).sources), "price_copies")
+    return join_skewed(stock_rows_with_owner(spark, data), prices, ["SprID", "SprOwnerSuID"], "left")
 
 
-def stock_rows_with_warehouse_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_rows_with_warehouse_text(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Snapshot rows with the unpadded text by which the location report looks for their bins."""
-    snapshot = Sources.from_folder(spark, data_dir)["inventory_quantity"]
+    snapshot = Reports.of(spark, data).sources["inventory_quantity"]
     return snapshot.withColumn("warehouse_text", identifiers.warehouse_text("whid"))
 
 
-def owned_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def owned_stock(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The six quantity sums per item, warehouse and owning supplier, before prices can repeat them."""
-    return stock.owned_stock(Sources.from_folder(spark, data_dir))
+    return stock.owned_stock(Reports.of(spark, data).sources)
 
 
-def owned_net_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+def owned_net_stock(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The quantity sums before prices, with the two net quantities."""
-    return stock.with_net_quantities(owned_stock(spark, data_dir))
+    return stock.with_net_quantities(owned_stock(spark, data))
 
 
-def unavailable_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def unavailable_stock_value(spark: SparkSession, data: str | Reports) -> DataFrame:
     """For each row of the stock report, the value of the units that are present but not for sale."""
     value = "(QtyInWarehouse - QtyAvailable) * Unit_Wholesale AS unavailable_value"
-    return Reports.from_folder(spark, data_dir).stock.selectExpr(*QUANTITY_ON_HAND.key, value)
+    return Reports.of(spark, data).stock.selectExpr(*QUANTITY_ON_HAND.key, value)
 
 
-def stock_with_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_with_attributes(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The stock report, repeated for each group of product attributes but not yet for bins."""
-    reports = Reports.from_folder(spark, data_dir)
+    reports = Reports.of(spark, data)
     return join_skewed(reports.stock, reports.product_attributes, "SprID")
 
 
-def stock_with_bins(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def stock_with_bins(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The stock report, repeated for each bin but not yet for product attributes."""
-    reports = Reports.from_folder(spark, data_dir, settings)
+    reports = Reports.of(spark, data, settings)
     return stock.with_bins(reports.stock, reports.locations)
 
 
-def location_report_preview(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def location_report_preview(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """All steps of the location report chained together, without publishing it."""
-    return Reports.from_folder(spark, data_dir, settings).inventory
+    return Reports.of(spark, data, settings).inventory
 
 
-def stock_report_view(spark: SparkSession, data_dir: str, view: str = "stock_report") -> DataFrame:
+def stock_report_view(spark: SparkSession, data: str | Reports, view: str = "stock_report") -> DataFrame:
     """The unpublished stock report, left as a temporary view for SQL in the same session."""
-    Reports.from_folder(spark, data_dir).stock.createOrReplaceTempView(view)
+    Reports.of(spark, data).stock.createOrReplaceTempView(view)
     return spark.table(view)
 
 
-def binned_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def binned_items(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The bin system's lots, once for each distinct stocked item and product that they belong to."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Reports.of(spark, data).sources
     return join_skewed(sources["stored_item"], sources["stock_product"].distinct(), "item_id")
 
 
-def hazmat_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+def hazmat_bins(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The distinct bins of hazmat items in all warehouses, listed or not."""
-    return stock.hazmat_bins(Sources.from_folder(spark, data_dir))
+    return stock.hazmat_bins(Reports.of(spark, data).sources)
 
 
 # From hazard declarations to merged attributes.
 
 
-def declared_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def declared_ranges(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The least and the greatest declared value of every attribute of each item."""
     ends = [F.expr(f"{end}({name}) AS {end}_{name}") for name in HAZARD_ATTRIBUTES for end in ("min", "max")]
-    return Reports.from_folder(spark, data_dir).declarations.groupBy("sprid").agg(*ends)
+    return Reports.of(spark, data).declarations.groupBy("sprid").agg(*ends)
 
 
-def item_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_attributes(spark: SparkSession, data: str | Reports) -> DataFrame:
     """All ten attributes merged into exactly one row per item."""
     return classification.item_attributes(
-        Reports.from_folder(spark, data_dir).declarations, "sprid", *HAZARD_ATTRIBUTES
+        Reports.of(spark, data).declarations, "sprid", *HAZARD_ATTRIBUTES
     )
 
 
-def stored_product_attributes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stored_product_attributes(spark: SparkSession, data: str | Reports, target: str | None = None) -> DataFrame:
     """Replace the stored table of product attributes in full, and read it back."""
     store = Store.open(spark, target)
-    store.replace(PRODUCT_ATTRIBUTES, Reports.from_folder(spark, data_dir).product_attributes)
+    store.replace(PRODUCT_ATTRIBUTES, Reports.of(spark, data).product_attributes)
     return store.read(PRODUCT_ATTRIBUTES)
 
 
 # From the movement log to the two shipping reports.
 
 
-def movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_log(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The raw log, checked against its declared schema."""
-    return Sources.from_folder(spark, data_dir)["tran_log"]
+    return Reports.of(spark, data).sources["tran_log"]
 
 
-def distinct_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_movements(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The log without its redeliveries."""
-    return movement_log(spark, data_dir).select(*MOVEMENT).distinct()
+    return movement_log(spark, data).select(*MOVEMENT).distinct()
 
 
-def logged_picks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def logged_picks(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The log rows that are picks."""
-    return movement_log(spark, data_dir).where(shipping.is_pick(settings))
+    reports = Reports.of(spark, data, settings)
+    return reports.sources["tran_log"].where(shipping.is_pick(reports.settings))
 
 
-def movements_in_window(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def movements_in_window(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The log rows of any type within the shipping window."""
-    return movement_log(spark, data_dir).where(shipping.in_window(settings))
+    reports = Reports.of(spark, data, settings)
+    return reports.sources["tran_log"].where(shipping.in_window(reports.settings))
 
 
-def picks_in_window(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def picks_in_window(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The log rows that are picks within the shipping window."""
-    return shipping.picks_in_window(Sources.from_folder(spark, data_dir), settings)
+    reports = Reports.of(spark, data, settings)
+    return shipping.picks_in_window(reports.sources, reports.settings)
 
 
-def tagged_picks(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def tagged_picks(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The window's pick rows, tagged where their item is hazmat."""
-    declarations = Reports.from_folder(spark, data_dir).declarations
-    return classification.tag_hazmat(picks_in_window(spark, data_dir, settings), declarations, "item_number")
+    declarations = Reports.of(spark, data).declarations
+    return classification.tag_hazmat(picks_in_window(spark, data, settings), declarations, "item_number")
 
 
-def hazmat_pick_rows(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def hazmat_pick_rows(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The window's pick rows that carry the hazmat tag, before bins and orders are matched."""
-    return tagged_picks(spark, data_dir, settings).where("hazmat_sprid IS NOT NULL")
+    return tagged_picks(spark, data, settings).where("hazmat_sprid IS NOT NULL")
 
 
-def picks_with_bin(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def picks_with_bin(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The window's pick rows from known bins, once for each distinct indicator."""
-    sources = Sources.from_folder(spark, data_dir)
-    return shipping.with_bin_indicator(shipping.picks_in_window(sources, settings), sources)
+    reports = Reports.of(spark, data, settings)
+    return shipping.with_bin_indicator(picks_in_window(spark, reports), reports.sources)
 
 
-def live_orders(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def live_orders(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The distinct versions of the orders whose type makes them customer orders."""
-    return shipping.live_orders(Sources.from_folder(spark, data_dir), settings)
+    reports = Reports.of(spark, data, settings)
+    return shipping.live_orders(reports.sources, reports.settings)
 
 
-def movements_with_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def movements_with_warehouse(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The log rows of known warehouses, once for each distinct label."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Reports.of(spark, data).sources
     return join_skewed(sources["tran_log"], shipping.warehouse_labels(sources), "wh_id")
 
 
-def _movement_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movement_log(spark, data_dir).select("tran_log_id", "start_tran_date")
+def _movement_times(spark: SparkSession, data: str | Reports) -> DataFrame:
+    return movement_log(spark, data).select("tran_log_id", "start_tran_date")
 
 
-def movement_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_days(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The day under which each log row is reported."""
-    return _movement_times(spark, data_dir).withColumn("start_date", F.to_date("start_tran_date"))
+    return _movement_times(spark, data).withColumn("start_date", F.to_date("start_tran_date"))
 
 
-def movement_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_months(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The month under which each log row is reported and stored."""
-    return _movement_times(spark, data_dir).withColumn("tran_date", dates.month_start("start_tran_date"))
+    return _movement_times(spark, data).withColumn("tran_date", dates.month_start("start_tran_date"))
 
 
-def movement_month_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def movement_month_names(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The month label under which the dashboard shows each log row."""
-    return _movement_times(spark, data_dir).withColumn("month_name", dates.month_label("start_tran_date"))
+    return _movement_times(spark, data).withColumn("month_name", dates.month_label("start_tran_date"))
 
 
-def movement_ages(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def movement_ages(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Each log row's age in days on the run date. A negative age marks a row that is still to be reported."""
-    age = F.datediff(F.lit(settings.run_date), F.to_date("start_tran_date"))
-    return _movement_times(spark, data_dir).withColumn("age_days", age)
+    reports = Reports.of(spark, data, settings)
+    age = F.datediff(F.lit(reports.settings.run_date), F.to_date("start_tran_date"))
+    return _movement_times(spark, reports).withColumn("age_days", age)
 
 
-def window_at_arrival(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def window_at_arrival(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Where the shipping window began on the day that each log row arrived."""
-    first_date = F.add_months(F.to_date("loaded_at"), -settings.months).alias("window_start")
-    return movement_log(spark, data_dir).select("tran_log_id", "start_tran_date", "loaded_at", first_date)
+    reports = Reports.of(spark, data, settings)
+    first_date = F.add_months(F.to_date("loaded_at"), -reports.settings.months).alias("window_start")
+    return reports.sources["tran_log"].select("tran_log_id", "start_tran_date", "loaded_at", first_date)
 
 
-def order_activity(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def order_activity(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """Each order's hazmat total, with the number of rows behind it and its latest pick."""
-    return shipping.order_activity(Reports.from_folder(spark, data_dir, settings).shipping)
+    return shipping.order_activity(Reports.of(spark, data, settings).shipping)
 
 
 def stored_order_activity(
-    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Publish the shipping report, then build the table of order totals from what was published."""
     store = Store.open(spark, target)
-    refresh(Reports.from_folder(spark, data_dir, settings), store, [SHIPPING_DETAILS])
+    refresh(Reports.of(spark, data, settings), store, [SHIPPING_DETAILS])
     rebuild_order_totals(store)
     return store.read(ORDER_TOTALS)
 
 
-def picks_with_order_total(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def picks_with_order_total(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The shipping report with each order's total, before product attributes repeat any row."""
-    return shipping.with_order_total(Reports.from_folder(spark, data_dir, settings).shipping)
+    return shipping.with_order_total(Reports.of(spark, data, settings).shipping)
 
 
-def store_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_order_numbers(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Every order, with the number that the shipment summary reads from its store order number."""
-    orders = Sources.from_folder(spark, data_dir)["wms_order"]
+    orders = Reports.of(spark, data).sources["wms_order"]
     return orders.withColumn("Store_order_num_int", identifiers.whole_number("store_order_number"))
 
 
 # From the catalog to the supplier report.
 
 
-def product_status_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_status_reasons(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Each product row's status reason: the scan/sell reason, else the discontinued one."""
-    sources = Sources.from_folder(spark, data_dir)
+    sources = Reports.of(spark, data).sources
     return suppliers.with_status_reason(sources["product"], sources).select("prsku", "prstatus", "Status_Reason")
 
 
-def supplier_report_by_product(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+def supplier_report_by_product(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
     """The unpublished supplier report in the order of its products, for reading."""
-    return Reports.from_folder(spark, data_dir, settings).suppliers.orderBy("PrSKU", "SupplierID", "SprID")
+    return Reports.of(spark, data, settings).suppliers.orderBy("PrSKU", "SupplierID", "SprID")

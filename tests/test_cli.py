@@ -22,7 +22,7 @@ def run(sources, store):
     return lambda command: main([*command.split(), "--sources", sources, "--target", store.root])
 
 
-def test_a_month_of_operation(run, store, capsys):
+def test_a_month_of_operation(run, sources, store, capsys):
     assert run("archive-log") == 0
     assert run(f"refresh --run-date 2024-01-31 --log-archive {store.root}") == 0
     assert_rows(store.read(SHIPMENT_SUMMARY).select("Total_hazmat"), [(3,)])
@@ -36,6 +36,10 @@ def test_a_month_of_operation(run, store, capsys):
     assert main(["dashboard", "--target", store.root, "--tiles", "picks_by_month", "--filter", "month=2024-02-01"]) == 0
     assert "month=2024-02-01" in capsys.readouterr().out
 
+    assert main(["query", "monthly_warehouse_shipments", "--sources", sources, "--published", store.root]) == 0
+    printed = capsys.readouterr().out
+    assert "February 2024" in printed and "November 2023" not in printed
+
 
 def test_declarations_and_feeds_have_commands(run, store):
     assert run("merge-declarations") == 0

@@ -6,9 +6,11 @@ import pytest
 
 from hazledger import Reports
 from hazledger.analytics import orders, stock
+from hazledger.named import named_queries
 from hazledger.operators.joins import join_skewed
 from hazledger.reports.shipping import shipment_summary
 from hazledger.settings import PINNED
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -81,3 +83,17 @@ def test_rankings_cut_their_groups_before_the_shuffle(as_if_large, sample_dir):
     reports = Reports.from_folder(as_if_large, sample_dir, PINNED)
     for rows in (stock.top_items(reports.stock), orders.audit_sample(reports.shipping)):
         assert re.search("WindowGroupLimit .* Partial", planned(rows))
+
+
+@pytest.mark.parametrize(
+    "name", ["shared_bin_groups", "stock_value_by_supplier_family", "stock_value_pareto", "shipment_audit_sample"]
+)
+def test_result_is_the_same_after_losing_everything_that_executors_hold(uncoalesced, messy_dir, name):
+    result = named_queries()[name](uncoalesced, messy_dir)
+    before = result.collect()
+    context = uncoalesced.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(result, before)

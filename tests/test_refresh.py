@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from hazledger import Reports, Store
+from hazledger import PublishedReports, Reports, Store
+from hazledger.named import named_queries, standalone_sql
 from hazledger.plans.journal import Journal
 from hazledger.plans.refresh import RefreshError, refresh
 from hazledger.reports.tables import PUBLISHED, SHIPMENT_SUMMARY, SHIPPING_DETAILS
@@ -13,7 +14,7 @@ from hazledger.settings import PINNED
 from hazledger.sources import scratch
 from hazledger.sources.schemas import SchemaError
 from tests.builders import reports_of
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 JANUARY = replace(PINNED, run_date=date(2024, 1, 31))
 NAMES = [table.name for table in PUBLISHED]
@@ -75,6 +76,15 @@ def test_second_refresh_gives_the_same_rows_and_leaves_nothing_temporary(
     assert {path.name for path in Path(store.root).iterdir() if path.is_dir()} == {f"table={name}" for name in NAMES}
 
 
+def test_analyses_give_the_same_answers_from_the_published_tables_without_the_log(spark, store, messy_dir):
+    reports = Reports.from_folder(spark, messy_dir, PINNED)
+    refresh(reports, store)
+    emptied = {name: reports.sources[name].limit(0) for name in ("tran_log", "inventory_quantity", "product")}
+    published = PublishedReports(reports.sources.replacing(**emptied), PINNED, store)
+    for name in ("supplier_scorecard", "rolling_warehouse_volume", "location_report_preview"):
+        assert_matches_sql(named_queries()[name](spark, published), standalone_sql(name), messy_dir)
+
+
 def test_nothing_is_written_when_the_last_report_has_a_bad_source(spark, store):
     sources = reports_of(spark).sources
     with pytest.raises(SchemaError, match="supplier_part.isactive is missing"):

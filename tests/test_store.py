@@ -41,6 +41,14 @@ class TestReplace:
         assert_rows(store.read(table), START)
         assert sorted(Path(store.root).rglob("*")) == before
 
+    def test_other_files_under_the_root_are_left_alone(self, store, rows, table):
+        notes = Path(store.root, "notes.txt")
+        notes.parent.mkdir()
+        notes.write_text("keep")
+        for content in (START, []):
+            store.replace(table, rows(content))
+        assert notes.read_text() == "keep"
+
     def test_table_can_be_replaced_from_itself(self, store, rows, table):
         store.replace(table, rows(START))
         store.replace(table, store.read(table).where("units > 1"))
