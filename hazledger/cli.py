@@ -59,15 +59,22 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.show, truncate=60)
 
 
+def _redo_order_totals(store: Store) -> None:
+    if store.exists(incremental.ORDER_TOTALS):
+        incremental.rebuild_order_totals(store)
+
+
 def _republish_summary(store: Store) -> None:
     if store.exists(SHIPMENT_SUMMARY):
         store.replace(SHIPMENT_SUMMARY, summary_of_published(store))
 
 
 def run_refresh(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the dashboard's tables in full."""
+    """Rebuild the dashboard's tables in full, and the order totals if the target keeps them."""
+    store = Store(spark, args.target)
     tables = [table for table in PUBLISHED if not args.only or table.name in args.only]
-    refresh(_reports(spark, args), Store(spark, args.target), tables, args.resume)
+    refresh(_reports(spark, args), store, tables, args.resume)
+    _redo_order_totals(store)
 
 
 def run_advance(spark: SparkSession, args: Arguments) -> None:
@@ -85,8 +92,7 @@ def run_backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild some months of the shipping table, and the tables that are made from it."""
     store = Store(spark, args.target)
     incremental.backfill_shipping(_reports(spark, args), store, args.month)
-    if store.exists(incremental.ORDER_TOTALS):
-        incremental.rebuild_order_totals(store)
+    _redo_order_totals(store)
     _republish_summary(store)
 
 

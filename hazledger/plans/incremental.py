@@ -15,7 +15,7 @@ from hazledger.reports.classification import PRODUCT_KEY, product_attributes
 from hazledger.reports.shipping import in_window, order_activity, picks_in_window, shipping_details
 from hazledger.reports.tables import MERGED_ATTRIBUTES, SHIPPING_DETAILS
 from hazledger.reports.views import Reports
-from hazledger.settings import shift_months
+from hazledger.settings import months_spanning, shift_months
 from hazledger.sources.schemas import SOURCE_COLUMNS
 from hazledger.sources.store import Partitioning, Store, Table
 
@@ -85,6 +85,9 @@ def _merge_order_totals(store: Store, shipping: DataFrame, orders: DataFrame) ->
 def backfill_shipping(reports: Reports, store: Store, months: Collection[date]) -> None:
     """Rebuild some months of the shipping table from the present sources, and touch no other month."""
     chosen = sorted({month.replace(day=1) for month in months})
+    first, last = reports.settings.first_date, reports.settings.run_date
+    if not set(chosen) <= set(months_spanning(first, last)):
+        raise ValueError(f"months outside {first} to {last} would only be emptied; pass the table's own run date")
     if chosen:
         span = between_midnights("start_tran_date", chosen[0], shift_months(chosen[-1], 1))
         store.replace_partitions(SHIPPING_DETAILS, reports.shipping.where(span), chosen)

@@ -7,6 +7,9 @@ import hashlib
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Spark's readers skip names that begin with an underscore or a dot.
+VISIBLE = "/[^_.]*"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -20,9 +23,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def has_data(spark: SparkSession, folder: str) -> bool:
+    """Whether `folder` holds any data file or partition folder."""
+    file_system, pattern = locate(spark, folder + VISIBLE)
+    return bool(file_system.globStatus(pattern))
+
+
 def fingerprint(spark: SparkSession, folder: str, depth: int = 1) -> str | None:
     """A digest of the names of the data files `depth` levels below `folder`; None if there are none."""
-    file_system, pattern = locate(spark, folder + "/[^_.]*" * depth)
+    file_system, pattern = locate(spark, folder + VISIBLE * depth)
     entries = file_system.globStatus(pattern)
     if not entries:
         return None

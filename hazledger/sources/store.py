@@ -83,7 +83,7 @@ class Store:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has any data files."""
-        return self.version(table) is not None
+        return files.has_data(self.spark, self.path(table))
 
     def create(self, table: Table) -> None:
         """Make the table readable, as an empty one, unless it is there already."""

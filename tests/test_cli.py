@@ -40,6 +40,9 @@ def test_a_month_of_operation(run, sources, store, capsys):
     printed = capsys.readouterr().out
     assert "February 2024" in printed and "November 2023" not in printed
 
+    assert run("refresh --run-date 2024-02-29 --only Hazmat_shipping_details") == 0
+    assert_rows(store.read(ORDER_TOTALS).select("Total_hazmat"), [(7,)])
+
 
 def test_declarations_and_feeds_have_commands(run, store):
     assert run("merge-declarations") == 0

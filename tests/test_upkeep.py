@@ -73,6 +73,11 @@ def test_advance_refuses_to_go_back(spark, store):
         incremental.advance_shipping(reports_of(spark, replace(PINNED, run_date=date(2024, 1, 1))), store, LAST_RUN)
 
 
+def test_backfill_refuses_a_month_outside_the_window(spark, store):
+    with pytest.raises(ValueError, match="would only be emptied"):
+        incremental.backfill_shipping(reports_of(spark), store, [date(2022, 1, 1)])
+
+
 def test_backfill_changes_only_its_months_and_can_be_repeated(reports, store):
     months = [date(2023, 7, 1), date(2023, 12, 1)]
     store.replace(SHIPPING_DETAILS, narrowed(reports, "hazmat_classification", "loaded_at < '2023-01-01'").shipping)
