@@ -1,6 +1,6 @@
 """Equi-joins that survive hot keys.
 
-Keys have the same names on both sides. A result has the left columns, then the other right columns.
+Keys have the same names and types on both sides. A result has the left columns, then the other right columns.
 """
 
 from __future__ import annotations
@@ -27,23 +27,39 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _key_types(rows: DataFrame, keys: Keys) -> list[str]:
+    types = {name.lower(): kind for name, kind in rows.dtypes}
+    return [types[key.lower()] for key in _names(keys)]
+
+
+def _join_by(operator: str, left: DataFrame, right: DataFrame, keys: Keys, how: str) -> DataFrame:
+    stand_ins = {key: f"_right_{key}" for key in _names(keys)}
+    condition = " AND ".join(f"`{key}` {operator} `{name}`" for key, name in stand_ins.items())
+    return left.join(right.withColumnsRenamed(stand_ins), F.expr(condition), how).drop(*stand_ins.values())
+
+
 def join_skewed(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """Join so that adaptive execution is free to split a hot key over many tasks.
+    """Join so that adaptive execution is free to split a hot key over many tasks. Null keys match nothing.
 
     Spark splits a skewed partition only if both inputs come straight from a shuffle and nothing
     downstream relies on the join's partitioning. A lookup that was just grouped by the key, or a later
-    `distinct` that includes it, silently rules that out. Joining on a copy of the key that the planner
-    cannot trace, `greatest(key, key)`, keeps the join's shuffle to itself. A side that Spark finds to
-    be small is still broadcast. Null keys match nothing.
+    `distinct` that includes it, silently rules that out. Leading with a 64-bit tag of the key, which exists
+    only for the join, keeps the join's shuffle to itself. A side that Spark finds small is still broadcast.
     """
-    keys = _quoted(on)
-    stand_ins = [f"_key{position}" for position in range(len(keys))]
-    copies = [f"greatest({key}, {key}) AS {name}" for key, name in zip(keys, stand_ins)]
+    keys, types = _quoted(on), _key_types(left, on)
+    if types != _key_types(right, on):
+        raise TypeError(f"the keys {_names(on)} are {types} on the left but {_key_types(right, on)} on the right")
     known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
     if how in ("inner", "left_semi"):
         left = left.where(known)
-    lookup = right.where(known).selectExpr("*", *copies).drop(*_names(on))
-    return left.selectExpr("*", *copies).join(lookup, stand_ins, how).drop(*stand_ins)
+    if types == ["bigint"]:
+        # An integer is its own tag, in a form that the planner does not trace back to the column.
+        tag, compared, implied = f"greatest({keys[0]}, {keys[0]}) AS _tag", [], _names(on)
+    else:
+        # A hash also sorts far faster than texts that begin alike, such as order numbers.
+        tag, compared, implied = f"xxhash64({', '.join(keys)}) AS _tag", _names(on), []
+    lookup = right.where(known).selectExpr("*", tag).drop(*implied)
+    return _join_by("=", left.selectExpr("*", tag), lookup, ["_tag", *compared], how).drop("_tag")
 
 
 def join_fan_out(left: DataFrame, right: DataFrame, on: Keys, rows_per_salt: int = 10_000) -> DataFrame:
@@ -72,9 +88,7 @@ def join_fan_out(left: DataFrame, right: DataFrame, on: Keys, rows_per_salt: int
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join on group keys, where null is a value like any other. The key columns are the left ones."""
-    stand_ins = {key: f"_right_{key}" for key in _names(on)}
-    condition = " AND ".join(f"`{key}` <=> `{name}`" for key, name in stand_ins.items())
-    return left.join(right.withColumnsRenamed(stand_ins), F.expr(condition), how).drop(*stand_ins.values())
+    return _join_by("<=>", left, right, on, how)
 
 
 def join_group_total(rows: DataFrame, keys: Keys, *totals: Column) -> DataFrame:
@@ -85,6 +99,16 @@ def join_group_total(rows: DataFrame, keys: Keys, *totals: Column) -> DataFrame:
     return join_skewed(rows, rows.groupBy(*_names(keys)).agg(*totals), keys)
 
 
+def all_broadcast(*lookups: DataFrame) -> bool:
+    """Whether Spark's size estimates make it broadcast all these lookups, so that joining them shuffles nothing.
+
+    Where a join does shuffle, callers collapse copies of a row first: masses of copies compress so well
+    that adaptive execution does not see them as skew.
+    """
+    limit = lookups[0].sparkSession._jconf.autoBroadcastJoinThreshold()
+    return all(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit for lookup in lookups)
+
+
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Collapse equal rows into one that says, in column `name`, how many there were.
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hazledger.functions.dates import between_midnights, instant, month_label, month_start
 from hazledger.functions.identifiers import warehouse_label, whole_number
-from hazledger.operators.joins import join_group_total, join_skewed
-from hazledger.reports.classification import only_hazmat, tag_hazmat
+from hazledger.operators.joins import all_broadcast, join_group_total, join_skewed
+from hazledger.reports.classification import hazmat_items, only_hazmat, tag_hazmat
 from hazledger.reports.stock import stocked_product_attributes
 from hazledger.reports.tables import SHIPMENT_SUMMARY, SHIPPING_DETAILS
 from hazledger.settings import Settings
@@ -55,32 +55,33 @@ def with_bin_indicator(picks: DataFrame, sources: Sources) -> DataFrame:
     return join_skewed(picks, sources["bin_location"].distinct(), ["wh_id", "location_id"])
 
 
-def _distinct_picks(sources: Sources, settings: Settings) -> DataFrame:
-    """The window's picks without redeliveries.
-
-    Copies collapse before any join because they compress so well that Spark would not see them as skew.
-    """
+def _picks_to_join(sources: Sources, settings: Settings) -> DataFrame:
+    """The window's picks, already without redeliveries if they are about to be shuffled."""
     sources.check(SHIPPING_SOURCES)
-    return picks_in_window(sources, settings).drop("tran_type", "loaded_at").distinct()
+    picks = picks_in_window(sources, settings).drop("tran_type", "loaded_at")
+    lookups = hazmat_items(sources["hazmat_classification"]), sources["bin_location"], sources["code_list"]
+    return picks if all_broadcast(*lookups) else picks.distinct()
 
 
 def _describe(picks: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
-    """The distinct report rows of some picks. Date labels are added last, to keep them out of shuffles."""
-    rows = picks.withColumnRenamed("control_number", "order_number")
-    rows = with_bin_indicator(rows, sources)
-    rows = join_skewed(rows, live_orders(sources, settings), "order_number")
-    rows = join_skewed(rows, warehouse_labels(sources), "wh_id")
+    """The distinct report rows of some picks.
+
+    Picks and orders are each made distinct before they meet, so their pairs are distinct too. Date labels
+    come last, to keep them out of the shuffles.
+    """
+    placed = join_skewed(with_bin_indicator(picks, sources), warehouse_labels(sources), "wh_id")
+    distinct = placed.drop("wh_id", "location_id").withColumnRenamed("control_number", "order_number").distinct()
     labels = {
         "start_date": F.to_date("start_tran_date"),
         "month_name": month_label("start_tran_date"),
         "tran_date": month_start("start_tran_date"),
     }
-    return rows.drop("wh_id", "location_id").distinct().withColumns(labels)
+    return join_skewed(distinct, live_orders(sources, settings), "order_number").withColumns(labels)
 
 
 def pick_transactions(sources: Sources, settings: Settings) -> DataFrame:
     """The distinct picks for customer orders in the window; `hazmat_sprid` is null for ordinary goods."""
-    picks = tag_hazmat(_distinct_picks(sources, settings), sources["hazmat_classification"], "item_number")
+    picks = tag_hazmat(_picks_to_join(sources, settings), sources["hazmat_classification"], "item_number")
     return _describe(picks, sources, settings).selectExpr(*SHIPPING_DETAILS.columns)
 
 
@@ -90,7 +91,7 @@ def shipping_details(sources: Sources, settings: Settings) -> DataFrame:
     Rows are distinct as a whole. A redelivered pick appears once, but a pick whose bin, order or
     warehouse is described in two ways appears twice.
     """
-    picks = only_hazmat(_distinct_picks(sources, settings), sources["hazmat_classification"], "item_number")
+    picks = only_hazmat(_picks_to_join(sources, settings), sources["hazmat_classification"], "item_number")
     described = _describe(picks, sources, settings).selectExpr("*", "item_number AS hazmat_sprid")
     return described.selectExpr(*SHIPPING_DETAILS.columns)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from hazledger.functions.identifiers import warehouse_text
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import count_copies, join_fan_out, join_skewed
-from hazledger.reports.classification import only_hazmat
+from hazledger.operators.joins import all_broadcast, count_copies, join_fan_out, join_skewed
+from hazledger.reports.classification import hazmat_items, only_hazmat
 from hazledger.reports.tables import INVENTORY_BY_LOCATION, QUANTITY_ON_HAND, STOCKED_PRODUCT_COLUMNS
 from hazledger.sources.extracts import Sources
 
@@ -73,14 +73,15 @@ def owned_stock(sources: Sources) -> DataFrame:
     owners = count_copies(owner_accounts(sources), "owner_copies")
 
     hazmat_products = only_hazmat(products, sources["hazmat_classification"], "sprid")
-    per_account = {name: f"sum({column})" for name, column in QUANTITIES.items()}
-    rows = summarize(positive_stock(sources), "sprid", "whid", "ownerid", **per_account)
+    rows = positive_stock(sources)
+    if not all_broadcast(hazmat_products, names, owners):
+        rows = summarize(rows, "sprid", "whid", "ownerid", **{name: f"sum({name})" for name in QUANTITIES.values()})
     rows = join_skewed(rows, hazmat_products, "sprid")
     rows = join_skewed(rows, names, "whid")
     rows = join_skewed(rows, owners, "ownerid", "left")
 
     copies = "product_copies * name_copies * coalesce(owner_copies, 1)"
-    sums = [F.expr(f"sum({name} * {copies})") for name in QUANTITIES]
+    sums = [F.expr(f"sum({name} * {copies})") for name in QUANTITIES.values()]
     grouped = rows.groupBy("sprid", "sprprsku", warehouse_text("whid"), "WH_Name", "SprOwnerSuID", "SuName")
     return grouped.agg(*sums).toDF("SprID", "SprPrSKU", "WHID", "WH_Name", "SprOwnerSuID", "SuName", *QUANTITIES)
 
@@ -97,7 +98,11 @@ def quantity_on_hand(sources: Sources) -> DataFrame:
     Two different prices give two rows with the full quantity each; a repeated price doubles the quantity.
     """
     sources.check(STOCK_SOURCES)
-    prices = count_copies(wholesale_prices(sources), "price_copies")
+    declarations, prices = sources["hazmat_classification"], wholesale_prices(sources)
+    # The prices of ordinary goods are dropped early only where that costs no shuffle of its own.
+    if all_broadcast(hazmat_items(declarations)):
+        prices = only_hazmat(prices, declarations, "SprID")
+    prices = count_copies(prices, "price_copies")
     priced = join_skewed(owned_stock(sources), prices, ["SprID", "SprOwnerSuID"], "left").selectExpr(
         *QUANTITY_ON_HAND.key, *(f"{name} * coalesce(price_copies, 1) AS {name}" for name in QUANTITIES)
     )

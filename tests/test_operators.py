@@ -33,10 +33,17 @@ def sides(spark, chance):
     return side(60, [0, 0, 1, 2, 3, None], "mine"), side(90, [0, 0, 0, 0, 1, 4, None], "theirs")
 
 
+@pytest.mark.parametrize("keys", [["key"], ["key", "part"]])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_skew_join_equals_the_plain_join(sides, how):
+def test_skew_join_equals_the_plain_join(sides, how, keys):
+    left, right = sides[0], sides[1].select(*keys, "theirs")
+    assert_rows(join_skewed(left, right, keys, how), left.join(right, keys, how))
+
+
+def test_skew_join_refuses_keys_of_different_types(sides):
     left, right = sides
-    assert_rows(join_skewed(left, right, ["key", "part"], how), left.join(right, ["key", "part"], how))
+    with pytest.raises(TypeError, match="on the right"):
+        join_skewed(left, right.selectExpr("int(key) AS key", "part"), ["key", "part"])
 
 
 @pytest.mark.parametrize("rows_per_salt", [1, 7, 1000])

@@ -38,9 +38,10 @@ def executed(rows):
     return planned(rows).partition("== Initial Plan ==")[0]
 
 
-def test_hot_key_is_split_where_a_plain_join_would_keep_it_in_one_task(as_if_large):
-    facts = as_if_large.range(90_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    lookup = as_if_large.range(90_000).selectExpr("id DIV 2 AS key").distinct()
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_hot_key_is_split_where_a_plain_join_would_keep_it_in_one_task(as_if_large, kind):
+    facts = as_if_large.range(90_000, numPartitions=8).selectExpr("id", f"{kind}(if(id % 3 = 0, 0, id)) AS key")
+    lookup = as_if_large.range(90_000).selectExpr(f"{kind}(id DIV 2) AS key").distinct()
     assert "skew=true" not in executed(facts.join(lookup, "key").distinct())
     assert "skew=true" in executed(join_skewed(facts, lookup, "key").distinct())
 
@@ -56,6 +57,13 @@ def test_shipping_report_splits_a_hot_item_bin_order_and_warehouse(as_if_large,
     assert plan.count("Join") == plan.count(f"{join}(skew=true)") == 4
 
 
+def test_copies_of_a_pick_collapse_before_they_are_shuffled(spark, as_if_large, sample_dir):
+    for session in (spark, as_if_large):
+        plan = planned(Reports.from_folder(session, sample_dir, PINNED).shipping)
+        below_first_shuffle = plan[: plan.index("/tran_log.parquet")].rpartition("Exchange hashpartitioning")[2]
+        assert "HashAggregate" in below_first_shuffle.splitlines()[1]
+
+
 def test_reports_force_no_broadcast_but_the_bounded_list_of_salted_keys(as_if_large, sample_dir):
     reports = Reports.from_folder(as_if_large, sample_dir, PINNED)
     for rows in (reports.stock, reports.shipping, reports.suppliers):

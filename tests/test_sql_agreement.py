@@ -18,26 +18,33 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
     """Run the selected comparisons several at a time, since each is a chain of jobs too small to fill the cores."""
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sessions = {"broadcast": spark, "shuffled": shuffling}
 
-    def compare(name: str, data_dir: str) -> None:
-        result = QUERIES[name](spark, data_dir)
+    def compare(name: str, data_dir: str, joins: str) -> None:
+        result = QUERIES[name](sessions[joins], data_dir)
         assert_matches_sql(result, standalone_sql(name), data_dir)
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
-    selected = [item.callspec.params for item in request.session.items if item.originalname == "test_query_matches_sql"]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["extracts"]): pool.submit(compare, case["name"], request.getfixturevalue(case["extracts"]))
-        for case in selected
-    }
+    pool, running = ThreadPoolExecutor(6), {}
+    for item in request.session.items:
+        if item.originalname == "test_query_matches_sql":
+            case = item.callspec.params
+            data_dir = request.getfixturevalue(case["extracts"])
+            running[item.nodeid] = pool.submit(compare, case["name"], data_dir, case["joins"])
+    yield running
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("extracts", ["messy_dir", "sample_dir", "empty_dir"])
-def test_query_matches_sql(comparisons, name, extracts):
-    comparisons[name, extracts].result()
+@pytest.mark.parametrize(
+    ("extracts", "joins"),
+    [("messy_dir", "broadcast"), ("messy_dir", "shuffled"), ("sample_dir", "broadcast"), ("empty_dir", "broadcast")],
+)
+def test_query_matches_sql(request, comparisons, name, extracts, joins):
+    comparisons[request.node.nodeid].result()
 
 
 @pytest.mark.parametrize("name", UNDEFINED)
