@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazledger.analytics.dashboard import TILES, Dashboard
 from hazledger.named import named_queries
-from hazledger.plans import incremental, log_archive
+from hazledger.plans import audit, incremental, log_archive
+from hazledger.plans.last_run import LastRun, UpkeepError
 from hazledger.plans.refresh import RefreshError, refresh, summary_of_published
 from hazledger.reports.tables import PUBLISHED, SHIPMENT_SUMMARY
 from hazledger.reports.views import PublishedReports, Reports
 from hazledger.session import build_session
 from hazledger.settings import Settings
+from hazledger.sources.catalog import register_views
 from hazledger.sources.extracts import Sources, extract_path
 from hazledger.sources.schemas import SchemaError
 from hazledger.sources.store import LostPartitionsError, Store
@@ -59,6 +61,13 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.show, truncate=60)
 
 
+def _last_run(store: Store, settings: Settings, args: Arguments) -> LastRun:
+    if args.last_run_date:
+        return LastRun(args.last_run_date, args.loaded_before)
+    recorded = LastRun.load(store, settings)
+    return replace(recorded, loaded_before=args.loaded_before or recorded.loaded_before)
+
+
 def _redo_order_totals(store: Store) -> None:
     if store.exists(incremental.ORDER_TOTALS):
         incremental.rebuild_order_totals(store)
@@ -73,32 +82,43 @@ def run_refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the dashboard's tables in full, and the order totals if the target keeps them."""
     store = Store(spark, args.target)
     tables = [table for table in PUBLISHED if not args.only or table.name in args.only]
-    refresh(_reports(spark, args), store, tables, args.resume)
+    refresh(_reports(spark, args), store, tables, args.resume, record_run=True)
     _redo_order_totals(store)
+    if args.register:
+        register_views(store, tables, args.register)
 
 
 def run_advance(spark: SparkSession, args: Arguments) -> None:
-    """Move the shipping table, the order totals and the shipment summary to a new run date."""
+    """Move the shipping table, the order totals and the shipment summary on from the last run."""
     reports, store = _reports(spark, args), Store(spark, args.target)
-    last_run = incremental.LastRun(args.last_run_date, args.loaded_before)
-    has_totals = store.exists(incremental.ORDER_TOTALS)
-    incremental.advance_shipping(reports, store, last_run, with_order_totals=has_totals)
-    if not has_totals:
+    last_run, this_run = _last_run(store, reports.settings, args), LastRun.of(reports)
+    if not store.exists(incremental.ORDER_TOTALS):
         incremental.rebuild_order_totals(store)
+    if args.audit == "orders":
+        changes = audit.advance_by_order(reports, store, last_run).where("action != 'unchanged'")
+    else:
+        changes = audit.advance_by_month(reports, store, last_run, with_order_totals=True).orderBy("tran_date")
     _republish_summary(store)
+    this_run.save(store, reports.settings)
+    _deliver(changes, args)
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild some months of the shipping table, and the tables that are made from it."""
     store = Store(spark, args.target)
-    incremental.backfill_shipping(_reports(spark, args), store, args.month)
+    changes = audit.backfill_by_month(_reports(spark, args), store, args.month)
     _redo_order_totals(store)
     _republish_summary(store)
+    _deliver(changes.orderBy("tran_date"), args)
 
 
 def run_merge_declarations(spark: SparkSession, args: Arguments) -> None:
     """Merge a delivery of hazard declarations into the stored product attributes."""
-    incremental.merge_product_attributes(Store(spark, args.target), _sources(spark, args)["hazmat_classification"])
+    store, declarations = Store(spark, args.target), _sources(spark, args)["hazmat_classification"]
+    if args.audit or args.output:
+        _deliver(audit.merge_by_product(store, declarations).where("action != 'unchanged'"), args)
+    else:
+        incremental.merge_product_attributes(store, declarations)
 
 
 def run_archive_log(spark: SparkSession, args: Arguments) -> None:
@@ -191,20 +211,19 @@ def build_parser() -> argparse.ArgumentParser:
     options = command("refresh", run_refresh, sources, archive, target, settings)
     options.add_argument("--only", nargs="+", choices=[table.name for table in PUBLISHED])
     options.add_argument("--resume", action="store_true", help="skip the tables that the last refresh finished")
+    options.add_argument("--register", metavar="NAMESPACE", help="also give the tables views in the catalog")
 
-    options = command("advance", run_advance, sources, archive, target, settings)
-    options.add_argument("--last-run-date", type=date.fromisoformat, required=True)
-    options.add_argument(
-        "--loaded-before",
-        type=datetime.fromisoformat,
-        required=True,
-        help="the last run saw all log rows loaded before this time",
-    )
+    options = command("advance", run_advance, sources, archive, target, settings, output)
+    options.add_argument("--last-run-date", type=date.fromisoformat, help="in place of the recorded last run")
+    options.add_argument("--loaded-before", type=datetime.fromisoformat, help="read the log rows loaded from then on")
+    options.add_argument("--audit", choices=("months", "orders"), default="months", help="how to list the changes")
 
-    options = command("backfill", run_backfill, sources, archive, target, settings)
+    options = command("backfill", run_backfill, sources, archive, target, settings, output)
     options.add_argument("month", type=_month, nargs="+", metavar="YYYY-MM")
 
-    command("merge-declarations", run_merge_declarations, sources, target)
+    options = command("merge-declarations", run_merge_declarations, sources, target, output)
+    options.add_argument("--audit", action="store_true", help="list the inserted and updated rows")
+
     command("archive-log", run_archive_log, sources, target)
 
     options = command("stream", run_stream, sources, target, settings)
@@ -238,7 +257,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         args.run(build_session(f"hazledger {args.command}"), args)
-    except (SchemaError, RefreshError, LostPartitionsError) as error:
+    except (SchemaError, RefreshError, LostPartitionsError, UpkeepError) as error:
         logger.error("%s", error, exc_info=isinstance(error, RefreshError))
         return 1
     return 0

@@ -15,6 +15,8 @@ from hazledger.functions.text import words
 from hazledger.models.features import product_terms, term_vectorizer
 from hazledger.sources.scratch import materialize
 
+SUGGESTED = ("prsku", "declared_class", "held_out", "suggested_class")
+
 
 def describe_products(declarations: DataFrame) -> DataFrame:
     """Each declared product's terms, from its names and product classes, and its `declared_class`."""
@@ -38,15 +40,18 @@ def suggest(described: DataFrame, model_dir: str) -> DataFrame:
     return PipelineModel.load(model_dir).transform(described).select(*described.columns, "suggested_class")
 
 
-def suggest_classes(declarations: DataFrame, model_dir: str) -> DataFrame:
-    """Train on classed products that are not held out, then suggest for all. Without any, suggestions are null."""
-    described = materialize(describe_products(declarations), "examples")
-    examples = described.where("NOT held_out AND declared_class IS NOT NULL")
-    # There are at most 99 well-formed classes.
-    classes = sorted(row[0] for row in examples.select("declared_class").distinct().collect())
-    if classes:
+def suggest_classes(declarations: DataFrame, model_dir: str, retrain: bool = True) -> DataFrame:
+    """Train on classed products that are not held out, then suggest for all. Without any, suggestions are null.
+
+    Without `retrain`, the model that an earlier run saved in `model_dir` makes the suggestions.
+    """
+    described = describe_products(declarations)
+    if retrain:
+        described = materialize(described, "examples")
+        examples = described.where("NOT held_out AND declared_class IS NOT NULL")
+        # There are at most 99 well-formed classes.
+        classes = sorted(row[0] for row in examples.select("declared_class").distinct().collect())
+        if not classes:
+            return described.selectExpr("*", "string(NULL) AS suggested_class").select(*SUGGESTED)
         train(examples, classes, model_dir)
-        suggested = suggest(described, model_dir)
-    else:
-        suggested = described.selectExpr("*", "string(NULL) AS suggested_class")
-    return suggested.select("prsku", "declared_class", "held_out", "suggested_class")
+    return suggest(described, model_dir).select(*SUGGESTED)

@@ -13,6 +13,8 @@ from hazledger.models.features import product_terms, term_vectorizer
 from hazledger.reports.classification import tag_classified
 from hazledger.sources.scratch import materialize
 
+SCORED = ("prsku", "classified", "held_out", "score")
+
 
 def describe_products(products: DataFrame) -> DataFrame:
     """Each catalog product's terms: the words of its names and its product classes."""
@@ -36,13 +38,16 @@ def score(described: DataFrame, model_dir: str) -> DataFrame:
     return scored.select(*described.columns, F.round(vector_to_array("probability")[1], 6).alias("score"))
 
 
-def score_catalog(products: DataFrame, declarations: DataFrame, model_dir: str) -> DataFrame:
-    """Train on the products that are not held out, then score all. With nothing to learn from, scores are 0.5."""
-    described = materialize(tag_classified(describe_products(products), declarations, "prsku"), "examples")
-    examples = described.where("NOT held_out")
-    if examples.isEmpty():
-        scored = described.withColumn("score", F.lit(0.5))
-    else:
+def score_catalog(products: DataFrame, declarations: DataFrame, model_dir: str, retrain: bool = True) -> DataFrame:
+    """Train on the products that are not held out, then score all. With nothing to learn from, scores are 0.5.
+
+    Without `retrain`, the model that an earlier run saved in `model_dir` does the scoring.
+    """
+    described = tag_classified(describe_products(products), declarations, "prsku")
+    if retrain:
+        described = materialize(described, "examples")
+        examples = described.where("NOT held_out")
+        if examples.isEmpty():
+            return described.withColumn("score", F.lit(0.5)).select(*SCORED)
         train(examples, model_dir)
-        scored = score(described, model_dir)
-    return scored.select("prsku", "classified", "held_out", "score")
+    return score(described, model_dir).select(*SCORED)

@@ -1,4 +1,8 @@
-"""Named queries for the models. Without a `model_dir`, a trained model is saved to a scratch folder."""
+"""Named queries for the models.
+
+A trained model is saved to `model_dir`, or else to a scratch folder. With `retrain=False`, the model that lies in
+`model_dir` is applied to the present data instead, so that scoring can run more often than training.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,9 @@ from hazledger.settings import PINNED, Settings
 from hazledger.sources.scratch import scratch_folder
 
 
-def _model_folder(spark: SparkSession, model_dir: str | None) -> str:
+def _model_folder(spark: SparkSession, model_dir: str | None, retrain: bool) -> str:
+    if not (model_dir or retrain):
+        raise ValueError("scoring without training needs the model_dir of a saved model")
     return model_dir or f"{scratch_folder(spark, 'models')}/model"
 
 
@@ -26,15 +32,19 @@ def lookalike_unclassified_products(spark: SparkSession, data: str | Reports, **
     return lookalike_products(sources["product"], sources["hazmat_classification"], **options)
 
 
-def hazmat_product_classifier(spark: SparkSession, data: str | Reports, model_dir: str | None = None) -> DataFrame:
-    """Every catalog product's learned likelihood of being hazmat."""
-    sources = Reports.of(spark, data).sources
-    return score_catalog(sources["product"], sources["hazmat_classification"], _model_folder(spark, model_dir))
+def hazmat_product_classifier(
+    spark: SparkSession, data: str | Reports, model_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """Every catalog product's learned likelihood of being hazmat. Options: model_dir, retrain."""
+    reports, folder = Reports.of(spark, data), _model_folder(spark, model_dir, retrain)
+    return score_catalog(reports.sources["product"], reports.declarations, folder, retrain)
 
 
-def hazard_class_suggestions(spark: SparkSession, data: str | Reports, model_dir: str | None = None) -> DataFrame:
-    """A learned hazard class beside the declared one, for every declared product."""
-    return suggest_classes(Reports.of(spark, data).declarations, _model_folder(spark, model_dir))
+def hazard_class_suggestions(
+    spark: SparkSession, data: str | Reports, model_dir: str | None = None, retrain: bool = True
+) -> DataFrame:
+    """A learned hazard class beside the declared one, for every declared product. Options: model_dir, retrain."""
+    return suggest_classes(Reports.of(spark, data).declarations, _model_folder(spark, model_dir, retrain), retrain)
 
 
 def warehouse_pick_forecast(

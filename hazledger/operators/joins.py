@@ -27,6 +27,10 @@ def _names(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def _all_known(keys: Keys) -> str:
+    return " AND ".join(f"{key} IS NOT NULL" for key in _quoted(keys))
+
+
 def _key_types(rows: DataFrame, keys: Keys) -> list[str]:
     types = {name.lower(): kind for name, kind in rows.dtypes}
     return [types[key.lower()] for key in _names(keys)]
@@ -49,7 +53,7 @@ def join_skewed(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner")
     keys, types = _quoted(on), _key_types(left, on)
     if types != _key_types(right, on):
         raise TypeError(f"the keys {_names(on)} are {types} on the left but {_key_types(right, on)} on the right")
-    known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    known = _all_known(on)
     if how in ("inner", "left_semi"):
         left = left.where(known)
     if types == ["bigint"]:
@@ -69,6 +73,8 @@ def join_fan_out(left: DataFrame, right: DataFrame, on: Keys, rows_per_salt: int
     key are dealt over salts here, and only the left rows of those keys are repeated for every salt.
     """
     keys = _names(on)
+    # Dropping null keys here gives the count and the join the same input, which Spark then computes once.
+    right = right.where(_all_known(on))
     large = right.groupBy(*keys).count().where(f"count > {rows_per_salt}")
     salts = F.broadcast(
         large.orderBy(F.desc("count"), *keys)

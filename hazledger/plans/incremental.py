@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.functions.dates import between_midnights, instant
+from hazledger.functions.dates import between_midnights
 from hazledger.operators.joins import join_skewed
+from hazledger.plans.last_run import LastRun, UpkeepError
 from hazledger.reports.classification import PRODUCT_KEY, product_attributes
 from hazledger.reports.shipping import in_window, order_activity, picks_in_window, shipping_details
 from hazledger.reports.tables import MERGED_ATTRIBUTES, SHIPPING_DETAILS
 from hazledger.reports.views import Reports
-from hazledger.settings import months_spanning, shift_months
+from hazledger.settings import Settings, months_spanning, shift_months
 from hazledger.sources.schemas import SOURCE_COLUMNS
 from hazledger.sources.store import Partitioning, Store, Table
 
@@ -35,17 +35,9 @@ PRODUCT_ATTRIBUTES = Table(
 )
 
 
-@dataclass(frozen=True)
-class LastRun:
-    """What a stored table reflects: a run date, and the log rows that were loaded before a moment."""
-
-    run_date: date
-    loaded_before: datetime
-
-    def missed(self) -> Column:
-        """Whether that run cannot have used a log row: it had not arrived, or lay after the run date."""
-        arrived = F.coalesce(F.col("loaded_at") < instant(self.loaded_before), F.lit(False))
-        return ~arrived | (F.col("start_tran_date") > instant(self.run_date))
+def expired_picks(store: Store, settings: Settings) -> DataFrame:
+    """The stored shipping rows that the window has left behind. Only the months up to its start are read."""
+    return store.read(SHIPPING_DETAILS).where((F.col("tran_date") < settings.first_date) & ~in_window(settings))
 
 
 def advance_shipping(reports: Reports, store: Store, last_run: LastRun, with_order_totals: bool = False) -> None:
@@ -57,8 +49,8 @@ def advance_shipping(reports: Reports, store: Store, last_run: LastRun, with_ord
     """
     sources, settings = reports.sources, reports.settings
     if settings.run_date < last_run.run_date:
-        raise ValueError(f"cannot move back from {last_run.run_date} to {settings.run_date}; run a refresh")
-    expired = store.read(SHIPPING_DETAILS).where((F.col("tran_date") < settings.first_date) & ~in_window(settings))
+        raise UpkeepError(f"cannot move back from {last_run.run_date} to {settings.run_date}; run a refresh")
+    expired = expired_picks(store, settings)
     missed = sources.replacing(tran_log=sources["tran_log"].where(last_run.missed()))
     store.append_missing(SHIPPING_DETAILS, shipping_details(missed, settings))
 
@@ -87,7 +79,7 @@ def backfill_shipping(reports: Reports, store: Store, months: Collection[date])
     chosen = sorted({month.replace(day=1) for month in months})
     first, last = reports.settings.first_date, reports.settings.run_date
     if not set(chosen) <= set(months_spanning(first, last)):
-        raise ValueError(f"months outside {first} to {last} would only be emptied; pass the table's own run date")
+        raise UpkeepError(f"months outside {first} to {last} would only be emptied; pass the table's own run date")
     if chosen:
         span = between_midnights("start_tran_date", chosen[0], shift_months(chosen[-1], 1))
         store.replace_partitions(SHIPPING_DETAILS, reports.shipping.where(span), chosen)

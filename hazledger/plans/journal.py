@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import json
 import threading
-from dataclasses import asdict
-
-from py4j.protocol import Py4JJavaError
 
 from hazledger.settings import Settings
 from hazledger.sources import files
@@ -24,7 +21,7 @@ class Journal:
         self._store = store
         self._lock = threading.Lock()
         self._path = f"{store.root}/_refresh.json"
-        self._settings = json.loads(json.dumps(asdict(settings), default=str))
+        self._settings = settings.as_record()
         self._finished: dict[str, str | None] = self._load() if resume else {}
         self._save()
 
@@ -43,10 +40,7 @@ class Journal:
         self._save()
 
     def _load(self) -> dict[str, str | None]:
-        try:
-            record = json.loads(files.read_text(self._store.spark, self._path) or "{}")
-        except (json.JSONDecodeError, Py4JJavaError):
-            return {}
+        record = files.read_record(self._store.spark, self._path)
         return record["finished"] if record.get("settings") == self._settings else {}
 
     def _save(self) -> None:

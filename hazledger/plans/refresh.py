@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Collection
 from concurrent.futures import Future, wait
 from contextlib import ExitStack
@@ -11,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from hazledger.plans.journal import Journal
+from hazledger.plans.last_run import LastRun
 from hazledger.reports.shipping import SHIPPING_SOURCES, shipment_summary
 from hazledger.reports.stock import BIN_SOURCES, STOCK_SOURCES, inventory_by_location
 from hazledger.reports.suppliers import SUPPLIER_SOURCES
@@ -53,12 +55,14 @@ def refresh(
     tables: Collection[Table] = PUBLISHED,
     resume: bool = False,
     concurrency: int = len(PUBLISHED),
+    record_run: bool = False,
 ) -> list[str]:
     """Replace the tables in full, up to `concurrency` at a time, and return the names of those built.
 
     All source schemas are checked before anything is written. Asking for the shipment summary also
     publishes the two tables that it is made from. With `resume`, tables that the last refresh finished
-    with the same settings are left alone.
+    with the same settings are left alone. `record_run` notes how far the log had arrived when the shipping
+    table was built, so that it can be advanced later; this reads one more column of the log.
     """
     wanted = {*tables, *SUMMARY_INPUTS} if SHIPMENT_SUMMARY in tables else set(tables)
     reports.sources.check(sorted({name for table in wanted for name in SOURCES_OF[table]}))
@@ -67,7 +71,14 @@ def refresh(
     if journal.is_finished(SHIPMENT_SUMMARY) and not all(map(journal.is_finished, SUMMARY_INPUTS)):
         journal.mark_unfinished(SHIPMENT_SUMMARY)
     pending = [table for table in PUBLISHED if table in wanted and not journal.is_finished(table)]
-    _publish_all(reports, store, pending, journal, concurrency)
+    this_run = LastRun.of(reports) if record_run and SHIPPING_DETAILS in pending else None
+    if SHIPPING_DETAILS in pending:
+        LastRun.forget(store)
+    try:
+        _publish_all(reports, store, pending, journal, concurrency)
+    finally:
+        if this_run and journal.is_finished(SHIPPING_DETAILS):
+            this_run.save(store, reports.settings)
     return [table.name for table in pending]
 
 
@@ -94,10 +105,12 @@ def _publish_all(reports: Reports, store: Store, pending: list[Table], journal:
             wait([started[needed] for needed in SUMMARY_INPUTS if needed in started])
         if failures:
             return
+        began = time.monotonic()
         try:
             store.replace(table, build(table))
             journal.mark_finished(table)
-            logger.info("published %s for %s", table.name, reports.settings.run_date)
+            seconds = time.monotonic() - began
+            logger.info("published %s for %s in %.1f s", table.name, reports.settings.run_date, seconds)
         except Exception as error:
             failures.append((table, error))
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import calendar
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 # The warehouses whose bins the location report shows, as the bin system spells them.
@@ -52,6 +53,10 @@ class Settings:
         """The first day of the shipping window."""
         return shift_months(self.run_date, -self.months)
 
+    def as_record(self) -> dict:
+        """The settings as they read back from JSON, to compare with those recorded by an earlier run."""
+        return json.loads(json.dumps(asdict(self), default=str))
+
 
 # The named queries default to a fixed run date, so that the same extracts always give the same answer.
 # Jobs and the command line use today's date unless they are given another.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import json
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that begin with an underscore or a dot.
@@ -17,6 +19,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root, so that it means the same to every other application."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, with its parents, unless it exists."""
     file_system, location = locate(spark, path)
@@ -52,6 +60,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_record(spark: SparkSession, path: str) -> dict:
+    """The object in a small JSON file; empty if the file is missing, or torn by a write that was cut off."""
+    try:
+        return json.loads(read_text(spark, path) or "{}")
+    except (json.JSONDecodeError, Py4JJavaError):
+        return {}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
     file_system, location = locate(spark, path)

@@ -81,6 +81,10 @@ class Store:
         folder = f"{self.root}/table={table.name}"
         return folder if partition is None else f"{folder}/{table.partitioning.column}={partition}"
 
+    def address(self, table: Table) -> str:
+        """The table's folder as other applications must name it."""
+        return files.full_address(self.spark, self.path(table))
+
     def exists(self, table: Table) -> bool:
         """Whether the table has any data files."""
         return files.has_data(self.spark, self.path(table))
@@ -91,20 +95,25 @@ class Store:
 
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
-        split = table.partitioning
-        stored = {**table.columns, split.column: split.kind} if split else table.columns
-        rows = self.spark.read.schema(ddl(stored)).parquet(self.path(table))
+        rows = self._scan(table)
         if partitions is not None:
-            rows = rows.where(F.col(split.column).isin(*partitions))
+            rows = rows.where(F.col(table.partitioning.column).isin(*partitions))
         return conform(rows, table.columns, table.name)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """The table's rows, or none if it was never written."""
+        return self.read(table) if self.exists(table) else self._no_rows(table.columns)
+
     def partitions(self, table: Table, rows: DataFrame | None = None) -> list[Partition]:
         """The months or buckets that `rows` belong in; by default, those that hold stored rows."""
-        if rows is None:
-            if not self.exists(table):
-                return []
-            rows = self.read(table)
-        return sorted(row[0] for row in rows.selectExpr(table.partitioning.expression).distinct().collect())
+        if rows is not None:
+            values = rows.selectExpr(table.partitioning.expression)
+        elif self.exists(table):
+            # The folder column needs only the footers of the files.
+            values = self._scan(table).select(table.partitioning.column)
+        else:
+            return []
+        return sorted(row[0] for row in values.distinct().collect())
 
     def version(self, table: Table, partition: Partition | None = None) -> str | None:
         """A token that changes with every write, since Spark names files after their job."""
@@ -160,12 +169,12 @@ class Store:
         it to no third partition. Only partitions that gain or lose a row are rewritten.
         """
         self.require_whole(table)
+        if not self.exists(table):
+            self._append(table, changes.where(f"NOT ({deleted})"))
+            return
         with staged(self.spark, changes, "changes") as changed:
             keys = changed.select(*table.key)
             current = changed.where(f"NOT ({deleted})").select(*table.columns)
-            if not self.exists(table):
-                self._append(table, current)
-                return
             if set(table.partitioning.inputs) <= set(table.key):
                 touched = self.partitions(table, keys)
             else:
@@ -177,6 +186,15 @@ class Store:
             kept = join_null_safe(stored, keys, table.key, "left_anti")
             self.replace_partitions(table, kept.unionByName(current), touched)
 
+    def _scan(self, table: Table) -> DataFrame:
+        split = table.partitioning
+        stored = {**table.columns, split.column: split.kind} if split else table.columns
+        return self.spark.read.schema(ddl(stored)).parquet(self.path(table))
+
+    def _no_rows(self, columns: Columns) -> DataFrame:
+        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
+        return self.spark.range(0).select(*nulls)
+
     def _laid_out(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         rows = conform(rows, table.columns, table.name)
         split = table.partitioning
@@ -212,5 +230,5 @@ class Store:
         # A dynamic overwrite passes over folders that get no rows, so their new, empty content follows.
         for partition, version in before.items():
             if (version or partition is None) and version == self.version(table, partition):
-                nothing = self.spark.createDataFrame([], rows.drop(*folders).schema).limit(0)
+                nothing = self._no_rows(dict(rows.drop(*folders).dtypes))
                 nothing.write.mode("overwrite").parquet(self.path(table, partition))

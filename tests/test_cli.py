@@ -44,6 +44,24 @@ def test_a_month_of_operation(run, sources, store, capsys):
     assert_rows(store.read(ORDER_TOTALS).select("Total_hazmat"), [(7,)])
 
 
+def test_advance_goes_on_from_the_recorded_run_and_lists_its_changes(run, store, capsys, caplog):
+    assert run("advance --run-date 2024-02-29") == 1
+    assert "no record of a last run" in caplog.text
+
+    assert run("refresh --run-date 2024-01-31 --only Hazmat_shipping_details --register hazmat") == 0
+    assert run("advance --run-date 2024-02-29 --months 12") == 1
+    assert "built with other months" in caplog.text
+
+    assert run("advance --run-date 2024-02-29 --audit orders") == 0
+    assert "W1|3|7|updated" in capsys.readouterr().out.replace(" ", "")
+    assert run("advance --run-date 2024-02-10") == 1
+    assert "cannot move back from 2024-02-29" in caplog.text
+
+    view = store.spark.table("hazmat.Hazmat_shipping_details")
+    assert view.dtypes == list(SHIPPING_DETAILS.columns.items())
+    assert_rows(view.select("tran_qty"), [(3,), (4,)])
+
+
 def test_declarations_and_feeds_have_commands(run, store):
     assert run("merge-declarations") == 0
     assert run("stream shipping --months 1200") == 0

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazledger import Reports
-from hazledger.models import hazmat_classifier
+from hazledger.models import hazmat_classifier, queries
 from hazledger.models.class_suggestions import suggest_classes
 from hazledger.models.forecast import forecast_picks, network_forecast
 from hazledger.models.hazmat_classifier import score_catalog
@@ -68,6 +68,14 @@ def test_classifier_copes_with_one_label_or_none(spark, tmp_path, sku, score):
     )
 
 
+@pytest.mark.parametrize("query", [queries.hazmat_product_classifier, queries.hazard_class_suggestions])
+def test_saved_model_is_applied_without_training_again(spark, messy, tmp_path, query):
+    trained = query(spark, messy, model_dir=f"{tmp_path}/model").collect()
+    assert_rows(query(spark, messy, model_dir=f"{tmp_path}/model", retrain=False), trained)
+    with pytest.raises(ValueError, match="model_dir"):
+        query(spark, messy, retrain=False)
+
+
 def test_suggestions_beat_the_commonest_class_on_held_out_products(large, tmp_path):
     rows = suggest_classes(large.declarations, f"{tmp_path}/model").where("declared_class IS NOT NULL").collect()
     commonest = Counter(row.declared_class for row in rows if not row.held_out).most_common(1)[0][0]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
+from datetime import date, datetime
 
 import pytest
 
@@ -8,6 +9,7 @@ from hazledger import Reports
 from hazledger.analytics import orders, stock
 from hazledger.named import named_queries
 from hazledger.operators.joins import join_skewed
+from hazledger.plans.last_run import LastRun
 from hazledger.reports.shipping import shipment_summary
 from hazledger.settings import PINNED
 from tests.comparison import assert_rows
@@ -87,6 +89,18 @@ def test_filters_and_column_choices_reach_the_scans(as_if_large, sample_dir):
     assert "In(wh_id" in scan(reports.locations, "stored_item")[0]
 
 
+def test_advance_lets_the_scan_skip_files_that_arrived_earlier(as_if_large, sample_dir):
+    log = Reports.from_folder(as_if_large, sample_dir).sources["tran_log"]
+    missed = log.where(LastRun(date(2024, 1, 31), datetime(2024, 1, 31)).missed())
+    assert "GreaterThanOrEqual(loaded_at" in planned(missed).partition("PushedFilters")[2]
+
+
+def test_location_report_reads_the_bins_once(spark, as_if_large, sample_dir):
+    for session in (spark, as_if_large):
+        inventory = Reports.from_folder(session, sample_dir, PINNED).inventory
+        assert len(re.findall(r"FileScan parquet \[item_id#\w+,wh_id", executed(inventory))) == 1
+
+
 def test_rankings_cut_their_groups_before_the_shuffle(as_if_large, sample_dir):
     reports = Reports.from_folder(as_if_large, sample_dir, PINNED)
     for rows in (stock.top_items(reports.stock), orders.audit_sample(reports.shipping)):

@@ -9,7 +9,8 @@ import pytest
 
 from hazledger import Reports
 from hazledger.plans import incremental, log_archive
-from hazledger.plans.incremental import ORDER_TOTALS, PRODUCT_ATTRIBUTES, LastRun
+from hazledger.plans.incremental import ORDER_TOTALS, PRODUCT_ATTRIBUTES
+from hazledger.plans.last_run import LastRun
 from hazledger.plans.listing import export_listing
 from hazledger.reports.shipping import order_activity
 from hazledger.reports.tables import SHIPPING_DETAILS
