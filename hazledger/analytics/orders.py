@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazledger.functions.hazards import says_yes, usable_weight
 from hazledger.functions.identifiers import whole_number
 from hazledger.operators.cooccurrence import frequent_pairs
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_null_safe, join_skewed
 from hazledger.operators.ranking import group_medians, top_k
-from hazledger.reports.classification import with_item_attributes
+from hazledger.reports.classification import item_attributes, with_item_attributes
 from hazledger.sources.scratch import materialize
 
 MANIFEST_LINE = ("un_id_number", "hazard_class", "packing_group")
@@ -44,6 +45,30 @@ def manifests(shipping: DataFrame, declarations: DataFrame) -> DataFrame:
     )
 
 
+def lithium_orders(shipping: DataFrame, declarations: DataFrame, weight_limit: float = 5) -> DataFrame:
+    """The lithium batteries that each warehouse picked for an order, with a `verdict` against a carrier's limit.
+
+    Picks are netted per item first, and an item weighs as much as its heaviest usable declaration says. The verdict
+    is 'over_limit', 'within_limit', or 'unknown' if units without a weight could still tip it.
+    """
+    read = {"lithium": says_yes("lithium_battery"), "weight": usable_weight("weight_cells_batts")}
+    batteries = item_attributes(declarations.withColumns(read), "item_number", *read).where("lithium")
+    picks = join_skewed(shipping, batteries, "item_number")
+    lines = summarize(picks, "order_number", "Warehouse", "item_number", "weight", picked="sum(tran_qty)")
+    orders = summarize(
+        lines.where("picked > 0"),
+        "order_number",
+        "Warehouse",
+        item_count="count(*)",
+        units="sum(picked)",
+        battery_weight="sum(picked * weight)",
+        unweighed_units="sum(if(weight IS NULL, picked, 0))",
+    )
+    # Rounding keeps the order of summation from deciding an order that lies exactly on the limit.
+    verdict = F.when(F.round("battery_weight", 6) > weight_limit, "over_limit")
+    return orders.withColumn("verdict", verdict.when(F.col("unweighed_units") > 0, "unknown").otherwise("within_limit"))
+
+
 def co_shipped_pairs(shipping: DataFrame, declarations: DataFrame, min_orders: int = 2) -> DataFrame:
     """Items that share at least `min_orders` orders. `lift` says how far that exceeds chance."""
     lines = materialize(shipping.selectExpr("order_number AS basket", "item_number AS item").distinct(), "lines")

@@ -144,6 +144,14 @@ def order_manifests(spark: SparkSession, data: str | Reports, settings: Settings
     return orders.manifests(reports.shipping, reports.declarations)
 
 
+def lithium_battery_orders(
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: float
+) -> DataFrame:
+    """The lithium battery weight of each order and warehouse, against a limit. Option: weight_limit."""
+    reports = Reports.of(spark, data, settings)
+    return orders.lithium_orders(reports.shipping, reports.declarations, **options)
+
+
 def co_shipped_item_pairs(
     spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int
 ) -> DataFrame:

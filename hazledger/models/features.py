@@ -22,7 +22,7 @@ def product_terms(rows: DataFrame, **fields: Column) -> DataFrame:
     )
     values = stacked.selectExpr("prsku", "field", "explode_outer(list) AS value")
     terms = values.selectExpr("prsku", f"if(value IS NULL, NULL, pmod(hash(field, value), {TERM_RANGE})) AS term")
-    gathered = terms.distinct().groupBy("prsku").agg(F.collect_list("term").alias("terms"))
+    gathered = terms.groupBy("prsku").agg(F.collect_set("term").alias("terms"))
     return gathered.selectExpr("*", "right(prsku, 1) IN ('0', '5') AS held_out")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.operators.grouping import summarize
+from hazledger.session import SparkThreads
 from hazledger.sources.scratch import materialize
 
 
@@ -26,6 +27,7 @@ def season_clusters(shipping: DataFrame, min_picks: int = 24, clusters: int = 4,
     if not varied:
         return profiles.selectExpr("*", "0 AS cluster")
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    k_means = KMeans(predictionCol="cluster", k=clusters, maxIter=40, tol=0.001)
-    models = (k_means.setSeed(seed).fit(points) for seed in range(starts))
+    attempts = [KMeans(predictionCol="cluster", k=clusters, maxIter=40, tol=0.001, seed=seed) for seed in range(starts)]
+    with SparkThreads(shipping.sparkSession, starts) as threads:
+        models = list(threads.map(lambda attempt: attempt.fit(points), attempts))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -135,3 +135,22 @@ def class_outliers(declarations: DataFrame) -> DataFrame:
         agreement="max(votes) / sum(votes)",
     )
     return join_skewed(uses, usual.where("agreement > 0.5"), "un_number").where("declared_class != usual_class")
+
+
+def product_class_mismatches(declarations: DataFrame, products: DataFrame) -> DataFrame:
+    """Catalog products that a supplier declared under a product class which no listing of theirs has.
+
+    The supplier report pairs declarations with products whatever their class, so it hides that the declaration
+    may be stale or meant for another product.
+    """
+    declared = summarize(
+        declarations.where("clid IS NOT NULL"),
+        "prsku",
+        "clid",
+        "supplierid",
+        declarations="count(*)",
+        last_declared="max(loaded_at)",
+    )
+    listed = products.selectExpr("prsku", "explode(clids) AS clid").distinct()
+    unlisted = join_skewed(declared, listed, ["prsku", "clid"], "left_anti")
+    return join_skewed(unlisted, products.select("prsku").distinct(), "prsku", "left_semi")

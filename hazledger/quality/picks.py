@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.functions.dates import month_start, seconds_between
+from hazledger.functions.dates import between_midnights, month_start, seconds_between
+from hazledger.functions.hazards import normalized_class, normalized_un_number, says_yes, usable_weight
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_null_safe, join_skewed
-from hazledger.reports.classification import tag_hazmat, with_item_attributes
+from hazledger.reports.classification import item_attributes, only_hazmat, tag_hazmat, with_item_attributes
 from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, is_live_order, is_pick, warehouse_labels
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
@@ -102,3 +105,78 @@ def shipped_without_attributes(shipping: DataFrame, stock: DataFrame, declaratio
         last_pick="max(start_tran_date)",
     )
     return with_item_attributes(items, declarations, "item_number", "un_id_number", "hazard_class", "packing_group")
+
+
+def summary_overstatement(shipping: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Per month, the picked units beside the sums of the shipment summary's `tran_qty` and `Total_hazmat`.
+
+    The summary repeats a pick for each row of its item in `attributes`, and an order's total on every row. Its
+    sums follow from those counts without making its rows.
+    """
+    variants = summarize(attributes, F.col("SprID").alias("item_number"), variants="count(*)")
+    orders = summarize(
+        join_skewed(shipping, variants, "item_number", "left").fillna(1, "variants"),
+        "order_number",
+        "tran_date",
+        pick_rows="count(*)",
+        units="sum(tran_qty)",
+        summary_rows="sum(variants)",
+        summary_units="sum(variants * tran_qty)",
+    )
+    # The window sees one row per month of an order.
+    totalled = orders.selectExpr("*", "sum(units) OVER (PARTITION BY order_number) AS order_total")
+    return summarize(
+        totalled,
+        "tran_date",
+        **{name: f"sum({name})" for name in ("pick_rows", "units", "summary_rows", "summary_units")},
+        summed_order_totals="sum(CAST(order_total AS decimal(19,0)) * summary_rows)",
+    )
+
+
+def undocumented_shipments(shipping: DataFrame, declarations: DataFrame) -> DataFrame:
+    """Shipped items that are declared dangerous, but for which no declaration gives what a carrier's papers need.
+
+    Spellings that can be repaired count as given. Orders and units say which suppliers to ask first.
+    """
+    given = {
+        "dangerous": says_yes("haz_goods"),
+        "has_number": normalized_un_number("un_id_number").isNotNull(),
+        "has_class": normalized_class("hazard_class").isNotNull(),
+        "has_weight": usable_weight("haz_mat_weight").isNotNull(),
+    }
+    items = item_attributes(declarations.withColumns(given), "item_number", *given)
+    gaps = items.where("dangerous AND NOT (has_number AND has_class AND has_weight)").selectExpr(
+        "item_number",
+        "NOT has_number AS no_un_number",
+        "NOT has_class AS no_hazard_class",
+        "NOT has_weight AS no_weight",
+    )
+    return summarize(
+        join_skewed(shipping.where("tran_qty > 0"), gaps, "item_number"),
+        *gaps.columns,
+        order_count="count(DISTINCT order_number)",
+        units="sum(tran_qty)",
+        last_pick="max(start_tran_date)",
+    )
+
+
+def unrecorded_bins(
+    log: DataFrame, bins: DataFrame, declarations: DataFrame, settings: Settings, days: int = 90
+) -> DataFrame:
+    """Bins from which a hazmat item was picked in the last `days`, although the bin system does not have it there.
+
+    Unless such a bin has been emptied since, it holds hazmat that the location report and the storage rules miss.
+    `bins` has the distinct bins of hazmat items in all warehouses. Redeliveries count once.
+    """
+    recent = between_midnights("start_tran_date", settings.run_date - timedelta(days), settings.run_date)
+    picks = log.where(is_pick(settings) & recent).dropna(subset=["wh_id", "location_id"]).select(*MOVEMENT)
+    used = summarize(
+        picks.distinct(),
+        "wh_id",
+        "location_id",
+        F.col("item_number").alias("sprid"),
+        picks="count(*)",
+        units="sum(tran_qty)",
+        last_pick="max(start_tran_date)",
+    )
+    return only_hazmat(used, declarations, "sprid").join(bins, ["wh_id", "location_id", "sprid"], "left_anti")

@@ -102,3 +102,30 @@ def understated_hazards(spark: SparkSession, data: str | Reports) -> DataFrame:
 def un_number_class_outliers(spark: SparkSession, data: str | Reports) -> DataFrame:
     """Items whose hazard class is not the usual one for their UN number."""
     return declarations.class_outliers(Reports.of(spark, data).declarations)
+
+
+def declared_product_class_mismatches(spark: SparkSession, data: str | Reports) -> DataFrame:
+    """Products declared under a product class that the catalog does not give them."""
+    reports = Reports.of(spark, data)
+    return declarations.product_class_mismatches(reports.declarations, reports.sources["product"])
+
+
+def shipment_summary_overstatement(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
+    """By how much summing the shipment summary overstates each month's picks."""
+    reports = Reports.of(spark, data, settings)
+    return picks.summary_overstatement(reports.shipping, reports.stocked_attributes)
+
+
+def undocumented_shipments(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
+    """Dangerous goods that were shipped without a readable UN number, hazard class or weight."""
+    reports = Reports.of(spark, data, settings)
+    return picks.undocumented_shipments(reports.shipping, reports.declarations)
+
+
+def picks_from_unrecorded_bins(
+    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int
+) -> DataFrame:
+    """Recent hazmat picks from bins in which the bin system does not have the item. Option: days."""
+    reports = Reports.of(spark, data, settings)
+    log, bins = reports.sources["tran_log"], hazmat_bins(reports.sources)
+    return picks.unrecorded_bins(log, bins, reports.declarations, reports.settings, **options)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazledger.operators.joins import join_skewed
-from hazledger.reports import classification, shipping, stock, suppliers
+from hazledger.reports import classification, shipping, suppliers
 from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
 
@@ -42,9 +41,7 @@ def order_hazmat_totals(spark: SparkSession, data: str | Reports, settings: Sett
 
 def stocked_product_attributes(spark: SparkSession, data: str | Reports) -> DataFrame:
     """The distinct hazard attributes of the items that are in stock."""
-    reports = Reports.of(spark, data)
-    stocked = reports.stock.select("SprID", "SprPrSKU").distinct()
-    return stock.stocked_product_attributes(join_skewed(stocked, reports.product_attributes, "SprID"))
+    return Reports.of(spark, data).stocked_attributes
 
 
 def supplier_catalog(spark: SparkSession, data: str | Reports) -> DataFrame:

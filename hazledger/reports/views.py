@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazledger.operators.joins import join_skewed
 from hazledger.reports import classification, shipping, stock, suppliers, tables
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
@@ -54,6 +55,12 @@ class Reports:
         """The location report."""
         return stock.inventory_by_location(self.stock, self.product_attributes, self.locations)
 
+    @cached_property
+    def stocked_attributes(self) -> DataFrame:
+        """The distinct attributes that the location report has for its items, found without making its rows."""
+        stocked = self.stock.select("SprID", "SprPrSKU").distinct()
+        return stock.stocked_product_attributes(join_skewed(stocked, self.product_attributes, "SprID"))
+
     @cached_property
     def picks(self) -> DataFrame:
         """All picks for customer orders in the window, hazmat or not."""

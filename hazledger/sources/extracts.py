@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from hazledger.session import SparkThreads
 from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError, conform
 
+Opener = Callable[[str], DataFrame]
+
 
 def extract_path(folder: str, name: str) -> str:
     """Where an extract lies: a Parquet file, or a folder of them."""
@@ -20,9 +22,10 @@ def extract_path(folder: str, name: str) -> str:
 class Sources:
     """The source tables by name, such as `sources["tran_log"]`. A job opens only those that it reads."""
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, open_table: Opener, reopen_table: Opener | None = None):
         self._spark = spark
         self._open_table = open_table
+        self._reopen_table = reopen_table or open_table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
@@ -33,7 +36,13 @@ class Sources:
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str | None = None) -> Sources:
         """Tables or views of the session's catalog, in any format, optionally under a namespace."""
-        return cls(spark, lambda name: spark.table(f"{namespace}.{name}" if namespace else name))
+        prefix = f"{namespace}." if namespace else ""
+
+        def reopen(name: str) -> DataFrame:
+            spark.catalog.refreshTable(prefix + name)
+            return spark.table(prefix + name)
+
+        return cls(spark, lambda name: spark.table(prefix + name), reopen)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
@@ -47,7 +56,15 @@ class Sources:
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables swapped, such as the log for its newly arrived rows."""
-        return Sources(self._spark, lambda name: tables[name] if name in tables else self[name])
+
+        def or_else(opener: Opener) -> Opener:
+            return lambda name: tables[name] if name in tables else opener(name)
+
+        return Sources(self._spark, or_else(self.__getitem__), or_else(self._reopen_table))
+
+    def reopened(self) -> Sources:
+        """The same sources as they are now. An opened table keeps to the files that it had at that time."""
+        return Sources(self._spark, self._reopen_table)
 
     def check(self, names: Iterable[str] = SOURCE_COLUMNS) -> None:
         """Open and check the tables now, all at once, and report all their faults in one error."""

@@ -6,7 +6,7 @@ two stages. The first has no state: it joins each batch like a batch job, where
 appends the picks that their month's folder lacks. The second reads those distinct picks as a stream and
 keeps one state row per figure. Both may repeat a batch after a stop without changing the result.
 
-The other sources are read as they were when a run began. To follow them too, schedule runs that stop.
+A feed that keeps running opens the other sources again for every batch, since new picks belong to new orders.
 """
 
 from __future__ import annotations
@@ -20,11 +20,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazledger.functions.dates import slot_start
 from hazledger.operators.grouping import summarize
+from hazledger.operators.joins import all_broadcast, join_skewed
 from hazledger.plans.incremental import ORDER_TOTALS
-from hazledger.reports.classification import only_hazmat, with_item_attributes
+from hazledger.reports.classification import item_attributes, only_hazmat
 from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, is_pick, order_activity, shipping_details
 from hazledger.reports.tables import SHIPPING_DETAILS
 from hazledger.reports.views import Reports
+from hazledger.sources.extracts import Sources
 from hazledger.sources.schemas import MOVEMENT
 from hazledger.sources.store import Partitioning, Table
 from hazledger.streaming import waves
@@ -54,6 +56,14 @@ LATEST_PICKS = Table(
 )
 
 
+def classed_picks(picks: DataFrame, declarations: DataFrame) -> DataFrame:
+    """The distinct hazmat picks with their hazard class. Ordinary goods go first if that takes no shuffle."""
+    classes = item_attributes(declarations, "item_number", "hazard_class")
+    if all_broadcast(classes):
+        return join_skewed(picks, classes, "item_number").distinct()
+    return join_skewed(picks.distinct(), classes, "item_number")
+
+
 def latest_per_item(picks: DataFrame) -> DataFrame:
     """The latest pick of each item in each warehouse, as a maximum that is taken on the map side first."""
     latest = summarize(picks, *LATEST_PICKS.key, latest=f"max(struct({', '.join(RECENCY)}))")
@@ -99,7 +109,7 @@ class Feeds:
         """Keep each hazmat item's latest pick per warehouse. A maximum ignores repeats, so one stage is enough."""
 
         def latest(picks: DataFrame) -> DataFrame:
-            return only_hazmat(latest_per_item(picks), self._reports.declarations, "item_number")
+            return only_hazmat(latest_per_item(picks), self._sources()["hazmat_classification"], "item_number")
 
         def from_whole_log() -> DataFrame:
             return latest(self._located_picks(self._store.spark.read.parquet(self._log_path, recursiveFileLookup=True)))
@@ -123,23 +133,25 @@ class Feeds:
         for query in self.queries.values():
             query.stop()
 
+    def _sources(self) -> Sources:
+        return self._reports.sources.reopened() if self._runner.interval else self._reports.sources
+
     def _located_picks(self, log: DataFrame) -> DataFrame:
         picks = log.where(is_pick(self._reports.settings)).select(*MOVEMENT)
         return picks.where("wh_id IS NOT NULL AND start_tran_date IS NOT NULL")
 
     def _append_hazmat_picks(self) -> Table:
         def append(batch: DataFrame) -> None:
-            classed = with_item_attributes(batch.distinct(), self._reports.declarations, "item_number", "hazard_class")
-            self._store.append_missing(HAZMAT_PICKS, classed)
+            self._store.append_missing(HAZMAT_PICKS, classed_picks(batch, self._sources()["hazmat_classification"]))
 
         return self._run(self._located_picks(self._log), HAZMAT_PICKS, append)
 
     def _append_shipping(self, table: Table) -> Table:
-        sources, settings = self._reports.sources, self._reports.settings
-        sources.check(name for name in SHIPPING_SOURCES if name != "tran_log")
+        settings = self._reports.settings
+        self._reports.sources.check(name for name in SHIPPING_SOURCES if name != "tran_log")
 
         def append(batch: DataFrame) -> None:
-            self._store.append_missing(table, shipping_details(sources.replacing(tran_log=batch), settings))
+            self._store.append_missing(table, shipping_details(self._sources().replacing(tran_log=batch), settings))
 
         return self._run(self._log.where(is_pick(settings) & in_window(settings)), table, append)
 

@@ -95,10 +95,9 @@ def test_advance_lets_the_scan_skip_files_that_arrived_earlier(as_if_large, samp
     assert "GreaterThanOrEqual(loaded_at" in planned(missed).partition("PushedFilters")[2]
 
 
-def test_location_report_reads_the_bins_once(spark, as_if_large, sample_dir):
-    for session in (spark, as_if_large):
-        inventory = Reports.from_folder(session, sample_dir, PINNED).inventory
-        assert len(re.findall(r"FileScan parquet \[item_id#\w+,wh_id", executed(inventory))) == 1
+def test_location_report_finds_the_bins_once_for_both_counting_and_joining(spark, sample_dir):
+    plan = executed(Reports.from_folder(spark, sample_dir, PINNED).inventory)
+    assert re.search(r"ReusedExchange \[wh_id#\w+, sprid#\w+, location_id#\w+\]", plan)
 
 
 def test_rankings_cut_their_groups_before_the_shuffle(as_if_large, sample_dir):

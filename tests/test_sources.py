@@ -46,6 +46,20 @@ def test_sources_can_be_catalog_tables_of_another_format(spark, tmp_path):
         Sources.from_catalog(spark)["product"]
 
 
+def test_reopened_catalog_source_sees_files_that_another_writer_added(spark, tmp_path):
+    def add_file(name):
+        rows = arrow_table(SOURCE_COLUMNS["wms_order"], typical_tables()["wms_order"])
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+
+    add_file("first")
+    spark.sql("CREATE DATABASE growing")
+    spark.catalog.createTable("growing.wms_order", str(tmp_path), "parquet")
+    sources = Sources.from_catalog(spark, "growing").replacing(tran_log=spark.range(0))
+    assert sources["wms_order"].count() == 1
+    add_file("second")
+    assert (sources["wms_order"].count(), sources.reopened()["wms_order"].count()) == (1, 2)
+
+
 def test_staged_rows_lie_in_the_shared_folder_and_are_removed_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), staged(spark, spark.range(3), "trial") as rows:
         file = Path(rows.inputFiles()[0].removeprefix("file://"))

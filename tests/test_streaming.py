@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazledger import Reports, Store
+from hazledger import Reports, Sources, Store
 from hazledger.named import standalone_sql
 from hazledger.settings import PINNED
 from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError
@@ -112,6 +112,27 @@ def test_late_pick_joins_two_waves_of_a_running_feed(spark, store, inbox):
         feeds.stop()
 
 
+def test_running_feed_sees_orders_that_arrive_after_it_started(spark, store, inbox, tmp_path):
+    def place_and_pick(number):
+        tables = typical_tables(wms_order=[{"order_number": number}], tran_log=[{"control_number": number}])
+        pq.write_table(arrow_table(SOURCE_COLUMNS["wms_order"], tables["wms_order"]), orders / f"{number}.parquet")
+        deliver(inbox, tables["tran_log"])
+
+    orders, fixed = tmp_path / "orders", reports_of(spark).sources
+    orders.mkdir()
+    place_and_pick("W1")
+    sources = Sources(spark, lambda name: spark.read.parquet(str(orders)) if name == "wms_order" else fixed[name])
+    feeds = Feeds(str(inbox), Reports(sources, PINNED), Runner(store, interval="200 milliseconds"))
+    try:
+        shipping = feeds.shipping()
+        feeds.queries[shipping.name].processAllAvailable()
+        place_and_pick("W2")
+        feeds.queries[shipping.name].processAllAvailable()
+    finally:
+        feeds.stop()
+    assert_rows(store.read(shipping).select("order_number"), [("W1",), ("W2",)])
+
+
 def test_failure_of_one_running_stream_is_raised_and_stops_the_rest(spark, store, inbox):
     deliver(inbox, picks_after(0))
     feeds = Feeds(str(inbox), reports_of(spark), Runner(StopsAfterWriting(store), interval="200 milliseconds"))
