@@ -105,16 +105,6 @@ def join_group_total(rows: DataFrame, keys: Keys, *totals: Column) -> DataFrame:
     return join_skewed(rows, rows.groupBy(*_names(keys)).agg(*totals), keys)
 
 
-def all_broadcast(*lookups: DataFrame) -> bool:
-    """Whether Spark's size estimates make it broadcast all these lookups, so that joining them shuffles nothing.
-
-    Where a join does shuffle, callers collapse copies of a row first: masses of copies compress so well
-    that adaptive execution does not see them as skew.
-    """
-    limit = lookups[0].sparkSession._jconf.autoBroadcastJoinThreshold()
-    return all(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit for lookup in lookups)
-
-
 def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Collapse equal rows into one that says, in column `name`, how many there were.
 

@@ -9,9 +9,16 @@ from pyspark.sql import functions as F
 
 from hazledger.functions.dates import between_midnights, month_start, seconds_between
 from hazledger.functions.hazards import normalized_class, normalized_un_number, says_yes, usable_weight
+from hazledger.operators.broadcast import all_broadcast
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_null_safe, join_skewed
-from hazledger.reports.classification import item_attributes, only_hazmat, tag_hazmat, with_item_attributes
+from hazledger.reports.classification import (
+    hazmat_items,
+    item_attributes,
+    only_hazmat,
+    tag_hazmat,
+    with_item_attributes,
+)
 from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, is_live_order, is_pick, warehouse_labels
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
@@ -44,31 +51,34 @@ def _fails(condition: Column) -> Column:
     return ~condition.eqNullSafe(True)
 
 
+def _collapse_decided(rows: DataFrame) -> DataFrame:
+    """Rows with an `early` outcome give up their keys, and so shrink to a few per warehouse before a join."""
+    names = ("item_number", "location_id", "order_number")
+    keys = (F.expr(f"if(early IS NULL, {name}, NULL) AS {name}") for name in names)
+    return summarize(rows, "wh_id", "early", *keys, log_rows="sum(log_rows)", units="sum(units)")
+
+
 def exclusion_reasons(sources: Sources, settings: Settings) -> DataFrame:
     """Account for every log row, per warehouse: 'reported', or the first rule that keeps it out."""
     sources.check(SHIPPING_SOURCES)
     early = F.when(_fails(is_pick(settings)), "not_pick").when(_fails(in_window(settings)), "out_of_range")
-    # Rows that are already decided give up their keys, and so collapse before any join.
-    keys = {"item_number": "item_number", "location_id": "location_id", "order_number": "control_number"}
-    rows = summarize(
-        sources["tran_log"].withColumn("early", early),
-        "wh_id",
-        "early",
-        *(F.expr(f"if(early IS NULL, {column}, NULL) AS {name}") for name, column in keys.items()),
-        log_rows="count(*)",
-        units="sum(tran_qty)",
-    )
+    rows = sources["tran_log"].withColumns({"early": early, "log_rows": F.lit(1)})
+    rows = rows.withColumnsRenamed({"control_number": "order_number", "tran_qty": "units"})
+    declarations = sources["hazmat_classification"]
+    if not all_broadcast(hazmat_items(declarations)):
+        rows = _collapse_decided(rows)
+    or_ordinary = F.coalesce("early", F.when(F.isnull("hazmat_sprid"), "not_hazmat"))
+    rows = _collapse_decided(tag_hazmat(rows, declarations, "item_number").withColumn("early", or_ordinary))
+
     bins = sources["bin_location"].selectExpr("wh_id", "location_id", "true AS known_bin").distinct()
     orders = sources["wms_order"].withColumn("live", is_live_order(settings))
     warehouses = warehouse_labels(sources).selectExpr("wh_id", "true AS known_warehouse").distinct()
 
-    rows = tag_hazmat(rows, sources["hazmat_classification"], "item_number")
     rows = join_skewed(rows, bins, ["wh_id", "location_id"], "left")
     rows = join_skewed(rows, summarize(orders, "order_number", live="count_if(live) > 0"), "order_number", "left")
     rows = join_skewed(rows, warehouses, "wh_id", "left")
     outcome = """CASE
         WHEN early IS NOT NULL THEN early
-        WHEN hazmat_sprid IS NULL THEN 'not_hazmat'
         WHEN known_bin IS NULL THEN 'unknown_bin'
         WHEN live IS NULL THEN 'unknown_order'
         WHEN NOT live THEN 'not_live_order'

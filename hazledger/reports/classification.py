@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazledger.operators.broadcast import prefilter
 from hazledger.operators.joins import join_skewed
 
 # The name under which the dashboard knows each declared attribute.
@@ -46,6 +47,11 @@ def hazmat_items(declarations: DataFrame, item: str = "SprID") -> DataFrame:
     return declarations.selectExpr(f"sprid AS {item}").distinct()
 
 
+def likely_hazmat(rows: DataFrame, declarations: DataFrame, item: str) -> DataFrame:
+    """Spare the shuffles ahead most ordinary goods, where the hazmat items are too many to broadcast."""
+    return prefilter(rows, hazmat_items(declarations, item))
+
+
 def only_hazmat(rows: DataFrame, declarations: DataFrame, item: str) -> DataFrame:
     """The rows whose column `item` is a hazmat item."""
     return join_skewed(rows, hazmat_items(declarations, item), item, "left_semi")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hazledger.functions.dates import between_midnights, instant, month_label, month_start
 from hazledger.functions.identifiers import warehouse_label, whole_number
-from hazledger.operators.joins import all_broadcast, join_group_total, join_skewed
-from hazledger.reports.classification import hazmat_items, only_hazmat, tag_hazmat
+from hazledger.operators.broadcast import distinct_if_shuffled
+from hazledger.operators.joins import join_group_total, join_skewed
+from hazledger.reports.classification import hazmat_items, likely_hazmat, only_hazmat, tag_hazmat
 from hazledger.reports.stock import stocked_product_attributes
 from hazledger.reports.tables import SHIPMENT_SUMMARY, SHIPPING_DETAILS
 from hazledger.settings import Settings
@@ -55,12 +56,10 @@ def with_bin_indicator(picks: DataFrame, sources: Sources) -> DataFrame:
     return join_skewed(picks, sources["bin_location"].distinct(), ["wh_id", "location_id"])
 
 
-def _picks_to_join(sources: Sources, settings: Settings) -> DataFrame:
-    """The window's picks, already without redeliveries if they are about to be shuffled."""
-    sources.check(SHIPPING_SOURCES)
-    picks = picks_in_window(sources, settings).drop("tran_type", "loaded_at")
+def _ready_to_join(picks: DataFrame, sources: Sources) -> DataFrame:
+    """The reported columns of some picks, already without redeliveries if they are about to be shuffled."""
     lookups = hazmat_items(sources["hazmat_classification"]), sources["bin_location"], sources["code_list"]
-    return picks if all_broadcast(*lookups) else picks.distinct()
+    return distinct_if_shuffled(picks.drop("tran_type", "loaded_at"), *lookups)
 
 
 def _describe(picks: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
@@ -81,7 +80,9 @@ def _describe(picks: DataFrame, sources: Sources, settings: Settings) -> DataFra
 
 def pick_transactions(sources: Sources, settings: Settings) -> DataFrame:
     """The distinct picks for customer orders in the window; `hazmat_sprid` is null for ordinary goods."""
-    picks = tag_hazmat(_picks_to_join(sources, settings), sources["hazmat_classification"], "item_number")
+    sources.check(SHIPPING_SOURCES)
+    picks = _ready_to_join(picks_in_window(sources, settings), sources)
+    picks = tag_hazmat(picks, sources["hazmat_classification"], "item_number")
     return _describe(picks, sources, settings).selectExpr(*SHIPPING_DETAILS.columns)
 
 
@@ -91,7 +92,10 @@ def shipping_details(sources: Sources, settings: Settings) -> DataFrame:
     Rows are distinct as a whole. A redelivered pick appears once, but a pick whose bin, order or
     warehouse is described in two ways appears twice.
     """
-    picks = only_hazmat(_picks_to_join(sources, settings), sources["hazmat_classification"], "item_number")
+    sources.check(SHIPPING_SOURCES)
+    declarations = sources["hazmat_classification"]
+    candidates = likely_hazmat(picks_in_window(sources, settings), declarations, "item_number")
+    picks = only_hazmat(_ready_to_join(candidates, sources), declarations, "item_number")
     described = _describe(picks, sources, settings).selectExpr("*", "item_number AS hazmat_sprid")
     return described.selectExpr(*SHIPPING_DETAILS.columns)
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.functions.identifiers import warehouse_text
+from hazledger.operators.broadcast import all_broadcast, distinct_if_shuffled
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import all_broadcast, count_copies, join_fan_out, join_skewed
-from hazledger.reports.classification import hazmat_items, only_hazmat
+from hazledger.operators.joins import count_copies, join_fan_out, join_skewed
+from hazledger.reports.classification import hazmat_items, likely_hazmat, only_hazmat
 from hazledger.reports.tables import INVENTORY_BY_LOCATION, QUANTITY_ON_HAND, STOCKED_PRODUCT_COLUMNS
 from hazledger.sources.extracts import Sources
 
@@ -50,9 +51,7 @@ def positive_stock(sources: Sources) -> DataFrame:
 
 def owner_accounts(sources: Sources) -> DataFrame:
     """The supplier behind each account that can own stock."""
-    return sources["catalog_supplier"].selectExpr(
-        "sprownerid AS ownerid", "suid AS SprOwnerSuID", "suname AS SuName"
-    )
+    return sources["catalog_supplier"].selectExpr("sprownerid AS ownerid", "suid AS SprOwnerSuID", "suname AS SuName")
 
 
 def wholesale_prices(sources: Sources) -> DataFrame:
@@ -75,6 +74,7 @@ def owned_stock(sources: Sources) -> DataFrame:
     hazmat_products = only_hazmat(products, sources["hazmat_classification"], "sprid")
     rows = positive_stock(sources)
     if not all_broadcast(hazmat_products, names, owners):
+        rows = likely_hazmat(rows, sources["hazmat_classification"], "sprid")
         rows = summarize(rows, "sprid", "whid", "ownerid", **{name: f"sum({name})" for name in QUANTITIES.values()})
     rows = join_skewed(rows, hazmat_products, "sprid")
     rows = join_skewed(rows, names, "whid")
@@ -117,7 +117,7 @@ def hazmat_bins(sources: Sources) -> DataFrame:
     sources.check(BIN_SOURCES)
     items = sources["stock_product"].select("item_id", "sprid").distinct()
     hazmat = only_hazmat(items, sources["hazmat_classification"], "sprid")
-    placed = join_skewed(sources["stored_item"].distinct(), hazmat, "item_id")
+    placed = join_skewed(distinct_if_shuffled(sources["stored_item"], hazmat), hazmat, "item_id")
     return placed.select("wh_id", "sprid", "location_id").distinct()
 
 

@@ -115,9 +115,7 @@ def declared_ranges(spark: SparkSession, data: str | Reports) -> DataFrame:
 
 def item_attributes(spark: SparkSession, data: str | Reports) -> DataFrame:
     """All ten attributes merged into exactly one row per item."""
-    return classification.item_attributes(
-        Reports.of(spark, data).declarations, "sprid", *HAZARD_ATTRIBUTES
-    )
+    return classification.item_attributes(Reports.of(spark, data).declarations, "sprid", *HAZARD_ATTRIBUTES)
 
 
 def stored_product_attributes(spark: SparkSession, data: str | Reports, target: str | None = None) -> DataFrame:

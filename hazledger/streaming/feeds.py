@@ -19,10 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hazledger.functions.dates import slot_start
+from hazledger.operators.broadcast import all_broadcast
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import all_broadcast, join_skewed
+from hazledger.operators.joins import join_skewed
 from hazledger.plans.incremental import ORDER_TOTALS
-from hazledger.reports.classification import item_attributes, only_hazmat
+from hazledger.reports.classification import item_attributes, likely_hazmat, only_hazmat
 from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, is_pick, order_activity, shipping_details
 from hazledger.reports.tables import SHIPPING_DETAILS
 from hazledger.reports.views import Reports
@@ -61,7 +62,7 @@ def classed_picks(picks: DataFrame, declarations: DataFrame) -> DataFrame:
     classes = item_attributes(declarations, "item_number", "hazard_class")
     if all_broadcast(classes):
         return join_skewed(picks, classes, "item_number").distinct()
-    return join_skewed(picks.distinct(), classes, "item_number")
+    return join_skewed(likely_hazmat(picks, declarations, "item_number").distinct(), classes, "item_number")
 
 
 def latest_per_item(picks: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from hazledger.operators.broadcast import bloom_filter
 from hazledger.operators.components import connected_components
 from hazledger.operators.cooccurrence import frequent_pairs
 from hazledger.operators.hierarchy import find_roots, sum_descendants
@@ -52,6 +53,16 @@ def test_salted_join_equals_the_plain_left_join(sides, rows_per_salt):
     assert_rows(join_fan_out(left, right, ["key", "part"], rows_per_salt), left.join(right, ["key", "part"], "left"))
 
 
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_bloom_filter_keeps_every_wanted_row_and_few_others(spark, kind):
+    rows = spark.range(-40_000, 40_000).selectExpr(f"{kind}(id) AS key", "id % 10 = 0 AS wanted")
+    keys = rows.where("wanted").select("key")
+    passed = dict(bloom_filter(rows, keys, words=1000).groupBy("wanted").count().collect())
+    assert passed[True] == 8000
+    assert passed[False] < 0.05 * 72_000
+    assert bloom_filter(rows, keys, words=1).count() == 80_000
+
+
 def test_running_totals_carry_across_ranges(uncoalesced, chance):
     rows = [(number, Decimal(chance.choice([500, 500, chance.randint(-999, 999)])) / 100) for number in range(500)]
     amounts = frame(uncoalesced, rows, id="bigint", amount="decimal(12,2)")

@@ -7,12 +7,12 @@ import pytest
 
 from hazledger import Reports
 from hazledger.analytics import orders, stock
-from hazledger.named import named_queries
+from hazledger.named import named_queries, standalone_sql
 from hazledger.operators.joins import join_skewed
 from hazledger.plans.last_run import LastRun
 from hazledger.reports.shipping import shipment_summary
 from hazledger.settings import PINNED
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
@@ -74,6 +74,21 @@ def test_reports_force_no_broadcast_but_the_bounded_list_of_salted_keys(as_if_la
     assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject") == 2
 
 
+@pytest.mark.parametrize(
+    ("report", "facts", "definition"),
+    [("shipping", "tran_log", "shipping_details"), ("stock", "inventory_quantity", "quantity_on_hand")],
+)
+def test_ordinary_goods_go_before_the_first_shuffle_though_the_items_are_too_many_to_broadcast(
+    as_if_large, sample_dir, report, facts, definition
+):
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "400")
+    rows = getattr(Reports.from_folder(as_if_large, sample_dir, PINNED), report)
+    plan = planned(rows)
+    below_first_shuffle = plan[: plan.index(f"/{facts}.parquet")].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin .*_word.* LeftSemi", below_first_shuffle)
+    assert_matches_sql(rows, standalone_sql(definition), sample_dir)
+
+
 def test_filters_and_column_choices_reach_the_scans(as_if_large, sample_dir):
     reports = Reports.from_folder(as_if_large, sample_dir, PINNED)
 
