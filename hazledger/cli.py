@@ -68,11 +68,6 @@ def _last_run(store: Store, settings: Settings, args: Arguments) -> LastRun:
     return replace(recorded, loaded_before=args.loaded_before or recorded.loaded_before)
 
 
-def _redo_order_totals(store: Store) -> None:
-    if store.exists(incremental.ORDER_TOTALS):
-        incremental.rebuild_order_totals(store)
-
-
 def _republish_summary(store: Store) -> None:
     if store.exists(SHIPMENT_SUMMARY):
         store.replace(SHIPMENT_SUMMARY, summary_of_published(store))
@@ -83,7 +78,6 @@ def run_refresh(spark: SparkSession, args: Arguments) -> None:
     store = Store(spark, args.target)
     tables = [table for table in PUBLISHED if not args.only or table.name in args.only]
     refresh(_reports(spark, args), store, tables, args.resume, record_run=True)
-    _redo_order_totals(store)
     if args.register:
         register_views(store, tables, args.register)
 
@@ -107,7 +101,7 @@ def run_backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild some months of the shipping table, and the tables that are made from it."""
     store = Store(spark, args.target)
     changes = audit.backfill_by_month(_reports(spark, args), store, args.month)
-    _redo_order_totals(store)
+    incremental.redo_order_totals(store)
     _republish_summary(store)
     _deliver(changes.orderBy("tran_date"), args)
 

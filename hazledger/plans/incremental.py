@@ -90,6 +90,12 @@ def rebuild_order_totals(store: Store) -> None:
     store.replace(ORDER_TOTALS, order_activity(store.read(SHIPPING_DETAILS)))
 
 
+def redo_order_totals(store: Store) -> None:
+    """Bring the order totals in step with a rebuilt shipping table, if the store keeps them."""
+    if store.exists(ORDER_TOTALS):
+        rebuild_order_totals(store)
+
+
 def merge_product_attributes(store: Store, declarations: DataFrame) -> None:
     """Merge newly arrived declarations into the stored product attributes.
 

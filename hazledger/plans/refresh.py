@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from hazledger.plans.incremental import redo_order_totals
 from hazledger.plans.journal import Journal
 from hazledger.plans.last_run import LastRun
 from hazledger.reports.shipping import SHIPPING_SOURCES, shipment_summary
@@ -60,9 +61,10 @@ def refresh(
     """Replace the tables in full, up to `concurrency` at a time, and return the names of those built.
 
     All source schemas are checked before anything is written. Asking for the shipment summary also
-    publishes the two tables that it is made from. With `resume`, tables that the last refresh finished
-    with the same settings are left alone. `record_run` notes how far the log had arrived when the shipping
-    table was built, so that it can be advanced later; this reads one more column of the log.
+    publishes the two tables that it is made from, and stored order totals are rebuilt with the shipping table.
+
+    With `resume`, tables that the last refresh finished with the same settings are left alone. `record_run`
+    notes how far the log had arrived, for a later advance of the shipping table, and reads one more column for it.
     """
     wanted = {*tables, *SUMMARY_INPUTS} if SHIPMENT_SUMMARY in tables else set(tables)
     reports.sources.check(sorted({name for table in wanted for name in SOURCES_OF[table]}))
@@ -108,6 +110,8 @@ def _publish_all(reports: Reports, store: Store, pending: list[Table], journal:
         began = time.monotonic()
         try:
             store.replace(table, build(table))
+            if table is SHIPPING_DETAILS:
+                redo_order_totals(store)
             journal.mark_finished(table)
             seconds = time.monotonic() - began
             logger.info("published %s for %s in %.1f s", table.name, reports.settings.run_date, seconds)

@@ -93,6 +93,19 @@ def test_run_is_recorded_when_shipping_is_published_even_if_the_refresh_then_sto
     assert LastRun.load(store, PINNED) == recorded
 
 
+def test_shipping_is_unfinished_and_unrecorded_until_the_order_totals_follow_it(february, store):
+    incremental.rebuild_order_totals(store)
+    with patch.object(incremental, "rebuild_order_totals", side_effect=OSError), pytest.raises(RefreshError):
+        refresh(february, store, [SHIPPING_DETAILS], record_run=True)
+    with pytest.raises(UpkeepError, match="no record"):
+        LastRun.load(store, PINNED)
+
+    assert refresh(february, store, [SHIPPING_DETAILS], resume=True, record_run=True) == [SHIPPING_DETAILS.name]
+    totals = store.read(incremental.ORDER_TOTALS).select("Ordernumber", "Total_hazmat")
+    assert_rows(totals, [("steady", None), ("growing", 6), ("new", 3)])
+    assert LastRun.load(store, PINNED).run_date == PINNED.run_date
+
+
 def test_rebuild_that_records_nothing_voids_the_earlier_record(spark, store):
     LAST_RUN.save(store, JANUARY)
     assert LastRun.load(store, PINNED) == LAST_RUN
