@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from hazledger.functions.dates import between_midnights
 from hazledger.operators.joins import join_skewed
 from hazledger.plans.last_run import LastRun, UpkeepError
-from hazledger.reports.classification import PRODUCT_KEY, product_attributes
+from hazledger.reports.classification import PRODUCT_KEY, greatest_values, product_attributes
 from hazledger.reports.shipping import in_window, order_activity, picks_in_window, shipping_details
 from hazledger.reports.tables import MERGED_ATTRIBUTES, SHIPPING_DETAILS
 from hazledger.reports.views import Reports
@@ -102,9 +103,5 @@ def merge_product_attributes(store: Store, declarations: DataFrame) -> None:
     Each attribute keeps the greater of its stored and arriving values, so a null erases nothing and the
     result does not depend on how deliveries are split or repeated.
     """
-
-    def greatest(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*PRODUCT_ATTRIBUTES.key).agg(*map(F.max, MERGED_ATTRIBUTES))
-        return merged.toDF(*PRODUCT_ATTRIBUTES.columns)
-
+    greatest = partial(greatest_values, keys=PRODUCT_ATTRIBUTES.key, columns=MERGED_ATTRIBUTES)
     store.upsert(PRODUCT_ATTRIBUTES, product_attributes(declarations), combine=greatest)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,14 +69,18 @@ def tag_classified(rows: DataFrame, declarations: DataFrame, sku: str) -> DataFr
     return join_skewed(rows, tags, sku, "left").fillna(False, "classified")
 
 
+def greatest_values(rows: DataFrame, keys: Iterable[str], columns: Iterable[str]) -> DataFrame:
+    """One row per key with the greatest non-null value of each column, under the column's own name."""
+    return rows.groupBy(*keys).agg(*(F.max(name).alias(name) for name in columns))
+
+
 def merge_declarations(declarations: DataFrame, key: Mapping[str, str]) -> DataFrame:
     """One row per key with the greatest non-null value of each attribute.
 
     Attributes are merged one by one, so a row can mix declarations. Text is ordered by code point and
     not by severity: packing group 'III' beats 'I'.
     """
-    merged = declarations.groupBy(*key).agg(*map(F.max, REPORTED_AS))
-    return merged.toDF(*key.values(), *REPORTED_AS.values())
+    return greatest_values(declarations, key, REPORTED_AS).toDF(*key.values(), *REPORTED_AS.values())
 
 
 def product_attributes(declarations: DataFrame) -> DataFrame:
@@ -91,8 +95,7 @@ def supplier_attributes(declarations: DataFrame) -> DataFrame:
 
 def item_attributes(declarations: DataFrame, item: str, *attributes: str) -> DataFrame:
     """Exactly one row per hazmat item, in column `item`, with the greatest value of each attribute."""
-    merged = declarations.where("sprid IS NOT NULL").groupBy("sprid").agg(*map(F.max, attributes))
-    return merged.toDF(item, *attributes)
+    return greatest_values(declarations.where("sprid IS NOT NULL"), ["sprid"], attributes).toDF(item, *attributes)
 
 
 def with_item_attributes(rows: DataFrame, declarations: DataFrame, item: str, *attributes: str) -> DataFrame:

@@ -81,7 +81,7 @@ def owned_stock(sources: Sources) -> DataFrame:
     rows = join_skewed(rows, owners, "ownerid", "left")
 
     copies = "product_copies * name_copies * coalesce(owner_copies, 1)"
-    sums = [F.expr(f"sum({name} * {copies})") for name in QUANTITIES.values()]
+    sums = [F.expr(f"sum({name} * {copies}) AS {name}") for name in QUANTITIES.values()]
     grouped = rows.groupBy("sprid", "sprprsku", warehouse_text("whid"), "WH_Name", "SprOwnerSuID", "SuName")
     return grouped.agg(*sums).toDF("SprID", "SprPrSKU", "WHID", "WH_Name", "SprOwnerSuID", "SuName", *QUANTITIES)
 

@@ -12,6 +12,7 @@ from hazledger.plans.refresh import RefreshError, refresh
 from hazledger.reports.tables import PUBLISHED, SHIPMENT_SUMMARY, SHIPPING_DETAILS
 from hazledger.settings import PINNED
 from hazledger.sources import scratch
+from hazledger.sources.catalog import register_views
 from hazledger.sources.schemas import SchemaError
 from tests.builders import reports_of
 from tests.comparison import assert_matches_sql, assert_rows
@@ -85,6 +86,17 @@ def test_analyses_give_the_same_answers_from_the_published_tables_without_the_lo
         assert_matches_sql(named_queries()[name](spark, published), standalone_sql(name), messy_dir)
 
 
+def test_every_published_table_gets_a_catalog_view_once_it_has_files(spark, store):
+    register_views(store, PUBLISHED, "published")
+    assert not spark.catalog.tableExists("published.maintable")
+    refresh(reports_of(spark), store)
+    register_views(store, PUBLISHED, "published")
+    for table in PUBLISHED:
+        view = spark.table(f"published.{table.name}")
+        assert view.dtypes == list(table.columns.items())
+        assert_rows(view, store.read(table))
+
+
 def test_nothing_is_written_when_the_last_report_has_a_bad_source(spark, store):
     sources = reports_of(spark).sources
     with pytest.raises(SchemaError, match="supplier_part.isactive is missing"):
