@@ -49,6 +49,8 @@ FURNITURE_WORDS = _names(
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to convert thousands of digits. Beyond its first nine, a reference is out of range anyway.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 MARKUP_START = re.compile(r"<(?:[A-Za-z/!?]|$)")
 
 
@@ -73,7 +75,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page in document order, starting with its body."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     return builder.finish()
 
 

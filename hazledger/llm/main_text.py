@@ -65,7 +65,8 @@ def composite_density(node: Node, body: Node) -> float:
         return 0.0
     tags, link_chars = max(node.tags, 1), max(node.link_chars, 1)
     linked = node.chars / max(node.chars - node.link_chars, 1) * link_chars + body.link_chars / body.chars * node.chars
-    plainness = node.chars / link_chars * tags / max(node.link_tags, 1)
+    # Text without links has some density, even a single character.
+    plainness = max(node.chars / link_chars * tags / max(node.link_tags, 1), 1 if node.link_chars else 2)
     return node.chars / tags * math.log(plainness, math.log(linked + math.e))
 
 
