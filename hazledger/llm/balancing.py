@@ -52,22 +52,21 @@ def balance(cells: DataFrame, sizes: np.ndarray, targets: np.ndarray, covariates
     if not free.any():
         return point
 
-    here, length = _Newton(cells, point, targets, free, slack), 1.0
+    here, radius = _Dual(cells, point, targets, free, slack), 1.0
     for _ in range(MAX_STEPS):
         if here.error <= TOLERANCE:
-            return point
-        trial = Tilt(point.offsets + length * here.offset_steps, point.tilts + length * here.tilt_steps, cap)
-        there = _Newton(cells, trial, targets, free, slack)
+            return here.point
+        there = _Dual(cells, here.newton_step(radius), targets, free, slack)
         # Near the solution, the decrease drowns in rounding errors.
         if there.value <= here.value + 1e-11 * targets.sum():
-            point, here, length = trial, there, 1.0
+            here, radius = there, radius * 2
         else:
-            length /= 2
+            radius /= 8
     raise ArithmeticError(f"entropy balancing is still off by {here.error:.2g} after {MAX_STEPS} steps")
 
 
-class _Newton:
-    """The dual's `value` at a point, the greatest relative `error` in a constraint, and the step to take."""
+class _Dual:
+    """The dual's `value` and derivatives at a `point`, and the greatest relative `error` in a constraint."""
 
     def __init__(self, cells: DataFrame, point: Tilt, targets: np.ndarray, free: np.ndarray, slack: float):
         terms = ["1", *(f"covariates[{k}]" for k in range(len(point.tilts)))]
@@ -83,15 +82,21 @@ class _Newton:
         first, second = by_source[:, 1 : 1 + len(terms)], by_source[:, 1 + len(terms) :].reshape(-1, len(terms), len(terms))
 
         ridge = slack * targets.sum()
+        self.point, self._free = point, free
         self.value = (by_source[:, 0] - point.offsets * targets).sum() + ridge / 2 * point.tilts @ point.tilts
-        excess, imbalance = (first[:, 0] - targets)[free], first[:, 1:].sum(axis=0) + ridge * point.tilts
-        self.error = max(np.abs(excess / targets[free]).max(), np.abs(imbalance).max(initial=0) / targets.sum())
-
-        # The Hessian is diagonal in the offsets, so they are eliminated and only the tilts need a linear solve.
-        diagonal, cross = second[free, 0, 0] + 1e-9 * targets[free], second[free, 0, 1:]
-        reduced = second[:, 1:, 1:].sum(axis=0) + ridge * np.eye(len(point.tilts)) - cross.T @ (cross / diagonal[:, None])
-        tilt_steps = np.linalg.solve(reduced, cross.T @ (excess / diagonal) - imbalance)
-        offset_steps = np.zeros(len(targets))
-        offset_steps[free] = -(excess + cross @ tilt_steps) / diagonal
-        longest = max(1.0, np.abs(offset_steps).max(), np.abs(tilt_steps).max(initial=0))
-        self.offset_steps, self.tilt_steps = offset_steps / longest, tilt_steps / longest
+        self._excess, self._imbalance = (first[:, 0] - targets)[free], first[:, 1:].sum(axis=0) + ridge * point.tilts
+        self._diagonal, self._cross = second[free, 0, 0] + 1e-12 * targets[free], second[free, 0, 1:]
+        self._corner = second[:, 1:, 1:].sum(axis=0) + ridge * np.eye(len(point.tilts))
+        self.error = np.abs([*(self._excess / targets[free]), *(self._imbalance / targets.sum())]).max()
+
+    def newton_step(self, radius: float) -> Tilt:
+        """The next point. Capped rates leave the dual flat, so damping keeps each move to about `radius`.
+
+        The Hessian is diagonal in the offsets, so they are eliminated and only the tilts need a linear solve.
+        """
+        diagonal, cross = self._diagonal + np.abs(self._excess) / radius, self._cross
+        reduced = self._corner + np.diag(np.abs(self._imbalance) / radius) - cross.T @ (cross / diagonal[:, None])
+        tilt_steps = np.linalg.solve(reduced, cross.T @ (self._excess / diagonal) - self._imbalance)
+        offsets = self.point.offsets.copy()
+        offsets[self._free] -= (self._excess + cross @ tilt_steps) / diagonal
+        return Tilt(offsets, self.point.tilts + tilt_steps, self.point.cap)

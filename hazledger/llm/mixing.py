@@ -27,8 +27,8 @@ from hazledger.operators.ranking import running_totals, top_k
 
 # The solver holds a few numbers per source, and tables of one row per source are broadcast.
 MAX_SOURCES = 500_000
-# The last words of a source's target are made up from this many documents.
-LANDING_DOCUMENTS = 32
+# The last words of a source's target are made up from this many documents on either side of where its queue is cut.
+LANDING_DOCUMENTS = 16
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
@@ -39,14 +39,15 @@ class Mixture:
 
     `weights` maps sources to weights, zero for those it lacks, or is a function from the list of all sources (by
     code point, null last) to theirs. `budget` is the size of the mix as a multiple of the corpus. `covariates`
-    are SQL expressions over a document, such as "lang = 'en'", in which null counts as zero.
+    are SQL expressions over a document, such as "lang = 'en'", in which null counts as zero. The smaller `slack`,
+    the more closely they are balanced, and the more the rates within a source may differ for it.
     """
 
     weights: Weights
     budget: float = 1.0
     max_copies: int = 3
     covariates: Sequence[str] = ()
-    slack: float = 0.1
+    slack: float = 1.0
     seed: int = 0
 
 
@@ -118,7 +119,7 @@ def _rounded(rows: DataFrame, seed: int) -> DataFrame:
     """Round each `rate` up or down into `copies`, so that every source lands on its target as nearly as it can.
 
     Documents queue by Pareto sampling (Rosén, 1997), which gives each about the chance of its rate's fraction,
-    and are rounded up while the target has room. The best subset of the next few closes the gap that is left.
+    and are rounded up while the target has room. Of the few around that point, the best subset is taken.
     """
     uniform = f"(shiftrightunsigned(xxhash64({seed}, key), 12) + 0.5D) / {2**52}"
     queued = rows.selectExpr(
@@ -133,25 +134,24 @@ def _rounded(rows: DataFrame, seed: int) -> DataFrame:
     room = "min(reached - offered) + bigint(round(max(target))) - sum(whole * size)"
     queued = queued.join(F.broadcast(summarize(queued, "source_number", room=room)), "source_number")
 
-    waiting = top_k(queued.where("offered > 0 AND reached > room"), ["source_number"], ["reached"], LANDING_DOCUMENTS)
-    waiting = waiting.selectExpr("source_number", "row", "size", "room - (reached - size) AS gap")
-    landed = waiting.groupBy("source_number").applyInArrow(_close_gap, "row long, lands boolean")
-    rounds_up = "offered > 0 AND (reached <= room OR lands IS NOT NULL)"
+    offers = queued.where("offered > 0").selectExpr("source_number", "row", "size", "room - (reached - size) AS gap")
+    near_cut = top_k(offers.selectExpr("*", "size <= gap AS fits"), ["source_number", "fits"], [F.expr("abs(gap - size)")], LANDING_DOCUMENTS)
+    landed = near_cut.groupBy("source_number").applyInArrow(_close_gap, "row long, lands boolean")
+    rounds_up = "offered > 0 AND coalesce(lands, reached <= room)"
     return queued.join(landed, "row", "left").withColumn("copies", F.expr(f"whole + int({rounds_up})"))
 
 
-def _close_gap(waiting: pa.Table) -> pa.Table:
-    """The subset of one source's waiting rows whose sizes come nearest to the gap, earlier rows preferred."""
-    rows = waiting.sort_by([("gap", "descending")]).to_pylist()
+def _close_gap(near_cut: pa.Table) -> pa.Table:
+    """Which of one source's rows come nearest to filling the `gap` before the first, earlier rows preferred."""
+    rows = near_cut.sort_by([("gap", "descending")]).to_pylist()
     gap = max(rows[0]["gap"], 0)
     # Bit n of each number tells whether some subset of the rows so far has n words. Twice the gap is never nearer.
     sums, useful = [1], (2 << 2 * gap) - 1
     for row in rows:
         sums.append((sums[-1] | sums[-1] << row["size"]) & useful)
     possible = (n for n, bit in enumerate(reversed(f"{sums[-1]:b}")) if bit == "1")
-    left, chosen = min(possible, key=lambda n: abs(n - gap)), []
+    left, lands = min(possible, key=lambda n: abs(n - gap)), {}
     for row, without in zip(reversed(rows), reversed(sums[:-1])):
-        if not without >> left & 1:
-            chosen.append(row["row"])
-            left -= row["size"]
-    return pa.table({"row": pa.array(chosen, pa.int64()), "lands": pa.array([True] * len(chosen), pa.bool_())})
+        lands[row["row"]] = not without >> left & 1
+        left -= row["size"] * lands[row["row"]]
+    return pa.table({"row": list(lands), "lands": list(lands.values())})
