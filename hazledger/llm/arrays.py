@@ -15,7 +15,9 @@ CHUNK_BYTES = 4 * 2**20
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 
-def bounded_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+def bounded_chunks(
+    batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches so that `column` holds at most `limit` bytes or list elements. A longer row comes alone."""
     for batch in batches:
         measure = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
@@ -61,6 +63,18 @@ def encode_lists(lists: pa.ListArray) -> tuple[pa.ListArray, pa.Array]:
     return lists_of(list_offsets(lists), encoded.indices), encoded.dictionary
 
 
+def filter_lists(lists: pa.ListArray, keep: pa.BooleanArray) -> pa.ListArray:
+    """The lists with only those of their flattened values that `keep` marks."""
+    return lists_of(offsets_of(keep.to_numpy(zero_copy_only=False))[list_offsets(lists)], lists.flatten().filter(keep))
+
+
+def count_codes(codes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each list's number, each distinct code in it and how often it occurs there, sorted by the first two."""
+    pairs = pc.list_parent_indices(codes).to_numpy() << 32 | codes.flatten().to_numpy()
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and the concatenated bytes of non-null strings, without copying the bytes."""
     texts = texts.cast(pa.binary())

@@ -40,7 +40,9 @@ class Tilt:
         return joined.withColumns({"exponent": exponent, "rate": F.least(F.exp(exponent), F.lit(float(self.cap)))})
 
 
-def balance(cells: DataFrame, sizes: np.ndarray, targets: np.ndarray, covariates: int, cap: float, slack: float) -> Tilt:
+def balance(
+    cells: DataFrame, sizes: np.ndarray, targets: np.ndarray, covariates: int, cap: float, slack: float
+) -> Tilt:
     """Solve for `cells`, which give the `tokens` of each `source_number` and array of so many `covariates`.
 
     `sizes` and `targets` are by source number. The greater `slack`, the more the soft constraints may be missed.
@@ -79,7 +81,8 @@ class _Dual:
         table = point.apply(cells).groupBy("source_number").agg(*measures).toArrow()
         by_source = np.zeros((len(targets), len(sums)))
         by_source[table[0].to_numpy()] = np.column_stack([column.to_numpy() for column in table.columns[1:]])
-        first, second = by_source[:, 1 : 1 + len(terms)], by_source[:, 1 + len(terms) :].reshape(-1, len(terms), len(terms))
+        first = by_source[:, 1 : 1 + len(terms)]
+        second = by_source[:, 1 + len(terms) :].reshape(-1, len(terms), len(terms))
 
         ridge = slack * targets.sum()
         self.point, self._free = point, free

@@ -53,7 +53,7 @@ class DoubleArray:
         return cls(dense(base, 0), dense(check, NONE), dense(value, NONE))
 
     def prefixes(self, data: np.ndarray, starts: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Every key in `data` that begins at one of `starts` and ends by its limit, as three rows: start, end, value."""
+        """The start, end and value of every key in `data` that begins at one of `starts` and ends by its limit."""
         found = [np.empty((3, 0), np.int32)]
         states, length = np.full(len(starts), ROOT, np.int32), 0
         while len(starts):

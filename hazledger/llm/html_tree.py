@@ -38,7 +38,9 @@ LOOK_BACK = 64
 
 # What pages call the furniture around an article: elements, ARIA roles, and words in a class or id.
 FURNITURE_TAGS = _names("aside dialog footer form header menu nav search")
-FURNITURE_ROLES = _names("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search")
+FURNITURE_ROLES = _names(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
+)
 FURNITURE_WORDS = _names(
     "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
     "commentlist consent cookie cookies copyright disqus foot footer gdpr header login masthead menu modal nav navbar "

@@ -97,7 +97,8 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
     weights = mixture.weights(names) if callable(mixture.weights) else [mixture.weights.get(name, 0) for name in names]
     targets = source_targets(sizes, np.array(weights, float), mixture.budget * sizes.sum(), mixture.max_copies)
     sources = sources.append_column("target", [targets]).append_column("source_number", [np.arange(len(names))])
-    rows = _standardized(join_null_safe(sized, F.broadcast(docs.sparkSession.createDataFrame(sources)), "source"), count)
+    with_sources = join_null_safe(sized, F.broadcast(docs.sparkSession.createDataFrame(sources)), "source")
+    rows = _standardized(with_sources, count)
 
     cells = stored(summarize(rows, "source_number", "covariates", tokens="sum(size)"), "cells")
     tilt = balance(cells, sizes, targets, count, mixture.max_copies, mixture.slack)
@@ -107,7 +108,9 @@ def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _standardized(rows: DataFrame, count: int) -> DataFrame:
     """Give each of the `covariates` mean zero and variance one over the words of the corpus."""
-    moments = [f"try_divide(sum(size * pow(covariates[{k}], {power})), sum(size))" for k in range(count) for power in (1, 2)]
+    moments = [
+        f"try_divide(sum(size * pow(covariates[{k}], {power})), sum(size))" for k in range(count) for power in (1, 2)
+    ]
     means, squares = np.nan_to_num(np.array(rows.selectExpr(*moments).first(), float)).reshape(count, 2).T
     varies = squares - means**2 > 1e-12 * squares
     scales = varies / np.sqrt(np.where(varies, squares - means**2, 1))
@@ -135,7 +138,12 @@ def _rounded(rows: DataFrame, seed: int) -> DataFrame:
     queued = queued.join(F.broadcast(summarize(queued, "source_number", room=room)), "source_number")
 
     offers = queued.where("offered > 0").selectExpr("source_number", "row", "size", "room - (reached - size) AS gap")
-    near_cut = top_k(offers.selectExpr("*", "size <= gap AS fits"), ["source_number", "fits"], [F.expr("abs(gap - size)")], LANDING_DOCUMENTS)
+    near_cut = top_k(
+        offers.selectExpr("*", "size <= gap AS fits"),
+        ["source_number", "fits"],
+        [F.expr("abs(gap - size)")],
+        LANDING_DOCUMENTS,
+    )
     landed = near_cut.groupBy("source_number").applyInArrow(_close_gap, "row long, lands boolean")
     rounds_up = "offered > 0 AND coalesce(lands, reached <= room)"
     return queued.join(landed, "row", "left").withColumn("copies", F.expr(f"whole + int({rounds_up})"))

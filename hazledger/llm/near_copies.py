@@ -44,7 +44,9 @@ PARTNERS_AT_ONCE = 32
 Batches = Iterator[pa.RecordBatch]
 
 
-def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT) -> DataFrame:
+def mark_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
+) -> DataFrame:
     """For each row: `doc_id`, `n_shingles`, the least id of its group as `component_id`, and whether it is that one."""
     members, leaders = _groups(docs, similarity, tile_weight)
     return join_skewed(members, leaders, "label").selectExpr(
@@ -52,7 +54,9 @@ def mark_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), til
     )
 
 
-def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_weight: int = TILE_WEIGHT
+) -> DataFrame:
     """Exactly one row of `docs` for each group, one with the least id."""
     _, leaders = _groups(docs, similarity, tile_weight)
     return take_rows(docs, row_key(), leaders.selectExpr("leader AS key"))
@@ -63,9 +67,8 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_weight: int) -> tuple[
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
     schema = f"key {KEY}, node binary, n_shingles long, signature binary"
     sketches = stored(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
-    nodes = summarize(
-        sketches.where("n_shingles > 0"), "node", key="min(key)", n_shingles="max(n_shingles)", signature="max(signature)"
-    )
+    with_words = sketches.where("n_shingles > 0")
+    nodes = summarize(with_words, "node", key="min(key)", n_shingles="max(n_shingles)", signature="max(signature)")
     buckets = stored(_shared_buckets(nodes, similarity), "buckets")
     crowds = summarize(buckets, "node", crowd="sum(size)")
     candidates = join_skewed(texts, nodes.join(crowds, "node"), "key").drop("key").dropDuplicates(["node"])
@@ -107,9 +110,9 @@ def _around_hubs(spokes: DataFrame) -> DataFrame:
 def _divided_buckets(labelled: DataFrame) -> DataFrame:
     """The buckets that hold several labels, in which all nodes but those of the commonest label probe all others."""
     tallies = summarize(labelled, "bucket", "label", n="count(*)")
-    divided = summarize(tallies, "bucket", commonest="max(struct(n, label)).label", labels="count(*)").where("labels > 1")
+    buckets = summarize(tallies, "bucket", commonest="max(struct(n, label)).label", labels="count(*)")
     sides = "explode(if(label = commonest, array(false), array(false, true))) AS probes"
-    return join_skewed(labelled, divided, "bucket").selectExpr(
+    return join_skewed(labelled, buckets.where("labels > 1"), "bucket").selectExpr(
         "bucket", "node", "n_shingles", sides, "label", "label != commonest AS mutual"
     )
 
@@ -132,7 +135,9 @@ def _links(candidates: DataFrame, similarity: Similarity, tile_weight: int, side
     grids = summarize(sides, "bucket", rows=blocks("probes"), columns=blocks("NOT probes"))
     dealt = join_skewed(sides, grids, "bucket").selectExpr("*", "if(probes, columns, rows) AS copies")
     dealt = join_skewed(dealt, candidates.select("node", "signature"), "node")
-    tile = F.struct("bucket", block(F.col("probes"), "rows").alias("row"), block(~F.col("probes"), "columns").alias("column"))
+    tile = F.struct(
+        "bucket", block(F.col("probes"), "rows").alias("row"), block(~F.col("probes"), "columns").alias("column")
+    )
     tiles = dealt.selectExpr("*", "explode(sequence(0, copies - 1)) AS across").select(
         tile.alias("tile"), "probes", "node", "label", "mutual", "n_shingles", "signature"
     )
@@ -143,7 +148,7 @@ def _links(candidates: DataFrame, similarity: Similarity, tile_weight: int, side
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
-    """Bring each tile together, probed nodes first. The number of tasks is stated, as a tile is more work than bytes."""
+    """Bring each tile together, probed nodes first. Tasks are not left to be merged by size: tiles are much work."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(tasks, "tile").sortWithinPartitions("tile", "probes", "node")
 

@@ -109,7 +109,9 @@ class PreTokenizer:
         if len(self._cache) > CACHE_ENTRIES:
             self._cache.clear()
         known = self._cache.get
-        packed = [known(pretoken) or self._packed_ids(pretoken) for pretoken in pretokens.to_numpy(zero_copy_only=False)]
+        packed = [
+            known(pretoken) or self._packed_ids(pretoken) for pretoken in pretokens.to_numpy(zero_copy_only=False)
+        ]
         offsets, data = bytes_of(pa.array(packed, pa.binary()))
         return expand(codes, lists_of(offsets // 4, data.view(np.int32)))
 
@@ -143,7 +145,8 @@ class PreTokenizer:
                 found.append(ADDED + part)
             elif part:
                 part = self._normalizer.normalize_str(part) if self._normalizer else part
-                found += [pretoken for pretoken, _ in self._splitter.pre_tokenize_str(part)] if self._splitter else [part]
+                with_offsets = self._splitter.pre_tokenize_str(part) if self._splitter else [(part, None)]
+                found += [pretoken for pretoken, _ in with_offsets]
         return found
 
 

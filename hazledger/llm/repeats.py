@@ -75,7 +75,8 @@ def repeated_spans(texts: DataFrame, index: SuffixIndex) -> DataFrame:
 
     repeated = singles.union(found[0]).union(found[1])
     periodic = index.ties().select("position.*").where("periodic > 0").selectExpr("key", "first", "first + periodic")
-    return repeated.selectExpr("key", "first AS start", f"first + windows + {sampling.min_match - 1} AS end").union(periodic)
+    spans = repeated.selectExpr("key", "first AS start", f"first + windows + {sampling.min_match - 1} AS end")
+    return spans.union(periodic)
 
 
 def _with_context(texts: DataFrame, ties: DataFrame, sampling: Sampling) -> DataFrame:
@@ -106,7 +107,9 @@ def _scan(sampling: Sampling, backwards: bool, batches: Batches) -> Batches:
         left = _prefix_classes([text[::-1] for text in before], length - depth)[row, lead]
         right_classes = _prefix_classes(after, length)
         right = right_classes[row, length - lead]
-        _, representatives, window, copies = np.unique((lead * len(after) + left) * len(after) + right, True, True, True)
+        _, representatives, window, copies = np.unique(
+            (lead * len(after) + left) * len(after) + right, return_index=True, return_inverse=True, return_counts=True
+        )
         is_open = np.zeros(len(row), bool)
         is_open[representatives] = True
         is_open &= (right == 0) | (right == right_classes[-1, length - lead])
@@ -115,6 +118,7 @@ def _scan(sampling: Sampling, backwards: bool, batches: Batches) -> Batches:
             begins = np.flatnonzero(selected & ((place == 0) | ~np.roll(selected, 1)))
             counts = np.flatnonzero(selected & ((place == windows[row] - 1) | ~np.roll(selected, -1))) + 1 - begins
             rows, skipped = row[begins], place[begins]
+            new_first = first[rows] + (windows[rows] - skipped - counts if backwards else skipped)
             new_before, new_after = [None] * len(rows), [None] * len(rows)
             for k, i in enumerate(rows if with_text else ()):
                 text, turn = before[i] + after[i], len(before[i]) + depth
@@ -123,7 +127,7 @@ def _scan(sampling: Sampling, backwards: bool, batches: Batches) -> Batches:
             yield pa.record_batch(
                 {
                     "key": block["key"].take(rows),
-                    "first": (first[rows] + (windows[rows] - skipped - counts if backwards else skipped)).astype(np.int32),
+                    "first": new_first.astype(np.int32),
                     "windows": counts.astype(np.int32),
                     "before": pa.array(new_before, pa.binary()),
                     "after": pa.array(new_after, pa.binary()),

@@ -163,7 +163,8 @@ class SuffixIndex:
         return name, self.spark.read.schema(LEVEL).parquet(f"{self.folder}/{name}").count()
 
     def _commit(self, levels: list[tuple[str, int]], log: str, merged_away: list[str]) -> None:
-        logs, retired = [*self._logs, log], [*self.retired, *(name for name in merged_away if name not in self._written)]
+        logs = [*self._logs, log]
+        retired = [*self.retired, *(name for name in merged_away if name not in self._written)]
         state = dict(sampling=asdict(self.sampling), buckets=self.buckets, levels=levels, logs=logs, retired=retired)
         files.write_text(self.spark, self._manifest(len(logs)), json.dumps(state))
         self.levels, self._logs, self.retired = levels, logs, retired
@@ -197,7 +198,9 @@ def merge_levels(older: DataFrame, newer: DataFrame) -> DataFrame:
     both = older.selectExpr("suffix", "struct(position) AS a").join(
         newer.selectExpr("suffix", "struct(position) AS b").hint("merge"), "suffix", "full"
     )
-    return both.selectExpr("suffix", "CASE WHEN a IS NULL THEN b.position WHEN b IS NULL THEN a.position END AS position")
+    return both.selectExpr(
+        "suffix", "CASE WHEN a IS NULL THEN b.position WHEN b IS NULL THEN a.position END AS position"
+    )
 
 
 def _elect_suffixes(sampling: Sampling, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.llm.arrays import bounded_chunks, lists_of
+from hazledger.llm.arrays import bounded_chunks, count_codes, lists_of
 from hazledger.llm.documents import document_id, stored, whole_text
 from hazledger.llm.pretokens import PreTokenizer, broadcast_tokenizer
 from hazledger.operators.joins import join_skewed
@@ -29,7 +29,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def pretoken_table(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Each distinct `pretoken` of the corpus, its `frequency`, and the number of `pieces` that the model makes of it."""
+    """Each distinct `pretoken` of the corpus, its `frequency`, and how many `pieces` the model makes of it."""
     tokenizer = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     texts = docs.select(whole_text().alias("text"))
     tallies = texts.mapInArrow(partial(_tally, tokenizer), "pretoken string, frequency long")
@@ -89,9 +89,7 @@ def _frequencies(definition: Broadcast, common: Broadcast, batches: Batches) ->
     tokenizer, table = PreTokenizer(definition.value), common.value
     for chunk in bounded_chunks(batches, "text"):
         codes, pretokens = tokenizer.split(chunk["text"])
-        pairs = pc.list_parent_indices(codes).to_numpy() << 32 | codes.flatten().to_numpy()
-        pairs, frequency = np.unique(pairs, return_counts=True)
-        document, code = pairs >> 32, pairs & 0xFFFFFFFF
+        document, code, frequency = count_codes(codes)
         pieces = table["pieces"].take(pc.index_in(pretokens, table["pretoken"])).fill_null(-1).to_numpy()[code]
         rare = pieces < 0
         sums = np.bincount(document, np.where(rare, 0, frequency * pieces), chunk.num_rows)

@@ -25,7 +25,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.llm.arrays import bounded_chunks, encode_lists, expand, lists_of, offsets_of
+from hazledger.llm.arrays import bounded_chunks, count_codes, encode_lists, expand, filter_lists, lists_of, offsets_of
 from hazledger.llm.documents import document_id, stored, whole_text
 from hazledger.operators.broadcast import prefilter
 from hazledger.operators.grouping import summarize
@@ -79,10 +79,8 @@ class Vocabulary:
         """The row, column and value of every feature that is not zero, in that order of sorting."""
         codes, terms = _terms(texts)
         known = pc.index_in(terms.flatten(), self.terms)
-        offsets = offsets_of(known.is_valid().to_numpy(zero_copy_only=False))[terms.offsets.to_numpy()]
-        used = expand(codes, lists_of(offsets, known.drop_null()))
-        cells, counts = np.unique(pc.list_parent_indices(used).to_numpy() << 32 | used.flatten().to_numpy(), return_counts=True)
-        rows, columns = cells >> 32, cells & 0xFFFFFFFF
+        used = expand(codes, filter_lists(lists_of(terms.offsets, known), known.is_valid()))
+        rows, columns, counts = count_codes(used)
         density = counts * DENSITY_WORDS / (codes.value_lengths().to_numpy()[rows] + PADDING_WORDS)
         return rows, columns, np.sqrt(density) * self.scales[columns]
 
@@ -155,7 +153,8 @@ def counterfactuals(text: str, identity_terms: Sequence[str], swaps: int) -> Ite
         if not kind_of.keys().isdisjoint(parts):
             first = zlib.crc32(sentence.encode())
             for turn in range(first, first + swaps):
-                yield sentence, "".join(_other(part, kind_of[part], turn) if part in kind_of else part for part in parts)
+                swapped = (_other(part, kind_of[part], turn) if part in kind_of else part for part in parts)
+                yield sentence, "".join(swapped)
 
 
 def _other(term: str, kind: list[str], turn: int) -> str:
@@ -167,8 +166,7 @@ def _terms(texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
     """Each text as codes of its lower-case words, and for each code the word's terms: itself and its stems."""
     codes, distinct = encode_lists(pc.ascii_split_whitespace(texts.cast(pa.string())))
     parts = pc.split_pattern_regex(pc.utf8_lower(distinct), r"[^\pL\pM\pN]+")
-    filled = pc.binary_length(parts.flatten()).to_numpy() > 0
-    word_codes, words = encode_lists(lists_of(offsets_of(filled)[parts.offsets.to_numpy()], parts.flatten().filter(filled)))
+    word_codes, words = encode_lists(filter_lists(parts, pc.not_equal(parts.flatten(), "")))
     stems = [pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "-", "") for length in STEM_LENGTHS]
     has_term = pc.utf8_length(words).to_numpy()[:, None] >= np.array([0, *STEM_LENGTHS])
     word, form = np.nonzero(has_term)

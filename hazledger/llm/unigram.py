@@ -72,7 +72,8 @@ class PieceModel:
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
         """The text of each list of ids. Control pieces give nothing, and bytes that are not UTF-8 give U+FFFD."""
         flat = ids.flatten().fill_null(self.unknown_id).to_numpy()
-        offsets, data = bytes_of(self.surfaces.take(np.where((flat >= 0) & (flat < len(self.scores)), flat, self.unknown_id)))
+        flat = np.where((flat >= 0) & (flat < len(self.scores)), flat, self.unknown_id)
+        offsets, data = bytes_of(self.surfaces.take(flat))
         borders, prefix = offsets[list_offsets(ids)], b" " * self.adds_prefix
         texts = (data[start:stop].tobytes().removeprefix(prefix) for start, stop in zip(borders, borders[1:]))
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
