@@ -42,11 +42,12 @@ FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 FURNITURE_WORDS = _names(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "commentlist consent cookie cookies copyright disqus foot footer gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply respond share sharing sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget"
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment commentlist comments "
+    "consent cookie cookies copyright foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply respond share sharing side sidebar signup "
+    "social sponsor sponsored subscribe toolbar topbar widget"
 )
+ARTICLE_WORDS = _names("article entry post story")
 # A class such as 'has-sidebar' or 'tag-cookies' describes the page, not the element.
 DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -81,15 +82,19 @@ def parse_page(html: str) -> list[Node]:
     return builder.finish()
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], open_tags: Counter[str]) -> bool:
+    # By the HTML standard, an article within an article is a comment on it or the like.
+    if attributes.get("role") in FURNITURE_ROLES or (tag == "article" and open_tags["article"]):
+        return True
     words = {tag} & FURNITURE_TAGS
-    if attributes:
-        if attributes.get("role") in FURNITURE_ROLES:
-            return True
+    # The id of a heading repeats its words, and a class in a listing says what kind of code follows.
+    if attributes and not (tag in HEADINGS or open_tags["pre"] or open_tags["code"]):
         names = DESCRIBING_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-        words |= FURNITURE_WORDS.intersection(part.lower() for part in NAME_PART.findall(names))
-    # An article's own header holds its headline.
-    return bool(words - {"header"} if in_article else words)
+        words |= {part.lower() for part in NAME_PART.findall(names)}
+    if open_tags["article"] or open_tags["main"] or words & ARTICLE_WORDS:
+        # An article's own header holds its headline.
+        words.discard("header")
+    return tag in words & FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -126,7 +131,7 @@ class _TreeBuilder(HTMLParser):
             self._end_implied(*ENDED_BY[tag])
         attributes = {name: value or "" for name, value in attrs}
         _, block, unseen, in_link = self._open[-1]
-        furniture = _is_furniture(tag, attributes, in_article=self._open_tags["article"] + self._open_tags["main"] > 0)
+        furniture = _is_furniture(tag, attributes, self._open_tags)
         unseen = unseen or tag in UNSEEN or _is_hidden(attributes) or (furniture and tag not in BLOCKS)
         is_link = tag == "a" and "href" in attributes
 

@@ -3,7 +3,7 @@
 Every node gets a density: its characters per tag, weighed down by the share of links among both. A node's density
 sum is that of its children, and is greatest where the paragraphs of an article hang. The least density on the
 path from the body to that node is the threshold. Text that continues the article beside the node and reaches
-the threshold is added; lists of links inside it that fall short are dropped.
+the threshold is added; lists of links inside it, and boxes at its ends, that fall short are dropped.
 
 Density cannot tell a long comment or notice from an article, so whatever a page itself marks as such furniture
 is left out first. A null or empty page, or one with nothing but furniture, gives the empty text.
@@ -23,7 +23,7 @@ from hazledger.llm.html_tree import HEADINGS, Node, parse_page
 
 # Elements that are running text themselves, and those that arrange it within an article.
 PROSE = HEADINGS | {"#text", "p", "pre", "blockquote"}
-STRUCTURE = frozenset({"dl", "figure", "header", "hgroup", "ol", "table", "ul"})
+TEXT_PARTS = PROSE | {"dl", "figure", "header", "hgroup", "ol", "table", "ul"}
 REPEATING_PARTS = frozenset({"dd", "li", "section", "tr"})
 
 
@@ -111,6 +111,9 @@ class DensityTree:
         for node in _lineage(core):
             if node.tag in PROSE or node.tag in ("dl", "ol", "ul"):
                 core = node.parent
+        # So is a box around a single paragraph, if it stands under a heading.
+        if len(self.content(core)) == 1 and core.parent:
+            core = core.parent if any(node.tag in HEADINGS for node in self.content(core.parent)) else core
         before, after = [], []
         for node in _lineage(core):
             if node.parent:
@@ -118,22 +121,32 @@ class DensityTree:
                 at = siblings.index(node)
                 before += self._continuation(node, siblings[:at][::-1], threshold, upwards=True)
                 after += self._continuation(node, siblings[at + 1 :], threshold, upwards=False)
-        return [*reversed(before), core, *after]
+        return [*reversed(before), *self._trimmed(core, threshold), *after]
 
     def is_link_list(self, node: Node, threshold: float) -> bool:
         in_running_text = node.tag in PROSE or node.tag in ("li", "td", "th", "tr", "dt", "dd")
         return not in_running_text and 2 * node.link_chars > node.chars and self.density[node] < threshold
 
+    def _trimmed(self, core: Node, threshold: float) -> list[Node]:
+        """The children of `core`, without thin boxes at either end that are unlike its densest child."""
+        parts = self.content(core)
+        usual = _kind(max(parts, key=self.density.get))
+        kept = [
+            at
+            for at, part in enumerate(parts)
+            if part.tag in TEXT_PARTS or part in self._titled or _kind(part) == usual or self.density[part] >= threshold
+        ]
+        return [part for part in parts[kept[0] : kept[-1] + 1] if not self.is_link_list(part, threshold)]
+
     def _continuation(self, node: Node, siblings: list[Node], threshold: float, upwards: bool) -> list[Node]:
         """The siblings of the same kind as `node` or of running text, from the nearest to the last that is dense."""
-        kind = (node.tag, node.attributes.get("class"))
-        repeats = node.tag in REPEATING_PARTS or kind[1]
+        repeats = node.tag in REPEATING_PARTS or node.attributes.get("class")
         # Once an element holds the headline, loose text around it belongs to the page and not to the article.
         whole = node in self._titled
         parts = [
             sibling
             for sibling in siblings
-            if (repeats and (sibling.tag, sibling.attributes.get("class")) == kind or sibling.tag in PROSE | STRUCTURE)
+            if (repeats and _kind(sibling) == _kind(node) or sibling.tag in TEXT_PARTS)
             and not (whole or self.is_link_list(sibling, threshold))
         ]
         while parts and self.density[parts[-1]] < threshold and not (upwards and parts[-1].tag in HEADINGS):
@@ -147,6 +160,10 @@ class DensityTree:
         return node in self._titled and holds_most and node.tag not in ("aside", "footer", "header", "nav")
 
 
+def _kind(node: Node) -> tuple[str, str | None]:
+    return node.tag, node.attributes.get("class")
+
+
 def _is_article(node: Node) -> bool:
     return node.tag == "article" or node.attributes.get("role") == "article"
 

@@ -77,7 +77,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes from each document."""
     return plan_mix(read_table(spark, folder, "documents"), MIXTURE).selectExpr(
-        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "rate", "copies"
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
 
