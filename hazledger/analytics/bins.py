@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazledger.operators.components import connected_components
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import join_group_total, join_skewed
+from hazledger.operators.joins import join_group_total
 from hazledger.reports.classification import with_item_attributes
 from hazledger.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def shared_bin_groups(locations: DataFrame) -> DataFrame:
 
     # A bin is counted at its smallest item, which counts it once in its group.
     items = summarize(links, "wh_id", F.col("a").alias("sprid"), bins="count_if(a = b)")
-    items = join_skewed(items, labels, ["wh_id", "sprid"], "left")
+    items = items.join(labels, ["wh_id", "sprid"], "left")
     items = materialize(items.withColumn("component", F.coalesce("component", "sprid")), "bin-groups")
     return join_group_total(
         items,

@@ -8,24 +8,25 @@ from pyspark.sql import DataFrame
 
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_skewed
-from hazledger.sources.scratch import materialize
+from hazledger.sources.scratch import Passes, materialize
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Give every `node` that has an edge to another a `component` label, which is one of its members.
 
-    `edges` has the integer columns `a` and `b`, and the non-null `scope` columns, which keep separate
+    `edges` has the columns `a` and `b` of one type, and the non-null `scope` columns, which keep separate
     graphs apart. In each pass every node merges into one that is at most two steps away. The graph shrinks
     by a constant factor, and a hub takes in all its leaves at once, so passes grow with the logarithm of the
     largest component. No task gathers a node's neighbours or a component's members.
     """
     merges: list[DataFrame] = []
+    passes = Passes("edges")
     while True:
         between = edges.where("a != b").selectExpr(*scope, "least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges = materialize(between, "edges")
+        edges = passes.write(between)
         if merges and edges.isEmpty():
             break
-        leaders = _leaders(edges, scope, seed=len(merges))
+        leaders = materialize(_leaders(edges, scope, seed=len(merges)), "leaders")
         merges.append(leaders)
         for end in ("a", "b"):
             relabelled = join_skewed(edges.withColumnRenamed(end, "node"), leaders, [*scope, "node"])

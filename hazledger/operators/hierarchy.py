@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_skewed
-from hazledger.sources.scratch import materialize
+from hazledger.sources.scratch import Passes, materialize
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -24,19 +24,20 @@ def find_roots(links: DataFrame) -> DataFrame:
         "bigint(parent IS NOT NULL) AS steps",
         "parent IS NULL AS ended",
     )
-    walking_before = None
+    # A walk that has ended stays where its pass wrote it, and later passes only look it up.
+    finished, walking_before = walk.limit(0), None
     while True:
         walk = materialize(walk, "roots")
         walking = walk.where("NOT ended").count()
         # Depths have no gaps, so a pass that ends no walk leaves only walks that never end.
         if walking in (0, walking_before):
             break
-        walking_before = walking
-        ahead = walk.selectExpr("node AS top", "top AS next_top", "steps AS next_steps", "ended AS next_ended")
-        walk = join_skewed(walk, ahead, "top").selectExpr(
+        ahead = finished.union(walk).toDF("top", "next_parent", "next_top", "next_steps", "next_ended")
+        finished, walking_before = finished.union(walk.where("ended")), walking
+        walk = join_skewed(walk.where("NOT ended"), ahead, "top").selectExpr(
             "node", "parent", "next_top AS top", "steps + next_steps AS steps", "next_ended AS ended"
         )
-    return walk.selectExpr(
+    return finished.union(walk).selectExpr(
         "node", "parent", "if(ended, top, NULL) AS root", "if(ended, int(steps), NULL) AS depth", "NOT ended AS looped"
     )
 
@@ -52,9 +53,10 @@ def sum_descendants(links: DataFrame, values: Sequence[str]) -> DataFrame:
     start = links.selectExpr(
         "*", "parent AS ancestor", "node AS least", *(f"{value} AS {total}" for total, value in totals.items())
     )
-    walk, reached_before = materialize(start, "families"), None
+    passes = Passes("families")
+    walk, reached_before = passes.write(start), None
     while True:
-        walk = materialize(_double_reach(walk, links.columns, list(totals)), "families")
+        walk = passes.write(_double_reach(walk, links.columns, list(totals)))
         reached, unsettled = walk.where("reached").selectExpr("count(*)", "count_if(moved)").first()
         # Once the set of ancestors stops shrinking, it holds exactly the members of loops.
         if reached in (0, reached_before) and not unsettled:
@@ -73,7 +75,7 @@ def _double_reach(walk: DataFrame, kept: Sequence[str], totals: Sequence[str]) -
     ahead = walk.selectExpr("node AS ancestor", "ancestor AS next_ancestor", "least AS next_least")
     handed = summarize(walk, "ancestor", **{f"handed_{total}": f"sum({total})" for total in totals})
     handed = handed.withColumnRenamed("ancestor", "node").selectExpr("*", "true AS was_handed")
-    return join_skewed(join_skewed(walk, ahead, "ancestor", "left"), handed, "node", "left").selectExpr(
+    return join_skewed(walk, ahead, "ancestor", "left").join(handed, "node", "left").selectExpr(
         *kept,
         "next_ancestor AS ancestor",
         "least(least, next_least) AS least",

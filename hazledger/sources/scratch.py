@@ -50,6 +50,26 @@ def staged(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFra
     try:
         yield _write_and_read(spark, rows, folder)
     finally:
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        _remove(spark, folder)
+
+
+class Passes:
+    """The successive states of a loop. Each is materialized, and removed as soon as the next one is written."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: str | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Store the next state. The one that this method returned before can no longer be read."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, self._label)
+        state = _write_and_read(rows.sparkSession, rows, self._folder)
+        if previous:
+            _remove(rows.sparkSession, previous)
+        return state
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.locate(spark, own_folder)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)

@@ -8,7 +8,7 @@ from hazledger import Reports, Sources
 from hazledger.quality.sources import profile_columns
 from hazledger.settings import PINNED
 from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError
-from hazledger.sources.scratch import shared_root, staged
+from hazledger.sources.scratch import Passes, shared_root, staged
 from tests.builders import arrow_table, typical_tables, write_extracts
 from tests.comparison import assert_rows
 
@@ -68,6 +68,14 @@ def test_staged_rows_lie_in_the_shared_folder_and_are_removed_after_a_failure(sp
     assert not file.exists()
 
 
+def test_each_pass_of_a_loop_is_removed_once_the_next_is_written(spark):
+    passes = Passes("trial")
+    first = passes.write(spark.range(3))
+    file = Path(first.inputFiles()[0].removeprefix("file://"))
+    assert_rows(passes.write(first.selectExpr("id + 1 AS id")), [(1,), (2,), (3,)])
+    assert not file.exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
