@@ -3,6 +3,9 @@
 Two of those tables repeat their quantities: the location report per bin, and the shipment summary per
 product variant. Each subject below offers only measures that are safe at its grain, under dimension names
 that mean the same in every subject.
+
+An item can be published under several hazards. A filter keeps it if any of them fits. A breakdown shows it in a
+cell of its own, such as '3 / 8', so that the cells add up to the whole.
 """
 
 from __future__ import annotations
@@ -20,7 +23,8 @@ from hazledger.operators.joins import join_skewed
 from hazledger.reports import tables
 from hazledger.sources.store import Store, Table
 
-HAZARD = ("hazard_class", "un_number", "packing_group")
+# The dimensions of a hazard, and the published columns that they come from.
+HAZARD = {"hazard_class": "Hazard_Classm", "un_number": "UN_ID_NUMBERm", "packing_group": "Packing_Groupm"}
 
 
 @dataclass(frozen=True)
@@ -36,15 +40,11 @@ Filters = Mapping[str, Sequence[object] | Between]
 
 
 def _with_hazard(rows: DataFrame, store: Store) -> DataFrame:
-    """Add one hazard per item without repeating rows. It is unknown for items that are not in stock."""
-    hazards = summarize(
-        store.read(tables.INVENTORY_BY_LOCATION),
-        F.col("SprID").alias("item"),
-        hazard_class="max(Hazard_Classm)",
-        un_number="max(UN_ID_NUMBERm)",
-        packing_group="max(Packing_Groupm)",
-    )
-    return join_skewed(rows, hazards, "item", "left")
+    """Add each item's published hazards, as lists and as labels, without repeating rows. Sold-out items have none."""
+    values = {f"{dimension}_values": f"sort_array(collect_set({published}))" for dimension, published in HAZARD.items()}
+    hazards = summarize(store.read(tables.INVENTORY_BY_LOCATION), F.col("SprID").alias("item"), **values)
+    labels = (f"if(size({name}_values) > 0, array_join({name}_values, ' / '), NULL) AS {name}" for name in HAZARD)
+    return join_skewed(rows, hazards.selectExpr("*", *labels), "item", "left")
 
 
 def _stocked(rows: DataFrame) -> DataFrame:
@@ -67,9 +67,7 @@ def _offered(rows: DataFrame) -> DataFrame:
             "SupplierID": "supplier",
             "cylongname": "country",
             "ClInternalRef": "product_class",
-            "Hazard_Classm": "hazard_class",
-            "UN_ID_NUMBERm": "un_number",
-            "Packing_Groupm": "packing_group",
+            **{published: dimension for dimension, published in HAZARD.items()},
         }
     )
 
@@ -125,13 +123,18 @@ SUBJECTS = {
 
 @dataclass(frozen=True)
 class Tile:
-    """A question: measures of a subject by some dimensions. `top` keeps the leaders in the first measure."""
+    """A question: measures of a subject by some dimensions. `top` keeps the leaders in the first measure.
+
+    With `show_unknown`, each measure is followed by `<measure>_of_unknown_hazard`. That is over the rows which
+    the filters leave out only because a hazard is not known, as for an item that has sold out.
+    """
 
     subject: str
     by: tuple[str, ...]
     measures: tuple[str, ...]
     filters: Filters = field(default_factory=dict)
     top: int | None = None
+    show_unknown: bool = False
 
     def __post_init__(self) -> None:
         if self.subject not in SUBJECTS:
@@ -158,14 +161,22 @@ TILES = {
     "largest_owners": Tile("stock", ("supplier",), ("stock_value",), top=10),
     "bins_by_warehouse": Tile("bins", ("warehouse",), ("bins",)),
     "picks_by_month": Tile("picks", ("month",), ("picks", "units", "orders")),
-    "high_danger_picks": Tile("picks", ("month", "warehouse"), ("units",)).where(packing_group=["I"]),
+    "high_danger_picks": Tile("picks", ("month", "warehouse"), ("units",), {"packing_group": ["I"]}, show_unknown=True),
     "largest_orders": Tile("orders", ("order_number",), ("largest_order_units",), top=10),
     "products_by_country": Tile("offers", ("country",), ("products", "suppliers")),
 }
 
 
-def _condition(dimension: str, allowed: Sequence[object] | Between) -> Column:
-    column = F.col(dimension)
+def _condition(rows: DataFrame, dimension: str, allowed: Sequence[object] | Between) -> Column:
+    """Whether a row passes a filter; null if it fails only for want of a value."""
+    if f"{dimension}_values" not in rows.columns:
+        return _allows(allowed, dimension, F.col(dimension))
+    return F.exists(f"{dimension}_values", lambda value: _allows(allowed, dimension, value)) | (
+        _allows(allowed, dimension, F.col(dimension))
+    )
+
+
+def _allows(allowed: Sequence[object] | Between, dimension: str, column: Column) -> Column:
     if isinstance(allowed, Between):
         return column.between(allowed.low, allowed.high)
     if isinstance(allowed, str):
@@ -190,9 +201,19 @@ class Dashboard:
         rows = subject.prepare(self._store.read(subject.table))
         if {*tile.by, *tile.filters, *shared} - set(rows.columns):
             rows = _with_hazard(rows, self._store)
+        passes = F.lit(True)
         for dimension, allowed in (*tile.filters.items(), *shared.items()):
-            rows = rows.where(_condition(dimension, allowed))
-        answer = summarize(rows, *tile.by, **{name: subject.measures[name] for name in tile.measures})
+            if tile.show_unknown and dimension in HAZARD:
+                passes &= _condition(rows, dimension, allowed)
+            else:
+                rows = rows.where(_condition(rows, dimension, allowed))
+        parts = {"": "passes", "_of_unknown_hazard": "passes IS NULL"} if tile.show_unknown else {"": "passes"}
+        measures = {
+            name + suffix: f"{subject.measures[name]} FILTER (WHERE {condition})"
+            for name in tile.measures
+            for suffix, condition in parts.items()
+        }
+        answer = summarize(rows.withColumn("passes", passes).where("passes IS NOT FALSE"), *tile.by, **measures)
         return answer if tile.top is None else answer.orderBy(F.desc(tile.measures[0]), *tile.by).limit(tile.top)
 
     def page(self, filters: Filters | None = None, tiles: Iterable[str] = TILES) -> DataFrame:
@@ -211,9 +232,11 @@ class Dashboard:
     def _figures(self, name: str, filters: Filters) -> DataFrame:
         tile = TILES[name]
         cell = ", ".join(f"concat('{key}=', coalesce(string({key}), '(unknown)'))" for key in tile.by) or "'all'"
-        figures = ", ".join(f"'{measure}', CAST({measure} AS decimal(38,2))" for measure in tile.measures)
-        return self.ask(tile, filters).selectExpr(
+        answer = self.ask(tile, filters)
+        measures = answer.columns[len(tile.by) :]
+        figures = ", ".join(f"'{measure}', CAST({measure} AS decimal(38,2))" for measure in measures)
+        return answer.selectExpr(
             f"'{name}' AS tile",
             f"concat_ws(', ', {cell}) AS cell",
-            f"stack({len(tile.measures)}, {figures}) AS (measure, figure)",
+            f"stack({len(measures)}, {figures}) AS (measure, figure)",
         )

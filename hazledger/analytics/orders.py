@@ -12,6 +12,7 @@ from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_null_safe, join_skewed
 from hazledger.operators.ranking import group_medians, top_k
 from hazledger.reports.classification import item_attributes, with_item_attributes
+from hazledger.reports.shipping import single_picks
 from hazledger.sources.scratch import materialize
 
 MANIFEST_LINE = ("un_id_number", "hazard_class", "packing_group")
@@ -48,12 +49,13 @@ def manifests(shipping: DataFrame, declarations: DataFrame) -> DataFrame:
 def lithium_orders(shipping: DataFrame, declarations: DataFrame, weight_limit: float = 5) -> DataFrame:
     """The lithium batteries that each warehouse picked for an order, with a `verdict` against a carrier's limit.
 
-    Picks are netted per item first, and an item weighs as much as its heaviest usable declaration says. The verdict
-    is 'over_limit', 'within_limit', or 'unknown' if units without a weight could still tip it.
+    A pick counts once however often the report lists it. Picks are netted per item, and an item weighs as much as
+    its heaviest usable declaration says. The verdict is 'over_limit', 'within_limit', or 'unknown' if units without
+    a weight could still tip it.
     """
     read = {"lithium": says_yes("lithium_battery"), "weight": usable_weight("weight_cells_batts")}
     batteries = item_attributes(declarations.withColumns(read), "item_number", *read).where("lithium")
-    picks = join_skewed(shipping, batteries, "item_number")
+    picks = single_picks(join_skewed(shipping, batteries, "item_number"), "weight")
     lines = summarize(picks, "order_number", "Warehouse", "item_number", "weight", picked="sum(tran_qty)")
     orders = summarize(
         lines.where("picked > 0"),

@@ -8,7 +8,6 @@ from hazledger.analytics import bins, estimates, history, orders, segregation, s
 from hazledger.analytics.dashboard import Dashboard
 from hazledger.plans.refresh import refresh
 from hazledger.reports.shipping import is_pick
-from hazledger.reports.stock import hazmat_bins
 from hazledger.reports.suppliers import catalog_products
 from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
@@ -58,7 +57,9 @@ def idle_hazmat_stock(
 ) -> DataFrame:
     """Hazmat stock that has not been picked for a long time. Option: min_idle_days."""
     reports = Reports.of(spark, data, settings)
-    return stock.idle_stock(reports.stock, reports.sources["tran_log"], reports.settings, **options)
+    return stock.idle_stock(
+        reports.stock, reports.sources["tran_log"], reports.declarations, reports.settings, **options
+    )
 
 
 def days_of_cover(spark: SparkSession, data: str | Reports, settings: Settings = PINNED, **options: int) -> DataFrame:
@@ -78,23 +79,15 @@ def shared_bin_groups(spark: SparkSession, data: str | Reports, settings: Settin
     return bins.shared_bin_groups(Reports.of(spark, data, settings).locations)
 
 
-def _site_rules(rules: dict | None) -> segregation.StorageRules:
-    return segregation.StorageRules(**rules) if rules else segregation.EXAMPLE_RULES
+def storage_segregation_check(spark: SparkSession, data: str | Reports) -> DataFrame:
+    """Bins and warehouses that break the storage rules."""
+    return segregation.check_storage(Reports.of(spark, data).sources)
 
 
-def storage_segregation_check(spark: SparkSession, data: str | Reports, rules: dict | None = None) -> DataFrame:
-    """Bins and warehouses that break the storage rules. Option: rules, with the fields of StorageRules."""
-    reports = Reports.of(spark, data)
-    all_bins = hazmat_bins(reports.sources)
-    return segregation.check_storage(reports.stock, all_bins, reports.declarations, _site_rules(rules))
-
-
-def incompatible_order_contents(
-    spark: SparkSession, data: str | Reports, settings: Settings = PINNED, rules: dict | None = None
-) -> DataFrame:
-    """Orders that combine hazard classes which must be kept apart. Option: rules."""
+def incompatible_order_contents(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:
+    """Orders that combine hazard classes which must be kept apart."""
     reports = Reports.of(spark, data, settings)
-    return segregation.check_orders(reports.shipping, reports.declarations, _site_rules(rules))
+    return segregation.check_orders(reports.shipping, reports.declarations, reports.sources["segregation_rule"])
 
 
 def monthly_warehouse_shipments(spark: SparkSession, data: str | Reports, settings: Settings = PINNED) -> DataFrame:

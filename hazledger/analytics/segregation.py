@@ -1,154 +1,129 @@
-"""Checks of storage and orders against a site's rules on keeping hazard classes apart and within permitted amounts."""
+"""Checks of storage and orders against a site's rules on keeping hazard classes apart and within permitted amounts.
+
+The rules are the tables `segregation_rule` and `storage_limit`. They name a whole class, such as '4', or one of
+its divisions, such as '4.2'. An item counts under every class that any of its declarations gives it, and weighs as
+much as the heaviest says, so a further declaration can add a finding but never remove one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.analytics.bins import BIN
-from hazledger.analytics.stock import item_stock
-from hazledger.functions.hazards import CLASS_FORM, normalized_class, usable_weight
-from hazledger.functions.identifiers import padded_warehouse
+from hazledger.functions.hazards import normalized_class, usable_weight
+from hazledger.functions.identifiers import padded_warehouse, warehouse_text
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import join_group_total, join_skewed
-from hazledger.reports.classification import with_item_attributes
+from hazledger.operators.joins import join_skewed
+from hazledger.reports.classification import likely_hazmat
+from hazledger.reports.shipping import single_picks
+from hazledger.reports.stock import positive_stock
+from hazledger.sources.extracts import Sources
+from hazledger.sources.schemas import STORAGE_COLUMNS
 from hazledger.sources.scratch import materialize
 
+STORAGE_SOURCES = ("inventory_quantity", "hazmat_classification", "stock_product", *STORAGE_COLUMNS)
 FINDING = ("rule", *BIN, "hazard_class", "other_class", "item_count", "units", "hazmat_weight", "weight_limit")
+AMOUNTS = {"item_count": "count(*)", "units": "sum(units)"}
 
 
-@dataclass(frozen=True)
-class StorageRules:
-    """A site's rules. They name a whole class, such as '4', or one of its divisions, such as '4.2'.
+def check_storage(sources: Sources) -> DataFrame:
+    """One row per finding about the hazmat that is physically there.
 
-    `keep_apart` lists the classes that must not share a bin with each class. The limits are on hazardous
-    weight, in the unit of the declarations.
-    """
+    A warehouse holds its positive snapshot units, whoever owns them and whether or not any lookup knows it. A bin
+    holds its distinct lots, but for those whose quantity is zero or less.
 
-    keep_apart: Mapping[str, Sequence[str]]
-    warehouse_limits: Mapping[str, float]
-    bin_limits: Mapping[str, float]
-
-    def __post_init__(self) -> None:
-        named = [*(name for pair in self.pairs for name in pair), *self.warehouse_limits, *self.bin_limits]
-        if unreadable := [name for name in named if not CLASS_FORM.fullmatch(name)]:
-            raise ValueError(f"not hazard classes: {unreadable}")
-        if nested := [(one, other) for one, other in self.pairs if other.startswith(one)]:
-            raise ValueError(f"a class cannot be kept apart from itself or its own division: {nested}")
-
-    @property
-    def pairs(self) -> list[tuple[str, str]]:
-        """Each forbidden pair once, the lesser class first."""
-        return sorted(
-            {(min(one, other), max(one, other)) for one, others in self.keep_apart.items() for other in others}
-        )
-
-
-# A starting point in the manner of common segregation charts. Real rules come from a site's own permit.
-EXAMPLE_RULES = StorageRules(
-    keep_apart={
-        "1": ("2.1", "2.3", "3", "4", "5", "6", "7", "8"),
-        "2.1": ("3", "4.2", "5"),
-        "2.3": ("3", "4.2", "5.2"),
-        "3": ("4.2", "4.3", "5"),
-        "4": ("5", "8"),
-        "5": ("6.1", "8"),
-        "5.1": ("5.2",),
-    },
-    warehouse_limits={
-        "1": 500,
-        "2.1": 3000,
-        "2.3": 200,
-        "3": 10_000,
-        "4": 5000,
-        "5.1": 4000,
-        "5.2": 1000,
-        "6.1": 2000,
-        "8": 10_000,
-    },
-    bin_limits={"1": 100, "2.1": 500, "2.3": 50, "3": 1000, "4": 500, "5": 250, "6.1": 250},
-)
-
-
-def check_storage(
-    stock: DataFrame, bins: DataFrame, declarations: DataFrame, rules: StorageRules = EXAMPLE_RULES
-) -> DataFrame:
-    """One row per finding, among items that are in stock. `bins` has the bins of all warehouses.
-
-    - 'incompatible_in_bin': a bin holds two classes that must be kept apart.
-    - 'bin_over_limit': the items that have no other bin in the warehouse already exceed a bin's limit.
-      Stock is not recorded per bin, so only this certain part is judged.
-    - 'warehouse_over_limit': a warehouse holds more of a class than it may.
+    - 'incompatible_in_bin': different items in a bin have two classes that must be kept apart.
+    - 'bin_over_limit', 'warehouse_over_limit': a place holds more of a class than the strictest limit on it allows.
+      A limit of zero forbids the class, even where its weight is unknown.
     - 'not_checkable': a warehouse's items that lack a readable class or a usable weight.
+    - 'not_placed': a warehouse's items of which no bin has a counted lot, so that bin limits cannot weigh them.
     """
-    cleaned = declarations.select(
-        "sprid", normalized_class("hazard_class").alias("declared"), usable_weight("haz_mat_weight").alias("weight")
+    sources.check(STORAGE_SOURCES)
+    declarations = sources["hazmat_classification"]
+    hazards = _item_hazards(declarations)
+    warehouse = padded_warehouse("wh_id").alias("wh_id")
+
+    stock = likely_hazmat(positive_stock(sources), declarations, "sprid").withColumn("wh_id", warehouse_text("whid"))
+    held = summarize(stock, warehouse, "sprid", units="sum(qtyinwarehouse)")
+    held = materialize(join_skewed(held, hazards, "sprid"), "held-items")
+
+    items = join_skewed(sources["stock_product"].select("item_id", "sprid").distinct(), hazards, "sprid")
+    lots = sources["stored_lot"].dropna(subset=list(BIN)).where("lot_qty > 0 OR lot_qty IS NULL").distinct()
+    binned = summarize(
+        join_skewed(lots, items, "item_id"), warehouse, "location_id", *hazards.columns, units="sum(lot_qty)"
     )
-    items = with_item_attributes(item_stock(stock), cleaned, "SprID", "declared", "weight")
-    items = items.select(padded_warehouse("WHID").alias("wh_id"), "sprid", "units", "declared", "weight")
-    items = materialize(items, "stored-items")
-
-    known_bins = bins.where("location_id IS NOT NULL")
-    placed = join_group_total(known_bins, ["wh_id", "sprid"], F.count("*").alias("bin_count"))
-    in_bins = summarize(
-        _under_each_name(join_skewed(placed, items, ["wh_id", "sprid"])),
-        *BIN,
-        "hazard_class",
-        all_items="count(*)",
-        item_count="count_if(bin_count = 1)",
-        units="sum(units) FILTER (WHERE bin_count = 1)",
-        hazmat_weight="sum(units * weight) FILTER (WHERE bin_count = 1)",
-    )
-    in_bins = materialize(in_bins, "bin-classes")
-    amounts = {"item_count": "count(*)", "units": "sum(units)"}
-    in_warehouses = summarize(
-        _under_each_name(items), "wh_id", "hazard_class", **amounts, hazmat_weight="sum(units * weight)"
+    binned = materialize(binned, "binned-items")
+
+    unplaced = join_skewed(
+        held, binned.where("units > 0").select("wh_id", "sprid").distinct(), ["wh_id", "sprid"], "left_anti"
     )
     findings = {
-        "incompatible_in_bin": _incompatible(in_bins, BIN, rules),
-        "bin_over_limit": _over_limit(in_bins, rules.bin_limits),
-        "warehouse_over_limit": _over_limit(in_warehouses, rules.warehouse_limits),
-        "not_checkable": summarize(items.where("declared IS NULL OR weight IS NULL"), "wh_id", **amounts),
+        "incompatible_in_bin": _incompatible(binned, BIN, sources["segregation_rule"]),
+        "bin_over_limit": _over_limit(binned, BIN, sources["storage_limit"].where("scope = 'bin'")),
+        "warehouse_over_limit": _over_limit(held, ["wh_id"], sources["storage_limit"].where("scope = 'warehouse'")),
+        "not_checkable": summarize(held.where("size(classes) = 0 OR weight IS NULL"), "wh_id", **AMOUNTS),
+        "not_placed": summarize(unplaced, "wh_id", **AMOUNTS),
     }
     labelled = (rows.withColumn("rule", F.lit(rule)) for rule, rows in findings.items())
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), labelled).select(*FINDING)
 
 
-def check_orders(shipping: DataFrame, declarations: DataFrame, rules: StorageRules = EXAMPLE_RULES) -> DataFrame:
-    """Orders for which one warehouse picked classes that must be kept apart, and so need separate parcels."""
-    order = ("order_number", "Warehouse")
-    cleaned = declarations.select("sprid", normalized_class("hazard_class").alias("declared"))
-    lines = summarize(shipping, *order, "item_number", units="sum(tran_qty)").where("units > 0")
-    classed = _under_each_name(with_item_attributes(lines, cleaned, "item_number", "declared"))
-    return _incompatible(summarize(classed, *order, "hazard_class", all_items="count(*)"), order, rules)
-
-
-def _under_each_name(items: DataFrame) -> DataFrame:
-    """Repeat classed items under each name that a rule can know them by: '4.2' is also '4'."""
-    names = "array_distinct(array(declared, substring_index(declared, '.', 1)))"
-    return items.where("declared IS NOT NULL").selectExpr("*", f"explode({names}) AS hazard_class")
-
-
-def _literal_map(values: Mapping[str, float]) -> Column:
-    entries = ", ".join(f"'{name}', double('{float(value)}')" for name, value in values.items())
-    return F.expr(f"CAST(map({entries}) AS map<string, double>)")
+def check_orders(shipping: DataFrame, declarations: DataFrame, rules: DataFrame) -> DataFrame:
+    """Orders for which one warehouse picked different items of classes that must go in separate parcels.
 
+    A row without classes counts the items that have no readable class, where they were picked beside other hazmat.
+    """
+    order = ("order_number", "Warehouse")
+    lines = summarize(single_picks(shipping), *order, F.col("item_number").alias("sprid"), units="sum(tran_qty)")
+    items = materialize(join_skewed(lines.where("units > 0"), _item_hazards(declarations), "sprid"), "order-items")
+    unknown = summarize(items, *order, item_count="count_if(size(classes) = 0)", all_items="count(*)")
+    unknown = unknown.where("item_count > 0 AND all_items > 1").drop("all_items")
+    return _incompatible(items, order, rules).unionByName(unknown, allowMissingColumns=True)
 
-def _over_limit(amounts: DataFrame, limits: Mapping[str, float]) -> DataFrame:
-    limited = amounts.withColumn("weight_limit", F.try_element_at(_literal_map(limits), "hazard_class"))
-    return limited.where("hazmat_weight > weight_limit")
 
+def _item_hazards(declarations: DataFrame) -> DataFrame:
+    """Each hazmat item's `weight` and `classes`, under all the names that a rule can know them by: '4.2' is also '4'.
 
-def _incompatible(classes: DataFrame, place: Sequence[str], rules: StorageRules) -> DataFrame:
-    """Test the classes of each bin or order, of which there are fewer than a hundred, against the rules."""
-    places = summarize(classes, *place, held="map_from_entries(collect_list(struct(hazard_class, all_items)))")
-    pairs = f"CAST(array({', '.join(f'array{pair}' for pair in rules.pairs)}) AS array<array<string>>)"
-    broken = f"filter({pairs}, pair -> map_contains_key(held, pair[0]) AND map_contains_key(held, pair[1]))"
-    found = places.where("size(held) > 1").selectExpr("*", f"explode({broken}) AS pair")
-    return found.selectExpr(
-        *place, "pair[0] AS hazard_class", "pair[1] AS other_class", "held[pair[0]] + held[pair[1]] AS item_count"
+    There are fewer than a hundred readable names, which bounds every list of classes here.
+    """
+    read = {"declared": normalized_class("hazard_class"), "weight": usable_weight("haz_mat_weight")}
+    names = "sort_array(array_union(collect_set(declared), collect_set(substring_index(declared, '.', 1))))"
+    return summarize(declarations.withColumns(read), "sprid", classes=names, weight="max(weight)")
+
+
+def _over_limit(items: DataFrame, place: Sequence[str], limits: DataFrame) -> DataFrame:
+    classed = items.selectExpr("*", "explode(classes) AS hazard_class")
+    loads = summarize(classed, *place, "hazard_class", **AMOUNTS, hazmat_weight="sum(units * weight)")
+    loads = loads.withColumn("weight_limit", F.lit(None).cast("double"))
+    limits = limits.withColumns({"hazard_class": normalized_class("hazard_class"), "wh_id": padded_warehouse("wh_id")})
+    # A null in a limit stands for any value, so each choice of the columns that are given is a join of its own.
+    for given in (some for size in range(len(place) + 1) for some in combinations(place, size)):
+        general = limits.where(" AND ".join(["true", *(f"{name} IS NULL" for name in place if name not in given)]))
+        strictest = summarize(general, *given, "hazard_class", allowed="double(min(max_weight))")
+        loads = join_skewed(loads, strictest, [*given, "hazard_class"], "left")
+        loads = loads.withColumn("weight_limit", F.least("weight_limit", "allowed")).drop("allowed")
+    # Rounding keeps the order of summation from deciding a load that lies exactly on the limit.
+    return loads.where("round(hazmat_weight, 6) > weight_limit OR weight_limit <= 0")
+
+
+def _incompatible(items: DataFrame, place: Sequence[str], rules: DataFrame) -> DataFrame:
+    """The forbidden pairs of classes in each bin or order. `item_count` counts an item once for each of the two."""
+    one, other = normalized_class("class_a"), normalized_class("class_b")
+    pairs = rules.where(one.isNotNull() & other.isNotNull())
+    pairs = pairs.select(F.least(one, other).alias("hazard_class"), F.greatest(one, other).alias("other_class"))
+
+    classed = items.selectExpr("*", "explode(classes) AS name")
+    classes = summarize(classed, *place, "name", items="struct(count(*) AS n, min(sprid) AS least)")
+    places = summarize(classes, *place, held="map_from_entries(collect_list(struct(name, items)))")
+    ruled = join_skewed(
+        places.selectExpr("*", "explode(held) AS (hazard_class, one)"), pairs.distinct(), "hazard_class"
+    )
+    met = ruled.withColumn("other", F.try_element_at("held", "other_class")).where("other IS NOT NULL")
+    return met.where("one.n > 1 OR other.n > 1 OR one.least != other.least").selectExpr(
+        *place, "hazard_class", "other_class", "one.n + if(hazard_class = other_class, 0, other.n) AS item_count"
     )

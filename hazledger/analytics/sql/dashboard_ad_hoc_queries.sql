@@ -1,7 +1,11 @@
 -- The figures of the dashboard's standard tiles, without filters.
 -- uses: quantity_on_hand, inventory_by_location, shipping_details, supplier_details
--- uses: order_hazmat_totals, item_attributes
-WITH hazards AS (SELECT * FROM item_attributes SEMI JOIN quantity_on_hand USING (sprid)),
+-- uses: order_hazmat_totals
+WITH hazards AS (
+    SELECT SprID, string_agg(DISTINCT Hazard_Classm, ' / ' ORDER BY Hazard_Classm) AS hazard_class,
+           bool_or(Hazard_Classm = '3') AS flammable, bool_or(Packing_Groupm = 'I') AS high_danger
+    FROM inventory_by_location GROUP BY SprID
+),
 stock AS (
     SELECT *, if(length(WHID) = 1, '0' || WHID, WHID) AS site FROM quantity_on_hand JOIN hazards USING (SprID)
 ),
@@ -18,8 +22,9 @@ tiles(tile, cell, measures, figures) AS (
            [sum("Value"), sum(QtyInWarehouse)::BIGINT]
     FROM stock GROUP BY hazard_class
     UNION ALL
-    SELECT 'flammable_liquids', 'hazard_class=3, warehouse=' || site, ['units'], [sum(QtyInWarehouse)::BIGINT]
-    FROM stock WHERE hazard_class = '3' GROUP BY site
+    SELECT 'flammable_liquids', 'hazard_class=' || hazard_class || ', warehouse=' || site, ['units'],
+           [sum(QtyInWarehouse)::BIGINT]
+    FROM stock WHERE flammable GROUP BY hazard_class, site
     UNION ALL
     (SELECT 'largest_owners', 'supplier=' || coalesce(SprOwnerSuID::VARCHAR, '(unknown)'),
             ['stock_value'], [sum("Value")]
@@ -35,8 +40,9 @@ tiles(tile, cell, measures, figures) AS (
     UNION ALL
     SELECT 'high_danger_picks',
            'month=' || tran_date || ', warehouse=' || coalesce(string_split(Warehouse, ' - ')[1], '(unknown)') AS cell,
-           ['units'], [sum(tran_qty)::BIGINT]
-    FROM shipping_details JOIN hazards ON sprid = item_number WHERE packing_group = 'I' GROUP BY cell
+           ['units', 'units_of_unknown_hazard'],
+           [sum(if(high_danger, tran_qty, NULL))::BIGINT, sum(if(high_danger IS NULL, tran_qty, NULL))::BIGINT]
+    FROM shipping_details LEFT JOIN hazards ON sprid = item_number WHERE high_danger IS NOT FALSE GROUP BY cell
     UNION ALL
     (SELECT 'largest_orders', 'order_number=' || Ordernumber, ['largest_order_units'], [Total_hazmat]
      FROM order_hazmat_totals ORDER BY Total_hazmat DESC NULLS LAST, Ordernumber LIMIT 10)

@@ -1,5 +1,5 @@
 -- The lithium batteries that each warehouse picked for an order, against a weight limit of 5.
--- uses: shipping_details
+-- uses: single_picks
 WITH batteries AS (
     SELECT sprid, max(weight_cells_batts) FILTER (isfinite(weight_cells_batts) AND weight_cells_batts > 0) AS weight
     FROM hazmat_classification
@@ -8,7 +8,7 @@ WITH batteries AS (
 ),
 lines AS (
     SELECT order_number, Warehouse, item_number, weight, sum(tran_qty)::BIGINT AS picked
-    FROM shipping_details JOIN batteries ON sprid = item_number
+    FROM single_picks JOIN batteries ON sprid = item_number
     GROUP BY ALL
 ),
 orders AS (

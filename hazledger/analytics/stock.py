@@ -13,7 +13,7 @@ from hazledger.functions.identifiers import padded_warehouse
 from hazledger.operators.grouping import subtotals, summarize
 from hazledger.operators.joins import join_skewed
 from hazledger.operators.ranking import running_totals, top_k
-from hazledger.reports.classification import item_attributes, with_item_attributes
+from hazledger.reports.classification import item_attributes, with_item_attributes, without_ordinary_goods
 from hazledger.reports.shipping import is_pick
 from hazledger.settings import Settings
 
@@ -126,9 +126,12 @@ def holds_and_adjustments(stock: DataFrame) -> DataFrame:
     )
 
 
-def idle_stock(stock: DataFrame, log: DataFrame, settings: Settings, min_idle_days: int = 180) -> DataFrame:
+def idle_stock(
+    stock: DataFrame, log: DataFrame, declarations: DataFrame, settings: Settings, min_idle_days: int = 180
+) -> DataFrame:
     """Stock that its warehouse has never picked, or not within `min_idle_days` of the run date."""
     picks = log.where(is_pick(settings) & (F.col("start_tran_date") <= instant(settings.run_date)))
+    picks = without_ordinary_goods(picks, declarations, "item_number")
     latest = summarize(picks, F.col("item_number").alias("SprID"), "wh_id", last_pick="max(start_tran_date)")
     held = item_stock(stock).withColumn("wh_id", padded_warehouse("WHID")).join(latest, ["SprID", "wh_id"], "left")
     idle_days = F.datediff(F.lit(settings.run_date), F.to_date("last_pick"))

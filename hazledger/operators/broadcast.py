@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazledger.operators.grouping import summarize
+from hazledger.operators.joins import join_skewed
 
 # The largest Bloom filter, in 64-bit words, however high the session's threshold is.
 MAX_FILTER_WORDS = 2**22
@@ -44,6 +45,21 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows if words < 1 or all_broadcast(wanted) else bloom_filter(rows, wanted, words)
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows that agree with a `wanted` one in all its columns, found without shuffling them."""
+    tag = f"xxhash64({', '.join(wanted.columns)}) AS _wanted"
+    tagged, tags = rows.selectExpr("*", tag), wanted.selectExpr(tag)
+    return (
+        tagged.join(tags, "_wanted", "left_semi") if all_broadcast(tags) else prefilter(tagged, tags)
+    ).drop("_wanted")
+
+
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that agree with a `wanted` one in all its columns. Few of the others are ever shuffled."""
+    candidates = rows if all_broadcast(wanted) else narrowed(rows, wanted)
+    return join_skewed(candidates, wanted.distinct(), wanted.columns, "left_semi")
+
+
 def bloom_filter(rows: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     """The rows that pass a Bloom filter of the `wanted` keys. At most `words` rows are broadcast, whatever the keys.
 

@@ -18,15 +18,13 @@ from hazledger.reports.classification import (
     only_hazmat,
     tag_hazmat,
     with_item_attributes,
+    without_ordinary_goods,
 )
-from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, is_live_order, is_pick, warehouse_labels
+from hazledger.reports.shipping import PICK, SHIPPING_SOURCES, in_window, is_live_order, is_pick, warehouse_labels
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
 from hazledger.sources.schemas import MOVEMENT
 
-# Shipping rows that agree in these columns are listings of one pick.
-PICK = ("tran_log_id", "start_tran_date", "item_number", "tran_qty", "order_number")
-
 
 def late_arrivals(log: DataFrame, settings: Settings) -> DataFrame:
     """Per warehouse and month, the picks that arrived after their own day, or more than once."""
@@ -146,7 +144,8 @@ def summary_overstatement(shipping: DataFrame, attributes: DataFrame) -> DataFra
 def undocumented_shipments(shipping: DataFrame, declarations: DataFrame) -> DataFrame:
     """Shipped items that are declared dangerous, but for which no declaration gives what a carrier's papers need.
 
-    Spellings that can be repaired count as given. Orders and units say which suppliers to ask first.
+    Spellings that can be repaired count as given. Orders and units, with each pick counted once, say which
+    suppliers to ask first.
     """
     given = {
         "dangerous": says_yes("haz_goods"),
@@ -162,7 +161,7 @@ def undocumented_shipments(shipping: DataFrame, declarations: DataFrame) -> Data
         "NOT has_weight AS no_weight",
     )
     return summarize(
-        join_skewed(shipping.where("tran_qty > 0"), gaps, "item_number"),
+        join_skewed(shipping.where("tran_qty > 0").select(*PICK), gaps, "item_number").distinct(),
         *gaps.columns,
         order_count="count(DISTINCT order_number)",
         units="sum(tran_qty)",
@@ -181,7 +180,7 @@ def unrecorded_bins(
     recent = between_midnights("start_tran_date", settings.run_date - timedelta(days), settings.run_date)
     picks = log.where(is_pick(settings) & recent).dropna(subset=["wh_id", "location_id"]).select(*MOVEMENT)
     used = summarize(
-        picks.distinct(),
+        without_ordinary_goods(picks, declarations, "item_number").distinct(),
         "wh_id",
         "location_id",
         F.col("item_number").alias("sprid"),

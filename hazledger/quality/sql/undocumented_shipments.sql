@@ -1,5 +1,5 @@
 -- Shipped items that are declared dangerous but lack a readable UN number, hazard class or weight.
--- uses: shipping_details
+-- uses: single_picks
 WITH gaps AS (
     SELECT sprid,
            count(*) FILTER (regexp_full_match(translate(un_id_number, ' -', ''), '([Uu][Nn])?[0-9]{4}')) = 0
@@ -13,6 +13,6 @@ WITH gaps AS (
 )
 SELECT item_number, no_un_number, no_hazard_class, no_weight, count(DISTINCT order_number) AS order_count,
        sum(tran_qty)::BIGINT AS units, max(start_tran_date) AS last_pick
-FROM shipping_details JOIN gaps ON sprid = item_number
+FROM (SELECT DISTINCT * EXCLUDE (Warehouse) FROM single_picks) JOIN gaps ON sprid = item_number
 WHERE tran_qty > 0 AND (no_un_number OR no_hazard_class OR no_weight)
 GROUP BY ALL

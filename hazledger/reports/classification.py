@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.operators.broadcast import prefilter
+from hazledger.operators.broadcast import narrowed, prefilter
 from hazledger.operators.joins import join_skewed
 
 # The name under which the dashboard knows each declared attribute.
@@ -52,6 +52,11 @@ def likely_hazmat(rows: DataFrame, declarations: DataFrame, item: str) -> DataFr
     return prefilter(rows, hazmat_items(declarations, item))
 
 
+def without_ordinary_goods(rows: DataFrame, declarations: DataFrame, item: str) -> DataFrame:
+    """Drop ordinary goods ahead of a shuffle: all where the hazmat items can be broadcast, else most."""
+    return narrowed(rows, hazmat_items(declarations, item))
+
+
 def only_hazmat(rows: DataFrame, declarations: DataFrame, item: str) -> DataFrame:
     """The rows whose column `item` is a hazmat item."""
     return join_skewed(rows, hazmat_items(declarations, item), item, "left_semi")

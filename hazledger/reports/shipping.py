@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.functions.dates import between_midnights, instant, month_label, month_start
 from hazledger.functions.identifiers import warehouse_label, whole_number
-from hazledger.operators.broadcast import distinct_if_shuffled
+from hazledger.operators.broadcast import all_broadcast
+from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_group_total, join_skewed
 from hazledger.reports.classification import hazmat_items, likely_hazmat, only_hazmat, tag_hazmat
 from hazledger.reports.stock import stocked_product_attributes
@@ -16,6 +19,8 @@ from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
 
 SHIPPING_SOURCES = ("tran_log", "hazmat_classification", "bin_location", "wms_order", "code_list")
+# Shipping rows that agree in these columns are listings of one pick.
+PICK = ("tran_log_id", "start_tran_date", "item_number", "tran_qty", "order_number")
 
 
 def is_pick(settings: Settings) -> Column:
@@ -56,33 +61,44 @@ def with_bin_indicator(picks: DataFrame, sources: Sources) -> DataFrame:
     return join_skewed(picks, sources["bin_location"].distinct(), ["wh_id", "location_id"])
 
 
-def _ready_to_join(picks: DataFrame, sources: Sources) -> DataFrame:
-    """The reported columns of some picks, already without redeliveries if they are about to be shuffled."""
-    lookups = hazmat_items(sources["hazmat_classification"]), sources["bin_location"], sources["code_list"]
-    return distinct_if_shuffled(picks.drop("tran_type", "loaded_at"), *lookups)
+def _placed(
+    picks: DataFrame, sources: Sources, classify: Callable[[DataFrame, DataFrame, str], DataFrame]
+) -> DataFrame:
+    """The distinct picks that `classify` lets through, with an indicator and a warehouse label for their bin."""
+    declarations = sources["hazmat_classification"]
+    picks = picks.withColumnRenamed("control_number", "order_number").select(*PICK, "wh_id", "location_id")
+
+    def place(rows: DataFrame) -> DataFrame:
+        in_bins = with_bin_indicator(classify(rows, declarations, "item_number"), sources)
+        return join_skewed(in_bins, warehouse_labels(sources), "wh_id").drop("wh_id", "location_id")
+
+    if all_broadcast(hazmat_items(declarations), sources["bin_location"], sources["code_list"]):
+        return place(picks).distinct()
+    # Copies must collapse before they are shuffled, as they compress too well to be seen as skew. After that only
+    # the rare pick that is logged for several bins can give a row twice, so no other is made distinct again.
+    logged = summarize(picks, *PICK, bins="collect_set(struct(wh_id, location_id))")
+    once, several = (logged.where(f"size(bins) {size}").select(*PICK, F.inline("bins")) for size in ("= 1", "> 1"))
+    return place(once).union(place(several).distinct())
 
 
 def _describe(picks: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
-    """The distinct report rows of some picks.
+    """The report rows of some distinct, placed picks.
 
-    Picks and orders are each made distinct before they meet, so their pairs are distinct too. Date labels
-    come last, to keep them out of the shuffles.
+    Orders are made distinct before they meet the picks, so the pairs are distinct too. Date labels come last, to
+    keep them out of the shuffles.
     """
-    placed = join_skewed(with_bin_indicator(picks, sources), warehouse_labels(sources), "wh_id")
-    distinct = placed.drop("wh_id", "location_id").withColumnRenamed("control_number", "order_number").distinct()
     labels = {
         "start_date": F.to_date("start_tran_date"),
         "month_name": month_label("start_tran_date"),
         "tran_date": month_start("start_tran_date"),
     }
-    return join_skewed(distinct, live_orders(sources, settings), "order_number").withColumns(labels)
+    return join_skewed(picks, live_orders(sources, settings), "order_number").withColumns(labels)
 
 
 def pick_transactions(sources: Sources, settings: Settings) -> DataFrame:
     """The distinct picks for customer orders in the window; `hazmat_sprid` is null for ordinary goods."""
     sources.check(SHIPPING_SOURCES)
-    picks = _ready_to_join(picks_in_window(sources, settings), sources)
-    picks = tag_hazmat(picks, sources["hazmat_classification"], "item_number")
+    picks = _placed(picks_in_window(sources, settings), sources, tag_hazmat)
     return _describe(picks, sources, settings).selectExpr(*SHIPPING_DETAILS.columns)
 
 
@@ -93,21 +109,25 @@ def shipping_details(sources: Sources, settings: Settings) -> DataFrame:
     warehouse is described in two ways appears twice.
     """
     sources.check(SHIPPING_SOURCES)
-    declarations = sources["hazmat_classification"]
-    candidates = likely_hazmat(picks_in_window(sources, settings), declarations, "item_number")
-    picks = only_hazmat(_ready_to_join(candidates, sources), declarations, "item_number")
+    candidates = likely_hazmat(picks_in_window(sources, settings), sources["hazmat_classification"], "item_number")
+    picks = _placed(candidates, sources, only_hazmat)
     described = _describe(picks, sources, settings).selectExpr("*", "item_number AS hazmat_sprid")
     return described.selectExpr(*SHIPPING_DETAILS.columns)
 
 
+def single_picks(shipping: DataFrame, *also: str) -> DataFrame:
+    """Each pick once per warehouse label, for sums of goods. The report repeats it per indicator and order version."""
+    return shipping.select(*PICK, "Warehouse", *also).distinct()
+
+
 def order_hazmat_totals(shipping: DataFrame) -> DataFrame:
     """The hazmat units picked for each order."""
     return order_activity(shipping).select("Ordernumber", "Total_hazmat")
 
 
-def order_activity(shipping: DataFrame) -> DataFrame:
-    """Each order's hazmat units, number of report rows and latest pick, from a table or a stream."""
-    return shipping.groupBy(F.col("order_number").alias("Ordernumber")).agg(
+def order_activity(shipping: DataFrame, *also_by: str) -> DataFrame:
+    """Each order's hazmat units, number of report rows and latest pick, optionally split by further columns."""
+    return shipping.groupBy(F.col("order_number").alias("Ordernumber"), *also_by).agg(
         F.sum("tran_qty").alias("Total_hazmat"),
         F.count("*").alias("pick_rows"),
         F.max("start_tran_date").alias("last_pick"),

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazledger.session import SparkThreads
-from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError, conform
+from hazledger.sources.schemas import DECLARED_COLUMNS, SOURCE_COLUMNS, SchemaError, conform, no_rows
 
 Opener = Callable[[str], DataFrame]
 
@@ -19,34 +19,60 @@ def extract_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def read_arrived(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """What has arrived of a source in the folder at `path` or below it, which may be nothing yet."""
+    try:
+        return conform(spark.read.parquet(path, recursiveFileLookup=True), SOURCE_COLUMNS[name], name)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise SchemaError(f"source table {name} cannot be read: {error.getMessage()}") from error
+        return no_rows(spark, SOURCE_COLUMNS[name])
+
+
 class Sources:
     """The source tables by name, such as `sources["tran_log"]`. A job opens only those that it reads."""
 
-    def __init__(self, spark: SparkSession, open_table: Opener, reopen_table: Opener | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Opener,
+        reopen_table: Opener | None = None,
+        paths: Mapping[str, str] | None = None,
+    ):
         self._spark = spark
         self._open_table = open_table
         self._reopen_table = reopen_table or open_table
+        self._paths = paths or {}
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Extracts stored as `<folder>/<name>.parquet`."""
-        return cls(spark, lambda name: spark.read.parquet(extract_path(folder, name)))
+        paths = {name: extract_path(folder, name) for name in DECLARED_COLUMNS}
+        return cls(spark, lambda name: spark.read.parquet(paths[name]), paths=paths)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str | None = None) -> Sources:
-        """Tables or views of the session's catalog, in any format, optionally under a namespace."""
+    def from_catalog(
+        cls, spark: SparkSession, namespace: str | None = None, names: Mapping[str, str] | None = None
+    ) -> Sources:
+        """Tables or views of the session's catalog, in any format.
+
+        `names` gives sources their qualified names. The others go by their own names, optionally in a namespace.
+        """
+        if unknown := sorted((names or {}).keys() - DECLARED_COLUMNS.keys()):
+            raise SchemaError(f"there are no sources called {unknown}")
         prefix = f"{namespace}." if namespace else ""
+        qualified = {name: prefix + name for name in DECLARED_COLUMNS} | dict(names or {})
 
-        def reopen(name: str) -> DataFrame:
-            spark.catalog.refreshTable(prefix + name)
-            return spark.table(prefix + name)
+        def open_afresh(name: str) -> DataFrame:
+            spark.catalog.refreshTable(qualified[name])
+            return spark.table(qualified[name])
 
-        return cls(spark, lambda name: spark.table(prefix + name), reopen)
+        return cls(spark, open_afresh)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            columns = SOURCE_COLUMNS[name]
+            columns = DECLARED_COLUMNS[name]
             try:
                 rows = self._open_table(name)
             except AnalysisException as error:
@@ -54,17 +80,30 @@ class Sources:
             self._opened[name] = conform(rows, columns, name)
         return self._opened[name]
 
+    def path(self, name: str) -> str | None:
+        """Where the table's files lie, if it is nothing but the whole content of those files."""
+        return self._paths.get(name)
+
     def replacing(self, **tables: DataFrame) -> Sources:
         """The same sources with some tables swapped, such as the log for its newly arrived rows."""
 
         def or_else(opener: Opener) -> Opener:
             return lambda name: tables[name] if name in tables else opener(name)
 
-        return Sources(self._spark, or_else(self.__getitem__), or_else(self._reopen_table))
+        paths = {name: path for name, path in self._paths.items() if name not in tables}
+        return Sources(self._spark, or_else(self.__getitem__), or_else(self._reopen_table), paths)
+
+    def relocating(self, **paths: str) -> Sources:
+        """The same sources with some tables read from Parquet files or folders elsewhere."""
+
+        def or_else(opener: Opener) -> Opener:
+            return lambda name: self._spark.read.parquet(paths[name]) if name in paths else opener(name)
+
+        return Sources(self._spark, or_else(self.__getitem__), or_else(self._reopen_table), {**self._paths, **paths})
 
     def reopened(self) -> Sources:
         """The same sources as they are now. An opened table keeps to the files that it had at that time."""
-        return Sources(self._spark, self._reopen_table)
+        return Sources(self._spark, self._reopen_table, paths=self._paths)
 
     def check(self, names: Iterable[str] = SOURCE_COLUMNS) -> None:
         """Open and check the tables now, all at once, and report all their faults in one error."""

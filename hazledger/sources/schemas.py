@@ -1,4 +1,4 @@
-"""The declared columns of the twelve source extracts, and the check against a declaration.
+"""The declared columns of the twelve source extracts and the storage tables, and the check against a declaration.
 
 The source systems enforce nothing: any value may be null, and any key or row may repeat or match nothing.
 """
@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Columns = Mapping[str, str]
 
@@ -91,6 +91,26 @@ SOURCE_COLUMNS: Mapping[str, Columns] = {
     "code_list": {"list_name": "string", "code_id": "bigint", "code_text": "string", "code_label": "string"},
 }
 
+# Only the checks on storage and on the contents of orders read these.
+STORAGE_COLUMNS: Mapping[str, Columns] = {
+    "stored_lot": {
+        "lot_id": "bigint",
+        "item_id": "bigint",
+        "wh_id": "string",
+        "location_id": "string",
+        "lot_qty": "bigint",
+    },
+    "segregation_rule": {"class_a": "string", "class_b": "string"},
+    "storage_limit": {
+        "scope": "string",
+        "wh_id": "string",
+        "location_id": "string",
+        "hazard_class": "string",
+        "max_weight": "decimal(12,2)",
+    },
+}
+DECLARED_COLUMNS: Mapping[str, Columns] = {**SOURCE_COLUMNS, **STORAGE_COLUMNS}
+
 # Log rows that agree in these columns are deliveries of the same movement.
 MOVEMENT: Columns = {name: kind for name, kind in SOURCE_COLUMNS["tran_log"].items() if name != "loaded_at"}
 
@@ -104,6 +124,11 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty table with these columns."""
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items()))
+
+
 def conform(rows: DataFrame, columns: Columns, table: str) -> DataFrame:
     """Return the declared columns of `rows` in order, or name every one that is missing or mistyped.
 

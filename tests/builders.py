@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazledger import Reports, Settings, Sources, Store
 from hazledger.settings import PINNED
-from hazledger.sources.schemas import SOURCE_COLUMNS, Columns, ddl
+from hazledger.sources.schemas import DECLARED_COLUMNS, Columns, ddl
 from hazledger.sources.store import Partition, Table
 
 ARROW_TYPES = {
@@ -64,6 +64,9 @@ TYPICAL_ROW = {
     "supplier_part": {"prsku": "P1", "supplierid": 7, "isactive": True},
     "catalog_supplier": {"suid": 7, "suname": "Seven", "sprownerid": 70},
     "code_list": {},
+    "stored_lot": {"lot_id": 1, "item_id": 101, "wh_id": "10", "location_id": "A", "lot_qty": 10},
+    "segregation_rule": {"class_a": "3", "class_b": "5.1"},
+    "storage_limit": {"scope": "warehouse", "hazard_class": "3", "max_weight": Decimal(1000)},
 }
 
 CODES = [
@@ -90,22 +93,27 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], **columns: str) -> Data
     return _spark_table(spark, columns, (dict(zip(columns, row)) for row in rows))
 
 
+def each(columns: str, *rows: object) -> list[dict]:
+    """Rows for `typical_tables`, from tuples or single values for the first of the space-separated `columns`."""
+    return [dict(zip(columns.split(), row if isinstance(row, tuple) else [row])) for row in rows]
+
+
 def typical_tables(**changes: Sequence[dict]) -> Tables:
     """The typical row in each table. A keyword gives a table's rows instead, as differences from that row."""
-    rows = {name: [{}] for name in SOURCE_COLUMNS} | {"code_list": CODES} | changes
+    rows = {name: [{}] for name in DECLARED_COLUMNS} | {"code_list": CODES} | changes
     return {name: [TYPICAL_ROW[name] | row for row in rows[name]] for name in rows}
 
 
 def reports_of(spark: SparkSession, settings: Settings = PINNED, **changes: Sequence[dict]) -> Reports:
     """The reports over `typical_tables`."""
     tables = typical_tables(**changes)
-    return Reports(Sources(spark, lambda name: _spark_table(spark, SOURCE_COLUMNS[name], tables[name])), settings)
+    return Reports(Sources(spark, lambda name: _spark_table(spark, DECLARED_COLUMNS[name], tables[name])), settings)
 
 
 def write_extracts(folder: Path, tables: Tables) -> str:
-    """Write all twelve extracts, empty where `tables` has no rows for them."""
+    """Write all source tables, empty where `tables` has no rows for them."""
     folder.mkdir(exist_ok=True)
-    for name, columns in SOURCE_COLUMNS.items():
+    for name, columns in DECLARED_COLUMNS.items():
         pq.write_table(arrow_table(columns, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

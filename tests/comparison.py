@@ -10,13 +10,13 @@ import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
-from hazledger.sources.schemas import SOURCE_COLUMNS
+from hazledger.sources.schemas import DECLARED_COLUMNS
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each extract."""
     connection = duckdb.connect()
-    for name in SOURCE_COLUMNS:
+    for name in DECLARED_COLUMNS:
         path = Path(data_dir, f"{name}.parquet")
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection

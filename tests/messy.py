@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 from decimal import Decimal
 
-from hazledger.sources.schemas import SOURCE_COLUMNS
+from hazledger.sources.schemas import DECLARED_COLUMNS, SOURCE_COLUMNS
 from tests.builders import Tables
 
 ITEMS = [1] * 6 + list(range(-1, 40))
@@ -41,7 +41,7 @@ TIMES = [edge + offset for edge in EDGES for offset in OFFSETS]
 
 
 def messy_tables(seed: int) -> Tables:
-    """All twelve extracts. About one value in sixteen is null, and one row in eight comes twice."""
+    """All source tables. About one value in sixteen is null, and one row in eight comes twice."""
     chance = random.Random(seed)
     tables: dict[str, list[dict]] = {}
 
@@ -49,7 +49,7 @@ def messy_tables(seed: int) -> Tables:
         def value(column: str) -> object:
             return None if chance.random() < 0.06 else chance.choice(pools[column])
 
-        rows = [{column: value(column) for column in SOURCE_COLUMNS[name]} for _ in range(count)]
+        rows = [{column: value(column) for column in DECLARED_COLUMNS[name]} for _ in range(count)]
         tables[name] = rows + chance.sample(rows, count // 8)
 
     def codes(list_name: str, keys: Sequence, labels: Sequence = LABELS) -> None:
@@ -148,4 +148,17 @@ def messy_tables(seed: int) -> Tables:
     codes("product_status", [2, 3], ["live product", "Discontinued", None])
     for list_name in ("country", "discontinued_reason", "scan_sell_reason"):
         codes(list_name, range(3))
+    table(
+        "stored_lot", 400, lot_id=range(300), item_id=range(45), wh_id=WAREHOUSES, location_id=BINS[:8], lot_qty=UNITS
+    )
+    table("segregation_rule", 60, class_a=[*CLASSES[:9], "5", ""], class_b=[*CLASSES[:9], "4"])
+    table(
+        "storage_limit",
+        80,
+        scope=["bin", "warehouse"],
+        wh_id=[*WAREHOUSES, None, None],
+        location_id=[*BINS[:4], None, None],
+        hazard_class=["3", "2.1", "5", "8", "9"],
+        max_weight=[Decimal(weight) for weight in ("0", "4.5", "80", "3000")],
+    )
     return tables

@@ -31,6 +31,19 @@ def test_lithium_verdict_nets_picks_and_admits_missing_weights(spark):
     )
 
 
+def test_pick_that_the_report_lists_four_times_weighs_once(spark):
+    reports = reports_of(
+        spark,
+        hazmat_classification=[{"lithium_battery": "Yes", "weight_cells_batts": 1.0}],
+        bin_location=[{}, {"item_hu_indicator": "H"}],
+        wms_order=[{}, {"order_id": 901}],
+    )
+    assert reports.shipping.count() == 4
+    weighed = analytics.lithium_battery_orders(spark, reports).select("units", "battery_weight", "verdict")
+    assert_rows(weighed, [(3, 3.0, "within_limit")])
+    assert_rows(quality.undocumented_shipments(spark, reports).select("units"), [(3,)])
+
+
 def test_item_is_documented_if_its_declarations_together_are_readable(spark):
     reports = reports_of(
         spark,

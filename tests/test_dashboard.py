@@ -39,6 +39,23 @@ def test_filters_take_values_unknowns_and_ranges(dashboard):
     assert_rows(dashboard.ask(units.where(day=Between(date(2023, 1, 1), date(2023, 11, 15)))), [(3,)])
 
 
+def test_any_published_hazard_passes_a_filter_and_unknown_hazards_stand_beside_the_figure(spark, store):
+    """Item 1 is published as groups I and III, item 2 as II and item 3 as none. Item 4 has sold out."""
+    declared = [(1, 20, "I"), (1, 21, "III"), (2, 20, "II"), (3, 20, None), (4, 20, "I")]
+    reports = reports_of(
+        spark,
+        hazmat_classification=[{"sprid": item, "clid": clid, "packing_group": group} for item, clid, group in declared],
+        inventory_quantity=[{"sprid": item} for item in (1, 2, 3)],
+        stock_product=[{"sprid": item} for item in (1, 2, 3, 4)],
+        tran_log=[{"item_number": item, "tran_qty": 10 ** (item - 1)} for item in (1, 2, 3, 4)],
+    )
+    refresh(reports, store)
+    assert_rows(Dashboard(store).ask(TILES["high_danger_picks"]), [(date(2023, 11, 1), "10", 1, 1100)])
+    by_group = Tile("picks", ("packing_group",), ("units",))
+    assert_rows(Dashboard(store).ask(by_group), [("I / III", 1), ("II", 10), (None, 1100)])
+    assert_rows(Dashboard(store).ask(by_group.drill("item", packing_group="I / III")), [("I / III", 1, 1)])
+
+
 def test_drilling_opens_one_cell(dashboard):
     assert_rows(
         dashboard.ask(TILES["bins_by_warehouse"].drill("bin", warehouse="10")), [("10", "A", 1), ("10", "B", 1)]

@@ -1,117 +1,119 @@
-import math
-import re
-from collections import Counter, defaultdict
+"""Hand-worked cases for the checks on what lies together in a bin or an order, and on how much of it."""
 
-import pytest
+from decimal import Decimal
 
-from hazledger import Reports
-from hazledger.analytics.segregation import EXAMPLE_RULES, StorageRules, check_orders, check_storage
-from hazledger.reports.stock import hazmat_bins
-from hazledger.settings import PINNED
+from hazledger.analytics import queries
 from tests.builders import reports_of
 from tests.comparison import assert_rows
 
-RULES = StorageRules(keep_apart={"5": ["3"]}, warehouse_limits={"3": 100}, bin_limits={"3": 50})
 
+def site(spark, *items, **tables):
+    """Warehouse 2, whose items are given as their declared classes, unit weight, and units by bin."""
+    numbered = list(enumerate(items))
+    stocked = {
+        "hazmat_classification": [
+            {
+                "sprid": n,
+                "hazard_class": name,
+                "haz_mat_weight": weight,
+            } for n, (names, weight, _) in numbered for name in names
+        ],
+        "inventory_quantity": [
+            {"sprid": n, "whid": 2, "qtyinwarehouse": sum(item[2].values())} for n, item in numbered
+        ],
+        "stock_product": [{"sprid": n, "item_id": n} for n, _ in numbered],
+        "stored_lot": [
+            {"item_id": n, "wh_id": "02", "location_id": name, "lot_qty": units}
+            for n, item in numbered
+            for name, units in item[2].items()
+        ],
+    }
+    return queries.storage_segregation_check(spark, reports_of(spark, **stocked | tables))
 
-def findings(reports, rules):
-    return check_storage(reports.stock, hazmat_bins(reports.sources), reports.declarations, rules)
 
+def limit(scope, weight, wh_id=None, location_id=None, hazard_class="3"):
+    place = {"scope": scope, "wh_id": wh_id, "location_id": location_id}
+    return place | {"hazard_class": hazard_class, "max_weight": weight if weight is None else Decimal(weight)}
 
-def site(spark, *items, rules=RULES):
-    """Findings in warehouse 2, whose items are given as class, unit weight, units and bins."""
-    numbered = list(enumerate(items))
+
+def rules(*pairs):
+    return [{"class_a": one, "class_b": other} for one, other in pairs]
+
+
+def test_rule_for_a_class_covers_its_divisions_and_loose_spellings_but_not_empty_lots(spark):
+    items = (
+        ["Class 3"],
+        1.0,
+        {"A": 1, "B": 1},
+    ), (["5.1"], 1.0, {"A": 1, "C": 1}), (["5.2"], 1.0, {"B": 0}), (["8"], 1.0, {"A": 1})
+    found = site(spark, *items, segregation_rule=rules(("5 ", "3"), ("3", "5"), ("8", None)))
+    assert_rows(found, [("incompatible_in_bin", "02", "A", "3", "5", 2, None, None, None)])
+
+
+def test_every_declared_class_counts_but_only_between_different_items(spark):
+    items = (
+        ["3", "9"],
+        1.0,
+        {"A": 1, "C": 1},
+    ), (["5.1"], 1.0, {"A": 1}), (["3", "5.1"], 1.0, {"B": 1}), (["9"], 1.0, {"C": 1})
+    found = site(spark, *items, segregation_rule=rules(("3", "5.1"), ("9", "9")))
+    assert_rows(
+        found.select("location_id", "hazard_class", "other_class", "item_count"),
+        [("A", "3", "5.1", 2), ("C", "9", "9", 2)],
+    )
+
+
+def test_strictest_covering_limit_holds_and_a_load_on_it_passes(spark):
+    limits = [
+        *(limit("bin", 50), limit("bin", 900, "02", "A"), limit("bin", 9, None, "C"), limit("bin", 1, "10")),
+        *(limit("warehouse", 500), limit("warehouse", 100, "02"), limit(None, 1), limit("bin", None)),
+    ]
+    found = site(spark, (["3"], 2.0, {"A": 30, "B": 20}), (["3"], 1.0, {"B": 10, "C": 10}), storage_limit=limits)
+    expected = [
+        ("bin_over_limit", "02", "A", "3", None, 1, 30, 60.0, 50.0),
+        ("bin_over_limit", "02", "C", "3", None, 1, 10, 10.0, 9.0),
+        ("warehouse_over_limit", "02", None, "3", None, 2, 70, 120.0, 100.0),
+    ]
+    assert_rows(found, expected)
+
+
+def test_repeated_prices_owners_products_and_lots_add_no_weight_and_an_unlisted_warehouse_is_checked(spark):
+    twice = dict.fromkeys(("supplier_stock_product", "catalog_supplier", "stock_product", "stored_lot"), [{}, {}])
     reports = reports_of(
         spark,
-        hazmat_classification=[
-            {"sprid": n, "hazard_class": item[0], "haz_mat_weight": item[1]} for n, item in numbered
-        ],
-        inventory_quantity=[{"sprid": n, "whid": 2, "qtyinwarehouse": item[2]} for n, item in numbered],
-        stock_product=[{"sprid": n, "item_id": n} for n, _ in numbered],
-        stored_item=[{"item_id": n, "wh_id": "02", "location_id": name} for n, item in numbered for name in item[3]],
+        hazmat_classification=[{"haz_mat_weight": 1.0}],
+        inventory_quantity=[{}, {"whid": 46, "qtyinwarehouse": 11}, {"whid": 46, "qtyinwarehouse": -5}],
+        storage_limit=[limit("warehouse", 10), limit("bin", 10)],
+        **twice,
     )
-    return findings(reports, rules)
+    found = queries.storage_segregation_check(spark, reports).select("rule", "wh_id", "units")
+    assert_rows(found, [("warehouse_over_limit", "46", 11), ("not_placed", "46", 11)])
 
 
-def test_rule_for_a_class_covers_its_divisions_and_loose_spellings_but_not_sold_out_items(spark):
-    found = site(spark, ("Class 3", 1.0, 1, "AB"), ("5.1", 1.0, 1, "AC"), ("5.2", 1.0, 0, "B"), ("8", 1.0, 1, "A"))
-    assert_rows(found, [("incompatible_in_bin", "02", "A", "3", "5", 2, None, None, None)])
+def test_items_without_class_or_weight_are_reported_and_a_zero_limit_needs_no_weight(spark):
+    found = site(spark, (["n/a"], 1.0, {"A": 4}), (["3"], float("nan"), {"A": 5}), storage_limit=[limit("bin", 0)])
+    forbidden = ("bin_over_limit", "02", "A", "3", None, 1, 5, None, 0.0)
+    assert_rows(found, [forbidden, ("not_checkable", "02", None, None, None, 2, 9, None, None)])
 
 
-def test_bin_limit_counts_only_stock_that_can_lie_nowhere_else(spark):
-    found = site(spark, ("3", 2.0, 30, "A"), ("3", 1.0, 500, "AB"), ("3", 5.0, 10, "C"))
-    bin_finding = ("bin_over_limit", "02", "A", "3", None, 1, 30, 60.0, 50.0)
-    assert_rows(found, [bin_finding, ("warehouse_over_limit", "02", None, "3", None, 3, 540, 610.0, 100.0)])
-
-
-def test_items_without_class_or_weight_are_reported_even_without_rules(spark):
-    found = site(spark, ("n/a", 1.0, 4, "A"), ("3", float("nan"), 5, "A"), rules=StorageRules({}, {}, {}))
-    assert_rows(found, [("not_checkable", "02", None, None, None, 2, 9, None, None)])
-
-
-@pytest.mark.parametrize("keep_apart", [{"three": ["5"]}, {"5": ["5.1"]}])
-def test_meaningless_rules_are_refused(keep_apart):
-    with pytest.raises(ValueError):
-        StorageRules(keep_apart, {}, {})
-
-
-@pytest.fixture(params=["messy_dir", "sample_dir"])
-def reports(spark, request):
-    return Reports.from_folder(spark, request.getfixturevalue(request.param), PINNED)
-
-
-@pytest.fixture
-def classes(reports):
-    greatest = defaultdict(str)
-    for row in reports.declarations.collect():
-        if readable := re.fullmatch(r"(?:Class )?([1-9](?:\.\d)?)\s*", row.hazard_class or ""):
-            greatest[row.sprid] = max(greatest[row.sprid], readable[1])
-    return greatest
-
-
-def test_order_findings_equal_a_plain_check(reports, classes):
-    orders = defaultdict(Counter)
-    for pick in reports.shipping.collect():
-        orders[pick.order_number, pick.Warehouse][pick.item_number] += pick.tran_qty or 0
-    expected = []
-    for order, units in orders.items():
-        for pair in EXAMPLE_RULES.pairs:
-            counts = [sum(classes[item].startswith(name) for item in +units) for name in pair]
-            if all(counts):
-                expected.append((*order, *pair, sum(counts)))
-    assert expected
-    assert_rows(check_orders(reports.shipping, reports.declarations), expected)
-
-
-def test_storage_findings_equal_a_plain_check(reports, classes):
-    weights, units, bins = defaultdict(float), defaultdict(int), defaultdict(list)
-    for row in reports.declarations.collect():
-        if math.isfinite(row.haz_mat_weight or math.nan):
-            weights[row.sprid] = max(weights[row.sprid], row.haz_mat_weight)
-    for row in reports.stock.collect():
-        units[row.WHID.zfill(2), row.SprID] += row.QtyInWarehouse
-    for warehouse, item, name in hazmat_bins(reports.sources).dropna().collect():
-        bins[warehouse, item].append(name)
-
-    expected, loads = set(), defaultdict(float)
-    for (warehouse, item), count in units.items():
-        if not (classes[item] and weights[item]):
-            expected.add(("not_checkable", warehouse, None, None, None))
-        for name in {classes[item], classes[item][:1]}:
-            for place in (None, *bins[warehouse, item]):
-                loads[warehouse, place, name] += count * weights[item] * (
-                    place is None or len(bins[warehouse, item]) == 1
-                )
-    for (warehouse, place, name), load in loads.items():
-        scope, limits = ("warehouse", EXAMPLE_RULES.warehouse_limits) if place is None else (
-            "bin",
-            EXAMPLE_RULES.bin_limits,
-        )
-        if load > limits.get(name, math.inf):
-            expected.add((f"{scope}_over_limit", warehouse, place, name, None))
-        for one, other in EXAMPLE_RULES.pairs:
-            if place is not None and one == name and (warehouse, place, other) in loads:
-                expected.add(("incompatible_in_bin", warehouse, place, one, other))
-
-    assert len({finding[0] for finding in expected}) == 4
-    assert_rows([row[:5] for row in findings(reports, EXAMPLE_RULES).collect()], expected)
+def test_further_declaration_never_clears_an_order_and_an_unknown_class_is_reported(spark):
+    orders = {
+        "mixed": [(1, 1), (2, 1)],
+        "returned": [(1, 1), (2, 1), (2, -1)],
+        "unknown": [(1, 1), (3, 1)],
+        "alone": [(3, 1)],
+    }
+    reports = reports_of(
+        spark,
+        hazmat_classification=[
+            {"sprid": n, "hazard_class": name} for n, name in ((1, "3"), (1, "9"), (2, "5.1"), (3, "n/a"))
+        ],
+        wms_order=[{"order_number": order} for order in orders],
+        tran_log=[
+            {"control_number": order, "item_number": item, "tran_qty": units}
+            for order, lines in orders.items()
+            for item, units in lines
+        ],
+    )
+    found = queries.incompatible_order_contents(spark, reports).drop("Warehouse")
+    assert_rows(found, [("mixed", "3", "5.1", 2), ("unknown", None, None, 1)])
