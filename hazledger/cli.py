@@ -8,7 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +16,8 @@ from hazledger.analytics.dashboard import TILES, Dashboard
 from hazledger.named import named_queries
 from hazledger.plans import audit, incremental, log_archive
 from hazledger.plans.last_run import LastRun, UpkeepError
-from hazledger.plans.refresh import RefreshError, refresh, summary_of_published
-from hazledger.reports.tables import PUBLISHED, SHIPMENT_SUMMARY
+from hazledger.plans.refresh import RefreshError, refresh
+from hazledger.reports.tables import PUBLISHED
 from hazledger.reports.views import PublishedReports, Reports
 from hazledger.session import build_session
 from hazledger.settings import Settings
@@ -25,13 +25,14 @@ from hazledger.sources.catalog import register_views
 from hazledger.sources.extracts import Sources, extract_path
 from hazledger.sources.schemas import SchemaError
 from hazledger.sources.store import LostPartitionsError, Store
-from hazledger.streaming.feeds import Feeds
+from hazledger.streaming.feeds import FEEDS
+from hazledger.streaming.intake import Intake
 from hazledger.streaming.runner import Runner
 
 logger = logging.getLogger("hazledger")
 
 Arguments = argparse.Namespace
-FEEDS = ("shipping", "order_totals", "hourly_picks", "pick_slots", "latest_picks")
+AUDITS = {"months": audit.advance_by_month, "orders": audit.advance_by_order, "summary": audit.advance_summary_by_month}
 
 
 def _settings(args: Arguments) -> Settings:
@@ -44,7 +45,10 @@ def _settings(args: Arguments) -> Settings:
 
 
 def _sources(spark: SparkSession, args: Arguments) -> Sources:
-    sources = Sources.from_catalog(spark, args.sources) if args.catalog else Sources.from_folder(spark, args.sources)
+    if args.catalog or args.table:
+        sources = Sources.from_catalog(spark, args.sources, dict(args.table))
+    else:
+        sources = Sources.from_folder(spark, args.sources)
     if args.log_archive:
         return sources.replacing(tran_log=log_archive.archived_window(Store(spark, args.log_archive), _settings(args)))
     return sources
@@ -61,18 +65,6 @@ def _deliver(rows: DataFrame, args: Arguments) -> None:
         rows.show(args.show, truncate=60)
 
 
-def _last_run(store: Store, settings: Settings, args: Arguments) -> LastRun:
-    if args.last_run_date:
-        return LastRun(args.last_run_date, args.loaded_before)
-    recorded = LastRun.load(store, settings)
-    return replace(recorded, loaded_before=args.loaded_before or recorded.loaded_before)
-
-
-def _republish_summary(store: Store) -> None:
-    if store.exists(SHIPMENT_SUMMARY):
-        store.replace(SHIPMENT_SUMMARY, summary_of_published(store))
-
-
 def run_refresh(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the dashboard's tables in full, and the order totals if the target keeps them."""
     store = Store(spark, args.target)
@@ -85,24 +77,16 @@ def run_refresh(spark: SparkSession, args: Arguments) -> None:
 def run_advance(spark: SparkSession, args: Arguments) -> None:
     """Move the shipping table, the order totals and the shipment summary on from the last run."""
     reports, store = _reports(spark, args), Store(spark, args.target)
-    last_run, this_run = _last_run(store, reports.settings, args), LastRun.of(reports)
-    if not store.exists(incremental.ORDER_TOTALS):
+    last_run = LastRun(args.last_run_date) if args.last_run_date else LastRun.load(store, reports.settings)
+    if not store.keeps(incremental.ORDER_TOTALS):
         incremental.rebuild_order_totals(store)
-    if args.audit == "orders":
-        changes = audit.advance_by_order(reports, store, last_run).where("action != 'unchanged'")
-    else:
-        changes = audit.advance_by_month(reports, store, last_run, with_order_totals=True).orderBy("tran_date")
-    _republish_summary(store)
-    this_run.save(store, reports.settings)
-    _deliver(changes, args)
+    changes = AUDITS[args.audit](reports, store, last_run)
+    _deliver(changes.where("action != 'unchanged'") if args.audit == "orders" else changes.orderBy("tran_date"), args)
 
 
 def run_backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild some months of the shipping table, and the tables that are made from it."""
-    store = Store(spark, args.target)
-    changes = audit.backfill_by_month(_reports(spark, args), store, args.month)
-    incremental.redo_order_totals(store)
-    _republish_summary(store)
+    changes = audit.backfill_by_month(_reports(spark, args), Store(spark, args.target), args.month)
     _deliver(changes.orderBy("tran_date"), args)
 
 
@@ -123,12 +107,10 @@ def run_archive_log(spark: SparkSession, args: Arguments) -> None:
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Feed tables from arriving log files. Without --run-date, no pick is too recent."""
     reports = Reports(_sources(spark, args), replace(_settings(args), open_ended=args.run_date is None))
-    runner = Runner(Store(spark, args.target), args.interval, state_partitions=args.state_partitions)
-    feeds = Feeds(args.log or extract_path(args.sources, "tran_log"), reports, runner)
-    for name in args.feeds:
-        getattr(feeds, name)()
+    runner, feeds = Runner(Store(spark, args.target), args.interval), [FEEDS[name]() for name in set(args.feeds)]
+    intake = Intake(args.log or extract_path(args.sources, "tran_log"), reports, runner, feeds).start(args.recheck)
     if args.interval:
-        feeds.wait()
+        intake.wait()
 
 
 def run_dashboard(spark: SparkSession, args: Arguments) -> None:
@@ -176,6 +158,14 @@ def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
     sources, archive, target, settings, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     sources.add_argument("--sources", required=True, help="folder of Parquet extracts")
     sources.add_argument("--catalog", action="store_true", help="take --sources as a namespace of the catalog")
+    sources.add_argument(
+        "--table",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="SOURCE=QUALIFIED.NAME",
+        help="a source that the catalog has under another name; implies --catalog",
+    )
     archive.add_argument("--log-archive", metavar="ROOT", help="read the log from the target of archive-log")
     target.add_argument("--target", required=True, help="root folder of the stored tables")
     settings.add_argument("--run-date", type=date.fromisoformat, help="default: today")
@@ -208,9 +198,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--register", metavar="NAMESPACE", help="also give the tables views in the catalog")
 
     options = command("advance", run_advance, sources, archive, target, settings, output)
-    options.add_argument("--last-run-date", type=date.fromisoformat, help="in place of the recorded last run")
-    options.add_argument("--loaded-before", type=datetime.fromisoformat, help="read the log rows loaded from then on")
-    options.add_argument("--audit", choices=("months", "orders"), default="months", help="how to list the changes")
+    options.add_argument("--last-run-date", type=date.fromisoformat, help="ignore the record; reads the whole log")
+    options.add_argument("--audit", choices=list(AUDITS), default="months", help="how to list the changes")
 
     options = command("backfill", run_backfill, sources, archive, target, settings, output)
     options.add_argument("month", type=_month, nargs="+", metavar="YYYY-MM")
@@ -221,10 +210,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("archive-log", run_archive_log, sources, target)
 
     options = command("stream", run_stream, sources, target, settings)
-    options.add_argument("feeds", nargs="+", choices=FEEDS)
+    options.add_argument("feeds", nargs="+", choices=list(FEEDS))
     options.add_argument("--log", help="folder in which log files arrive; default: that in --sources")
     options.add_argument("--interval", help="such as '5 minutes'; default: catch up and stop")
-    options.add_argument("--state-partitions", type=int, help="fixed by the first run; default: one per core")
+    options.add_argument("--recheck", action="store_true", help="first match all stored picks with the sources again")
 
     options = command("dashboard", run_dashboard, target, output)
     options.add_argument("--tiles", nargs="+", choices=list(TILES), default=list(TILES))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Collection
+from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A filter on days is pushed into a scan as at most this many ranges.
+MAX_DAY_RANGES = 32
+
 
 def instant(moment: date | datetime) -> Column:
     """A zone-less timestamp literal. A date stands for the midnight at which it begins."""
@@ -18,6 +23,20 @@ def between_midnights(time: str, first: date, last: date) -> Column:
     return F.col(time).between(instant(first), instant(last))
 
 
+def during_days(time: str, days: Collection[date]) -> Column:
+    """Whether `time` lies on one of the days, as ranges by which a scan can skip. Short gaps may be included."""
+    ordered = sorted(days)
+    if not ordered:
+        return F.lit(False)
+    gaps = [(later - earlier, earlier, later) for earlier, later in pairwise(ordered) if later - earlier > timedelta(1)]
+    ends = sorted([ordered[0], ordered[-1], *(day for _, *gap in sorted(gaps)[1 - MAX_DAY_RANGES :] for day in gap)])
+    ranges = (
+        f"{time} BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last} 23:59:59.999999'"
+        for first, last in zip(ends[::2], ends[1::2])
+    )
+    return F.expr(" OR ".join(ranges))
+
+
 def month_start(time: Column | str) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(time, "month")

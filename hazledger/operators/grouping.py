@@ -17,6 +17,11 @@ def summarize(rows: DataFrame, /, *keys: Column | str, **measures: str) -> DataF
     return rows.groupBy(*keys).agg(*_named(measures))
 
 
+def greatest_rows(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
+    """For each key, the `ranking` columns of the row that is greatest in them, taken in turn. Null is least."""
+    return summarize(rows, *keys, greatest=f"max(struct({', '.join(ranking)}))").select(*keys, "greatest.*")
+
+
 def subtotals(rows: DataFrame, keys: Sequence[str], words: Sequence[str], /, **measures: str) -> DataFrame:
     """The measures for every subset of `keys`, in one pass.
 

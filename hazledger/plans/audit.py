@@ -6,7 +6,7 @@ compared columns to scratch space.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
@@ -18,7 +18,7 @@ from hazledger.plans import incremental
 from hazledger.plans.incremental import ORDER_TOTALS, PRODUCT_ATTRIBUTES
 from hazledger.plans.last_run import LastRun
 from hazledger.plans.refresh import refresh
-from hazledger.reports.tables import MERGED_ATTRIBUTES, PUBLISHED, SHIPPING_DETAILS
+from hazledger.reports.tables import MERGED_ATTRIBUTES, PUBLISHED, SHIPMENT_SUMMARY, SHIPPING_DETAILS
 from hazledger.reports.views import Reports
 from hazledger.sources.scratch import materialize
 from hazledger.sources.store import Store, Table
@@ -41,7 +41,7 @@ def resume_by_report(reports: Reports, store: Store) -> DataFrame:
     return sizes.withColumn("rebuilt_on_restart", F.col("report").isin(rebuilt))
 
 
-def advance_by_month(reports: Reports, store: Store, last_run: LastRun, with_order_totals: bool = False) -> DataFrame:
+def advance_by_month(reports: Reports, store: Store, last_run: LastRun | None = None) -> DataFrame:
     """Advance the shipping table. Per month: its rows before and after, and how many were added and removed.
 
     Only expired rows leave, so the additions follow from the three other counts without comparing any rows.
@@ -49,21 +49,36 @@ def advance_by_month(reports: Reports, store: Store, last_run: LastRun, with_ord
     stored = summarize(store.read(SHIPPING_DETAILS), "tran_date", rows_before="count(*)")
     expired = summarize(incremental.expired_picks(store, reports.settings), "tran_date", rows_removed="count(*)")
     before = materialize(stored.join(expired, "tran_date", "left"), "before")
-    incremental.advance_shipping(reports, store, last_run, with_order_totals)
+    incremental.advance(reports, store, last_run)
     after = summarize(store.read(SHIPPING_DETAILS), "tran_date", rows_after="count(*)")
     months = before.join(after, "tran_date", "full").fillna(0)
     added = "rows_after - rows_before + rows_removed AS rows_added"
     return months.selectExpr("tran_date", "rows_before", added, "rows_removed", "rows_after")
 
 
-def advance_by_order(reports: Reports, store: Store, last_run: LastRun) -> DataFrame:
+def advance_by_order(reports: Reports, store: Store, last_run: LastRun | None = None) -> DataFrame:
     """Advance the shipping table and the order totals. Per order: its old and new total, and the `action` taken."""
     before = materialize(_values(store, ORDER_TOTALS, ["Total_hazmat"], "old"), "before")
-    incremental.advance_shipping(reports, store, last_run, with_order_totals=True)
+    incremental.advance(reports, store, last_run)
     compared = _compare(before, _values(store, ORDER_TOTALS, ["Total_hazmat"], "new"))
     return compared.selectExpr("key.*", "old.Total_hazmat AS old_total", "new.Total_hazmat AS new_total", "action")
 
 
+def advance_summary_by_month(reports: Reports, store: Store, last_run: LastRun | None = None) -> DataFrame:
+    """Advance the published tables. Per month of the shipment summary: rows added, removed or given another total."""
+    before = materialize(_values(store, SHIPMENT_SUMMARY, ["Total_hazmat"], "old"), "before")
+    incremental.advance(reports, store, last_run)
+    return summarize(
+        _compare(before, _values(store, SHIPMENT_SUMMARY, ["Total_hazmat"], "new")),
+        "key.tran_date",
+        rows_before="count(old)",
+        rows_added="count_if(action = 'inserted')",
+        rows_removed="count_if(action = 'deleted')",
+        rows_corrected="count_if(action = 'updated')",
+        rows_after="count(new)",
+    )
+
+
 def backfill_by_month(reports: Reports, store: Store, months: Collection[date]) -> DataFrame:
     """Backfill some months. Per month now stored: whether it was rebuilt, its rows before and after, and its units."""
     stored = summarize(store.read_or_empty(SHIPPING_DETAILS), "tran_date", rows_before="count(*)")
@@ -83,9 +98,10 @@ def merge_by_product(store: Store, declarations: DataFrame) -> DataFrame:
     return compared.selectExpr("key.*", "new.*", "action")
 
 
-def _values(store: Store, table: Table, columns: Iterable[str], name: str) -> DataFrame:
+def _values(store: Store, table: Table, columns: Collection[str], name: str) -> DataFrame:
     """The `key` and some columns of each row as two structs, within which nulls compare equal."""
-    key, values = ", ".join(table.key), ", ".join(columns)
+    others = (column for column in table.columns if column not in columns)
+    key, values = ", ".join(table.key or others), ", ".join(columns)
     return store.read_or_empty(table).selectExpr(f"struct({key}) AS key", f"struct({values}) AS {name}")
 
 

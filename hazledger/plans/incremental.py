@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.functions.dates import between_midnights
+from hazledger.operators.broadcast import matching
 from hazledger.operators.joins import join_skewed
 from hazledger.plans.last_run import LastRun, UpkeepError
 from hazledger.reports.classification import PRODUCT_KEY, greatest_values, product_attributes
-from hazledger.reports.shipping import in_window, order_activity, picks_in_window, shipping_details
-from hazledger.reports.tables import MERGED_ATTRIBUTES, SHIPPING_DETAILS
+from hazledger.reports.shipping import in_window, order_activity, shipment_summary, shipping_details
+from hazledger.reports.tables import INVENTORY_BY_LOCATION, MERGED_ATTRIBUTES, SHIPMENT_SUMMARY, SHIPPING_DETAILS
 from hazledger.reports.views import Reports
 from hazledger.settings import Settings, months_spanning, shift_months
 from hazledger.sources.schemas import SOURCE_COLUMNS
+from hazledger.sources.scratch import staged
 from hazledger.sources.store import Partitioning, Store, Table
 
 # Orders lie in the month of their latest pick, so an update rewrites the recent months and the oldest one.
@@ -33,6 +35,7 @@ PRODUCT_ATTRIBUTES = Table(
     {name: SOURCE_COLUMNS["hazmat_classification"][source] for source, name in PRODUCT_KEY.items()} | MERGED_ATTRIBUTES,
     Partitioning.hashed("SprID", "prsku"),
     key=tuple(PRODUCT_KEY.values()),
+    merge=partial(greatest_values, keys=PRODUCT_KEY.values(), columns=MERGED_ATTRIBUTES),
 )
 
 
@@ -41,26 +44,30 @@ def expired_picks(store: Store, settings: Settings) -> DataFrame:
     return store.read(SHIPPING_DETAILS).where((F.col("tran_date") < settings.first_date) & ~in_window(settings))
 
 
-def advance_shipping(reports: Reports, store: Store, last_run: LastRun, with_order_totals: bool = False) -> None:
+def advance(reports: Reports, store: Store, last_run: LastRun | None = None) -> None:
     """Move the shipping table to the run date of `reports`: add new and late picks, and drop expired ones.
 
-    Only log rows that the last run missed are read. The other sources must not have changed in ways that
-    affect older picks; after such a change, use `backfill_shipping` or a refresh. `with_order_totals` also
-    keeps the table that `rebuild_order_totals` wrote in step.
+    The order totals and the shipment summary follow, if the store keeps them. Only log rows that the last run
+    missed are read; which those are is in the store's record of it, unless `last_run` is given. The other sources
+    must not have changed in ways that affect older picks; after such a change, use `backfill_shipping` or a refresh.
     """
     sources, settings = reports.sources, reports.settings
+    last_run = last_run or LastRun.load(store, settings)
     if settings.run_date < last_run.run_date:
         raise UpkeepError(f"cannot move back from {last_run.run_date} to {settings.run_date}; run a refresh")
-    expired = expired_picks(store, settings)
-    missed = sources.replacing(tran_log=sources["tran_log"].where(last_run.missed()))
-    store.append_missing(SHIPPING_DETAILS, shipping_details(missed, settings))
-
-    # Expired rows go last, so that a run that stops before the totals are merged finds their orders again.
-    current = store.read(SHIPPING_DETAILS).where(in_window(settings))
-    if with_order_totals:
-        orders = expired.select("order_number").union(picks_in_window(missed, settings).select("control_number"))
-        _merge_order_totals(store, current, orders.distinct())
+    this_run = LastRun.of(reports)
+    missed = sources.replacing(tran_log=last_run.missed(this_run, sources))
+    with staged(store.spark, shipping_details(missed, settings), "missed") as arrived:
+        store.append_missing(SHIPPING_DETAILS, arrived)
+        current, expired = store.read(SHIPPING_DETAILS).where(in_window(settings)), expired_picks(store, settings)
+        with staged(store.spark, arrived.union(expired).select("order_number").distinct(), "orders") as orders:
+            if store.keeps(ORDER_TOTALS):
+                _merge_order_totals(store, current, orders)
+            if store.keeps(SHIPMENT_SUMMARY):
+                _update_summary(store, current, orders)
+    # Expired rows go and the run is recorded only now, so that a run that stops earlier finds the same orders again.
     store.replace_partitions(SHIPPING_DETAILS, current, store.partitions(SHIPPING_DETAILS, expired))
+    this_run.save(store, settings)
 
 
 def _merge_order_totals(store: Store, shipping: DataFrame, orders: DataFrame) -> None:
@@ -70,13 +77,30 @@ def _merge_order_totals(store: Store, shipping: DataFrame, orders: DataFrame) ->
     repeated run can count twice.
     """
     store.restore(ORDER_TOTALS, lambda: order_activity(shipping))
-    totals = order_activity(join_skewed(shipping, orders, "order_number", "left_semi"))
-    changes = orders.toDF("Ordernumber").join(totals, "Ordernumber", "left")
+    changes = orders.toDF("Ordernumber").join(order_activity(matching(shipping, orders)), "Ordernumber", "left")
     store.upsert(ORDER_TOTALS, changes, deleted="pick_rows IS NULL")
 
 
+def _update_summary(store: Store, shipping: DataFrame, orders: DataFrame, last: Collection[date] = ()) -> None:
+    """Make the summary rows of some orders anew, and rewrite just the months in which they differ from the stored.
+
+    Months from which the orders were read must go `last`, so that a run that stops finds the orders again.
+    """
+    inventory = store.read(INVENTORY_BY_LOCATION)
+    store.restore(SHIPMENT_SUMMARY, lambda: shipment_summary(shipping, inventory))
+    with staged(store.spark, shipment_summary(matching(shipping, orders), inventory), "summary") as wanted:
+        both = wanted.union(matching(store.read(SHIPMENT_SUMMARY), orders))
+        months = set(store.partitions(SHIPMENT_SUMMARY, both.groupBy(*both.columns).count().where("count = 1")))
+        for some in (months.difference(last), months.intersection(last)):
+            others = join_skewed(store.read(SHIPMENT_SUMMARY, some), orders, "order_number", "left_anti")
+            store.replace_partitions(SHIPMENT_SUMMARY, others.union(wanted), some)
+
+
 def backfill_shipping(reports: Reports, store: Store, months: Collection[date]) -> None:
-    """Rebuild some months of the shipping table from the present sources, and touch no other month."""
+    """Rebuild some months of the shipping table from the present sources, and touch no other month of it.
+
+    The order totals and the shipment summary follow, if the store keeps them.
+    """
     chosen = sorted({month.replace(day=1) for month in months})
     first, last = reports.settings.first_date, reports.settings.run_date
     if not set(chosen) <= set(months_spanning(first, last)):
@@ -84,6 +108,13 @@ def backfill_shipping(reports: Reports, store: Store, months: Collection[date])
     if chosen:
         span = between_midnights("start_tran_date", chosen[0], shift_months(chosen[-1], 1))
         store.replace_partitions(SHIPPING_DETAILS, reports.shipping.where(span), chosen)
+        redo_order_totals(store)
+        if store.keeps(SHIPMENT_SUMMARY):
+            now, before = (
+                store.read(table, chosen).select("order_number") for table in (SHIPPING_DETAILS, SHIPMENT_SUMMARY)
+            )
+            with staged(store.spark, now.union(before).distinct(), "orders") as orders:
+                _update_summary(store, store.read(SHIPPING_DETAILS), orders, last=chosen)
 
 
 def rebuild_order_totals(store: Store) -> None:
@@ -93,7 +124,7 @@ def rebuild_order_totals(store: Store) -> None:
 
 def redo_order_totals(store: Store) -> None:
     """Bring the order totals in step with a rebuilt shipping table, if the store keeps them."""
-    if store.exists(ORDER_TOTALS):
+    if store.keeps(ORDER_TOTALS):
         rebuild_order_totals(store)
 
 
@@ -101,7 +132,7 @@ def merge_product_attributes(store: Store, declarations: DataFrame) -> None:
     """Merge newly arrived declarations into the stored product attributes.
 
     Each attribute keeps the greater of its stored and arriving values, so a null erases nothing and the
-    result does not depend on how deliveries are split or repeated.
+    result does not depend on how deliveries are split or repeated. That is the table's own merge, so a
+    delivery is only appended.
     """
-    greatest = partial(greatest_values, keys=PRODUCT_ATTRIBUTES.key, columns=MERGED_ATTRIBUTES)
-    store.upsert(PRODUCT_ATTRIBUTES, product_attributes(declarations), combine=greatest)
+    store.append(PRODUCT_ATTRIBUTES, product_attributes(declarations))

@@ -1,41 +1,53 @@
-"""How much of the log the stored shipping table reflects, so that the next run knows where to go on."""
+"""Which deliveries of the log the stored shipping table reflects, so that the next run knows what is new.
+
+Arrival times cannot tell, since a row may become readable any time after it was stamped. So a delivery is a file
+of the log, with its size and time. Where the log is no plain folder, it is the rows of one load day, with their
+number and a checksum. A delivery that differs from the recorded one in any way is read again, which is harmless.
+"""
 
 from __future__ import annotations
 
 import json
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.functions.dates import instant
+from hazledger.functions.dates import during_days, instant
+from hazledger.operators.grouping import summarize
 from hazledger.reports.views import Reports
 from hazledger.settings import Settings
 from hazledger.sources import files
-from hazledger.sources.store import Store
+from hazledger.sources.extracts import Sources
+from hazledger.sources.scratch import materialize
+from hazledger.sources.store import Store, Table
 
-# A row can become readable after one that was stamped later. Each run reads these hours again, which is harmless.
-OVERLAP_HOURS = 24
+DELIVERIES = Table("log_deliveries", {"delivery": "string", "fingerprint": "string"})
 
 
 class UpkeepError(ValueError):
     """An incremental job would leave a table different from a rebuilt one, so it has not begun."""
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class LastRun:
-    """What a stored table reflects: a run date, and the log rows that were loaded before a moment, if any."""
+    """What a stored table reflects: a run date, and the `DELIVERIES` that were taken in, if those are known."""
 
     run_date: date
-    loaded_before: datetime | None
+    deliveries: DataFrame | None = None
 
     @classmethod
     def of(cls, reports: Reports) -> LastRun:
-        """What a run over `reports` is about to cover. Arrival times in the future are faulty and do not count."""
-        stamped = reports.sources["tran_log"].where("loaded_at <= localtimestamp()")
-        (moment,) = stamped.selectExpr(f"max(loaded_at) - INTERVAL {OVERLAP_HOURS} HOURS").first()
-        return cls(reports.settings.run_date, moment)
+        """What a run over `reports` is about to cover."""
+        log = reports.sources["tran_log"]
+        if reports.sources.path("tran_log"):
+            fingerprint = "concat_ws(' ', _metadata.file_size, unix_micros(_metadata.file_modification_time))"
+            deliveries = log.where("_metadata.row_index = 0").selectExpr("_metadata.file_path", fingerprint)
+        else:
+            fingerprint = "concat_ws(' ', count(*), sum(hash(tran_log_id, loaded_at)))"
+            deliveries = summarize(log, F.expr("string(date(loaded_at))"), fingerprint=fingerprint)
+        return cls(reports.settings.run_date, materialize(deliveries.toDF(*DELIVERIES.columns), "deliveries"))
 
     @classmethod
     def load(cls, store: Store, settings: Settings) -> LastRun:
@@ -46,13 +58,12 @@ class LastRun:
         recorded, wanted = record["settings"], settings.as_record()
         if changed := [name for name in wanted if name != "run_date" and recorded.get(name) != wanted[name]]:
             raise UpkeepError(f"the shipping table was built with other {' and '.join(changed)}; run a refresh")
-        moment = record["loaded_before"]
-        return cls(date.fromisoformat(recorded["run_date"]), datetime.fromisoformat(moment) if moment else None)
+        return cls(date.fromisoformat(recorded["run_date"]), store.read_or_empty(DELIVERIES))
 
     def save(self, store: Store, settings: Settings) -> None:
         """Record this run, which had these settings, once its rows are stored."""
-        record = {"settings": settings.as_record(), "loaded_before": self.loaded_before}
-        files.write_text(store.spark, _path(store), json.dumps(record, default=str))
+        store.replace(DELIVERIES, self.deliveries.hint("rebalance"))
+        files.write_text(store.spark, _path(store), json.dumps({"settings": settings.as_record()}))
 
     @staticmethod
     def forget(store: Store) -> None:
@@ -60,12 +71,21 @@ class LastRun:
         if files.read_record(store.spark, _path(store)):
             files.write_text(store.spark, _path(store), "{}")
 
-    def missed(self) -> Column:
-        """Whether that run cannot have used a log row: it had not arrived, or lay after the run date."""
-        if self.loaded_before is None:
-            return F.lit(True)
-        later = F.col("loaded_at").isNull() | (F.col("loaded_at") >= instant(self.loaded_before))
-        return later | (F.col("start_tran_date") > instant(self.run_date))
+    def missed(self, this_run: LastRun, sources: Sources) -> DataFrame:
+        """At least the log rows that this run cannot have used: those of new deliveries, and those after its date."""
+        log = sources["tran_log"]
+        if self.deliveries is None:
+            return log
+        # One name per new file or day. Spark itself holds the names of all files.
+        new = [row.delivery for row in this_run.deliveries.subtract(self.deliveries).collect()]
+        if sources.path("tran_log"):
+            delivered = F.col("_metadata.file_path").isin(new)
+        else:
+            unstamped = F.isnull("loaded_at") & F.lit(None in new)
+            delivered = during_days("loaded_at", [date.fromisoformat(day) for day in new if day]) | unstamped
+        later = F.col("start_tran_date") > instant(self.run_date)
+        # As two scans, each condition can skip files.
+        return log.where(delivered & ~later).union(log.where(later))
 
 
 def _path(store: Store) -> str:

@@ -9,10 +9,14 @@ from hazledger.operators.joins import join_skewed
 from hazledger.operators.ranking import running_totals
 from hazledger.reports.tables import QUANTITY_ON_HAND
 from hazledger.sources.scratch import materialize
+from hazledger.sources.store import Store, Table
 
 LISTED = (*QUANTITY_ON_HAND.key, "QtyInWarehouse", "Value")
 # The key follows the rank so that the rows of one large rank can be spread over several files.
 ORDER = ("sort_rank", *QUANTITY_ON_HAND.key)
+STOCK_LISTING = Table(
+    "stock_listing", {"sort_rank": "bigint"} | {name: QUANTITY_ON_HAND.columns[name] for name in LISTED}
+)
 
 
 def ranked_stock(stock: DataFrame) -> DataFrame:
@@ -24,8 +28,7 @@ def ranked_stock(stock: DataFrame) -> DataFrame:
     return join_skewed(listed, ranks, ["WHID", "SprID"]).select("sort_rank", *LISTED)
 
 
-def export_listing(stock: DataFrame, folder: str) -> DataFrame:
-    """Write the ranked stock to a new folder whose files, in name order, are sorted; return it read back."""
-    listing = ranked_stock(stock)
-    listing.orderBy(*ORDER).write.parquet(folder)
-    return stock.sparkSession.read.schema(listing.schema).parquet(folder).orderBy(*ORDER)
+def export_listing(stock: DataFrame, store: Store) -> DataFrame:
+    """Replace the store's listing, a folder whose files, in name order, are sorted; return it read back."""
+    store.replace(STOCK_LISTING, ranked_stock(stock).repartitionByRange(*ORDER).sortWithinPartitions(*ORDER))
+    return store.read(STOCK_LISTING).orderBy(*ORDER)

@@ -70,8 +70,7 @@ def refresh_reports(
 
 def stock_listing_sorted(spark: SparkSession, data: str | Reports, target: str | None = None) -> DataFrame:
     """Export the whole stock report in the order of warehouse number and item."""
-    folder = f"{Store.open(spark, target).root}/stock_listing"
-    return export_listing(Reports.of(spark, data).stock, folder)
+    return export_listing(Reports.of(spark, data).stock, Store.open(spark, target))
 
 
 def tran_log_monthly_folders(spark: SparkSession, data: str | Reports, target: str | None = None) -> DataFrame:

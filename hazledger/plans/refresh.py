@@ -64,7 +64,7 @@ def refresh(
     publishes the two tables that it is made from, and stored order totals are rebuilt with the shipping table.
 
     With `resume`, tables that the last refresh finished with the same settings are left alone. `record_run`
-    notes how far the log had arrived, for a later advance of the shipping table, and reads one more column for it.
+    notes which deliveries of the log were taken in, for a later advance of the shipping table.
     """
     wanted = {*tables, *SUMMARY_INPUTS} if SHIPMENT_SUMMARY in tables else set(tables)
     reports.sources.check(sorted({name for table in wanted for name in SOURCES_OF[table]}))

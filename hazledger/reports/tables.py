@@ -63,6 +63,7 @@ SHIPPING_DETAILS = Table(
         "hazmat_sprid": "bigint",
     },
     Partitioning.monthly("tran_date", column="tran_date"),
+    order=("start_tran_date", "tran_log_id"),
 )
 
 STOCKED_PRODUCT_COLUMNS = {
@@ -89,6 +90,7 @@ SHIPMENT_SUMMARY = Table(
         "Total_hazmat": "bigint",
         **STOCKED_PRODUCT_COLUMNS,
     },
+    SHIPPING_DETAILS.partitioning,
 )
 
 CATALOG_COLUMNS = {

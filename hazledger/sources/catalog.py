@@ -2,30 +2,28 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 
 from hazledger.sources.store import Store, Table
 
-logger = logging.getLogger(__name__)
-
 
 def register_views(store: Store, tables: Iterable[Table], namespace: str) -> None:
     """Give each table a permanent view of the same name in `namespace`, which is created if need be.
 
-    A view over the folder keeps the declared column order, sees new months without a partition repair, and
-    does not own the files. A table that has no files yet has no schema for its view, and is passed over.
+    A view over the folder keeps the declared column order, sees new content without a refresh or a partition
+    repair, and does not own the files. The view of a table without rows has all its columns.
     """
-    prefix = ".".join(map(_quoted, namespace.split(".")))
-    store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {prefix}")
+    store.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {qualified_name(namespace)}")
     for table in tables:
-        if not store.exists(table):
-            logger.warning("%s has no files yet and gets no view", table.name)
-            continue
-        columns, folder = ", ".join(map(_quoted, table.columns)), _quoted(store.address(table))
-        store.spark.sql(
-            f"CREATE OR REPLACE VIEW {prefix}.{_quoted(table.name)} AS SELECT {columns} FROM parquet.{folder}"
-        )
+        store.declare(table)
+        view, folder = qualified_name(namespace, table.name), _quoted(store.address(table))
+        columns = ", ".join(map(_quoted, table.columns))
+        store.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM parquet.{folder}")
+
+
+def qualified_name(namespace: str, *name: str) -> str:
+    """A namespace, whose parts are joined by dots, or a name within it, quoted for SQL."""
+    return ".".join(map(_quoted, (*namespace.split("."), *name)))
 
 
 def _quoted(name: str) -> str:

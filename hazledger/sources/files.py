@@ -31,6 +31,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def files_per_folder(spark: SparkSession, parent: str) -> dict[str, int]:
+    """The number of data files in each folder directly below `parent`, by the folder's name."""
+    file_system, pattern = locate(spark, parent + VISIBLE)
+    names = [entry.getPath().getName() for entry in file_system.globStatus(pattern) or ()]
+    return {name: len(file_system.globStatus(pattern.getParent().suffix(f"/{name}{VISIBLE}"))) for name in names}
+
+
 def has_data(spark: SparkSession, folder: str) -> bool:
     """Whether `folder` holds any data file or partition folder."""
     file_system, pattern = locate(spark, folder + VISIBLE)

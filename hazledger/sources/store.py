@@ -7,10 +7,14 @@ table that it replaces. A table has one writer at a time.
 
 The swap itself drops a folder and then renames its successor. Should the application die between the two,
 a note beside the table tells the next writer which partitions are lost, so that it does not build on a gap.
+
+Appends add files. A partition is rewritten into few once their number has doubled since it last was, so the
+number stays in proportion to the data, and each appended file pays for rewriting at most two.
 """
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -19,13 +23,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazledger.functions.dates import during_days
+from hazledger.operators.broadcast import narrowed
 from hazledger.operators.joins import join_null_safe
 from hazledger.sources import files
-from hazledger.sources.schemas import Columns, conform, ddl
+from hazledger.sources.schemas import Columns, conform, ddl, no_rows
 from hazledger.sources.scratch import scratch_folder, staged
 
 Partition = date | int | str
-Combine = Callable[[DataFrame], DataFrame]
+# A partition is never compacted for this many files.
+SPARE_FILES = 16
 
 
 class LostPartitionsError(RuntimeError):
@@ -54,12 +61,19 @@ class Partitioning:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """The declaration of a stored table. `key` identifies a row; without one, all columns do."""
+    """The declaration of a stored table. `key` identifies a row; without one, all columns do.
+
+    The files of a monthly table can be sorted in an `order` that begins with the rows' time, so that reading some
+    days skips the others. A table with a `merge` function is upserted by appending: the function makes one row of
+    all that share a key, whatever their order and repeats, each time the table is read or compacted.
+    """
 
     name: str
     columns: Columns
     partitioning: Partitioning | None = None
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
+    merge: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Store:
@@ -89,20 +103,40 @@ class Store:
         """Whether the table has any data files."""
         return files.has_data(self.spark, self.path(table))
 
+    def keeps(self, table: Table) -> bool:
+        """Whether the table was ever written or created, even without rows."""
+        return files.exists(self.spark, self.path(table))
+
     def create(self, table: Table) -> None:
         """Make the table readable, as an empty one, unless it is there already."""
         files.make_folder(self.spark, self.path(table))
 
+    def declare(self, table: Table) -> None:
+        """Give a table without files an empty one, from which readers that lack the declaration learn its columns."""
+        if not self.exists(table):
+            any_partition = table.partitioning and (date(1970, 1, 1) if table.partitioning.kind == "date" else 0)
+            rows, folders = self._laid_out(table, no_rows(self.spark, table.columns))
+            rows.drop(*folders).write.mode("append").parquet(self.path(table, any_partition))
+
     def read(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The table's rows, or only those of some partitions."""
+        rows = self.appended(table, partitions)
+        return conform(table.merge(rows), table.columns, table.name) if table.merge else rows
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """The table's rows, or none if it was never written."""
+        return self.read(table) if self.exists(table) else no_rows(self.spark, table.columns)
+
+    def appended(self, table: Table, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like `read`, but the rows as they lie in the files, so that they can be narrowed before they are merged."""
         rows = self._scan(table)
         if partitions is not None:
             rows = rows.where(F.col(table.partitioning.column).isin(*partitions))
         return conform(rows, table.columns, table.name)
 
-    def read_or_empty(self, table: Table) -> DataFrame:
-        """The table's rows, or none if it was never written."""
-        return self.read(table) if self.exists(table) else self._no_rows(table.columns)
+    def appended_on(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The `appended` rows of these days of an ordered table, and perhaps those of some whole days between."""
+        return self.appended(table, {day.replace(day=1) for day in days}).where(during_days(table.order[0], days))
 
     def partitions(self, table: Table, rows: DataFrame | None = None) -> list[Partition]:
         """The months or buckets that `rows` belong in; by default, those that hold stored rows."""
@@ -115,6 +149,10 @@ class Store:
             return []
         return sorted(row[0] for row in values.distinct().collect())
 
+    def days(self, table: Table, rows: DataFrame) -> list[date]:
+        """The days that `rows` of an ordered table lie on."""
+        return [row[0] for row in rows.select(F.to_date(table.order[0])).distinct().collect()]
+
     def version(self, table: Table, partition: Partition | None = None) -> str | None:
         """A token that changes with every write, since Spark names files after their job."""
         depth = 2 if table.partitioning and partition is None else 1
@@ -130,10 +168,10 @@ class Store:
         if lost := self.lost_partitions(table):
             raise LostPartitionsError(f"{table.name} lost the partitions {lost} in an interrupted write")
 
-    def restore(self, table: Table, recompute: Callable[[], DataFrame]) -> None:
-        """Write any lost partitions again, from a function that computes the whole table."""
+    def restore(self, table: Table, recompute: Callable[[], DataFrame] | None = None) -> None:
+        """Write any lost partitions again, from a function that computes the whole table, or else as empty ones."""
         if lost := self.lost_partitions(table):
-            self.replace_partitions(table, recompute(), lost)
+            self.replace_partitions(table, recompute() if recompute else no_rows(self.spark, table.columns), lost)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole content of the table."""
@@ -148,42 +186,50 @@ class Store:
             chosen = F.expr(table.partitioning.expression).isin(*partitions)
             self._swap_partitions(table, rows.where(chosen), partitions)
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a partitioned table without reading it, and compact the partitions that are due."""
+        self.require_whole(table)
+        had_files = self.exists(table)
+        rows, folders = self._laid_out(table, rows)
+        # With the default attempt number, the commit would adopt task output left by a killed writer.
+        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.partitionBy(*folders).mode("append").parquet(self.path(table))
+        if had_files:
+            self._compact(table)
+
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the distinct `rows` that a partitioned table lacks, so that a repeat adds nothing."""
         self.require_whole(table)
         if not self.exists(table):
-            self._append(table, rows)
+            self.append(table, rows)
             return
         identity = table.key or tuple(table.columns)
         with staged(self.spark, rows, "arrivals") as arrivals:
-            stored = self.read(table, self.partitions(table, arrivals))
-            # The semi join comes first so that a small delivery never shuffles the stored rows.
-            known = join_null_safe(stored.select(*identity), arrivals, identity, "left_semi")
-            self._append(table, join_null_safe(arrivals, known, identity, "left_anti"))
+            if table.order:
+                # Only the order's few columns are read, except on days where they show that a row may be there.
+                probes = arrivals.select(*table.order)
+                suspects = narrowed(self.appended_on(table, self.days(table, arrivals)), probes)
+                stored = narrowed(self.appended_on(table, self.days(table, suspects)), probes)
+            else:
+                stored = narrowed(self.read(table, self.partitions(table, arrivals)), arrivals.select(*identity))
+            self.append(table, join_null_safe(arrivals, stored.select(*identity), identity, "left_anti"))
 
-    def upsert(self, table: Table, changes: DataFrame, deleted: str = "false", combine: Combine | None = None) -> None:
+    def upsert(self, table: Table, changes: DataFrame, deleted: str = "false") -> None:
         """Merge one row per key into a partitioned table. Null keys equal each other.
 
-        A change replaces the stored row, or deletes it where the SQL condition `deleted` holds. With
-        `combine`, the two rows go through that function instead, which must leave one row per key and move
-        it to no third partition. Only partitions that gain or lose a row are rewritten.
+        A change replaces the stored row, or deletes it where the SQL condition `deleted` holds. Only partitions
+        that gain or lose a row are rewritten.
         """
         self.require_whole(table)
         if not self.exists(table):
-            self._append(table, changes.where(f"NOT ({deleted})"))
+            self.append(table, changes.where(f"NOT ({deleted})"))
             return
         with staged(self.spark, changes, "changes") as changed:
             keys = changed.select(*table.key)
             current = changed.where(f"NOT ({deleted})").select(*table.columns)
-            if set(table.partitioning.inputs) <= set(table.key):
-                touched = self.partitions(table, keys)
-            else:
-                moving = join_null_safe(self.read(table), keys, table.key, "left_semi")
-                touched = self.partitions(table, current.unionByName(moving))
-            stored = self.read(table, touched)
-            if combine:
-                current = combine(current.unionByName(join_null_safe(stored, keys, table.key, "left_semi")))
-            kept = join_null_safe(stored, keys, table.key, "left_anti")
+            moving = join_null_safe(self.read(table), keys, table.key, "left_semi")
+            touched = self.partitions(table, current.unionByName(moving))
+            kept = join_null_safe(self.read(table, touched), keys, table.key, "left_anti")
             self.replace_partitions(table, kept.unionByName(current), touched)
 
     def _scan(self, table: Table) -> DataFrame:
@@ -191,10 +237,6 @@ class Store:
         stored = {**table.columns, split.column: split.kind} if split else table.columns
         return self.spark.read.schema(ddl(stored)).parquet(self.path(table))
 
-    def _no_rows(self, columns: Columns) -> DataFrame:
-        nulls = (F.lit(None).cast(kind).alias(name) for name, kind in columns.items())
-        return self.spark.range(0).select(*nulls)
-
     def _laid_out(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         rows = conform(rows, table.columns, table.name)
         split = table.partitioning
@@ -202,13 +244,17 @@ class Store:
             return rows, []
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed = rows.withColumn(split.column, F.expr(split.expression))
-        return placed.hint("rebalance", split.column), [split.column]
-
-    def _append(self, table: Table, rows: DataFrame) -> None:
-        rows, folders = self._laid_out(table, rows)
-        # With the default attempt number, the commit would adopt task output left by a killed writer.
-        writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.partitionBy(*folders).mode("append").parquet(self.path(table))
+        placed = placed.hint("rebalance", split.column)
+        return placed.sortWithinPartitions(split.column, *table.order) if table.order else placed, [split.column]
+
+    def _compact(self, table: Table) -> None:
+        note = f"{self.path(table)}/_compacted.json"
+        then, now = files.read_record(self.spark, note), files.files_per_folder(self.spark, self.path(table))
+        if due := [folder for folder, count in now.items() if count > 2 * then.get(folder, 0) + SPARE_FILES]:
+            partitions = [folder.partition("=")[2] for folder in due]
+            self._swap_partitions(table, self.read(table, partitions), partitions)
+            now = files.files_per_folder(self.spark, self.path(table))
+            files.write_text(self.spark, note, json.dumps(then | {folder: now[folder] for folder in due}))
 
     def _swap_note(self, table: Table) -> str:
         return f"{self.path(table)}/_swapping"
@@ -230,5 +276,5 @@ class Store:
         # A dynamic overwrite passes over folders that get no rows, so their new, empty content follows.
         for partition, version in before.items():
             if (version or partition is None) and version == self.version(table, partition):
-                nothing = self._no_rows(dict(rows.drop(*folders).dtypes))
+                nothing = no_rows(self.spark, dict(rows.drop(*folders).dtypes))
                 nothing.write.mode("overwrite").parquet(self.path(table, partition))

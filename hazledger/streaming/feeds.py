@@ -1,45 +1,55 @@
-"""The tables that can be fed from the arriving log.
+"""The tables that can be fed from the arriving log, and how each follows a change to some picks.
 
-A pick may arrive months late, or again, and must count exactly once. That rules out watermarks, and
-remembering every pick in streaming state would make the state as large as the log. So counting feeds have
-two stages. The first has no state: it joins each batch like a batch job, where hot keys are split, and
-appends the picks that their month's folder lacks. The second reads those distinct picks as a stream and
-keeps one state row per figure. Both may repeat a batch after a stop without changing the result.
-
-A feed that keeps running opens the other sources again for every batch, since new picks belong to new orders.
+No figure is adjusted by differences. Those that the picks bear on are worked out again from the stored picks of
+the same days, so neither a redelivery nor a repeated batch can count twice.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
 from hazledger.functions.dates import slot_start
-from hazledger.operators.broadcast import all_broadcast
-from hazledger.operators.grouping import summarize
+from hazledger.operators.broadcast import matching, narrowed
+from hazledger.operators.grouping import greatest_rows, summarize
 from hazledger.operators.joins import join_skewed
 from hazledger.plans.incremental import ORDER_TOTALS
-from hazledger.reports.classification import item_attributes, likely_hazmat, only_hazmat
-from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, is_pick, order_activity, shipping_details
+from hazledger.reports.classification import only_hazmat, with_item_attributes, without_ordinary_goods
+from hazledger.reports.shipping import SHIPPING_SOURCES, in_window, order_activity, shipping_details
 from hazledger.reports.tables import SHIPPING_DETAILS
-from hazledger.reports.views import Reports
+from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
-from hazledger.sources.schemas import MOVEMENT
-from hazledger.sources.store import Partitioning, Table
+from hazledger.sources.schemas import MOVEMENT, Columns
+from hazledger.sources.store import Partitioning, Store, Table
 from hazledger.streaming import waves
-from hazledger.streaming.runner import Runner
 
-# The first stages have tables of their own, because a second stage would count a rewritten file again.
-ORDER_PICKS = replace(SHIPPING_DETAILS, name="order_picks")
-HAZMAT_PICKS = Table(
-    "hazmat_picks", {**MOVEMENT, "hazard_class": "string"}, Partitioning.monthly("start_tran_date"), key=tuple(MOVEMENT)
+
+def _keyed_table(name: str, columns: Columns, key: tuple[str, ...], ranking: tuple[str, ...]) -> Table:
+    """A table in which, of the rows appended for a key, the one that is greatest in `ranking` holds."""
+    merge = partial(greatest_rows, keys=key, ranking=ranking)
+    return Table(name, columns, Partitioning.hashed(*key, buckets=4), key, merge=merge)
+
+
+# Every pick that has a time, of any item and whether or not it has found its order and bin.
+LOGGED_PICKS = Table(
+    "logged_picks",
+    MOVEMENT,
+    Partitioning.monthly("start_tran_date"),
+    order=("start_tran_date", "tran_log_id"),
+    merge=lambda picks: picks.distinct(),
+)
+
+# An order only ever gains rows, so its latest totals are those over the most rows.
+FULLNESS = ("pick_rows", "Total_hazmat", "last_pick")
+LIVE_ORDER_TOTALS = _keyed_table("live_order_totals", ORDER_TOTALS.columns, ORDER_TOTALS.key, FULLNESS)
+ORDER_DAYS = _keyed_table(
+    "order_days", {**ORDER_TOTALS.columns, "start_date": "date"}, ("Ordernumber", "start_date"), FULLNESS
 )
 
-LIVE_ORDER_TOTALS = replace(ORDER_TOTALS, name="live_order_totals")
 HOURLY_PICKS = Table(
     "hourly_picks",
     {"wh_id": "string", "hazard_class": "string", "hour_start": "timestamp_ntz", "picks": "bigint", "units": "bigint"},
@@ -49,121 +59,142 @@ HOURLY_PICKS = Table(
 
 # Of two picks, the later is the one that is greater in these columns, taken in turn.
 RECENCY = ("start_tran_date", "tran_log_id", "location_id", "control_number", "tran_qty")
-LATEST_PICKS = Table(
-    "latest_picks",
-    {name: MOVEMENT[name] for name in ("item_number", "wh_id", *RECENCY)},
-    Partitioning.hashed("item_number", "wh_id"),
-    key=("item_number", "wh_id"),
+ITEM_IN_WAREHOUSE = ("item_number", "wh_id")
+LATEST_PICKS = _keyed_table(
+    "latest_picks", {name: MOVEMENT[name] for name in (*ITEM_IN_WAREHOUSE, *RECENCY)}, ITEM_IN_WAREHOUSE, RECENCY
 )
 
 
-def classed_picks(picks: DataFrame, declarations: DataFrame) -> DataFrame:
-    """The distinct hazmat picks with their hazard class. Ordinary goods go first if that takes no shuffle."""
-    classes = item_attributes(declarations, "item_number", "hazard_class")
-    if all_broadcast(classes):
-        return join_skewed(picks, classes, "item_number").distinct()
-    return join_skewed(likely_hazmat(picks, declarations, "item_number").distinct(), classes, "item_number")
+@dataclass(frozen=True)
+class Change:
+    """Stored `picks`, with repeats and perhaps of ordinary goods, that are new or have new matches in `sources`."""
 
+    store: Store
+    sources: Sources
+    settings: Settings
+    picks: DataFrame
 
-def latest_per_item(picks: DataFrame) -> DataFrame:
-    """The latest pick of each item in each warehouse, as a maximum that is taken on the map side first."""
-    latest = summarize(picks, *LATEST_PICKS.key, latest=f"max(struct({', '.join(RECENCY)}))")
-    return latest.select(*LATEST_PICKS.key, "latest.*")
+    @property
+    def declarations(self) -> DataFrame:
+        return self.sources["hazmat_classification"]
 
+    @cached_property
+    def same_days(self) -> DataFrame:
+        """All stored picks, with repeats, of the days on which the changed ones were made."""
+        return self.store.appended_on(LOGGED_PICKS, self.store.days(LOGGED_PICKS, self.picks))
 
-def count_hours(picks: DataFrame) -> DataFrame:
-    """The number and units of distinct picks per warehouse, hazard class and clock hour."""
-    hour = slot_start("start_tran_date", 60).alias("hour_start")
-    return summarize(picks, "wh_id", "hazard_class", hour, picks="count(*)", units="sum(tran_qty)")
+    def report_rows(self, picks: DataFrame) -> DataFrame:
+        """The shipping rows of some picks of the changed orders. Other orders are dropped before any shuffle."""
+        orders = narrowed(self.sources["wms_order"], self.picks.selectExpr("control_number AS order_number"))
+        return shipping_details(self.sources.replacing(tran_log=picks, wms_order=orders), self.settings)
 
 
-class Feeds:
-    """Starts feeds from the log files at `log_path`. A feed's method returns the table that it maintains."""
+@dataclass(frozen=True)
+class Feed:
+    """The `tables` that a feed keeps, its result first; the other `sources` that it reads; and its `update`."""
 
-    def __init__(self, log_path: str, reports: Reports, runner: Runner):
-        reports.sources.check(["hazmat_classification"])
-        self._log_path = log_path
-        self._log = runner.read_log(log_path)
-        self._reports = reports
-        self._runner = runner
-        self._store = runner.store
-        self.queries: dict[str, StreamingQuery] = {}
+    tables: tuple[Table, ...]
+    sources: tuple[str, ...]
+    update: Callable[[Change], None]
 
-    def shipping(self) -> Table:
-        """Append new rows to the published shipping table."""
-        return self._append_shipping(SHIPPING_DETAILS)
+    @property
+    def table(self) -> Table:
+        return self.tables[0]
 
-    def order_totals(self) -> Table:
-        """Keep each order's hazmat total, number of picks and latest pick."""
-        return self._aggregate(self._append_shipping(ORDER_PICKS), order_activity, LIVE_ORDER_TOTALS)
+    @property
+    def name(self) -> str:
+        return self.table.name
 
-    def hourly_picks(self) -> Table:
-        """Keep picks and units per warehouse, hazard class and hour, correcting past hours for late picks."""
-        return self._aggregate(self._append_hazmat_picks(), count_hours, HOURLY_PICKS)
 
-    def pick_slots(self, gap_minutes: int = 30) -> Table:
-        """Keep the time slots from which `waves.join_slots` reads waves of picking."""
-        table = waves.slot_table(gap_minutes)
-        return self._aggregate(self._append_hazmat_picks(), partial(waves.count_slots, gap_minutes=gap_minutes), table)
+def shipping() -> Feed:
+    """Append new rows to the published shipping table."""
 
-    def latest_picks(self) -> Table:
-        """Keep each hazmat item's latest pick per warehouse. A maximum ignores repeats, so one stage is enough."""
+    def update(change: Change) -> None:
+        change.store.append_missing(SHIPPING_DETAILS, change.report_rows(_as_log(change.picks)))
 
-        def latest(picks: DataFrame) -> DataFrame:
-            return only_hazmat(latest_per_item(picks), self._sources()["hazmat_classification"], "item_number")
+    return Feed((SHIPPING_DETAILS,), SHIPPING_SOURCES[1:], update)
 
-        def from_whole_log() -> DataFrame:
-            return latest(self._located_picks(self._store.spark.read.parquet(self._log_path, recursiveFileLookup=True)))
 
-        def merge(batch: DataFrame) -> None:
-            self._store.restore(LATEST_PICKS, from_whole_log)
-            self._store.upsert(LATEST_PICKS, latest(batch), combine=latest_per_item)
+def order_totals() -> Feed:
+    """Keep each order's hazmat total, number of picks and latest pick, as the sum of its totals per day."""
 
-        return self._run(self._located_picks(self._log), LATEST_PICKS, merge)
+    def update(change: Change) -> None:
+        store, orders = change.store, change.picks.select("control_number")
+        store.append(
+            ORDER_DAYS, order_activity(change.report_rows(_as_log(matching(change.same_days, orders))), "start_date")
+        )
+        days = ORDER_DAYS.merge(matching(store.appended(ORDER_DAYS), orders.toDF("Ordernumber")))
+        sums = {"Total_hazmat": "sum(Total_hazmat)", "pick_rows": "sum(pick_rows)", "last_pick": "max(last_pick)"}
+        store.append(LIVE_ORDER_TOTALS, summarize(days, "Ordernumber", **sums))
 
-    def wait(self) -> None:
-        """Block until one of the running streams ends, then stop the others. A stream's failure is raised."""
-        try:
-            while not any(query.awaitTermination(1) for query in self.queries.values()):
-                continue
-        finally:
-            self.stop()
+    return Feed((LIVE_ORDER_TOTALS, ORDER_DAYS), SHIPPING_SOURCES[1:], update)
 
-    def stop(self) -> None:
-        """Stop all streams. Their checkpoints let a later run resume."""
-        for query in self.queries.values():
-            query.stop()
 
-    def _sources(self) -> Sources:
-        return self._reports.sources.reopened() if self._runner.interval else self._reports.sources
+def hourly_picks() -> Feed:
+    """Keep picks and units per warehouse, hazard class and hour, correcting past hours for late picks and classes."""
+    return Feed((HOURLY_PICKS,), ("hazmat_classification",), partial(_recount, HOURLY_PICKS, 60, count_hours))
 
-    def _located_picks(self, log: DataFrame) -> DataFrame:
-        picks = log.where(is_pick(self._reports.settings)).select(*MOVEMENT)
-        return picks.where("wh_id IS NOT NULL AND start_tran_date IS NOT NULL")
 
-    def _append_hazmat_picks(self) -> Table:
-        def append(batch: DataFrame) -> None:
-            self._store.append_missing(HAZMAT_PICKS, classed_picks(batch, self._sources()["hazmat_classification"]))
+def pick_slots(gap_minutes: int = 30) -> Feed:
+    """Keep the time slots from which `waves.join_slots` reads waves of picking."""
+    table, count = waves.slot_table(gap_minutes), partial(waves.count_slots, gap_minutes=gap_minutes)
+    return Feed((table,), ("hazmat_classification",), partial(_recount, table, gap_minutes, count))
 
-        return self._run(self._located_picks(self._log), HAZMAT_PICKS, append)
 
-    def _append_shipping(self, table: Table) -> Table:
-        settings = self._reports.settings
-        self._reports.sources.check(name for name in SHIPPING_SOURCES if name != "tran_log")
+def latest_picks() -> Feed:
+    """Keep each hazmat item's latest pick per warehouse. A maximum needs no other picks than the changed ones."""
 
-        def append(batch: DataFrame) -> None:
-            self._store.append_missing(table, shipping_details(self._sources().replacing(tran_log=batch), settings))
+    def update(change: Change) -> None:
+        latest = LATEST_PICKS.merge(change.picks.where("wh_id IS NOT NULL"))
+        change.store.append(LATEST_PICKS, only_hazmat(latest, change.declarations, "item_number"))
 
-        return self._run(self._log.where(is_pick(settings) & in_window(settings)), table, append)
+    return Feed((LATEST_PICKS,), ("hazmat_classification",), update)
 
-    def _aggregate(self, picks: Table, figures: Callable[[DataFrame], DataFrame], table: Table) -> Table:
-        def merge(changed: DataFrame) -> None:
-            self._store.restore(table, lambda: figures(self._store.read(picks)))
-            self._store.upsert(table, changed)
 
-        return self._run(figures(self._runner.read_table(picks)), table, merge)
+FEEDS = {feed.__name__: feed for feed in (shipping, order_totals, hourly_picks, pick_slots, latest_picks)}
+
+
+def classed_picks(picks: DataFrame, declarations: DataFrame) -> DataFrame:
+    """The distinct hazmat picks with their hazard class."""
+    distinct = without_ordinary_goods(picks, declarations, "item_number").distinct()
+    return with_item_attributes(distinct, declarations, "item_number", "hazard_class")
+
+
+def count_hours(picks: DataFrame) -> DataFrame:
+    """The number and units of distinct picks per warehouse, hazard class and clock hour."""
+    hour = slot_start("start_tran_date", 60).alias("hour_start")
+    return summarize(picks, "wh_id", "hazard_class", hour, picks="count(*)", units="sum(tran_qty)")
+
 
-    def _run(self, rows: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> Table:
-        if table.name not in self.queries:
-            self.queries[table.name] = self._runner.run(rows, table, write)
-        return table
+def waiting_picks(store: Store, sources: Sources, settings: Settings) -> DataFrame:
+    """Per `control_number`: its hazmat picks in the window, those awaiting a bin or order, and what is reported."""
+    declarations = sources["hazmat_classification"]
+    picks = without_ordinary_goods(store.appended(LOGGED_PICKS).where(in_window(settings)), declarations, "item_number")
+    picks = only_hazmat(picks.distinct(), declarations, "item_number")
+    bins = sources["bin_location"].selectExpr("wh_id", "location_id", "true AS known_bin").distinct()
+    placed = join_skewed(picks, bins, ["wh_id", "location_id"], "left")
+    counted = summarize(placed, "control_number", picks="count(*)", awaiting_bin="count_if(known_bin IS NULL)")
+    orders = sources["wms_order"].selectExpr("order_number AS control_number", "true AS known_order").distinct()
+    totals = store.read(LIVE_ORDER_TOTALS).withColumnRenamed("Ordernumber", "control_number")
+    joined = counted.join(orders, "control_number", "left").join(totals, "control_number", "left")
+    return joined.select(
+        *counted.columns,
+        F.expr("if(known_order, 0, picks) AS awaiting_order"),
+        F.expr("coalesce(pick_rows, 0) AS report_rows"),
+        "Total_hazmat",
+    )
+
+
+def _as_log(picks: DataFrame) -> DataFrame:
+    return picks.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS loaded_at")
+
+
+def _recount(table: Table, minutes: int, count: Callable[[DataFrame], DataFrame], change: Change) -> None:
+    """Replace the figures of each warehouse and period that has a changed pick. The calendar bounds such a table."""
+    store, (period,) = change.store, table.partitioning.inputs
+    start = slot_start("start_tran_date", minutes).alias(period)
+    touched = change.picks.select("wh_id", start).distinct()
+    picks = classed_picks(matching(change.same_days.select("*", start), touched).drop(period), change.declarations)
+    months = store.partitions(table, touched)
+    kept = store.read(table, months).join(touched, touched.columns, "left_anti")
+    store.replace_partitions(table, kept.unionByName(count(picks)), months)

@@ -1,4 +1,4 @@
-"""Named queries that run a feed until it has caught up with the log, and return its table.
+"""Named queries that run a feed until it has caught up with its sources, and return its table.
 
 With a `target`, a later call resumes where the last one ended. Without one, a scratch folder is used.
 """
@@ -11,51 +11,55 @@ from hazledger.reports.views import Reports
 from hazledger.settings import PINNED, Settings
 from hazledger.sources.extracts import extract_path
 from hazledger.sources.store import Store
-from hazledger.streaming.feeds import Feeds
+from hazledger.streaming import feeds
+from hazledger.streaming.intake import Intake
 from hazledger.streaming.runner import Runner
 from hazledger.streaming.waves import join_slots
 
 
-def _feeds(store: Store, data_dir: str, settings: Settings) -> Feeds:
+def _caught_up(store: Store, data_dir: str, settings: Settings, *chosen: feeds.Feed) -> Intake:
     reports = Reports.from_folder(store.spark, data_dir, settings)
-    return Feeds(extract_path(data_dir, "tran_log"), reports, Runner(store))
+    return Intake(extract_path(data_dir, "tran_log"), reports, Runner(store), chosen).start()
+
+
+def _fed(feed: feeds.Feed, spark: SparkSession, data_dir: str, settings: Settings, target: str | None) -> DataFrame:
+    store = Store.open(spark, target)
+    _caught_up(store, data_dir, settings, feed)
+    return store.read(feed.table)
 
 
 def stream_shipping_details(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """The shipping report, fed from the log as a stream."""
-    store = Store.open(spark, target)
-    return store.read(_feeds(store, data_dir, settings).shipping())
+    return _fed(feeds.shipping(), spark, data_dir, settings, target)
 
 
 def stream_order_totals(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Each order's hazmat total, kept current as its picks arrive."""
-    store = Store.open(spark, target)
-    return store.read(_feeds(store, data_dir, settings).order_totals())
+    return _fed(feeds.order_totals(), spark, data_dir, settings, target)
 
 
 def stream_hourly_picks(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
     """Hazmat picking per warehouse, hazard class and hour."""
-    store = Store.open(spark, target)
-    return store.read(_feeds(store, data_dir, settings).hourly_picks())
+    return _fed(feeds.hourly_picks(), spark, data_dir, settings, target)
 
 
 def stream_pick_waves(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None, gap_minutes: int = 30
 ) -> DataFrame:
     """Each warehouse's waves of continuous hazmat picking. Option: gap_minutes."""
-    store = Store.open(spark, target)
-    return join_slots(store.read(_feeds(store, data_dir, settings).pick_slots(gap_minutes)), gap_minutes)
+    return join_slots(_fed(feeds.pick_slots(gap_minutes), spark, data_dir, settings, target), gap_minutes)
 
 
-def stream_latest_item_pick(
+def stream_pick_recovery(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
-    """The latest pick of every hazmat item in every warehouse."""
+    """Feed the shipping report and the order totals, and show per order which picks still await a bin or order."""
     store = Store.open(spark, target)
-    return store.read(_feeds(store, data_dir, settings).latest_picks())
+    intake = _caught_up(store, data_dir, settings, feeds.shipping(), feeds.order_totals())
+    return feeds.waiting_picks(store, intake.sources(), settings)

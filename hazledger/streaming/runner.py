@@ -1,79 +1,46 @@
-"""Reading files as streams, and running streams into tables with checkpoints."""
+"""Reading source files as streams, with checkpoints."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hazledger.sources.schemas import SOURCE_COLUMNS, Columns, conform, ddl
-from hazledger.sources.store import Store, Table
-
-# State lies off the heap, and a batch uploads only its changes. A session's own choices take precedence.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+from hazledger.sources.extracts import read_arrived
+from hazledger.sources.schemas import SOURCE_COLUMNS, ddl
+from hazledger.sources.store import Store
 
 
 @dataclass(frozen=True)
 class Runner:
-    """Runs streams into the tables of a store, with their checkpoints beside those tables.
+    """Runs streams for the tables of a store, with their checkpoints beside those tables.
 
     Without an `interval`, such as '5 minutes', a stream takes in what has arrived and then stops.
-    `state_partitions` is fixed when a stream first starts, by default at one per core of the cluster.
     """
 
     store: Store
     interval: str | None = None
     bytes_per_batch: int = 64 * 2**30
-    state_partitions: int | None = None
-
-    def read_log(self, path: str) -> DataFrame:
-        """The movement log at `path`, a Parquet file or a folder of them, as a stream."""
-        spark, columns = self.store.spark, SOURCE_COLUMNS["tran_log"]
-        try:
-            conform(spark.read.parquet(path, recursiveFileLookup=True), columns, "tran_log")
-        except AnalysisException as error:
-            # A folder in which nothing has arrived yet has no schema to check.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-        folder, _, name = path.rstrip("/").rpartition("/")
-        # A file stream refuses the plain path of a file, but takes a pattern that matches it.
-        return self._read_files(spark, f"{folder or '.'}/{{{name}}}", columns)
-
-    def read_table(self, table: Table) -> DataFrame:
-        """A table that is only ever appended to, without its folder column, as a stream to aggregate."""
-        in_files = {name: kind for name, kind in table.columns.items() if name != table.partitioning.column}
-        return self._read_files(self._stateful_session(), self.store.path(table), in_files)
 
-    def run(self, rows: DataFrame, table: Table, write: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Pass each batch's new or changed rows to `write`, which must be harmless to repeat after a stop."""
-        self.store.create(table)
-        writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: write(batch))
-        writer = writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{table.name}")
+    def follow(self, source: str, path: str, take_in: Callable[[DataFrame], None]) -> StreamingQuery:
+        """Pass each batch of the source at `path` to `take_in`, which must be harmless to repeat after a stop."""
+        writer = self._read(source, path).writeStream.foreachBatch(lambda batch, _: take_in(batch))
+        writer = writer.option("checkpointLocation", f"{self.store.root}/_checkpoints/{source}")
         if self.interval:
             return writer.trigger(processingTime=self.interval).start()
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return query
 
-    def _read_files(self, spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    def _read(self, source: str, path: str) -> DataFrame:
+        """A Parquet file or a folder of them, once what it holds so far is found to have the declared columns."""
+        spark = self.store.spark
+        read_arrived(spark, source, path)
         # By default a file that is a week older than the newest one would be skipped.
         options = {"maxBytesPerTrigger": self.bytes_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
-        return spark.readStream.schema(ddl(columns)).options(**options).parquet(path)
-
-    def _stateful_session(self) -> SparkSession:
-        """A copy of the session for streams with state, each of whose partitions is a store to commit per batch."""
-        spark = self.store.spark
-        partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        wanted = STATE_DEFAULTS | spark.conf.getAll | {"spark.sql.shuffle.partitions": str(partitions)}
-        session = spark.newSession()
-        for name, value in wanted.items() - session.conf.getAll.items():
-            session.conf.set(name, value)
-        return session
+        # A file stream refuses the plain path of a file, but takes a pattern that matches it.
+        folder, _, name = path.rstrip("/").rpartition("/")
+        reader = spark.readStream.schema(ddl(SOURCE_COLUMNS[source])).options(**options)
+        return reader.parquet(f"{folder or '.'}/{{{name}}}")

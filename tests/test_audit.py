@@ -15,7 +15,7 @@ from tests.builders import reports_of
 from tests.comparison import assert_rows
 
 JANUARY = replace(PINNED, run_date=date(2024, 1, 31))
-LAST_RUN = LastRun(JANUARY.run_date, datetime(2024, 1, 31))
+LAST_RUN = LastRun(JANUARY.run_date)
 ORDERS = [{"order_number": number} for number in ("expired", "steady", "growing", "new")]
 
 
@@ -60,6 +60,14 @@ def test_each_order_gets_its_action_and_a_null_total_is_not_an_absent_one(februa
     assert_rows(audit.advance_by_order(february, store, LAST_RUN), expected)
 
 
+def test_summary_row_whose_order_grew_in_another_month_counts_as_corrected(spark, february, store):
+    refresh(reports_of(spark, JANUARY, tran_log=EARLY, wms_order=ORDERS), store, [SHIPMENT_SUMMARY], record_run=True)
+    assert_rows(
+        audit.advance_summary_by_month(february, store),
+        [(date(2022, 2, 1), 1, 1, 1, 0, 1), (date(2023, 5, 1), 2, 0, 0, 1, 2), (date(2024, 2, 1), 0, 1, 0, 0, 1)],
+    )
+
+
 def test_backfill_marks_the_month_of_any_given_day(february, store):
     assert_rows(
         audit.backfill_by_month(february, store, [date(2024, 2, 17)]),
@@ -84,13 +92,12 @@ def test_run_is_recorded_when_shipping_is_published_even_if_the_refresh_then_sto
     reports = reports_of(spark)
     with patch("hazledger.plans.refresh.summary_of_published", side_effect=OSError), pytest.raises(RefreshError):
         refresh(reports, store, concurrency=1, record_run=True)
-    recorded = LastRun(PINNED.run_date, datetime(2023, 11, 14, 10))
-    assert LastRun.load(store, PINNED) == recorded
+    assert_rows(LastRun.load(store, PINNED).deliveries.select("delivery"), [("2023-11-15",)])
 
     unfinished = PUBLISHED[PUBLISHED.index(SHIPMENT_SUMMARY) :]
     expected = [(table.name, int(table not in unfinished), 1, table in unfinished) for table in PUBLISHED]
     assert_rows(audit.resume_by_report(reports, store), expected)
-    assert LastRun.load(store, PINNED) == recorded
+    assert_rows(LastRun.load(store, PINNED).deliveries, LastRun.of(reports).deliveries)
 
 
 def test_shipping_is_unfinished_and_unrecorded_until_the_order_totals_follow_it(february, store):
@@ -107,14 +114,17 @@ def test_shipping_is_unfinished_and_unrecorded_until_the_order_totals_follow_it(
 
 
 def test_rebuild_that_records_nothing_voids_the_earlier_record(spark, store):
-    LAST_RUN.save(store, JANUARY)
-    assert LastRun.load(store, PINNED) == LAST_RUN
+    LastRun.of(reports_of(spark, JANUARY)).save(store, JANUARY)
+    assert LastRun.load(store, PINNED).run_date == JANUARY.run_date
     refresh(reports_of(spark), store, [SHIPPING_DETAILS])
     with pytest.raises(UpkeepError, match="no record"):
         LastRun.load(store, PINNED)
 
 
-def test_log_without_a_believable_arrival_time_is_read_again_in_full(spark, store):
-    reports = reports_of(spark, tran_log=[{"loaded_at": datetime(2999, 1, 1)}, {"loaded_at": None}])
-    LastRun.of(reports).save(store, PINNED)
-    assert reports_of(spark).sources["tran_log"].where(LastRun.load(store, PINNED).missed()).count() == 1
+def test_only_load_days_that_changed_are_read_again_even_faulty_and_unknown_ones(spark):
+    days = [
+        {"loaded_at": moment} for moment in (datetime(2020, 1, 1), datetime(2023, 1, 1), datetime(2999, 1, 1), None)
+    ]
+    before, after = reports_of(spark, tran_log=days), reports_of(spark, tran_log=days + days[:1] + days[2:])
+    missed = LastRun.of(before).missed(LastRun.of(after), after.sources)
+    assert_rows(missed.selectExpr("year(loaded_at)"), [(2020,), (2999,), (None,)] * 2)

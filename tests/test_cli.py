@@ -6,7 +6,8 @@ import pytest
 from hazledger import Store
 from hazledger.cli import main
 from hazledger.plans.incremental import ORDER_TOTALS, PRODUCT_ATTRIBUTES
-from hazledger.reports.tables import SHIPMENT_SUMMARY, SHIPPING_DETAILS
+from hazledger.reports.stock import STOCK_SOURCES
+from hazledger.reports.tables import QUANTITY_ON_HAND, SHIPMENT_SUMMARY, SHIPPING_DETAILS
 from tests.builders import typical_tables, write_extracts
 from tests.comparison import assert_rows
 
@@ -27,11 +28,12 @@ def test_a_month_of_operation(run, sources, store, capsys):
     assert run(f"refresh --run-date 2024-01-31 --log-archive {store.root}") == 0
     assert_rows(store.read(SHIPMENT_SUMMARY).select("Total_hazmat"), [(3,)])
 
-    assert run("advance --run-date 2024-02-29 --last-run-date 2024-01-31 --loaded-before 2024-01-31") == 0
+    assert run("advance --run-date 2024-02-29 --last-run-date 2024-01-31") == 0
     assert_rows(store.read(SHIPMENT_SUMMARY).select("Total_hazmat"), [(7,), (7,)])
 
     assert run("backfill 2023-11 --run-date 2024-02-29 --order-types 414") == 0
     assert_rows(store.read(ORDER_TOTALS).select("Total_hazmat"), [(4,)])
+    assert_rows(store.read(SHIPMENT_SUMMARY).select("Total_hazmat"), [(4,)])
 
     assert main(["dashboard", "--target", store.root, "--tiles", "picks_by_month", "--filter", "month=2024-02-01"]) == 0
     assert "month=2024-02-01" in capsys.readouterr().out
@@ -68,6 +70,18 @@ def test_declarations_and_feeds_have_commands(run, store):
     assert (store.read(PRODUCT_ATTRIBUTES).count(), store.read(SHIPPING_DETAILS).count()) == (1, 2)
 
 
+def test_sources_can_have_qualified_names_of_their_own(spark, sources, store, caplog):
+    for namespace, names in {"stock": STOCK_SOURCES[1:], "erp": STOCK_SOURCES[:1]}.items():
+        spark.sql(f"CREATE NAMESPACE {namespace}")
+        for name in names:
+            spark.catalog.createTable(f"{namespace}.{name.removeprefix('inventory_')}", f"{sources}/{name}.parquet")
+    command = ["refresh", "--only", QUANTITY_ON_HAND.name, "--target", store.root, "--sources", "stock", "--table"]
+    assert main([*command, "inventory=erp.quantity"]) == main([*command, "inventory_quantity=erp.snapshot"]) == 1
+    assert "no sources called ['inventory']" in caplog.text and "`erp`.`snapshot`" in caplog.text
+    assert main([*command, "inventory_quantity=erp.quantity"]) == 0
+    assert_rows(store.read(QUANTITY_ON_HAND).select("QtyInWarehouse"), [(10,)])
+
+
 def test_failed_report_is_named_and_gives_a_failure_status(run, monkeypatch, caplog):
     def fail(*_):
         raise OSError("disk full")

@@ -1,17 +1,21 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large cluster."""
 
 import re
-from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 
 from hazledger import Reports
 from hazledger.analytics import orders, stock
+from hazledger.analytics.dashboard import TILES, Dashboard
 from hazledger.named import named_queries, standalone_sql
 from hazledger.operators.joins import join_skewed
 from hazledger.plans.last_run import LastRun
+from hazledger.plans.refresh import refresh
 from hazledger.reports.shipping import shipment_summary
+from hazledger.reports.tables import SHIPMENT_SUMMARY
 from hazledger.settings import PINNED
+from tests.builders import reports_of
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -56,7 +60,7 @@ def test_shipping_report_splits_a_hot_item_bin_order_and_warehouse(as_if_large,
     pick = log.where(log.tran_log_id == reports.shipping.first().tran_log_id).drop("tran_log_id")
     hot = log.unionByName(pick.selectExpr("*", "explode(sequence(1L, 40000L)) AS tran_log_id")).repartition(8)
     plan = executed(Reports(reports.sources.replacing(tran_log=hot), PINNED).shipping)
-    assert plan.count("Join") == plan.count(f"{join}(skew=true)") == 4
+    assert plan.count(f"{join}(skew=true)") == 4
 
 
 def test_copies_of_a_pick_collapse_before_they_are_shuffled(spark, as_if_large, sample_dir):
@@ -66,6 +70,35 @@ def test_copies_of_a_pick_collapse_before_they_are_shuffled(spark, as_if_large,
         assert "HashAggregate" in below_first_shuffle.splitlines()[1]
 
 
+def test_picks_are_shuffled_three_times_when_neither_bins_nor_orders_are_broadcast(as_if_large, large_sample_dir):
+    def shuffles(node):
+        """The number of exchanges between this node and each scan of the log below it."""
+        if node.children().isEmpty():
+            return [0] * ("/tran_log.parquet" in node.toString())
+        below = [count for k in range(node.children().size()) for count in shuffles(node.children().apply(k))]
+        return [count + (node.nodeName() == "Exchange") for count in below]
+
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    plan = Reports.from_folder(as_if_large, large_sample_dir, PINNED).shipping._jdf.queryExecution().executedPlan()
+    # The second route is only for a pick that is logged for several bins.
+    assert shuffles(plan.executedPlan()) == [3, 4]
+
+
+@pytest.mark.parametrize("name", ["idle_hazmat_stock", "picks_from_unrecorded_bins"])
+@pytest.mark.parametrize("threshold", ["400", "10m"])
+def test_analyses_of_the_log_drop_ordinary_goods_before_grouping(as_if_large, sample_dir, name, threshold):
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    plan = planned(named_queries()[name](as_if_large, sample_dir))
+    below_first_shuffle = plan[: plan.index("/tran_log.parquet")].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", below_first_shuffle)
+
+
+def test_month_filter_of_the_dashboard_prunes_folders_of_the_shipment_summary(spark, store):
+    refresh(reports_of(spark), store, [SHIPMENT_SUMMARY])
+    plan = planned(Dashboard(store).ask(TILES["largest_orders"], {"month": ["2023-11-01"]}))
+    assert re.search(r"PartitionFilters: \[[^]]*tran_date", plan)
+
+
 def test_reports_force_no_broadcast_but_the_bounded_list_of_salted_keys(as_if_large, sample_dir):
     reports = Reports.from_folder(as_if_large, sample_dir, PINNED)
     for rows in (reports.stock, reports.shipping, reports.suppliers):
@@ -104,10 +137,23 @@ def test_filters_and_column_choices_reach_the_scans(as_if_large, sample_dir):
     assert "In(wh_id" in scan(reports.locations, "stored_item")[0]
 
 
-def test_advance_lets_the_scan_skip_files_that_arrived_earlier(as_if_large, sample_dir):
-    log = Reports.from_folder(as_if_large, sample_dir).sources["tran_log"]
-    missed = log.where(LastRun(date(2024, 1, 31), datetime(2024, 1, 31)).missed())
-    assert "GreaterThanOrEqual(loaded_at" in planned(missed).partition("PushedFilters")[2]
+def test_advance_lets_the_scan_skip_what_arrived_earlier(as_if_large, sample_dir, tmp_path):
+    def missed(before, after):
+        return LastRun.of(Reports(before, PINNED)).missed(LastRun.of(Reports(after, PINNED)), after)
+
+    sources = Reports.from_folder(as_if_large, sample_dir).sources
+    log = sources["tran_log"]
+    by_day = missed(sources.replacing(tran_log=log.where("loaded_at < '2024-01-31'")), sources.replacing(tran_log=log))
+    assert "GreaterThanOrEqual(loaded_at" in planned(by_day).partition("PushedFilters")[2].partition("ReadSchema")[0]
+
+    deliveries = []
+    for name in ("first", "second"):
+        (tmp_path / name).write_bytes(Path(sources.path("tran_log")).read_bytes())
+        deliveries.append(sources.relocating(tran_log=str(tmp_path)))
+        deliveries[-1].check(["tran_log"])
+    by_file = missed(*deliveries).where("start_tran_date < '2024-01-01'")
+    assert by_file.count() == log.where("start_tran_date < '2024-01-01'").count()
+    assert re.search(r"DataFilters: \[[^]]*file_path", planned(by_file))
 
 
 def test_location_report_finds_the_bins_once_for_both_counting_and_joining(spark, sample_dir):

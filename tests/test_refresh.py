@@ -86,11 +86,12 @@ def test_analyses_give_the_same_answers_from_the_published_tables_without_the_lo
         assert_matches_sql(named_queries()[name](spark, published), standalone_sql(name), messy_dir)
 
 
-def test_every_published_table_gets_a_catalog_view_once_it_has_files(spark, store):
+def test_every_published_table_has_a_catalog_view_even_while_it_is_empty(spark, store):
     register_views(store, PUBLISHED, "published")
-    assert not spark.catalog.tableExists("published.maintable")
+    for table in PUBLISHED:
+        view = spark.table(f"published.{table.name}")
+        assert view.dtypes == list(table.columns.items()) and view.isEmpty()
     refresh(reports_of(spark), store)
-    register_views(store, PUBLISHED, "published")
     for table in PUBLISHED:
         view = spark.table(f"published.{table.name}")
         assert view.dtypes == list(table.columns.items())

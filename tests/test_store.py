@@ -1,10 +1,12 @@
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from hazledger.operators.grouping import summarize
+from hazledger.sources import store as store_module
 from hazledger.sources.schemas import SchemaError
 from hazledger.sources.store import LostPartitionsError, Partitioning, Table
 from tests.builders import arrow_table, cut_off_swap, frame
@@ -117,10 +119,27 @@ def test_upsert_rewrites_only_the_partitions_that_change(store, rows):
     assert [month for month, version in before.items() if store.version(MONTHLY, month) != version] == [MAR]
 
 
-def test_upsert_can_combine_stored_and_arriving_rows(store, rows):
-    def greatest(both):
-        return summarize(both, "name", day="max(day)", units="max(units)")
-
-    store.upsert(HASHED, rows(START), combine=greatest)
-    store.upsert(HASHED, rows([(None, JAN, 7), ("c", None, None)]), combine=greatest)
-    assert_rows(store.read(HASHED), [("a", JAN, 1), (None, FEB, 7), ("c", MAR, 3)])
+def test_merging_table_is_upserted_by_appending_and_its_file_count_stays_bounded(store, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "SPARE_FILES", 2)
+    merging = replace(HASHED, merge=lambda both: summarize(both, "name", day="max(day)", units="max(units)"))
+    store.append(merging, rows(START))
+    counts = []
+    for units in range(8):
+        store.append(merging, rows([(None, JAN, units), ("c", None, None)]))
+        counts.append(max(len(list(folder.glob("part-*"))) for folder in Path(store.path(merging)).glob("bucket=*")))
+    assert counts == [2, 1, 2, 3, 4, 1, 2, 3]
+    assert_rows(store.read(merging), [("a", JAN, 1), (None, FEB, 7), ("c", MAR, 3)])
+
+
+def test_ordered_table_has_sorted_files_and_compares_whole_rows_only_on_a_hit(spark, store):
+    columns = {"time": "timestamp_ntz", "id": "bigint", "units": "bigint"}
+    ordered = Table("ordered", columns, Partitioning.monthly("time"), order=("time", "id"))
+    start = [(datetime(2024, 1, 31) - timedelta(hours=7 * n), n or None, 1) for n in range(100)]
+    later = [(*start[0][:2], 2), (datetime(2024, 1, 20, 23, 59, 59, 999_999), 5, None), (datetime(2024, 1, 1), 5, 1)]
+    store.replace(ordered, frame(spark, start, **columns))
+    for _ in range(2):
+        store.append_missing(ordered, frame(spark, start[::9] + later, **columns))
+    assert_rows(store.read(ordered), start + later)
+    for file in Path(store.path(ordered)).glob("*/part-*"):
+        times = pq.read_table(file, columns=["time"])["time"].to_pylist()
+        assert times == sorted(times)

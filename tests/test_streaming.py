@@ -3,172 +3,222 @@
 import os
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hazledger import Reports, Sources, Store
+from hazledger import Reports, Store
 from hazledger.named import standalone_sql
 from hazledger.settings import PINNED
 from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError
-from hazledger.streaming.feeds import Feeds
+from hazledger.streaming import feeds
+from hazledger.streaming.intake import PICK_KEYS, Intake
 from hazledger.streaming.runner import Runner
 from hazledger.streaming.waves import join_slots
 from tests.builders import arrow_table, cut_off_swap, reports_of, typical_tables
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.messy import messy_tables
 
 NINE = datetime(2023, 11, 15, 9)
+STREAMED = ("tran_log", *PICK_KEYS)
+SHIPPING, TOTALS, HOURS, SLOTS, LATEST = ALL_FEEDS = [feed() for feed in feeds.FEEDS.values()]
 
 
-@pytest.fixture
-def inbox(tmp_path):
-    folder = tmp_path / "inbox"
-    folder.mkdir()
-    return folder
+class Inbox:
+    """A folder of extracts in which files arrive."""
+
+    def __init__(self, spark, folder):
+        self.spark, self.folder = spark, folder
+        for name in SOURCE_COLUMNS:
+            (folder / f"{name}.parquet").mkdir(parents=True)
+
+    def deliver(self, name, rows):
+        folder = self.folder / f"{name}.parquet"
+        file = folder / f"{len(list(folder.iterdir()))}.parquet"
+        hidden = folder / f".{file.name}"
+        pq.write_table(arrow_table(SOURCE_COLUMNS[name], rows), hidden)
+        return hidden.rename(file)
+
+    def deliver_typical(self, *names, **changes):
+        for name in (*names, *changes):
+            self.deliver(name, typical_tables(**changes)[name])
+
+    def start(self, store, *chosen, **options):
+        reports = Reports.from_folder(self.spark, str(self.folder), PINNED)
+        return Intake(reports.sources.path("tran_log"), reports, Runner(store, **options), chosen).start()
 
 
-def deliver(inbox, rows):
-    file = inbox / f"{len(list(inbox.iterdir()))}.parquet"
-    hidden = inbox / f".{file.name}"
-    pq.write_table(arrow_table(SOURCE_COLUMNS["tran_log"], rows), hidden)
-    return hidden.rename(file)
+@pytest.fixture
+def inbox(spark, tmp_path):
+    return Inbox(spark, tmp_path / "inbox")
 
 
 def picks_after(*minutes):
-    return typical_tables(tran_log=[{"start_tran_date": NINE + timedelta(minutes=m)} for m in minutes])["tran_log"]
+    return [{"start_tran_date": NINE + timedelta(minutes=m)} for m in minutes]
 
 
-class StopsAfterWriting(Store):
-    """A store that fails once per table before the stream can record the batch, and for upserts within the swap."""
+def data_files(store):
+    return set(Path(store.root).glob("table=*/*/*.parquet"))
 
-    def __init__(self, store):
-        super().__init__(store.spark, store.root)
-        self.stopped = set()
 
-    def _stop_once(self, table):
-        if table.name not in self.stopped:
-            self.stopped.add(table.name)
+class StopsAfterWriting(Store):
+    """A store that loses a partition of each feed's table that it writes, and fails before the batch is recorded."""
+
+    def _stop(self, table):
+        if table.name in (feed.name for feed in ALL_FEEDS):
+            cut_off_swap(Store(self.spark, self.root), table, self.partitions(table)[-1])
             raise InterruptedError("power cut")
 
-    def append_missing(self, table, rows):
-        super().append_missing(table, rows)
-        self._stop_once(table)
-
-    def upsert(self, table, changes, **options):
-        super().upsert(table, changes, **options)
-        if table.name not in self.stopped:
-            cut_off_swap(self, table, self.partitions(table)[-1])
-        self._stop_once(table)
-
-
-@pytest.mark.parametrize(
-    ("feed", "stages", "definition"),
-    [
-        (Feeds.shipping, 1, "stream_shipping_details"),
-        (Feeds.order_totals, 2, "stream_order_totals"),
-        (Feeds.hourly_picks, 2, "stream_hourly_picks"),
-        (Feeds.pick_slots, 2, "stream_pick_waves"),
-        (Feeds.latest_picks, 1, "stream_latest_item_pick"),
-    ],
-)
-def test_feed_survives_disorder_redelivery_and_stops(spark, store, inbox, messy_dir, feed, stages, definition):
-    log = pq.read_table(f"{messy_dir}/tran_log.parquet").to_pylist()
-    random.Random(3).shuffle(log)
-    reports = Reports.from_folder(spark, messy_dir, PINNED)
-
-    def catch_up(target):
-        return feed(Feeds(str(inbox), reports, Runner(target, bytes_per_batch=2**20)))
-
-    deliver(inbox, log[:700])
-    catch_up(store)
-    deliver(inbox, log[500:1300])
-    unreliable = StopsAfterWriting(store)
-    for _ in range(stages):
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            catch_up(unreliable)
-    os.utime(deliver(inbox, log[1300:] + log[:100]), (0, 0))
-    rows = store.read(catch_up(store))
-    assert_matches_sql(
-        join_slots(rows, 30) if feed is Feeds.pick_slots else rows, standalone_sql(definition), messy_dir
-    )
+    def append(self, table, rows):
+        super().append(table, rows)
+        self._stop(table)
 
+    def replace_partitions(self, table, rows, partitions):
+        super().replace_partitions(table, rows, partitions)
+        self._stop(table)
 
-def test_late_pick_joins_two_waves_of_a_running_feed(spark, store, inbox):
-    deliver(inbox, picks_after(0, 60, 90.5))
-    feeds = Feeds(str(inbox), reports_of(spark), Runner(store, interval="200 milliseconds"))
+
+def test_all_feeds_survive_disorder_redelivery_late_matches_and_stops(spark, store, inbox, messy_dir):
+    tables = messy_tables(seed=1)
+    for name in STREAMED:
+        random.Random(3).shuffle(tables[name])
+    log = tables["tran_log"]
+    inbox.deliver("code_list", tables["code_list"])
+    for name in PICK_KEYS:
+        inbox.deliver(name, tables[name][::2])
+    inbox.deliver("tran_log", log[:700])
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        inbox.start(StopsAfterWriting(store.spark, store.root), *ALL_FEEDS)
+    cut_off_swap(store, feeds.LOGGED_PICKS, store.partitions(feeds.LOGGED_PICKS)[-1])
+    inbox.start(store, *ALL_FEEDS)
+
+    for name in PICK_KEYS:
+        inbox.deliver(name, tables[name][1::2])
+    os.utime(inbox.deliver("tran_log", log[500:] + log[:100]), (0, 0))
+    intake = inbox.start(store, *ALL_FEEDS)
+    results = {
+        "stream_shipping_details": store.read(SHIPPING.table),
+        "stream_order_totals": store.read(TOTALS.table),
+        "stream_hourly_picks": store.read(HOURS.table),
+        "stream_pick_waves": join_slots(store.read(SLOTS.table), 30),
+        "stream_latest_item_pick": store.read(LATEST.table),
+        "stream_pick_recovery": feeds.waiting_picks(store, intake.sources(), PINNED),
+    }
+    for definition, rows in results.items():
+        assert_matches_sql(rows, standalone_sql(definition), messy_dir)
+
+
+def test_pick_waits_for_its_declaration_bin_and_order_and_follows_further_versions(store, inbox):
+    def waiting():
+        return feeds.waiting_picks(store, inbox.start(store, TOTALS, HOURS).sources(), PINNED)
+
+    inbox.deliver_typical("code_list", "tran_log")
+    assert_rows(waiting(), [])
+    inbox.deliver_typical("hazmat_classification")
+    assert_rows(waiting(), [("W1", 1, 1, 1, 0, None)])
+    inbox.deliver_typical("bin_location", "wms_order")
+    assert_rows(waiting(), [("W1", 1, 0, 0, 1, 3)])
+    inbox.deliver_typical(wms_order=[{"order_id": 901}], hazmat_classification=[{"hazard_class": "8"}])
+    assert_rows(waiting(), [("W1", 1, 0, 0, 2, 6)])
+    assert_rows(store.read(HOURS.table), [("10", "8", NINE, 1, 3)])
+
+
+def test_late_pick_joins_two_waves_of_a_running_feed(store, inbox):
+    inbox.deliver_typical("hazmat_classification", tran_log=picks_after(0, 60, 90.5))
+    intake = inbox.start(store, SLOTS, interval="200 milliseconds")
 
     def waves():
-        for query in feeds.queries.values():
+        for query in intake.queries.values():
             query.processAllAvailable()
-        return join_slots(store.read(slots), 30).selectExpr("minute(wave_start) + 60 * (hour(wave_start) - 9)", "picks")
+        starts = "minute(wave_start) + 60 * (hour(wave_start) - 9)"
+        return join_slots(store.read(SLOTS.table), 30).selectExpr(starts, "picks")
 
     try:
-        slots = feeds.pick_slots(30)
         assert_rows(waves(), [(0, 1), (60, 1), (90, 1)])
-        deliver(inbox, picks_after(30))
+        inbox.deliver_typical(tran_log=picks_after(30))
         assert_rows(waves(), [(0, 3), (90, 1)])
     finally:
-        feeds.stop()
-
+        intake.stop()
 
-def test_running_feed_sees_orders_that_arrive_after_it_started(spark, store, inbox, tmp_path):
-    def place_and_pick(number):
-        tables = typical_tables(wms_order=[{"order_number": number}], tran_log=[{"control_number": number}])
-        pq.write_table(arrow_table(SOURCE_COLUMNS["wms_order"], tables["wms_order"]), orders / f"{number}.parquet")
-        deliver(inbox, tables["tran_log"])
 
-    orders, fixed = tmp_path / "orders", reports_of(spark).sources
-    orders.mkdir()
-    place_and_pick("W1")
-    sources = Sources(spark, lambda name: spark.read.parquet(str(orders)) if name == "wms_order" else fixed[name])
-    feeds = Feeds(str(inbox), Reports(sources, PINNED), Runner(store, interval="200 milliseconds"))
+def test_running_feed_reports_a_pick_once_its_order_arrives(store, inbox):
+    inbox.deliver_typical("code_list", *PICK_KEYS, tran_log=[{}, {"control_number": "W2"}])
+    intake = inbox.start(store, SHIPPING, interval="200 milliseconds")
     try:
-        shipping = feeds.shipping()
-        feeds.queries[shipping.name].processAllAvailable()
-        place_and_pick("W2")
-        feeds.queries[shipping.name].processAllAvailable()
+        intake.queries["tran_log"].processAllAvailable()
+        inbox.deliver_typical(wms_order=[{"order_number": "W2"}])
+        for query in intake.queries.values():
+            query.processAllAvailable()
     finally:
-        feeds.stop()
-    assert_rows(store.read(shipping).select("order_number"), [("W1",), ("W2",)])
+        intake.stop()
+    assert_rows(store.read(SHIPPING.table).select("order_number"), [("W1",), ("W2",)])
+
 
+def test_recheck_applies_a_source_that_is_no_folder_to_older_picks(spark, store, inbox):
+    def latest(declarations, recheck):
+        reports = reports_of(spark, hazmat_classification=declarations)
+        Intake(f"{inbox.folder}/tran_log.parquet", reports, Runner(store), [LATEST]).start(recheck)
+        return store.read(LATEST.table).count()
 
-def test_failure_of_one_running_stream_is_raised_and_stops_the_rest(spark, store, inbox):
-    deliver(inbox, picks_after(0))
-    feeds = Feeds(str(inbox), reports_of(spark), Runner(StopsAfterWriting(store), interval="200 milliseconds"))
-    feeds.hourly_picks()
+    inbox.deliver_typical("tran_log")
+    assert (latest([], False), latest([{}], False), latest([{}], True)) == (0, 0, 1)
+
+
+def test_feed_that_was_left_out_catches_up_from_the_stored_picks(store, inbox):
+    inbox.deliver_typical("hazmat_classification", "tran_log")
+    inbox.start(store, HOURS, LATEST)
+    inbox.deliver_typical(tran_log=picks_after(5))
+    inbox.start(store, LATEST)
+    inbox.start(store, HOURS)
+    assert_rows(store.read(HOURS.table), [("10", "3", NINE, 2, 6)])
+
+
+def test_failure_of_one_running_stream_is_raised_and_stops_the_rest(store, inbox):
+    inbox.deliver_typical("hazmat_classification")
+    intake = inbox.start(StopsAfterWriting(store.spark, store.root), HOURS, interval="200 milliseconds")
+    intake.queries["hazmat_classification"].processAllAvailable()
+    inbox.deliver_typical("tran_log")
     with pytest.raises(StreamingQueryException, match="power cut"):
-        feeds.wait()
-    assert not any(query.isActive for query in feeds.queries.values())
-
-
-def test_feeds_share_a_first_stage_and_keep_one_state_row_per_figure(spark, store, inbox):
-    deliver(inbox, picks_after(*range(100)))
-    settings_before = spark.conf.getAll
-    feeds = Feeds(str(inbox), reports_of(spark), Runner(store, state_partitions=3))
-    hours = feeds.hourly_picks()
-    feeds.pick_slots(10)
-    state = {name: query.lastProgress.stateOperators for name, query in feeds.queries.items()}
-    assert [[operator.numRowsTotal for operator in operators] for operators in state.values()] == [[], [2], [10]]
-    assert any(metric.startswith("rocksdb") for metric in state[hours.name][0].customMetrics)
-    assert state[hours.name][0].numShufflePartitions == 3
+        intake.wait()
+    assert not any(query.isActive for query in intake.queries.values())
+
+
+def test_small_batch_rewrites_no_file_and_no_stream_keeps_state(spark, store, inbox):
+    many = range(300)
+    inbox.deliver_typical(
+        "code_list",
+        "bin_location",
+        hazmat_classification=[{"sprid": n} for n in many],
+        wms_order=[{"order_number": f"W{n}"} for n in many],
+        tran_log=[{"item_number": n, "control_number": f"W{n}", "start_tran_date": NINE - timedelta(n)} for n in many],
+    )
+    inbox.start(store, SHIPPING, TOTALS, LATEST)
+    before, settings_before = data_files(store), spark.conf.getAll
+    inbox.deliver_typical("tran_log")
+    intake = inbox.start(store, SHIPPING, TOTALS, LATEST)
+    assert before < data_files(store) and len(data_files(store) - before) == 5
+    assert intake.queries["tran_log"].lastProgress.stateOperators == []
     assert spark.conf.getAll == settings_before
+    assert_rows(store.read(TOTALS.table).where("Ordernumber = 'W1'"), [("W1", 6, 2, NINE)])
 
 
-def test_small_batches_give_the_same_latest_pick(spark, store, inbox):
+def test_small_batches_give_the_same_latest_pick(store, inbox):
+    inbox.deliver_typical("hazmat_classification")
     for minutes in (5, 50, 20):
-        deliver(inbox, picks_after(minutes))
-    feeds = Feeds(str(inbox), reports_of(spark), Runner(store, bytes_per_batch=1))
-    latest = feeds.latest_picks()
-    assert feeds.queries[latest.name].lastProgress.batchId == 2
-    assert_rows(store.read(latest).select("start_tran_date"), [(NINE + timedelta(minutes=50),)])
+        inbox.deliver_typical(tran_log=picks_after(minutes))
+    assert inbox.start(store, LATEST, bytes_per_batch=1).queries["tran_log"].lastProgress.batchId == 2
+    assert_rows(store.read(LATEST.table).select("start_tran_date"), [(NINE + timedelta(minutes=50),)])
 
 
-def test_feed_can_start_before_any_file_has_arrived(spark, store, inbox):
-    assert store.read(Feeds(str(inbox), reports_of(spark), Runner(store)).order_totals()).isEmpty()
+def test_feed_can_start_before_any_file_has_arrived(store, inbox):
+    inbox.deliver_typical("code_list")
+    inbox.start(store, TOTALS)
+    assert store.read(TOTALS.table).isEmpty()
 
 
-def test_log_files_without_a_declared_column_are_refused(spark, store, inbox):
-    pq.write_table(arrow_table({"tran_log_id": "bigint"}, []), inbox / "0.parquet")
+def test_log_files_without_a_declared_column_are_refused(store, inbox):
+    pq.write_table(arrow_table({"tran_log_id": "bigint"}, []), inbox.folder / "tran_log.parquet/0.parquet")
     with pytest.raises(SchemaError, match="tran_log.tran_qty is missing"):
-        Feeds(str(inbox), reports_of(spark), Runner(store))
+        inbox.start(store, LATEST)

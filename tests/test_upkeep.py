@@ -7,18 +7,19 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hazledger import Reports
+from hazledger import Reports, Store
 from hazledger.plans import incremental, log_archive
 from hazledger.plans.incremental import ORDER_TOTALS, PRODUCT_ATTRIBUTES
-from hazledger.plans.last_run import LastRun
-from hazledger.plans.listing import export_listing
-from hazledger.reports.shipping import order_activity
-from hazledger.reports.tables import SHIPPING_DETAILS
+from hazledger.plans.listing import STOCK_LISTING, export_listing
+from hazledger.plans.refresh import refresh
+from hazledger.reports.shipping import order_activity, shipment_summary
+from hazledger.reports.tables import SHIPMENT_SUMMARY, SHIPPING_DETAILS
 from hazledger.settings import PINNED
-from tests.builders import reports_of
+from hazledger.sources.schemas import SOURCE_COLUMNS
+from tests.builders import arrow_table, reports_of, typical_tables
 from tests.comparison import assert_rows
 
-LAST_RUN = LastRun(date(2024, 1, 31), loaded_before=datetime(2024, 1, 31))
+JANUARY = replace(PINNED, run_date=date(2024, 1, 31))
 
 
 @pytest.fixture(scope="module")
@@ -31,22 +32,25 @@ def narrowed(reports, table, condition, **settings):
     return Reports(sources, replace(reports.settings, **settings))
 
 
-def store_last_run(reports, store):
-    january = narrowed(reports, "tran_log", "loaded_at < '2024-01-31'", run_date=LAST_RUN.run_date)
-    store.replace(SHIPPING_DETAILS, january.shipping)
+def store_last_run(reports, store, table=SHIPPING_DETAILS):
+    refresh(
+        narrowed(reports, "tran_log", "loaded_at < '2024-01-31'", run_date=JANUARY.run_date),
+        store,
+        [table],
+        record_run=True,
+    )
     incremental.rebuild_order_totals(store)
 
 
-def advance(reports, store):
-    incremental.advance_shipping(reports, store, LAST_RUN, with_order_totals=True)
-
-
-def test_advance_equals_a_rebuild_and_can_be_repeated(reports, store):
-    store_last_run(reports, store)
-    for _ in range(2):
-        advance(reports, store)
-        assert_rows(store.read(SHIPPING_DETAILS), reports.shipping)
-        assert_rows(store.read(ORDER_TOTALS), order_activity(reports.shipping))
+def test_advance_equals_a_rebuild_and_a_repeat_touches_no_file(reports, store):
+    store_last_run(reports, store, SHIPMENT_SUMMARY)
+    incremental.advance(reports, store)
+    assert_rows(store.read(SHIPPING_DETAILS), reports.shipping)
+    assert_rows(store.read(ORDER_TOTALS), order_activity(reports.shipping))
+    assert_rows(store.read(SHIPMENT_SUMMARY), shipment_summary(reports.shipping, reports.inventory))
+    versions = {table: store.version(table) for table in (SHIPPING_DETAILS, ORDER_TOTALS, SHIPMENT_SUMMARY)}
+    incremental.advance(reports, store)
+    assert {table: store.version(table) for table in versions} == versions
 
 
 def test_advance_needs_no_old_log_rows_and_leaves_quiet_months_alone(spark, store):
@@ -63,15 +67,43 @@ def test_advance_needs_no_old_log_rows_and_leaves_quiet_months_alone(spark, stor
     reports = reports_of(spark, tran_log=log, wms_order=[{"order_number": row["control_number"]} for row in log])
     store_last_run(reports, store)
     may = store.version(SHIPPING_DETAILS, date(2023, 5, 1))
-    advance(narrowed(reports, "tran_log", "control_number != 'expired'"), store)
+    incremental.advance(narrowed(reports, "tran_log", "control_number != 'expired'"), store)
     totals = store.read(ORDER_TOTALS).select("Ordernumber", "Total_hazmat")
     assert_rows(totals, [("redelivered", 3), ("late", 3), ("loaded early", 3)])
     assert store.version(SHIPPING_DETAILS, date(2023, 5, 1)) == may
 
 
+@pytest.mark.parametrize("tracked_by", ["file", "load day"])
+def test_delayed_delivery_is_found_however_old_and_corrects_its_order_in_every_month(
+    spark, store, tmp_path, tracked_by
+):
+    def deliver(name, *picks):
+        log = [{"control_number": order, "start_tran_date": time, "loaded_at": time} for order, time in picks]
+        pq.write_table(arrow_table(SOURCE_COLUMNS["tran_log"], typical_tables(tran_log=log)["tran_log"]), inbox / name)
+
+    def reports(settings):
+        sources = reports_of(spark, wms_order=[{}, {"order_number": "quiet"}]).sources.relocating(tran_log=str(inbox))
+        return Reports(sources if tracked_by == "file" else sources.replacing(tran_log=sources["tran_log"]), settings)
+
+    inbox, quiet = tmp_path / "log", ("quiet", datetime(2023, 5, 1))
+    inbox.mkdir()
+    deliver("in time", ("W1", datetime(2022, 2, 1)), ("W1", datetime(2023, 1, 9)), ("W1", datetime(2024, 1, 30)), quiet)
+    refresh(reports(JANUARY), store, [SHIPMENT_SUMMARY], record_run=True)
+    incremental.rebuild_order_totals(store)
+    may = store.version(SHIPMENT_SUMMARY, date(2023, 5, 1))
+
+    deliver("delayed", ("W1", datetime(2023, 1, 9, 1)), ("W1", datetime(2024, 1, 23)), quiet)
+    incremental.advance(reports(PINNED), store)
+    months = [(date(2023, 1, 1), 12)] * 2 + [(date(2023, 5, 1), 3)] + [(date(2024, 1, 1), 12)] * 2
+    assert_rows(store.read(SHIPMENT_SUMMARY).select("tran_date", "Total_hazmat"), months)
+    assert_rows(store.read(ORDER_TOTALS).select("Ordernumber", "Total_hazmat"), [("W1", 12), ("quiet", 3)])
+    assert store.version(SHIPMENT_SUMMARY, date(2023, 5, 1)) == may
+
+
 def test_advance_refuses_to_go_back(spark, store):
+    refresh(reports_of(spark), store, [SHIPPING_DETAILS], record_run=True)
     with pytest.raises(ValueError, match="cannot move back"):
-        incremental.advance_shipping(reports_of(spark, replace(PINNED, run_date=date(2024, 1, 1))), store, LAST_RUN)
+        incremental.advance(reports_of(spark, JANUARY), store)
 
 
 def test_backfill_refuses_a_month_outside_the_window(spark, store):
@@ -119,10 +151,12 @@ def test_archive_keeps_each_movement_once_and_gives_the_same_report(reports, sto
     assert folders == {"tran_month=2024-01-01", "tran_month=2024-02-01"}
 
 
-def test_listing_files_in_name_order_are_sorted_by_warehouse_number(uncoalesced, messy_dir, tmp_path):
-    returned = export_listing(Reports.from_folder(uncoalesced, messy_dir).stock, str(tmp_path / "listing")).collect()
-    files = sorted((tmp_path / "listing").glob("part-*"))
-    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+def test_listing_can_be_repeated_and_its_files_are_sorted_by_warehouse_number(uncoalesced, messy_dir, tmp_path):
+    store = Store(uncoalesced, str(tmp_path))
+    for _ in range(2):
+        returned = export_listing(Reports.from_folder(uncoalesced, messy_dir).stock, store).collect()
+    files = sorted(Path(store.path(STOCK_LISTING)).glob("part-*"))
+    rows = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     keys = [(int(row["WHID"]), row["SprID"]) for row in rows]
     assert len(files) > 1
     assert keys == sorted(keys)
