@@ -56,6 +56,13 @@ def stream_pick_waves(
     return join_slots(_fed(feeds.pick_slots(gap_minutes), spark, data_dir, settings, target), gap_minutes)
 
 
+def stream_latest_item_pick(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
+) -> DataFrame:
+    """The latest pick of every hazmat item in every warehouse."""
+    return _fed(feeds.latest_picks(), spark, data_dir, settings, target)
+
+
 def stream_pick_recovery(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED, target: str | None = None
 ) -> DataFrame:
