@@ -13,7 +13,8 @@ lots AS (
     WHERE coalesce(lot_qty, 1) > 0 AND wh_id IS NOT NULL AND location_id IS NOT NULL
 ),
 held AS (
-    SELECT scope, if(length(site) = 1, '0' || site, site) AS wh_id, location_id, sprid, weight, sum(units)::BIGINT AS units
+    SELECT scope, if(length(site) = 1, '0' || site, site) AS wh_id, location_id, sprid, weight,
+           sum(units)::BIGINT AS units
     FROM lots JOIN weights USING (sprid) GROUP BY ALL
 ),
 classed AS (SELECT * FROM held JOIN item_classes USING (sprid)),

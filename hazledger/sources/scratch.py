@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# While `Passes.compute` runs in this thread: the folders made so far.
+_made: ContextVar[list[str]] = ContextVar("scratch folders")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,6 +33,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _made.get([]).append(path)
     return path
 
 
@@ -68,6 +72,19 @@ class Passes:
             _remove(rows.sparkSession, previous)
         return state
 
+    def compute(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """Store the result of `step` as the next state, and remove whatever scratch data the step made for it."""
+        made: list[str] = []
+        outer = _made.set(made)
+        try:
+            rows = step()
+        finally:
+            _made.reset(outer)
+        state = self.write(rows)
+        for folder in made:
+            _remove(rows.sparkSession, folder)
+        return state
+
 
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, location = files.locate(spark, own_folder)

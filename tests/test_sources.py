@@ -8,7 +8,7 @@ from hazledger import Reports, Sources
 from hazledger.quality.sources import profile_columns
 from hazledger.settings import PINNED
 from hazledger.sources.schemas import SOURCE_COLUMNS, SchemaError
-from hazledger.sources.scratch import Passes, shared_root, staged
+from hazledger.sources.scratch import Passes, materialize, shared_root, staged
 from tests.builders import arrow_table, typical_tables, write_extracts
 from tests.comparison import assert_rows
 
@@ -76,6 +76,17 @@ def test_each_pass_of_a_loop_is_removed_once_the_next_is_written(spark):
     assert not file.exists()
 
 
+def test_scratch_data_of_a_step_goes_once_its_result_is_written_but_earlier_data_stays(spark):
+    earlier, within = materialize(spark.range(3), "earlier"), []
+
+    def step():
+        within.append(materialize(earlier, "within"))
+        return within[0]
+
+    assert_rows(Passes("trial").compute(step), earlier)
+    assert not Path(within[0].inputFiles()[0].removeprefix("file://")).exists()
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
