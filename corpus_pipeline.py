@@ -9,10 +9,11 @@ return the columns that they were given. Nulls, ties and repeated rows are treat
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazledger.llm.documents import stored
+from hazledger.llm.documents import shuffles_freed
 from hazledger.llm.exact_copies import drop_exact_copies
 from hazledger.llm.host_quality import drop_low_quality
 from hazledger.llm.minhash import Similarity
@@ -22,6 +23,7 @@ from hazledger.llm.pretokens import tokenizer_path
 from hazledger.llm.queries import MIXTURE, PIECE_MODEL, read_table
 from hazledger.llm.unigram import encode_documents, load_model
 from hazledger.session import build_session
+from hazledger.sources.scratch import Passes
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,10 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read back for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written as Parquet and read back for the next stage. All that led to it is then removed.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Passes("corpus")
+    with shuffles_freed(spark):
+        for _, stage in STAGES:
+            docs = results.compute(partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -1,21 +1,24 @@
 WITH texts AS MATERIALIZED (
   SELECT row_number() OVER () AS row_id, doc_id, source AS host,
          regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-         list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines,
+         list_filter(string_split(coalesce(text, ''), chr(10)),
+                     lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines,
          len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
   FROM documents
 ), positions AS (
   SELECT row_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM texts
 ), windows AS (
-  SELECT row_id, first, string_agg(word, ' ') OVER (PARTITION BY row_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS words
-  FROM positions QUALIFY first + 7 <= n_words
+  SELECT row_id, first, string_agg(word, ' ') OVER eight AS words
+  FROM positions
+  WINDOW eight AS (PARTITION BY row_id ORDER BY first ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
+  QUALIFY first + 7 <= n_words
 ), repeated AS (
   SELECT row_id, first FROM windows QUALIFY count(*) OVER (PARTITION BY row_id, words) > 1
 ), covered AS (
   SELECT row_id, count(DISTINCT first + k) AS n FROM repeated, range(8) AS offsets(k) GROUP BY row_id
 ), measured AS (
-  SELECT doc_id, host, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars, n_symbols,
-         len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+  SELECT doc_id, host, len(words) AS n_words, coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+         n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
          n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed,
          base_failed OR 2 * n_symbols > n_words OR 2 * n_dup_lines > len(lines) AS failed
   FROM texts LEFT JOIN covered USING (row_id)
