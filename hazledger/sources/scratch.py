@@ -37,14 +37,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(f"{folder}/rows")
     return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and read them back. This cuts the lineage and tells Spark their true size."""
-    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, label))
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write `rows`, with any writer options, and read them back. This cuts the lineage and tells Spark their size."""
+    return _write_and_read(rows.sparkSession, rows, scratch_folder(rows.sparkSession, label), **options)
 
 
 @contextmanager
