@@ -8,8 +8,8 @@ table that it replaces. A table has one writer at a time.
 The swap itself drops a folder and then renames its successor. Should the application die between the two,
 a note beside the table tells the next writer which partitions are lost, so that it does not build on a gap.
 
-Appends add files. A partition is rewritten into few once their number has doubled since it last was, so the
-number stays in proportion to the data, and each appended file pays for rewriting at most two.
+Appends add files. A partition is rewritten into few once their number has doubled since it was last written
+whole. So the number stays in proportion to the data, and each appended file pays for rewriting at most two.
 """
 
 from __future__ import annotations
@@ -187,15 +187,15 @@ class Store:
             self._swap_partitions(table, rows.where(chosen), partitions)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a partitioned table without reading it, and compact the partitions that are due."""
+        """Add rows to a partitioned table without reading it, and compact those of their partitions that are due."""
         self.require_whole(table)
-        had_files = self.exists(table)
+        before = files.files_per_folder(self.spark, self.path(table))
         rows, folders = self._laid_out(table, rows)
         # With the default attempt number, the commit would adopt task output left by a killed writer.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.partitionBy(*folders).mode("append").parquet(self.path(table))
-        if had_files:
-            self._compact(table)
+        if before:
+            self._compact(table, before)
 
     def append_missing(self, table: Table, rows: DataFrame) -> None:
         """Add those of the distinct `rows` that a partitioned table lacks, so that a repeat adds nothing."""
@@ -247,14 +247,16 @@ class Store:
         placed = placed.hint("rebalance", split.column)
         return placed.sortWithinPartitions(split.column, *table.order) if table.order else placed, [split.column]
 
-    def _compact(self, table: Table) -> None:
-        note = f"{self.path(table)}/_compacted.json"
-        then, now = files.read_record(self.spark, note), files.files_per_folder(self.spark, self.path(table))
-        if due := [folder for folder, count in now.items() if count > 2 * then.get(folder, 0) + SPARE_FILES]:
-            partitions = [folder.partition("=")[2] for folder in due]
+    def _compact(self, table: Table, before: dict[str, int]) -> None:
+        """Rewrite the folders that are due among those that had files `before` and now have more."""
+        note, now = f"{self.path(table)}/_compacted.json", files.files_per_folder(self.spark, self.path(table))
+        when_whole = before | files.read_record(self.spark, note)
+        due = [name for name in before if now[name] > max(before[name], 2 * when_whole[name] + SPARE_FILES)]
+        if due:
+            partitions = [name.partition("=")[2] for name in due]
             self._swap_partitions(table, self.read(table, partitions), partitions)
             now = files.files_per_folder(self.spark, self.path(table))
-            files.write_text(self.spark, note, json.dumps(then | {folder: now[folder] for folder in due}))
+        files.write_text(self.spark, note, json.dumps(when_whole | {name: now[name] for name in due}))
 
     def _swap_note(self, table: Table) -> str:
         return f"{self.path(table)}/_swapping"

@@ -8,7 +8,7 @@ import pytest
 from hazledger.operators.grouping import summarize
 from hazledger.sources import store as store_module
 from hazledger.sources.schemas import SchemaError
-from hazledger.sources.store import LostPartitionsError, Partitioning, Table
+from hazledger.sources.store import LostPartitionsError, Partitioning, Store, Table
 from tests.builders import arrow_table, cut_off_swap, frame
 from tests.comparison import assert_rows
 
@@ -127,10 +127,20 @@ def test_merging_table_is_upserted_by_appending_and_its_file_count_stays_bounded
     for units in range(8):
         store.append(merging, rows([(None, JAN, units), ("c", None, None)]))
         counts.append(max(len(list(folder.glob("part-*"))) for folder in Path(store.path(merging)).glob("bucket=*")))
-    assert counts == [2, 1, 2, 3, 4, 1, 2, 3]
+    assert counts == [2, 3, 4, 1, 2, 3, 4, 1]
     assert_rows(store.read(merging), [("a", JAN, 1), (None, FEB, 7), ("c", MAR, 3)])
 
 
+def test_partitions_that_are_merely_large_are_not_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "SPARE_FILES", 2)
+    store = Store(spark.newSession(), str(tmp_path))
+    store.spark.conf.set("spark.sql.files.maxRecordsPerFile", "1")
+    store.replace(MONTHLY, frame(store.spark, START * 4, **COLUMNS))
+    before = set(tmp_path.rglob("part-*"))
+    store.append(MONTHLY, frame(store.spark, START[:1], **COLUMNS))
+    assert len(before) == 12 and before < set(tmp_path.rglob("part-*"))
+
+
 def test_ordered_table_has_sorted_files_and_compares_whole_rows_only_on_a_hit(spark, store):
     columns = {"time": "timestamp_ntz", "id": "bigint", "units": "bigint"}
     ordered = Table("ordered", columns, Partitioning.monthly("time"), order=("time", "id"))
