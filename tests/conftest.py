@@ -9,10 +9,15 @@ from pyspark.sql import SparkSession
 from hazledger.session import build_session
 from hazledger.sources.scratch import CHECKPOINT_SETTING
 from hazledger.sources.store import Store
+from tests import workers
 from tests.builders import write_extracts
 from tests.messy import messy_tables
 
 
+def pytest_runtestloop(session: pytest.Session) -> bool | None:
+    return workers.run_tests(session)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
