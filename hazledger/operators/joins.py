@@ -5,6 +5,7 @@ Keys have the same names and types on both sides. A result has the left columns,
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ Keys = str | Sequence[str]
 # At most this many keys are salted, which bounds their broadcast. Any other key holds less than
 # one part in this many of the rows, and takes the ordinary route.
 MAX_SALTED_KEYS = 2000
-# The number of rows that `spread` lets one task produce.
+# The number of rows that `spread` and `join_tiled` let one task produce.
 ROWS_PER_TASK = 4_000_000
 
 
@@ -92,6 +93,36 @@ def join_fan_out(left: DataFrame, right: DataFrame, on: Keys, rows_per_salt: int
     return joined.where("_salts IS NULL OR _met IS NOT NULL").drop("_salts", "_salt", "_met")
 
 
+def join_tiled(left: DataFrame, right: DataFrame, on: Keys, rows_per_tile: int = ROWS_PER_TASK) -> DataFrame:
+    """Inner join of distinct rows, in which a key may have many on both sides.
+
+    Adaptive execution judges a key by its input, which can be tiny beside its output. So each key whose output is
+    large is cut into a grid of tiles: left rows are dealt over the grid's rows, and right ones over its columns.
+    """
+    keys, side = _names(on), math.isqrt(rows_per_tile)
+    lefts, rights = (rows.groupBy(*keys).count().where("count > 1") for rows in (left, right))
+    counts = lefts.toDF(*keys, "_lefts").join(rights.toDF(*keys, "_rights"), keys)
+    output = F.expr("double(_lefts) * _rights")
+    largest = counts.where(output > rows_per_tile).orderBy(output.desc(), *keys).limit(MAX_SALTED_KEYS)
+    grids = largest.selectExpr(
+        *_quoted(on),
+        f"ceil(_lefts / greatest({side}, {rows_per_tile} / _rights)) AS _rows",
+        f"ceil(_rights / greatest({side}, {rows_per_tile} / _lefts)) AS _columns",
+    )
+
+    def dealt(rows: DataFrame, over: str, repeated_for: str) -> DataFrame:
+        columns = _quoted(rows.columns)
+        return rows.join(F.broadcast(grids), keys, "left").selectExpr(
+            *columns,
+            f"if({over}s > 1, pmod(xxhash64({', '.join(columns)}), {over}s), 0) AS {over}",
+            f"explode(sequence(0, coalesce({repeated_for}s, 1) - 1)) AS {repeated_for}",
+        )
+
+    # A broadcast of the small side would leave the tiles in the few tasks that hold the other.
+    tiled_right = dealt(right, "_column", "_row").hint("merge")
+    return join_skewed(dealt(left, "_row", "_column"), tiled_right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
     """Join on group keys, where null is a value like any other. The key columns are the left ones."""
     return _join_by("<=>", left, right, on, how)

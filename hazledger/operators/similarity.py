@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import join_group_total, join_skewed, spread
+from hazledger.operators.joins import join_group_total, join_skewed, join_tiled, spread
 from hazledger.sources.scratch import materialize
 
 # Signatures are as wide as this many per set allow. Sets from `LONG_SET` tokens up use single tokens.
@@ -102,8 +102,7 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     right = signatures.where("NOT on_left").selectExpr(
         "signature", "NOT as_larger AS left_is_larger", "set_id AS right_set", "size AS right_size"
     )
-    # Spark cannot see how many signatures a set makes, so it must not guess that a side is small.
-    met = join_skewed(left, right.hint("merge"), ["signature", "left_is_larger"]).where(
+    met = join_tiled(left, right, ["signature", "left_is_larger"]).where(
         "left_is_larger = (left_size >= right_size)"
         f" AND least(left_size, right_size) >= {threshold}D * greatest(left_size, right_size) - {SLACK}"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hazledger.functions.identifiers import warehouse_text
 from hazledger.operators.broadcast import all_broadcast, distinct_if_shuffled
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import count_copies, join_fan_out, join_skewed
+from hazledger.operators.joins import count_copies, join_fan_out, join_skewed, join_tiled
 from hazledger.reports.classification import hazmat_items, likely_hazmat, only_hazmat
 from hazledger.reports.tables import INVENTORY_BY_LOCATION, QUANTITY_ON_HAND, STOCKED_PRODUCT_COLUMNS
 from hazledger.sources.extracts import Sources
@@ -140,8 +140,8 @@ def inventory_by_location(stock: DataFrame, attributes: DataFrame, locations: Da
 
     Quantities are copied and never split, so totals must come from the stock report.
     """
-    placed = with_bins(stock, locations)
-    return join_skewed(placed, attributes, "SprID").selectExpr(*INVENTORY_BY_LOCATION.columns)
+    join = join_skewed if all_broadcast(attributes) else join_tiled
+    return join(with_bins(stock, locations), attributes, "SprID").selectExpr(*INVENTORY_BY_LOCATION.columns)
 
 
 def stocked_product_attributes(stock_with_attributes: DataFrame) -> DataFrame:

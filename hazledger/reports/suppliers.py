@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazledger.operators.joins import join_fan_out, join_skewed
+from hazledger.operators.broadcast import all_broadcast
+from hazledger.operators.joins import join_fan_out, join_skewed, join_tiled
 from hazledger.reports.classification import supplier_attributes
 from hazledger.reports.tables import CATALOG_COLUMNS, SUPPLIER_DETAILS
 from hazledger.sources.extracts import Sources
@@ -74,4 +75,5 @@ def supplier_details(sources: Sources, status: str) -> DataFrame:
         "*", "SKU AS PrSKU", "Suppid AS SupplierID"
     )
     offers = _with_supplier(join_skewed(supplier_links(sources), declared, ["PrSKU", "SupplierID"]), sources)
-    return join_skewed(live_products(sources, status), offers, "PrSKU").selectExpr(*SUPPLIER_DETAILS.columns)
+    join = join_skewed if all_broadcast(declared) else join_tiled
+    return join(live_products(sources, status), offers, "PrSKU").selectExpr(*SUPPLIER_DETAILS.columns)

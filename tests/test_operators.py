@@ -13,7 +13,7 @@ from hazledger.operators.broadcast import bloom_filter
 from hazledger.operators.components import connected_components
 from hazledger.operators.cooccurrence import frequent_pairs
 from hazledger.operators.hierarchy import find_roots, sum_descendants
-from hazledger.operators.joins import join_fan_out, join_skewed
+from hazledger.operators.joins import join_fan_out, join_skewed, join_tiled
 from hazledger.operators.ranking import group_medians, running_totals
 from hazledger.operators.similarity import similar_sets
 from tests.builders import frame
@@ -41,6 +41,18 @@ def test_skew_join_equals_the_plain_join(sides, how, keys):
     assert_rows(join_skewed(left, right, keys, how), left.join(right, keys, how))
 
 
+@pytest.mark.parametrize("keys", [["key"], ["key", "part"]])
+def test_tiled_join_equals_the_plain_join(sides, keys):
+    left, right = sides[0], sides[1].select(*keys, "theirs")
+    assert_rows(join_tiled(left, right, keys, rows_per_tile=20), left.join(right, keys).select(*left.columns, "theirs"))
+
+
+def test_key_with_small_input_and_large_output_is_spread_over_the_tasks(uncoalesced):
+    left, right = (uncoalesced.range(400, numPartitions=2).selectExpr("id * 0 AS key", f"id AS {n}") for n in "ab")
+    by_task = join_tiled(left, right, "key", rows_per_tile=1000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in by_task) == 160_000 > 4 * max(count for _, count in by_task)
+
+
 def test_skew_join_refuses_keys_of_different_types(sides):
     left, right = sides
     with pytest.raises(TypeError, match="on the right"):

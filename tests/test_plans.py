@@ -9,7 +9,7 @@ from hazledger import Reports
 from hazledger.analytics import orders, stock
 from hazledger.analytics.dashboard import TILES, Dashboard
 from hazledger.named import named_queries, standalone_sql
-from hazledger.operators.joins import join_skewed
+from hazledger.operators.joins import MAX_SALTED_KEYS, join_skewed
 from hazledger.plans.last_run import LastRun
 from hazledger.plans.refresh import refresh
 from hazledger.reports.shipping import shipment_summary
@@ -101,10 +101,10 @@ def test_month_filter_of_the_dashboard_prunes_folders_of_the_shipment_summary(sp
 
 def test_reports_force_no_broadcast_but_the_bounded_list_of_salted_keys(as_if_large, sample_dir):
     reports = Reports.from_folder(as_if_large, sample_dir, PINNED)
-    for rows in (reports.stock, reports.shipping, reports.suppliers):
+    for rows in (reports.stock, reports.shipping):
         assert "Broadcast" not in planned(rows)
-    plan = planned(shipment_summary(reports.shipping, reports.inventory))
-    assert plan.count("BroadcastExchange") == plan.count("TakeOrderedAndProject") == 2
+    for plan in map(planned, (reports.suppliers, shipment_summary(reports.shipping, reports.inventory))):
+        assert plan.count("BroadcastExchange") == plan.count(f"TakeOrderedAndProject(limit={MAX_SALTED_KEYS}") > 0
 
 
 @pytest.mark.parametrize(
