@@ -67,7 +67,7 @@ LATEST_PICKS = _keyed_table(
 
 @dataclass(frozen=True)
 class Change:
-    """Stored `picks`, with repeats and perhaps of ordinary goods, that are new or have new matches in `sources`."""
+    """Some `picks`, with repeats and perhaps of ordinary goods, that are new or have new matches in `sources`."""
 
     store: Store
     sources: Sources
@@ -91,11 +91,15 @@ class Change:
 
 @dataclass(frozen=True)
 class Feed:
-    """The `tables` that a feed keeps, its result first; the other `sources` that it reads; and its `update`."""
+    """The `tables` that a feed keeps, its result first; the other `sources` that it reads; and its `update`.
+
+    An update that `recounts` from `Change.same_days` has to wait until the changed picks are stored.
+    """
 
     tables: tuple[Table, ...]
     sources: tuple[str, ...]
     update: Callable[[Change], None]
+    recounts: bool = True
 
     @property
     def table(self) -> Table:
@@ -112,7 +116,7 @@ def shipping() -> Feed:
     def update(change: Change) -> None:
         change.store.append_missing(SHIPPING_DETAILS, change.report_rows(_as_log(change.picks)))
 
-    return Feed((SHIPPING_DETAILS,), SHIPPING_SOURCES[1:], update)
+    return Feed((SHIPPING_DETAILS,), SHIPPING_SOURCES[1:], update, recounts=False)
 
 
 def order_totals() -> Feed:
@@ -148,7 +152,7 @@ def latest_picks() -> Feed:
         latest = LATEST_PICKS.merge(change.picks.where("wh_id IS NOT NULL"))
         change.store.append(LATEST_PICKS, only_hazmat(latest, change.declarations, "item_number"))
 
-    return Feed((LATEST_PICKS,), ("hazmat_classification",), update)
+    return Feed((LATEST_PICKS,), ("hazmat_classification",), update, recounts=False)
 
 
 FEEDS = {feed.__name__: feed for feed in (shipping, order_totals, hourly_picks, pick_slots, latest_picks)}

@@ -110,8 +110,11 @@ class Intake:
 
     def _take_in_picks(self, batch: DataFrame) -> None:
         with self._one_batch_at_a_time, staged(self._spark, self._picks(batch), "picks") as picks:
-            self._store.append(LOGGED_PICKS, picks)
-            self._update(self._feeds, picks)
+            with SparkThreads(self._spark, 1) as thread:
+                storing = thread.submit(self._store.append, LOGGED_PICKS, picks)
+                self._update([feed for feed in self._feeds if not feed.recounts], picks)
+            storing.result()
+            self._update([feed for feed in self._feeds if feed.recounts], picks)
 
     def _take_in_matches(self, source: str, batch: DataFrame) -> None:
         with self._one_batch_at_a_time:
@@ -135,6 +138,8 @@ class Intake:
                     self._update([feed for feed in self._feeds if source in feed.sources], picks)
 
     def _update(self, feeds: Sequence[Feed], picks: DataFrame) -> None:
+        if not feeds:
+            return
         sources = self.sources()
         picks = without_ordinary_goods(picks, sources["hazmat_classification"], "item_number")
         change = Change(self._store, sources, self._reports.settings, picks)
