@@ -21,9 +21,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hazledger.llm.arrays import bounded_chunks, count_codes, encode_lists, expand, filter_lists, lists_of, offsets_of
 from hazledger.llm.documents import document_id, stored, whole_text
@@ -106,7 +107,6 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     Null labels and ids are ignored, of conflicting labels 1 holds, and copies of a text count once. Without
     examples of both classes, every text gets the same score: the smoothed share of toxic examples.
     """
-    spark = docs.sparkSession
     known = labels.select(document_id(), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     known = summarize(known, "doc_id", toxic="max(toxic)")
     texts = prefilter(docs.select(document_id(), whole_text().alias("text")), known.select("doc_id"))
@@ -118,15 +118,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
 
     vocabulary, total = _select_terms(examples, training), n_clean + n_toxic
     class_weights = np.array([total / 2 / n_clean, total / 2 / n_toxic])
-    rows = examples.mapInArrow(
-        partial(_training_rows, vocabulary, class_weights, training),
-        "label double, weight double, columns array<long>, values array<double>",
-    )
-    # Spark gives no weight to a feature that is the same in all rows, as the bias may be. An empty row prevents that.
-    rows = rows.union(spark.range(1).selectExpr("0D", f"{total}D", "array()", "array()"))
-    width = len(vocabulary.terms) + 1
-    vector = F.udf(lambda columns, values: SparseVector(width, columns, values), VectorUDT(), useArrow=False)
-    rows = stored(rows.select("label", "weight", vector("columns", "values").alias("features")), "training-rows")
+    schema = StructType().add("label", "double").add("weight", "double").add("features", VectorUDT())
+    rows = stored(examples.mapInArrow(partial(_training_rows, vocabulary, class_weights, training), schema), "features")
     fitted = LogisticRegression(
         weightCol="weight",
         regParam=training.ridge / rows.selectExpr("sum(weight)").first()[0],
@@ -204,34 +197,40 @@ def _training_rows(vocabulary: Vocabulary, class_weights: np.ndarray, training:
     A pair's row is the difference of its features, once with each label. For a gap z between the two logits, the
     loss on both is log(1 + exp(z)) + log(1 + exp(-z)): least at zero, and growing like |z|.
     """
-    features, bias_column = vocabulary.features, len(vocabulary.terms)
+    features, width = vocabulary.features, len(vocabulary.terms) + 1
+    any_term = "|".join(re.escape(term) for line in training.identity_terms for term in line.split())
     for chunk in bounded_chunks(batches, "text"):
         count, labels = chunk.num_rows, chunk["toxic"].cast(pa.int8()).to_numpy()
-        bias = (np.arange(count), np.full(count, bias_column), np.ones(count))
-        yield _sparse_rows(labels, class_weights[labels], features(chunk["text"]), bias)
-
-        texts = chunk["text"].to_pylist() if training.counterfactual_weight else []
+        bias = (np.arange(count), np.full(count, width - 1), np.ones(count))
+        # Spark ignores a feature that is the same in all rows, as the bias is. An empty row, whose loss is fixed,
+        # prevents that.
+        weights = np.append(class_weights[labels], count)
+        yield _sparse_rows(np.append(labels, 0), weights, width, features(chunk["text"]), bias)
+
+        naming = pc.match_substring_regex(chunk["text"], rf"(^|\PL)({any_term})($|\PL)", ignore_case=True)
+        texts = chunk["text"].filter(naming).to_pylist() if training.counterfactual_weight else []
         pairs = [pair for text in texts for pair in counterfactuals(text, training.identity_terms, training.swaps)]
         if pairs:
             original, (rows, columns, values) = (features(pa.array(side)) for side in zip(*pairs))
             weights = np.full(len(pairs), training.counterfactual_weight / training.swaps)
             for label in (0, 1):
-                yield _sparse_rows(np.full(len(pairs), label), weights, original, (rows, columns, -values))
+                yield _sparse_rows(np.full(len(pairs), label), weights, width, original, (rows, columns, -values))
 
 
-def _sparse_rows(labels: np.ndarray, weights: np.ndarray, *summands: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+def _sparse_rows(labels: np.ndarray, weights: np.ndarray, width: int, *summands: tuple) -> pa.RecordBatch:
     """Training rows from the sum of sparse matrices, each given by rows, columns and values."""
     rows, columns, values = (np.concatenate(parts) for parts in zip(*summands))
     cells, cell = np.unique(rows << 32 | columns, return_inverse=True)
     offsets = np.searchsorted(cells >> 32, np.arange(len(labels) + 1))
-    return pa.record_batch(
-        {
-            "label": labels.astype(float),
-            "weight": weights,
-            "columns": lists_of(offsets, cells & 0xFFFFFFFF),
-            "values": lists_of(offsets, np.bincount(cell, values).astype(float)),
-        }
-    )
+    # The stored form of Spark's sparse vectors.
+    vectors = {
+        "type": np.zeros(len(labels), np.int8),
+        "size": np.full(len(labels), width, np.int32),
+        "indices": lists_of(offsets, (cells & 0xFFFFFFFF).astype(np.int32)),
+        "values": lists_of(offsets, np.bincount(cell, values).astype(float)),
+    }
+    features = pa.record_batch(vectors).to_struct_array()
+    return pa.record_batch({"label": labels.astype(float), "weight": weights, "features": features})
 
 
 def _score(model: ToxicityModel, batches: Batches) -> Batches:
