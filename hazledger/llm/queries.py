@@ -17,7 +17,7 @@ from hazledger.llm.pretokens import tokenizer_path
 from hazledger.llm.repeats import remove_repeats
 from hazledger.llm.suffix_index import Sampling
 from hazledger.llm.token_counts import count_tokens
-from hazledger.llm.token_files import ids_crc32, read_tokens, write_tokens
+from hazledger.llm.token_files import checksums, read_tokens, write_tokens
 from hazledger.llm.toxicity import score_documents, train_classifier
 from hazledger.llm.unigram import encode_documents, load_model
 from hazledger.sources.scratch import scratch_folder
@@ -98,7 +98,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all token ids as ORC files, and read back each document's place in the stream and its checksum."""
     target = scratch_folder(spark, "tokens")
     write_tokens(read_table(spark, folder, "documents"), target, tokenizer_path(WORD_TOKENIZER), END_ID)
-    return read_tokens(spark, target).select("doc_id", "start", "n_tokens", ids_crc32("ids").alias("ids_crc32"))
+    return checksums(read_tokens(spark, target))
 
 
 def _held_out() -> Column:

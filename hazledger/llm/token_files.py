@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazledger.llm.arrays import bounded_chunks, list_offsets, lists_of
@@ -96,14 +96,16 @@ def read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SHARDS).orc(f"{folder}/shards")
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """The CRC-32 of a list of ids as little-endian 32-bit integers, to compare stored tokens with another copy."""
+def checksums(tokens: DataFrame) -> DataFrame:
+    """Rows of `read_tokens` with `ids_crc32`, over the ids as little-endian 32-bit integers, in place of the ids."""
+    return tokens.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
-    def checksums(lists: pa.Array) -> pa.Array:
-        values, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
-        return pa.array([zlib.crc32(values[start:stop]) for start, stop in zip(offsets, offsets[1:])], pa.int64())
 
-    return F.arrow_udf(checksums, "long")(ids)
+def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in bounded_chunks(batches, "ids"):
+        values, offsets = chunk["ids"].flatten().to_numpy().astype("<u4"), list_offsets(chunk["ids"])
+        sums = [zlib.crc32(values[start:stop]) for start, stop in zip(offsets, offsets[1:])]
+        yield chunk.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
 
 
 def _tokens(spark: SparkSession, folder: str) -> DataFrame:
