@@ -58,4 +58,4 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared folder, free the shuffles that made them, and read them back."""
     with shuffles_freed(rows.sparkSession):
-        return materialize(rows, label)
+        return materialize(rows, label, compression="zstd")
