@@ -6,7 +6,10 @@ The rates closest to one, in the relative entropy of tokens, that meet linear co
 
 Each offset is the multiplier of a hard constraint: its source must give exactly its target. Each tilt is that of a
 soft one: the covariate should sum to zero over the tokens taken. So a solution exists whenever the targets fit
-under the cap. Every step gathers the dual's value, gradient and Hessian in one Spark aggregation.
+under the cap.
+
+The offsets stay in a table, so there may be any number of sources. The Hessian is diagonal in them, which lets one
+aggregation eliminate them all. Only the system that is left, with one equation per covariate, is collected.
 """
 
 from __future__ import annotations
@@ -15,91 +18,116 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazledger.llm.documents import stored
+from hazledger.operators.grouping import summarize
+from hazledger.operators.joins import join_null_safe
+
 # The offset of a source that is taken `cap` times over or not at all, whatever the tilt.
-SATURATED = 200.0
+SATURATED = 200
 TOLERANCE, MAX_STEPS = 1e-7, 200
 
 
 @dataclass(frozen=True)
 class Tilt:
-    """A point of the dual."""
+    """A point of the dual: the `sources`, each with its `offset` and whether that is `free`, and the `tilts`."""
 
-    offsets: np.ndarray
+    sources: DataFrame
     tilts: np.ndarray
     cap: float
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add the `exponent` and the `rate` to rows that have a `source_number` and an array of `covariates`."""
-        offsets = pa.table({"source_number": np.arange(len(self.offsets)), "exponent": self.offsets})
-        joined = rows.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "source_number")
-        exponent = sum((F.col("covariates")[k] * tilt for k, tilt in enumerate(self.tilts.tolist())), F.col("exponent"))
-        return joined.withColumns({"exponent": exponent, "rate": F.least(F.exp(exponent), F.lit(float(self.cap)))})
+        """Add the columns of their `source`, the `exponent` and the `rate` to rows with an array of `covariates`."""
+        exponent = F.col("offset") + _dot("covariates", self.tilts)
+        rate = F.least(F.exp(exponent), F.lit(float(self.cap)))
+        return join_null_safe(rows, self.sources, "source").withColumns({"exponent": exponent, "rate": rate})
 
 
-def balance(
-    cells: DataFrame, sizes: np.ndarray, targets: np.ndarray, covariates: int, cap: float, slack: float
-) -> Tilt:
-    """Solve for `cells`, which give the `tokens` of each `source_number` and array of so many `covariates`.
+def balance(cells: DataFrame, sources: DataFrame, covariates: int, cap: float, slack: float) -> Tilt:
+    """Solve for `cells`, which give the `tokens` of each `source` and array of so many `covariates`.
 
-    `sizes` and `targets` are by source number. The greater `slack`, the more the soft constraints may be missed.
+    `sources` has each `source` with its `source_size` and `target`. The greater `slack`, the more the soft
+    constraints may be missed.
     """
-    free = (targets > 0) & (targets < cap * sizes)
-    offsets = np.where(targets > 0, SATURATED, -SATURATED)
-    offsets[free] = np.log(targets[free] / sizes[free])
-    point = Tilt(offsets, np.zeros(covariates), cap)
-    if not free.any():
+    start = sources.selectExpr("*", f"target > 0 AND target < {cap} * source_size AS free").selectExpr(
+        "*", f"if(free, ln(target / source_size), if(target > 0, {SATURATED}, -{SATURATED})) AS offset"
+    )
+    point = Tilt(start, np.zeros(covariates), cap)
+    if start.where("free").isEmpty():
         return point
 
-    here, radius = _Dual(cells, point, targets, free, slack), 1.0
+    here = _Dual(point, _moments(cells, point), slack, radius=1.0)
     for _ in range(MAX_STEPS):
         if here.error <= TOLERANCE:
             return here.point
-        there = _Dual(cells, here.newton_step(radius), targets, free, slack)
+        point = here.newton_step()
+        there = _Dual(point, _moments(cells, point), slack, here.radius * 2)
         # Near the solution, the decrease drowns in rounding errors.
-        if there.value <= here.value + 1e-11 * targets.sum():
-            here, radius = there, radius * 2
-        else:
-            radius /= 8
+        here = there if there.value <= here.value + 1e-11 else _Dual(here.point, here.moments, slack, here.radius / 8)
     raise ArithmeticError(f"entropy balancing is still off by {here.error:.2g} after {MAX_STEPS} steps")
 
 
+def _moments(cells: DataFrame, point: Tilt) -> DataFrame:
+    """Each source's part of the dual's `value`, of its gradient and of its Hessian.
+
+    The gradient is `excess` for the offset and `imbalance` for the tilts. The Hessian has the `diagonal` entry of
+    the offset, its `coupling` with the tilts, and the flattened `corner` of the tilts.
+    """
+    terms = [f"covariates[{k}]" for k in range(len(point.tilts))]
+    taken, movable = "tokens * rate", f"tokens * if(rate < {point.cap}, rate, 0)"
+    sums = summarize(
+        point.apply(cells),
+        *point.sources.columns,
+        value=f"sum({taken} * (1 + greatest(exponent - {math.log(point.cap)!r}D, 0))) - offset * target",
+        excess=f"sum({taken}) - target",
+        imbalance=_sums([f"{taken} * {term}" for term in terms]),
+        diagonal=f"sum({movable}) + 1e-12 * target",
+        coupling=_sums([f"{movable} * {term}" for term in terms]),
+        corner=_sums([f"{movable} * {one} * {other}" for one in terms for other in terms]),
+    )
+    return stored(sums, "moments")
+
+
 class _Dual:
-    """The dual's `value` and derivatives at a `point`, and the greatest relative `error` in a constraint."""
-
-    def __init__(self, cells: DataFrame, point: Tilt, targets: np.ndarray, free: np.ndarray, slack: float):
-        terms = ["1", *(f"covariates[{k}]" for k in range(len(point.tilts)))]
-        sums = [
-            f"rate * (1 + greatest(exponent - {math.log(point.cap)!r}D, 0))",
-            *(f"rate * {term}" for term in terms),
-            *(f"if(rate < {point.cap}, rate, 0) * {one} * {other}" for one in terms for other in terms),
-        ]
-        measures = [F.expr(f"sum(tokens * {term}) AS sum_{k}") for k, term in enumerate(sums)]
-        table = point.apply(cells).groupBy("source_number").agg(*measures).toArrow()
-        by_source = np.zeros((len(targets), len(sums)))
-        by_source[table[0].to_numpy()] = np.column_stack([column.to_numpy() for column in table.columns[1:]])
-        first = by_source[:, 1 : 1 + len(terms)]
-        second = by_source[:, 1 + len(terms) :].reshape(-1, len(terms), len(terms))
-
-        ridge = slack * targets.sum()
-        self.point, self._free = point, free
-        self.value = (by_source[:, 0] - point.offsets * targets).sum() + ridge / 2 * point.tilts @ point.tilts
-        self._excess, self._imbalance = (first[:, 0] - targets)[free], first[:, 1:].sum(axis=0) + ridge * point.tilts
-        self._diagonal, self._cross = second[free, 0, 0] + 1e-12 * targets[free], second[free, 0, 1:]
-        self._corner = second[:, 1:, 1:].sum(axis=0) + ridge * np.eye(len(point.tilts))
-        self.error = np.abs([*(self._excess / targets[free]), *(self._imbalance / targets.sum())]).max()
-
-    def newton_step(self, radius: float) -> Tilt:
-        """The next point. Capped rates leave the dual flat, so damping keeps each move to about `radius`.
-
-        The Hessian is diagonal in the offsets, so they are eliminated and only the tilts need a linear solve.
-        """
-        diagonal, cross = self._diagonal + np.abs(self._excess) / radius, self._cross
-        reduced = self._corner + np.diag(np.abs(self._imbalance) / radius) - cross.T @ (cross / diagonal[:, None])
-        tilt_steps = np.linalg.solve(reduced, cross.T @ (self._excess / diagonal) - self._imbalance)
-        offsets = self.point.offsets.copy()
-        offsets[self._free] -= (self._excess + cross @ tilt_steps) / diagonal
-        return Tilt(offsets, self.point.tilts + tilt_steps, self.point.cap)
+    """The dual's `value` per token at a `point`, and the greatest relative `error` in a constraint.
+
+    Capped rates leave the dual flat, so its Hessian is damped to keep the next move to about `radius`.
+    """
+
+    def __init__(self, point: Tilt, moments: DataFrame, slack: float, radius: float):
+        self.point, self.moments, self.radius = point, moments, radius
+        self._inverse = f"if(free, 1 / (diagonal + abs(excess) / {radius!r}D), 0)"
+        tilts, count = point.tilts, len(point.tilts)
+        shifts = [f"coupling[{k}] * {self._inverse}" for k in range(count)]
+        sums = summarize(
+            moments,
+            tokens="sum(target)",
+            value="sum(value)",
+            worst="max(abs(excess / target)) FILTER (WHERE free)",
+            imbalance=_sums([f"imbalance[{k}]" for k in range(count)]),
+            absorbed=_sums([f"{shift} * excess" for shift in shifts]),
+            reduced=_sums([f"corner[{k}] - {shifts[k // count]} * coupling[{k % count}]" for k in range(count**2)]),
+        ).first()
+        ridge = slack * sums.tokens
+        imbalance = np.array(sums.imbalance) + ridge * tilts
+        self.value = sums.value / sums.tokens + slack / 2 * tilts @ tilts
+        self.error = max(sums.worst, np.abs(imbalance).max() / sums.tokens)
+        self._gradient = imbalance - sums.absorbed
+        self._hessian = np.reshape(sums.reduced, (count, count)) + np.diag(ridge + np.abs(imbalance) / radius)
+
+    def newton_step(self) -> Tilt:
+        """The next point. The tilts come from the reduced system, and each offset follows from them in its own row."""
+        steps = np.linalg.solve(self._hessian, -self._gradient)
+        offset = F.col("offset") - (F.col("excess") + _dot("coupling", steps)) * F.expr(self._inverse)
+        sources = self.moments.withColumn("offset", offset).select(self.point.sources.columns)
+        return Tilt(sources, self.point.tilts + steps, self.point.cap)
+
+
+def _sums(terms: list[str]) -> str:
+    return f"array({', '.join(f'sum({term})' for term in terms)})"
+
+
+def _dot(array: str, vector: np.ndarray) -> Column:
+    return sum(F.col(array)[k] * value for k, value in enumerate(vector.tolist()))

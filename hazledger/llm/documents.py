@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazledger.operators.grouping import summarize
+from hazledger.operators.joins import spread
 from hazledger.operators.ranking import top_k
 from hazledger.sources.scratch import materialize
 
@@ -16,6 +18,8 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 # The type of `row_key`.
 KEY = "struct<doc_id long, content long>"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The copies of one row are made in portions of at most this many, which are dealt over the tasks.
+PORTION = 10_000
 
 
 def whole_text(column: str = "text") -> Column:
@@ -32,11 +36,33 @@ def row_key(*also: str) -> Column:
     return F.struct(document_id(), F.xxhash64(whole_text(), *also).alias("content")).alias("key")
 
 
+def row_variant() -> Column:
+    """A `variant` that tells apart rows which share a key but differ in another column."""
+    return F.xxhash64(F.struct("*").cast("string")).alias("variant")
+
+
 def take_rows(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
-    """For each row of `wanted`, one row of `docs` that has its `key`; always the same one if there are several."""
-    packed = docs.select(key, F.struct("*").alias("row"))
-    distinct = top_k(packed, ["key"], [F.xxhash64(F.col("row").cast("string"))], 1)
-    return distinct.join(wanted.select("key"), "key").select("row.*")
+    """For each of the distinct keys in `wanted`, one row of `docs`; always the same one if several have that `key`."""
+    return _one_per_key(docs, key).join(wanted.select("key"), "key").select("row.*")
+
+
+def repeat_rows(docs: DataFrame, key: Column, wanted: DataFrame, portion: int = PORTION) -> DataFrame:
+    """Like `take_rows`, but each row comes as often as the `copies` of its key in `wanted` add up to."""
+    totals = stored(summarize(wanted, "key", copies="sum(copies)").where("copies > 0"), "copies")
+    few, many = totals.where(f"copies <= {portion}"), totals.where(f"copies > {portion}")
+    rows = _one_per_key(docs, key).join(few, "key")
+    if in_masses := many.agg(F.sum("copies")).first()[0]:
+        starts = F.explode(F.expr(f"sequence(0, copies - 1, {portion})"))
+        portions = _one_per_key(docs, key).join(many, "key").withColumn("start", starts)
+        dealt = spread(portions, ["key", "start"], in_masses)
+        rows = rows.union(dealt.selectExpr("key", "row", f"least(copies - start, {portion})"))
+    return rows.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+
+
+def _one_per_key(docs: DataFrame, key: Column) -> DataFrame:
+    """Each `key` with one of its rows as the struct `row`. Repeated rows collapse before they are shuffled."""
+    packed = docs.select(key, row_variant(), F.struct("*").alias("row"))
+    return top_k(packed, ["key"], ["variant"], 1).select("key", "row")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

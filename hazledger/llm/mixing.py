@@ -5,107 +5,122 @@ A document's size is its number of words. Sources share the budget by weight, bu
 `hazledger.llm.balancing`. Beside the targets, they keep the mix close to the corpus in document length and in any
 further covariates, which reweighting the sources alone would shift.
 
-A null source is a source of its own. A document without words has size zero and gets no copy. Repeated rows are
-separate documents. The copies depend on the rows and the seed alone, not on their order or partitioning.
+There may be any number of sources, and null is one of them. A document without words has size zero and gets no
+copy. Repeated rows are separate documents. The copies depend on the rows and the seed alone, not on their order or
+partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.llm.balancing import balance
-from hazledger.llm.documents import WORD, row_key, stored, take_rows, whole_text
+from hazledger.llm.documents import WORD, repeat_rows, row_key, row_variant, stored, whole_text
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import join_null_safe
+from hazledger.operators.joins import join_null_safe, join_skewed
 from hazledger.operators.ranking import running_totals, top_k
 
-# The solver holds a few numbers per source, and tables of one row per source are broadcast.
-MAX_SOURCES = 500_000
 # The last words of a source's target are made up from this many documents on either side of where its queue is cut.
 LANDING_DOCUMENTS = 16
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
 
 
 @dataclass(frozen=True)
 class Mixture:
     """What to mix.
 
-    `weights` maps sources to weights, zero for those it lacks, or is a function from the list of all sources (by
-    code point, null last) to theirs. `budget` is the size of the mix as a multiple of the corpus. `covariates`
-    are SQL expressions over a document, such as "lang = 'en'", in which null counts as zero. The smaller `slack`,
-    the more closely they are balanced, and the more the rates within a source may differ for it.
+    `weights` maps sources to weights, zero for those it lacks, or is a sequence that is dealt in turn, again and
+    again, to the sources by code point, null last. `budget` is the size of the mix as a multiple of the corpus.
+    `covariates` are SQL expressions over a document, such as "lang = 'en'", in which null counts as zero. The smaller
+    `slack`, the more closely they are balanced, and the more the rates within a source may differ for it.
     """
 
-    weights: Weights
+    weights: Mapping[str | None, float] | Sequence[float]
     budget: float = 1.0
     max_copies: int = 3
     covariates: Sequence[str] = ()
     slack: float = 1.0
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
+        if not weights or not all(0 <= weight < math.inf for weight in weights):
+            raise ValueError("a mixture needs weights, which must be finite and not negative")
 
-def cycling_weights(*cycle: float) -> Weights:
-    """Weights that are dealt to the sources in turn."""
-    return lambda sources: np.resize(cycle, len(sources))
 
+def source_targets(sources: DataFrame, total: float, max_copies: float) -> DataFrame:
+    """Add a `target`: the share of `total` by `weight`, with whatever exceeds `max_copies * source_size` passed on.
 
-def source_targets(sizes: np.ndarray, weights: np.ndarray, total: float, max_copies: float) -> np.ndarray:
-    """Share `total` by weight, passing on whatever exceeds `max_copies` times a size. All may end at that limit."""
-    if not np.all(np.isfinite(weights) & (weights >= 0)):
-        raise ValueError("weights must be finite and not negative")
-    limits, full = max_copies * sizes.astype(float), np.zeros(len(sizes), bool)
+    Each pass shares what the full sources leave among the others, until no more fill up. All may end at their limit.
+    """
+    weight, limit = F.col("weight"), F.col("source_size") * float(max_copies)
+    share, full_before = F.lit(0.0), -1
     while True:
-        shares = weights * (total - limits[full].sum()) / (weights[~full].sum() or np.inf)
-        targets = np.where(full, limits, shares)
-        if np.all(targets <= limits):
-            return targets
-        full |= targets > limits
+        is_full = share > limit
+        full, given, open_weight = sources.agg(
+            F.count_if(is_full), F.sum(F.when(is_full, limit).otherwise(0.0)), F.sum(F.when(~is_full, weight))
+        ).first()
+        if full <= full_before or not open_weight:
+            return sources.withColumn("target", F.least(share, limit))
+        share, full_before = weight * (total - given) / open_weight, full
 
 
 def plan_mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """For each row: `doc_id`, `size`, its `source` with `source_size` and `target`, its `rate` and its `copies`."""
-    return _plan(docs, mixture).select("key.doc_id", "size", "source", "source_size", "target", "rate", "copies")
+    plan = _plan(docs, mixture, variant=F.lit(0))
+    return plan.select("key.doc_id", "size", "source", "source_size", "target", "rate", "copies")
 
 
 def mix_documents(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """The rows of `docs`, each as often as the plan says."""
-    copies = _plan(docs, mixture).select(F.explode(F.array_repeat("key", F.col("copies").cast("int"))).alias("key"))
-    return take_rows(docs, row_key("source"), copies)
+    copies = _plan(docs, mixture, row_variant()).selectExpr("struct(key, variant) AS key", "copies")
+    return repeat_rows(docs, F.struct(row_key("source"), row_variant()).alias("key"), copies)
 
 
-def _plan(docs: DataFrame, mixture: Mixture) -> DataFrame:
+def _plan(docs: DataFrame, mixture: Mixture, variant: Column) -> DataFrame:
     given = [F.coalesce(F.expr(expression).cast("double"), F.lit(0.0)) for expression in mixture.covariates]
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    sized = docs.select(row_key("source"), F.col("source").cast("string"), size, F.array(*given).alias("given"))
+    sized = docs.select(
+        row_key("source"),
+        variant.alias("variant"),
+        F.col("source").cast("string"),
+        F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size"),
+        F.array(*given).alias("given"),
+    )
     # Writing fixes the row numbers, which are all that tells repeated rows apart.
     sized = sized.selectExpr(
-        "key", "source", "size", "array(ln(1 + size)) || given AS covariates", "monotonically_increasing_id() AS row"
+        "* EXCEPT (given)", "array(ln(1 + size)) || given AS covariates", "monotonically_increasing_id() AS row"
     )
-    sized, count = stored(sized, "sizes"), 1 + len(given)
-
-    sources = summarize(sized, "source", source_size="sum(size)").limit(MAX_SOURCES + 1).toArrow().sort_by("source")
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"a mixture has at most {MAX_SOURCES} sources; group them first")
-    names, sizes = sources["source"].to_pylist(), sources["source_size"].to_numpy()
-    weights = mixture.weights(names) if callable(mixture.weights) else [mixture.weights.get(name, 0) for name in names]
-    targets = source_targets(sizes, np.array(weights, float), mixture.budget * sizes.sum(), mixture.max_copies)
-    sources = sources.append_column("target", [targets]).append_column("source_number", [np.arange(len(names))])
-    with_sources = join_null_safe(sized, F.broadcast(docs.sparkSession.createDataFrame(sources)), "source")
-    rows = _standardized(with_sources, count)
-
-    cells = stored(summarize(rows, "source_number", "covariates", tokens="sum(size)"), "cells")
-    tilt = balance(cells, sizes, targets, count, mixture.max_copies, mixture.slack)
+    count = 1 + len(given)
+    rows = _standardized(stored(sized, "sizes"), count)
+    cells = stored(summarize(rows, "source", "covariates", tokens="sum(size)"), "cells")
+    tilt = balance(cells, _sources(cells, mixture), count, mixture.max_copies, mixture.slack)
     # The last digits of a rate depend on the order in which sums were taken.
     return _rounded(tilt.apply(rows).withColumn("rate", F.expr("if(size > 0, round(rate, 9), 0)")), mixture.seed)
 
 
+def _sources(cells: DataFrame, mixture: Mixture) -> DataFrame:
+    """Each `source` with its `source_number`, counted from 1 in code point order, its `source_size` and `target`."""
+    sizes = summarize(cells, "source", source_size="sum(tokens)").withColumn("one", F.lit(1))
+    sources, corpus = running_totals(
+        sizes, [F.asc_nulls_last("source")], {"source_number": "one", "words": "source_size"}
+    )
+    if isinstance(mixture.weights, Mapping):
+        names, weights = pa.array(list(mixture.weights), pa.string()), np.fromiter(mixture.weights.values(), float)
+        named = cells.sparkSession.createDataFrame(pa.table({"source": names, "weight": weights}))
+        sources = join_null_safe(sources, named, "source", "left").fillna({"weight": 0.0})
+    else:
+        cycle = F.lit([float(weight) for weight in mixture.weights])
+        sources = sources.withColumn("weight", cycle[(F.col("source_number") - 1) % len(mixture.weights)])
+    sources = stored(sources.select("source", "source_number", "source_size", "weight"), "sources")
+    return source_targets(sources, mixture.budget * corpus["words"], mixture.max_copies).drop("weight")
+
+
 def _standardized(rows: DataFrame, count: int) -> DataFrame:
     """Give each of the `covariates` mean zero and variance one over the words of the corpus."""
     moments = [
@@ -126,16 +141,16 @@ def _rounded(rows: DataFrame, seed: int) -> DataFrame:
     """
     uniform = f"(shiftrightunsigned(xxhash64({seed}, key), 12) + 0.5D) / {2**52}"
     queued = rows.selectExpr(
-        "* EXCEPT (covariates, exponent)",
+        "* EXCEPT (covariates, free, offset, exponent)",
         "floor(rate) AS whole",
         "if(rate > whole, size, 0) AS offered",
         f"{uniform} AS draw",
         "try_divide(draw * (1 + whole - rate), (1 - draw) * (rate - whole)) AS turn",
     )
-    queued, _ = running_totals(queued, ["source_number", "turn", "key", "row"], {"reached": "offered"})
+    queued, _ = running_totals(queued, ["source_number", "turn", "key", "variant", "row"], {"reached": "offered"})
     queued = stored(queued, "queue")
     room = "min(reached - offered) + bigint(round(max(target))) - sum(whole * size)"
-    queued = queued.join(F.broadcast(summarize(queued, "source_number", room=room)), "source_number")
+    queued = join_skewed(queued, stored(summarize(queued, "source_number", room=room), "rooms"), "source_number")
 
     offers = queued.where("offered > 0").selectExpr("source_number", "row", "size", "room - (reached - size) AS gap")
     near_cut = top_k(

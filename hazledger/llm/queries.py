@@ -11,7 +11,7 @@ from hazledger.llm.exact_copies import mark_exact_copies
 from hazledger.llm.host_quality import judge_documents
 from hazledger.llm.main_text import extract_pages
 from hazledger.llm.minhash import Similarity
-from hazledger.llm.mixing import Mixture, cycling_weights, plan_mix
+from hazledger.llm.mixing import Mixture, plan_mix
 from hazledger.llm.near_copies import mark_near_copies
 from hazledger.llm.pretokens import tokenizer_path
 from hazledger.llm.repeats import remove_repeats
@@ -25,7 +25,7 @@ from hazledger.sources.scratch import scratch_folder
 PIECE_MODEL, WORD_TOKENIZER = "piece_bpe_32k.model", "word_bpe_49k.json"
 CONTEXT_TOKENS, END_ID = 2048, 1
 TOXIC_FROM = 0.7
-MIXTURE = Mixture(cycling_weights(5, 2, 1), budget=1.0, max_copies=3)
+MIXTURE = Mixture(weights=(5, 2, 1), budget=1.0, max_copies=3)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

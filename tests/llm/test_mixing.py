@@ -5,13 +5,16 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hazledger.llm import queries
-from hazledger.llm.mixing import Mixture, cycling_weights, mix_documents, plan_mix, source_targets
+from hazledger.llm.documents import repeat_rows, row_key
+from hazledger.llm.mixing import Mixture, mix_documents, plan_mix, source_targets
+from tests.builders import frame
 from tests.comparison import assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows, words_of
 
-MIXTURE = Mixture(cycling_weights(5, 2, 1))
+MIXTURE = Mixture(weights=(5, 2, 1))
 
 
 @pytest.fixture(scope="module")
@@ -37,8 +40,15 @@ def rows():
         ([0, 0], [5, 2], 0, [0, 0]),
     ],
 )
-def test_excess_is_reshared_until_no_target_is_above_its_limit(sizes, weights, total, expected):
-    assert source_targets(np.array(sizes), np.array(weights), total, 3).tolist() == pytest.approx(expected)
+def test_excess_is_reshared_until_no_target_is_above_its_limit(spark, sizes, weights, total, expected):
+    sources = frame(spark, list(zip(sizes, weights)), source_size="bigint", weight="bigint")
+    assert_rows(source_targets(sources, total, 3), zip(sizes, weights, map(float, expected)))
+
+
+@pytest.mark.parametrize("weights", [(), (1, -1), {"a": float("nan")}, {None: float("inf")}])
+def test_unusable_weights_are_refused(weights):
+    with pytest.raises(ValueError, match="weights"):
+        Mixture(weights)
 
 
 def test_rates_meet_the_targets_and_balance_the_covariates(spark, rows):
@@ -87,6 +97,35 @@ def test_odd_rows(spark):
     assert_rows(mixed.select("doc_id", "source"), [(row.doc_id, row.source) for row in plan for _ in range(row.copies)])
 
 
+def test_rows_that_differ_only_in_another_column_keep_their_own_copies(spark):
+    rows = [(1, "same text", None, "de"), (1, "same text", None, "en"), (2, "four words, none wanted", "other", "en")]
+    docs = frame(spark, rows, doc_id="bigint", text="string", source="string", lang="string")
+    assert_rows(mix_documents(docs, Mixture({None: 1})), rows[:2] * 2)
+
+
+def test_mass_of_copies_of_one_row_is_made_by_many_tasks(spark):
+    docs = documents(spark, [(1, "often", "a"), (2, "twice", "a"), (3, "never", "a")])
+    wanted = docs.select(row_key(), F.expr("array(5003, 2, 0)[doc_id - 1] AS copies"))
+    made = repeat_rows(docs, row_key(), wanted, portion=10).select("doc_id", F.spark_partition_id()).collect()
+    assert Counter(doc_id for doc_id, _ in made) == {1: 5003, 2: 2}
+    assert max(Counter(task for _, task in made).values()) < 2 * len(made) / spark.sparkContext.defaultParallelism
+
+
+def test_a_great_many_sources_beside_a_hot_one_need_no_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = session.range(780_000).selectExpr(
+        "id AS doc_id", "repeat('w ', 1 + int(id % 7)) AS text", "if(id % 3 = 0, 'hot', string(id)) AS source"
+    )
+    by_source = plan_mix(docs, Mixture({"hot": 2000} | {str(n): 1 for n in range(3000)}, budget=0.01)).groupBy("source")
+    sums = by_source.agg(*map(F.expr, ("max(target) AS target", "sum(size * rate) AS mean", "sum(size * copies) AS n")))
+    sources, total, off_on_average, off = sums.selectExpr(
+        "count(*)", "sum(target)", "max(abs(mean - target) / (1 + target))", "max(abs(n - target))"
+    ).first()
+    assert (sources, total) == (520_001, pytest.approx(0.01 * sum(1 + n % 7 for n in range(780_000))))
+    assert off_on_average < 1e-6 and off <= 4
+
+
 def test_sources_weigh_in_code_point_order_with_null_last(spark):
     docs = documents(spark, [(n, "w " * 30, source) for n, source in enumerate([None, "😀", "￿", "a", "B"])])
     targets = plan_mix(docs, MIXTURE).select("source", "target")
