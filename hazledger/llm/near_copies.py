@@ -28,11 +28,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.llm.arrays import bounded_chunks, record_batches
-from hazledger.llm.documents import KEY, row_key, stored, take_rows, whole_text
+from hazledger.llm.documents import KEY, row_key, shuffles_freed, stored, take_rows, whole_text
 from hazledger.llm.minhash import ExactSets, Similarity
 from hazledger.operators.components import connected_components
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import join_skewed
+from hazledger.sources.scratch import Passes
 
 # One side of a tile holds about this many shingles, where every node counts for `NODE_WEIGHT` more than it has.
 TILE_WEIGHT, NODE_WEIGHT = 300_000, 300
@@ -63,7 +64,14 @@ def drop_near_copies(
 
 
 def _groups(docs: DataFrame, similarity: Similarity, tile_weight: int) -> tuple[DataFrame, DataFrame]:
-    """Each row's `key`, `n_shingles` and group `label`; and each label's `leader`, which is a key."""
+    """The `_members`, and each label's `leader`, which is a key. Signatures and candidates leave the disk here."""
+    with shuffles_freed(docs.sparkSession):
+        members = Passes("members").compute(partial(_members, docs, similarity, tile_weight))
+    return members, summarize(members, "label", leader="min(struct(key.doc_id IS NULL, key)).key")
+
+
+def _members(docs: DataFrame, similarity: Similarity, tile_weight: int) -> DataFrame:
+    """Each row's `key`, `n_shingles` and group `label`."""
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
     schema = f"key {KEY}, node binary, n_shingles long, signature binary"
     sketches = stored(texts.mapInArrow(partial(_sketch, similarity), schema), "sketches")
@@ -84,8 +92,7 @@ def _groups(docs: DataFrame, similarity: Similarity, tile_weight: int) -> tuple[
     joined_later = connected_components(sweep(_divided_buckets(labelled)))
 
     members = sketches.selectExpr("key", "n_shingles", "node AS label")
-    members = stored(_relabel(_relabel(members, near_hubs), joined_later), "members")
-    return members, summarize(members, "label", leader="min(struct(key.doc_id IS NULL, key)).key")
+    return _relabel(_relabel(members, near_hubs), joined_later)
 
 
 def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
