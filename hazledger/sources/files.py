@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 # Spark's readers skip names that begin with an underscore or a dot.
 VISIBLE = "/[^_.]*"
+# A listing is fetched from the JVM in slices of this many names.
+NAMES_AT_ONCE = 10_000
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -57,8 +59,12 @@ def fingerprint(spark: SparkSession, folder: str, depth: int = 1) -> str | None:
     if not entries:
         return None
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return hashlib.sha256(listing.encode()).hexdigest()
+    arrays, digest = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils"), hashlib.sha256()
+    for start in range(0, len(paths), NAMES_AT_ONCE):
+        some = spark.sparkContext._gateway.new_array(spark._jvm.Object, min(NAMES_AT_ONCE, len(paths) - start))
+        spark._jvm.System.arraycopy(paths, start, some, 0, len(some))
+        digest.update(arrays.toString(some).encode())
+    return digest.hexdigest()
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hazledger.operators.grouping import summarize
+from hazledger.sources import files
 from hazledger.sources import store as store_module
 from hazledger.sources.schemas import SchemaError
 from hazledger.sources.store import LostPartitionsError, Partitioning, Store, Table
@@ -153,3 +154,12 @@ def test_ordered_table_has_sorted_files_and_compares_whole_rows_only_on_a_hit(sp
     for file in Path(store.path(ordered)).glob("*/part-*"):
         times = pq.read_table(file, columns=["time"])["time"].to_pylist()
         assert times == sorted(times)
+
+
+def test_fingerprint_covers_every_slice_of_a_long_listing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "NAMES_AT_ONCE", 2)
+    seen = {files.fingerprint(spark, str(tmp_path))}
+    for number in range(5):
+        (tmp_path / f"part-{number}").touch()
+        seen.add(files.fingerprint(spark, str(tmp_path)))
+    assert len(seen) == 6 and None in seen and files.fingerprint(spark, str(tmp_path)) in seen
