@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import join_group_total, join_skewed, spread
+from hazledger.operators.joins import MAX_SALTED_KEYS, join_skewed, spread
 from hazledger.operators.ranking import top_k
 from hazledger.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def frequent_pairs(lines: DataFrame, min_shared: int, tile_size: int = 500) -> D
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, got {min_shared}")
-    sized = join_group_total(lines, "basket", F.count("*").alias("size")).where("size > 1")
+    sized = _with_sizes(lines, tile_size)
     largest = top_k(sized, ["item"], [F.desc("size"), F.desc("basket")], min_shared - 1)
     held = summarize(largest, "item", cut="min(struct(size, basket))", held="sort_array(collect_list(basket))")
     proposing = join_skewed(sized, held, "item", "left").where("cut IS NULL OR struct(size, basket) < cut")
@@ -44,6 +44,18 @@ def frequent_pairs(lines: DataFrame, min_shared: int, tile_size: int = 500) -> D
     return pairs.where(f"shared >= {min_shared}")
 
 
+def _with_sizes(lines: DataFrame, tile_size: int) -> DataFrame:
+    """The lines of the baskets that have several, each with its basket's `size`.
+
+    A giant basket's lines compress too well to be seen as skew. So the sizes of a bounded number of the largest
+    baskets are broadcast, and only the other lines are shuffled.
+    """
+    sizes = summarize(lines, "basket", size="count(*)").where("size > 1")
+    giants = F.broadcast(sizes.where(f"size > {tile_size}").orderBy(F.desc("size"), "basket").limit(MAX_SALTED_KEYS))
+    others = join_skewed(lines.join(giants, "basket", "left_anti"), sizes, "basket")
+    return others.unionByName(lines.join(giants, "basket"))
+
+
 def _meetings(proposing: DataFrame, tile_size: int) -> DataFrame:
     """Match the lines that propose the same basket, in tiles that spread a basket over many tasks."""
     blocks = f"ceil(size / {tile_size})"
