@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import secrets
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +66,9 @@ class Table:
     The files of a monthly table can be sorted in an `order` that begins with the rows' time, so that reading some
     days skips the others. A table with a `merge` function is upserted by appending: the function makes one row of
     all that share a key, whatever their order and repeats, each time the table is read or compacted.
+
+    Rows are shuffled by partition before they are written, which gives the fewest files. Without `regroup`, each task
+    writes the rows that it holds, one file per partition, and only compaction shuffles them.
     """
 
     name: str
@@ -74,6 +77,7 @@ class Table:
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    regroup: bool = True
 
 
 class Store:
@@ -242,9 +246,10 @@ class Store:
         split = table.partitioning
         if split is None:
             return rows, []
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         placed = rows.withColumn(split.column, F.expr(split.expression))
-        placed = placed.hint("rebalance", split.column)
+        if table.regroup:
+            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", split.column)
         return placed.sortWithinPartitions(split.column, *table.order) if table.order else placed, [split.column]
 
     def _compact(self, table: Table, before: dict[str, int]) -> None:
@@ -254,7 +259,7 @@ class Store:
         due = [name for name in before if now[name] > max(before[name], 2 * when_whole[name] + SPARE_FILES)]
         if due:
             partitions = [name.partition("=")[2] for name in due]
-            self._swap_partitions(table, self.read(table, partitions), partitions)
+            self._swap_partitions(replace(table, regroup=True), self.read(table, partitions), partitions)
             now = files.files_per_folder(self.spark, self.path(table))
         files.write_text(self.spark, note, json.dumps(when_whole | {name: now[name] for name in due}))
 

@@ -6,7 +6,7 @@ the same days, so neither a redelivery nor a repeated batch can count twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.functions.dates import slot_start
-from hazledger.operators.broadcast import matching, narrowed
+from hazledger.operators.broadcast import matching, narrowed, roughly_matching
 from hazledger.operators.grouping import greatest_rows, summarize
 from hazledger.operators.joins import join_skewed
 from hazledger.plans.incremental import ORDER_TOTALS
@@ -34,13 +34,15 @@ def _keyed_table(name: str, columns: Columns, key: tuple[str, ...], ranking: tup
     return Table(name, columns, Partitioning.hashed(*key, buckets=4), key, merge=merge)
 
 
-# Every pick that has a time, of any item and whether or not it has found its order and bin.
+# Every pick that has a time, of any item and whether or not it has found its order and bin. A log arrives roughly
+# in the order of time, so a task's picks lie in few months as it is.
 LOGGED_PICKS = Table(
     "logged_picks",
     MOVEMENT,
     Partitioning.monthly("start_tran_date"),
     order=("start_tran_date", "tran_log_id"),
     merge=lambda picks: picks.distinct(),
+    regroup=False,
 )
 
 # An order only ever gains rows, so its latest totals are those over the most rows.
@@ -67,12 +69,16 @@ LATEST_PICKS = _keyed_table(
 
 @dataclass(frozen=True)
 class Change:
-    """Some `picks`, with repeats and perhaps of ordinary goods, that are new or have new matches in `sources`."""
+    """Some `picks`, with repeats and perhaps of ordinary goods, that are new or have new matches in `sources`.
+
+    The tables in `settled` reflect this change already, and all earlier ones.
+    """
 
     store: Store
     sources: Sources
     settings: Settings
     picks: DataFrame
+    settled: Collection[Table] = ()
 
     @property
     def declarations(self) -> DataFrame:
@@ -88,12 +94,20 @@ class Change:
         orders = narrowed(self.sources["wms_order"], self.picks.selectExpr("control_number AS order_number"))
         return shipping_details(self.sources.replacing(tran_log=picks, wms_order=orders), self.settings)
 
+    def order_days(self) -> DataFrame:
+        """All shipping rows that the changed orders, and perhaps a few others, have on the changed days."""
+        orders = self.picks.select("control_number")
+        if SHIPPING_DETAILS not in self.settled:
+            return self.report_rows(_as_log(roughly_matching(self.same_days, orders)))
+        reported = self.store.appended_on(SHIPPING_DETAILS, self.store.days(LOGGED_PICKS, self.picks))
+        return roughly_matching(reported.where(in_window(self.settings)), orders.toDF("order_number"))
+
 
 @dataclass(frozen=True)
 class Feed:
     """The `tables` that a feed keeps, its result first; the other `sources` that it reads; and its `update`.
 
-    An update that `recounts` from `Change.same_days` has to wait until the changed picks are stored.
+    An update that `recounts` from stored rows waits until the changed picks are stored and the other feeds are updated.
     """
 
     tables: tuple[Table, ...]
@@ -123,11 +137,10 @@ def order_totals() -> Feed:
     """Keep each order's hazmat total, number of picks and latest pick, as the sum of its totals per day."""
 
     def update(change: Change) -> None:
-        store, orders = change.store, change.picks.select("control_number")
-        store.append(
-            ORDER_DAYS, order_activity(change.report_rows(_as_log(matching(change.same_days, orders))), "start_date")
-        )
-        days = ORDER_DAYS.merge(matching(store.appended(ORDER_DAYS), orders.toDF("Ordernumber")))
+        store, orders = change.store, change.picks.selectExpr("control_number AS Ordernumber")
+        store.append(ORDER_DAYS, order_activity(change.order_days(), "start_date"))
+        # The calendar bounds an order's days, so one shuffle by order can serve both the merge and the sum.
+        days = ORDER_DAYS.merge(roughly_matching(store.appended(ORDER_DAYS), orders).repartition("Ordernumber"))
         sums = {"Total_hazmat": "sum(Total_hazmat)", "pick_rows": "sum(pick_rows)", "last_pick": "max(last_pick)"}
         store.append(LIVE_ORDER_TOTALS, summarize(days, "Ordernumber", **sums))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazledger.operators.broadcast import matching
+from hazledger.operators.broadcast import roughly_matching
 from hazledger.reports.classification import greatest_values, item_attributes, without_ordinary_goods
 from hazledger.reports.shipping import is_pick
 from hazledger.reports.views import Reports
@@ -133,8 +133,10 @@ class Intake:
             return
         with staged(self._spark, arrivals.selectExpr(*PICK_KEYS[source]).distinct(), "keys") as keys:
             # Most arrivals precede their picks. Finding that out reads only the keys and times of the stored ones.
-            if days := self._store.days(LOGGED_PICKS, matching(self._store.appended(LOGGED_PICKS), keys)):
-                with staged(self._spark, matching(self._store.appended_on(LOGGED_PICKS, days), keys), "picks") as picks:
+            if days := self._store.days(LOGGED_PICKS, roughly_matching(self._store.appended(LOGGED_PICKS), keys)):
+                concerned = roughly_matching(self._store.appended_on(LOGGED_PICKS, days), keys)
+                concerned = without_ordinary_goods(concerned, self.sources()["hazmat_classification"], "item_number")
+                with staged(self._spark, concerned, "picks") as picks:
                     self._update([feed for feed in self._feeds if source in feed.sources], picks)
 
     def _update(self, feeds: Sequence[Feed], picks: DataFrame) -> None:
@@ -142,10 +144,12 @@ class Intake:
             return
         sources = self.sources()
         picks = without_ordinary_goods(picks, sources["hazmat_classification"], "item_number")
-        change = Change(self._store, sources, self._reports.settings, picks)
+        updated_first = [feed.table for feed in self._feeds if not feed.recounts]
         with SparkThreads(self._spark, len(feeds)) as threads:
-            for update in [threads.submit(feed.update, change) for feed in feeds]:
-                update.result()
+            for recounts, settled in ((False, []), (True, updated_first)):
+                change = Change(self._store, sources, self._reports.settings, picks, settled)
+                for update in [threads.submit(feed.update, change) for feed in feeds if feed.recounts == recounts]:
+                    update.result()
 
     def _picks(self, log: DataFrame) -> DataFrame:
         return log.where(is_pick(self._reports.settings)).where("start_tran_date IS NOT NULL").select(*MOVEMENT)

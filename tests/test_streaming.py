@@ -222,3 +222,19 @@ def test_log_files_without_a_declared_column_are_refused(store, inbox):
     pq.write_table(arrow_table({"tran_log_id": "bigint"}, []), inbox.folder / "tran_log.parquet/0.parquet")
     with pytest.raises(SchemaError, match="tran_log.tran_qty is missing"):
         inbox.start(store, LATEST)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "8"])
+def test_report_and_totals_share_one_join_of_each_change(spark, tmp_path, monkeypatch, threshold):
+    session, joins, report_rows = spark.newSession(), [], feeds.Change.report_rows
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    monkeypatch.setattr(feeds.Change, "report_rows", lambda *args: joins.append(1) or report_rows(*args))
+    store, inbox = Store(session, str(tmp_path / "tables")), Inbox(session, tmp_path / "inbox")
+    names = [f"W{n}" for n in range(60)]
+    log = [{"control_number": name, "start_tran_date": NINE + timedelta(day)} for name in names for day in (0, 40)]
+    inbox.deliver_typical("code_list", "bin_location", "hazmat_classification", tran_log=log)
+    for arrived in (names[:20], names[20:50]):
+        inbox.deliver_typical(wms_order=[{"order_number": name} for name in arrived])
+        inbox.start(store, TOTALS, SHIPPING)
+    assert_rows(store.read(TOTALS.table), [(name, 6, 2, NINE + timedelta(40)) for name in names[:50]])
+    assert len(joins) == 2
