@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from hazledger.functions.dates import between_midnights, instant, month_label, month_start
 from hazledger.functions.identifiers import warehouse_label, whole_number
-from hazledger.operators.broadcast import all_broadcast
+from hazledger.operators.broadcast import all_broadcast, broadcast_limit
 from hazledger.operators.grouping import summarize
-from hazledger.operators.joins import join_group_total, join_skewed
-from hazledger.reports.classification import hazmat_items, likely_hazmat, only_hazmat, tag_hazmat
+from hazledger.operators.joins import frequent_keys, join_group_total, join_skewed, split_off
+from hazledger.reports.classification import hazmat_items, only_hazmat, tag_hazmat, without_ordinary_goods
 from hazledger.reports.stock import stocked_product_attributes
-from hazledger.reports.tables import SHIPMENT_SUMMARY, SHIPPING_DETAILS
+from hazledger.reports.tables import SHIPMENT_SUMMARY, SHIPPING_DETAILS, STOCKED_PRODUCT_COLUMNS
 from hazledger.settings import Settings
 from hazledger.sources.extracts import Sources
 
 SHIPPING_SOURCES = ("tran_log", "hazmat_classification", "bin_location", "wms_order", "code_list")
 # Shipping rows that agree in these columns are listings of one pick.
 PICK = ("tran_log_id", "start_tran_date", "item_number", "tran_qty", "order_number")
+# The attributes of an item are broadcast if it has more shipping rows than this, and at most so many variants.
+BEST_SELLER_ROWS, BEST_SELLER_VARIANTS = 100, 16
 
 
 def is_pick(settings: Settings) -> Column:
@@ -61,6 +63,10 @@ def with_bin_indicator(picks: DataFrame, sources: Sources) -> DataFrame:
     return join_skewed(picks, sources["bin_location"].distinct(), ["wh_id", "location_id"])
 
 
+def _placed_without_shuffle(sources: Sources) -> bool:
+    return all_broadcast(hazmat_items(sources["hazmat_classification"]), sources["bin_location"], sources["code_list"])
+
+
 def _placed(
     picks: DataFrame, sources: Sources, classify: Callable[[DataFrame, DataFrame, str], DataFrame]
 ) -> DataFrame:
@@ -72,7 +78,7 @@ def _placed(
         in_bins = with_bin_indicator(classify(rows, declarations, "item_number"), sources)
         return join_skewed(in_bins, warehouse_labels(sources), "wh_id").drop("wh_id", "location_id")
 
-    if all_broadcast(hazmat_items(declarations), sources["bin_location"], sources["code_list"]):
+    if _placed_without_shuffle(sources):
         return place(picks).distinct()
     # Copies must collapse before they are shuffled, as they compress too well to be seen as skew. After that only
     # the rare pick that is logged for several bins can give a row twice, so no other is made distinct again.
@@ -81,18 +87,21 @@ def _placed(
     return place(once).union(place(several).distinct())
 
 
+def _date_labels() -> dict[str, Column]:
+    return {
+        "start_date": F.to_date("start_tran_date"),
+        "month_name": month_label("start_tran_date"),
+        "tran_date": month_start("start_tran_date"),
+    }
+
+
 def _describe(picks: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
     """The report rows of some distinct, placed picks.
 
     Orders are made distinct before they meet the picks, so the pairs are distinct too. Date labels come last, to
     keep them out of the shuffles.
     """
-    labels = {
-        "start_date": F.to_date("start_tran_date"),
-        "month_name": month_label("start_tran_date"),
-        "tran_date": month_start("start_tran_date"),
-    }
-    return join_skewed(picks, live_orders(sources, settings), "order_number").withColumns(labels)
+    return join_skewed(picks, live_orders(sources, settings), "order_number").withColumns(_date_labels())
 
 
 def pick_transactions(sources: Sources, settings: Settings) -> DataFrame:
@@ -109,7 +118,9 @@ def shipping_details(sources: Sources, settings: Settings) -> DataFrame:
     warehouse is described in two ways appears twice.
     """
     sources.check(SHIPPING_SOURCES)
-    candidates = likely_hazmat(picks_in_window(sources, settings), sources["hazmat_classification"], "item_number")
+    candidates = picks_in_window(sources, settings)
+    if not _placed_without_shuffle(sources):
+        candidates = without_ordinary_goods(candidates, sources["hazmat_classification"], "item_number")
     picks = _placed(candidates, sources, only_hazmat)
     described = _describe(picks, sources, settings).selectExpr("*", "item_number AS hazmat_sprid")
     return described.selectExpr(*SHIPPING_DETAILS.columns)
@@ -139,13 +150,27 @@ def with_order_total(shipping: DataFrame) -> DataFrame:
     return join_group_total(shipping, "order_number", F.sum("tran_qty").alias("Total_hazmat"))
 
 
+def _with_attributes(rows: DataFrame, inventory: DataFrame, rows_per_item: DataFrame) -> DataFrame:
+    """Left join by item, in which the rows of best sellers stay where they are, instead of meeting in one task."""
+    attributes = stocked_product_attributes(inventory).selectExpr("*", "SprID AS item_number")
+    if broadcast_limit(rows.sparkSession) < 0 or all_broadcast(attributes):
+        return join_skewed(rows, attributes, "item_number", "left")
+    variants = inventory.selectExpr("SprID AS item_number", f"hash({', '.join(STOCKED_PRODUCT_COLUMNS)})").distinct()
+    varied = variants.groupBy("item_number").count().where(f"count > {BEST_SELLER_VARIANTS}")
+    best_sellers = frequent_keys(rows_per_item.join(varied, "item_number", "left_anti"), BEST_SELLER_ROWS)
+    (many, others), (few, rest) = (split_off(side, "item_number", best_sellers) for side in (rows, attributes))
+    in_place = many.join(F.broadcast(few), "item_number", "left")
+    return in_place.unionByName(join_skewed(others, rest, "item_number", "left"))
+
+
 def shipment_summary(shipping: DataFrame, inventory: DataFrame) -> DataFrame:
     """Each hazmat pick with its order's total, a numeric store order number and product attributes.
 
     The total is taken before attributes repeat any row. Attributes come from the location report, so an
-    item that has sold out has none.
+    item that has sold out has none. Columns that follow from a pick's time or item stay out of the shuffles.
     """
-    attributes = stocked_product_attributes(inventory).selectExpr("*", "SprID AS item_number")
-    rows = join_skewed(with_order_total(shipping), attributes, "item_number", "left")
+    derived = {**_date_labels(), "hazmat_sprid": F.col("item_number")}
+    totalled = with_order_total(shipping.drop(*derived))
+    rows = _with_attributes(totalled, inventory, shipping.groupBy("item_number").count())
     extras = {"Store_order_num_int": whole_number("store_order_number"), "Ordernumber": F.col("order_number")}
-    return rows.withColumns(extras).selectExpr(*SHIPMENT_SUMMARY.columns)
+    return rows.withColumns(derived | extras).selectExpr(*SHIPMENT_SUMMARY.columns)

@@ -11,7 +11,7 @@ from hazledger.functions.identifiers import warehouse_text
 from hazledger.operators.broadcast import all_broadcast, distinct_if_shuffled
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import count_copies, join_fan_out, join_skewed, join_tiled
-from hazledger.reports.classification import hazmat_items, likely_hazmat, only_hazmat
+from hazledger.reports.classification import hazmat_items, only_hazmat, without_ordinary_goods
 from hazledger.reports.tables import INVENTORY_BY_LOCATION, QUANTITY_ON_HAND, STOCKED_PRODUCT_COLUMNS
 from hazledger.sources.extracts import Sources
 
@@ -74,7 +74,7 @@ def owned_stock(sources: Sources) -> DataFrame:
     hazmat_products = only_hazmat(products, sources["hazmat_classification"], "sprid")
     rows = positive_stock(sources)
     if not all_broadcast(hazmat_products, names, owners):
-        rows = likely_hazmat(rows, sources["hazmat_classification"], "sprid")
+        rows = without_ordinary_goods(rows, sources["hazmat_classification"], "sprid")
         rows = summarize(rows, "sprid", "whid", "ownerid", **{name: f"sum({name})" for name in QUANTITIES.values()})
     rows = join_skewed(rows, hazmat_products, "sprid")
     rows = join_skewed(rows, names, "whid")

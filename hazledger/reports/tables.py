@@ -91,6 +91,9 @@ SHIPMENT_SUMMARY = Table(
         **STOCKED_PRODUCT_COLUMNS,
     },
     SHIPPING_DETAILS.partitioning,
+    order=SHIPPING_DETAILS.order,
+    # With their product attributes the rows are so wide that a shuffle would move several times the table's size.
+    regroup=False,
 )
 
 CATALOG_COLUMNS = {

@@ -28,7 +28,7 @@ from hazledger.operators.broadcast import narrowed
 from hazledger.operators.joins import join_null_safe
 from hazledger.sources import files
 from hazledger.sources.schemas import Columns, conform, ddl, no_rows
-from hazledger.sources.scratch import scratch_folder, staged
+from hazledger.sources.scratch import COMPRESSION, scratch_folder, staged
 
 Partition = date | int | str
 # A partition is never compacted for this many files.
@@ -197,7 +197,7 @@ class Store:
         rows, folders = self._laid_out(table, rows)
         # With the default attempt number, the commit would adopt task output left by a killed writer.
         writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-        writer.partitionBy(*folders).mode("append").parquet(self.path(table))
+        writer.partitionBy(*folders).mode("append").parquet(self.path(table), compression=COMPRESSION)
         if before:
             self._compact(table, before)
 
@@ -278,7 +278,7 @@ class Store:
         before = {partition: self.version(table, partition) for partition in covered}
         rows, folders = self._laid_out(table, rows)
         writer = rows.withColumn("table", F.lit(table.name)).write.partitionBy("table", *folders)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.root, compression=COMPRESSION)
         self.create(table)
         # A dynamic overwrite passes over folders that get no rows, so their new, empty content follows.
         for partition, version in before.items():

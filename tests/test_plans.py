@@ -11,11 +11,12 @@ from hazledger.analytics.dashboard import TILES, Dashboard
 from hazledger.named import named_queries, standalone_sql
 from hazledger.operators.joins import MAX_SALTED_KEYS, join_skewed
 from hazledger.plans.last_run import LastRun
-from hazledger.plans.refresh import refresh
+from hazledger.plans.refresh import refresh, summary_of_published
 from hazledger.reports.shipping import shipment_summary
 from hazledger.reports.tables import SHIPMENT_SUMMARY
 from hazledger.settings import PINNED
-from tests.builders import reports_of
+from hazledger.sources.store import Store
+from tests.builders import reports_of, typical_tables, write_extracts
 from tests.comparison import assert_matches_sql, assert_rows
 
 
@@ -44,6 +45,16 @@ def executed(rows):
     return planned(rows).partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows):
+    """The column names of each shuffle in the plan."""
+
+    def below(node):
+        found = [names for k in range(node.children().size()) for names in below(node.children().apply(k))]
+        return found + [set(node.schema().fieldNames())] if node.nodeName() == "Exchange" else found
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.mark.parametrize("kind", ["bigint", "string"])
 def test_hot_key_is_split_where_a_plain_join_would_keep_it_in_one_task(as_if_large, kind):
     facts = as_if_large.range(90_000, numPartitions=8).selectExpr("id", f"{kind}(if(id % 3 = 0, 0, id)) AS key")
@@ -179,3 +190,20 @@ def test_result_is_the_same_after_losing_everything_that_executors_hold(uncoales
     for cached in context.getPersistentRDDs().values():
         cached.unpersist(True)
     assert_rows(result, before)
+
+
+def test_summary_is_written_without_shuffling_labels_or_attributes_with_the_picks(as_if_large, store):
+    refresh(reports_of(store.spark), store, [SHIPMENT_SUMMARY])
+    large = Store(as_if_large, store.root)
+    written, _ = large._laid_out(SHIPMENT_SUMMARY, summary_of_published(large))
+    of_picks = [names for names in shuffled_columns(written) if "tran_log_id" in names]
+    assert len(of_picks) == 2 and not set.union(*of_picks) & {"month_name", "hazmat_sprid", "prname"}
+    assert_rows(written, store.read(SHIPMENT_SUMMARY).collect())
+
+
+def test_ordinary_goods_go_before_the_first_shuffle_when_only_the_bins_are_many(as_if_large, tmp_path):
+    tables = typical_tables(bin_location=[{"location_id": f"B{n}"} for n in range(20_000)])
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    plan = planned(Reports.from_folder(as_if_large, write_extracts(tmp_path, tables), PINNED).shipping)
+    below_first_shuffle = plan[: plan.index("/tran_log.parquet")].rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin .* LeftSemi", below_first_shuffle)

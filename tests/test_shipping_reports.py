@@ -8,6 +8,7 @@ import pytest
 from hazledger import Settings
 from hazledger.reports.shipping import shipment_summary
 from hazledger.settings import PINNED
+from hazledger.sources.scratch import materialize
 from tests.builders import reports_of
 from tests.comparison import assert_rows
 
@@ -83,3 +84,22 @@ def test_unreadable_store_order_number_becomes_null_and_keeps_its_row(spark):
     numbers = {"007": 7, " +8\t": 8, "A12": None, "12.5": None, "1e3": None, "": None, "9223372036854775808": None}
     summary = summary_of(spark, wms_order=[{"store_order_number": text} for text in numbers])
     assert_rows(summary.select("store_order_number", "Store_order_num_int"), numbers.items())
+
+
+def test_summary_is_the_same_when_the_attributes_of_best_sellers_are_broadcast(spark):
+    # Items 1 and 3 are best sellers, and 3 has sold out. Item 2 has too many variants, and item 4 too few picks.
+    picks, variants = {1: 120, 2: 110, 3: 105, 4: 2}, {1: 2, 2: 17, 3: 1, 4: 1}
+    tables = {
+        "tran_log": [{"item_number": item, "tran_log_id": n} for item in picks for n in range(picks[item])],
+        "hazmat_classification": [{"sprid": item, "clid": n} for item in variants for n in range(variants[item])],
+        **dict.fromkeys(("inventory_quantity", "stock_product"), [{"sprid": item} for item in (1, 2, 4)]),
+    }
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8")
+    reports = reports_of(session, **tables)
+    summary = shipment_summary(materialize(reports.shipping, "picks"), materialize(reports.inventory, "stock"))
+    assert "Union" in summary._jdf.queryExecution().executedPlan().toString()
+    assert_rows(
+        summary.groupBy("item_number", "SprID", "Total_hazmat").count(),
+        [(1, 1, 1011, 240), (2, 2, 1011, 1870), (3, None, 1011, 105), (4, 4, 1011, 2)],
+    )
