@@ -1,7 +1,7 @@
 """The upkeep jobs with an account of what they changed, measured on the stored tables before and after.
 
 Accounts per table or month keep only counts and are cheap enough for every run. Accounts per row first copy the
-compared columns to scratch space.
+compared columns to scratch space; of the wide shipment summary, only a digest of each row and its total.
 """
 
 from __future__ import annotations
@@ -66,10 +66,10 @@ def advance_by_order(reports: Reports, store: Store, last_run: LastRun | None =
 
 def advance_summary_by_month(reports: Reports, store: Store, last_run: LastRun | None = None) -> DataFrame:
     """Advance the published tables. Per month of the shipment summary: rows added, removed or given another total."""
-    before = materialize(_values(store, SHIPMENT_SUMMARY, ["Total_hazmat"], "old"), "before")
+    before = materialize(_summary_totals(store, "old"), "before")
     incremental.advance(reports, store, last_run)
     return summarize(
-        _compare(before, _values(store, SHIPMENT_SUMMARY, ["Total_hazmat"], "new")),
+        _compare(before, _summary_totals(store, "new")),
         "key.tran_date",
         rows_before="count(old)",
         rows_added="count_if(action = 'inserted')",
@@ -105,6 +105,14 @@ def _values(store: Store, table: Table, columns: Collection[str], name: str) ->
     return store.read_or_empty(table).selectExpr(f"struct({key}) AS key", f"struct({values}) AS {name}")
 
 
+def _summary_totals(store: Store, name: str) -> DataFrame:
+    """Like `_values` for the summary's totals, but the `key` is the month and a 128-bit digest of the other columns."""
+    # The hash passes over a null, so without the flags a value could move to a neighbouring column unnoticed.
+    others = ", ".join(f"isnull({column}), {column}" for column in SHIPMENT_SUMMARY.columns if column != "Total_hazmat")
+    key = f"struct(tran_date, xxhash64(1, {others}) AS high, xxhash64(2, {others}) AS low) AS key"
+    return store.read_or_empty(SHIPMENT_SUMMARY).selectExpr(key, f"struct(Total_hazmat) AS {name}")
+
+
 def _compare(before: DataFrame, after: DataFrame) -> DataFrame:
     action = """CASE
         WHEN old IS NULL THEN 'inserted'

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.functions.dates import between_midnights
-from hazledger.operators.broadcast import matching
-from hazledger.operators.joins import join_skewed
+from hazledger.operators.broadcast import matching, not_matching
 from hazledger.plans.last_run import LastRun, UpkeepError
 from hazledger.reports.classification import PRODUCT_KEY, greatest_values, product_attributes
 from hazledger.reports.shipping import in_window, order_activity, shipment_summary, shipping_details
@@ -92,7 +91,7 @@ def _update_summary(store: Store, shipping: DataFrame, orders: DataFrame, last:
         both = wanted.union(matching(store.read(SHIPMENT_SUMMARY), orders))
         months = set(store.partitions(SHIPMENT_SUMMARY, both.groupBy(*both.columns).count().where("count = 1")))
         for some in (months.difference(last), months.intersection(last)):
-            others = join_skewed(store.read(SHIPMENT_SUMMARY, some), orders, "order_number", "left_anti")
+            others = not_matching(store.read(SHIPMENT_SUMMARY, some), orders)
             store.replace_partitions(SHIPMENT_SUMMARY, others.union(wanted), some)
 
 

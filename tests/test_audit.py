@@ -128,3 +128,14 @@ def test_only_load_days_that_changed_are_read_again_even_faulty_and_unknown_ones
     before, after = reports_of(spark, tran_log=days), reports_of(spark, tran_log=days + days[:1] + days[2:])
     missed = LastRun.of(before).missed(LastRun.of(after), after.sources)
     assert_rows(missed.selectExpr("year(loaded_at)"), [(2020,), (2999,), (None,)] * 2)
+
+
+def test_summary_is_compared_without_a_copy_of_its_texts(spark, february, store):
+    refresh(reports_of(spark, JANUARY, tran_log=EARLY, wms_order=ORDERS), store, [SHIPMENT_SUMMARY])
+    with patch.object(audit, "materialize", wraps=audit.materialize) as copy:
+        months = audit.advance_summary_by_month(february, store, LAST_RUN)
+    assert "string" not in copy.call_args.args[0].schema.simpleString()
+    assert_rows(
+        months,
+        [(date(2022, 2, 1), 1, 1, 1, 0, 1), (date(2023, 5, 1), 2, 0, 0, 1, 2), (date(2024, 2, 1), 0, 1, 0, 0, 1)],
+    )

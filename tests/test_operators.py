@@ -9,7 +9,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from hazledger.operators.broadcast import bloom_filter
+from hazledger.operators.broadcast import bloom_filter, not_matching
 from hazledger.operators.components import connected_components
 from hazledger.operators.cooccurrence import frequent_pairs
 from hazledger.operators.hierarchy import find_roots, sum_descendants
@@ -179,3 +179,13 @@ def test_names_from_one_template_are_not_all_compared(spark):
     template = "array('red', 'paint', 'can', 'gloss', 'large', 'trade', concat('a', id), concat('b', id))"
     members = spark.range(40_000).selectExpr("id", f"{template} AS tokens", "id % 2 = 0 AS on_left")
     assert similar_sets(members, 0.75).collect() == []
+
+
+@pytest.mark.parametrize("threshold", ["-1", "64", "10m"])
+def test_rows_of_unwanted_keys_go_exactly_while_nulls_and_repeats_stay(spark, threshold):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    rows = [(None,), *((f"K{n % 400}",) for n in range(500))]
+    unwanted = [(f"K{n}",) for n in range(0, 400, 3)]
+    left = not_matching(frame(session, rows, key="string"), frame(session, [(None,), *unwanted], key="string"))
+    assert_rows(left, [row for row in rows if row not in unwanted])
