@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.functions.identifiers import warehouse_text
-from hazledger.operators.broadcast import all_broadcast, distinct_if_shuffled
+from hazledger.operators.broadcast import all_broadcast, distinct_if_shuffled, narrowed
 from hazledger.operators.grouping import summarize
 from hazledger.operators.joins import count_copies, join_fan_out, join_skewed, join_tiled
 from hazledger.reports.classification import hazmat_items, only_hazmat, without_ordinary_goods
@@ -92,6 +93,11 @@ def with_net_quantities(sums: DataFrame) -> DataFrame:
     return actual.selectExpr("*", "QtyActual - QtyUnprocessedCycleCount AS QtyActualLessCycle")
 
 
+def _valued(priced: DataFrame) -> DataFrame:
+    values = (f"Unit_Wholesale * {quantity} AS {name}" for name, quantity in VALUATIONS.items())
+    return with_net_quantities(priced).selectExpr("*", *values)
+
+
 def quantity_on_hand(sources: Sources) -> DataFrame:
     """Hazmat stock and its wholesale value per item, warehouse, owning supplier and price.
 
@@ -106,10 +112,7 @@ def quantity_on_hand(sources: Sources) -> DataFrame:
     priced = join_skewed(owned_stock(sources), prices, ["SprID", "SprOwnerSuID"], "left").selectExpr(
         *QUANTITY_ON_HAND.key, *(f"{name} * coalesce(price_copies, 1) AS {name}" for name in QUANTITIES)
     )
-    valued = with_net_quantities(priced).selectExpr(
-        "*", *(f"Unit_Wholesale * {quantity} AS {name}" for name, quantity in VALUATIONS.items())
-    )
-    return valued.selectExpr(*QUANTITY_ON_HAND.columns)
+    return _valued(priced).selectExpr(*QUANTITY_ON_HAND.columns)
 
 
 def hazmat_bins(sources: Sources) -> DataFrame:
@@ -117,7 +120,10 @@ def hazmat_bins(sources: Sources) -> DataFrame:
     sources.check(BIN_SOURCES)
     items = sources["stock_product"].select("item_id", "sprid").distinct()
     hazmat = only_hazmat(items, sources["hazmat_classification"], "sprid")
-    placed = join_skewed(distinct_if_shuffled(sources["stored_item"], hazmat), hazmat, "item_id")
+    lots = sources["stored_item"]
+    if not all_broadcast(hazmat):
+        lots = narrowed(lots, hazmat.where("item_id IS NOT NULL").select("item_id"))
+    placed = join_skewed(distinct_if_shuffled(lots, hazmat), hazmat, "item_id")
     return placed.select("wh_id", "sprid", "location_id").distinct()
 
 
@@ -138,10 +144,12 @@ def with_bins(stock: DataFrame, locations: DataFrame) -> DataFrame:
 def inventory_by_location(stock: DataFrame, attributes: DataFrame, locations: DataFrame) -> DataFrame:
     """Each stock row, repeated for every group of product attributes and every bin of its item.
 
-    Quantities are copied and never split, so totals must come from the stock report.
+    Quantities are copied and never split, so totals must come from the stock report. Net quantities and values
+    follow from the other columns, and stay out of the shuffles.
     """
-    join = join_skewed if all_broadcast(attributes) else join_tiled
-    return join(with_bins(stock, locations), attributes, "SprID").selectExpr(*INVENTORY_BY_LOCATION.columns)
+    join = join_skewed if all_broadcast(attributes) else partial(join_tiled, share_shuffles=True)
+    priced = stock.select(*QUANTITY_ON_HAND.key, *QUANTITIES)
+    return _valued(join(with_bins(priced, locations), attributes, "SprID")).selectExpr(*INVENTORY_BY_LOCATION.columns)
 
 
 def stocked_product_attributes(stock_with_attributes: DataFrame) -> DataFrame:

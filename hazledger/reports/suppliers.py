@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazledger.operators.broadcast import all_broadcast
-from hazledger.operators.joins import join_fan_out, join_skewed, join_tiled
+from hazledger.operators.joins import frequent_keys, join_fan_out, join_skewed, join_tiled, split_off
 from hazledger.reports.classification import supplier_attributes
 from hazledger.reports.tables import CATALOG_COLUMNS, SUPPLIER_DETAILS
 from hazledger.sources.extracts import Sources
 
 CATALOG_SOURCES = ("product", "code_list", "supplier_part", "catalog_supplier")
 SUPPLIER_SOURCES = (*CATALOG_SOURCES, "hazmat_classification")
+# A product with more source rows than this is spread over tasks.
+ROWS_PER_PRODUCT = 2000
 
 
 def _labelled(rows: DataFrame, sources: Sources, list_name: str, code: str, label: str, how: str) -> DataFrame:
@@ -27,14 +31,18 @@ def with_status_reason(products: DataFrame, sources: Sources) -> DataFrame:
     return rows.drop("pracsid", "prdrid", "scan_sell", "discontinued")
 
 
-def catalog_products(sources: Sources) -> DataFrame:
-    """The distinct products per product class, with their labels. Status and class must be known."""
+def _labelled_products(sources: Sources) -> DataFrame:
     rows = sources["product"].withColumnsRenamed({"prsku": "PrSKU", "prbclgid": "PrBclgID"})
     rows = _labelled(rows, sources, "product_status", "prstatus", "prstatusname", "inner")
     rows = _labelled(rows, sources, "country", "prcyid", "cylongname", "left")
     rows = with_status_reason(rows, sources).selectExpr("*", "explode(array_distinct(clids)) AS clid")
     rows = _labelled(rows, sources, "product_class", "clid", "ClInternalRef", "inner")
-    return rows.drop("prstatus", "clids").distinct()
+    return rows.drop("prstatus", "clids")
+
+
+def catalog_products(sources: Sources) -> DataFrame:
+    """The distinct products per product class, with their labels. Status and class must be known."""
+    return _labelled_products(sources).distinct()
 
 
 def live_products(sources: Sources, status: str) -> DataFrame:
@@ -71,9 +79,31 @@ def supplier_details(sources: Sources, status: str) -> DataFrame:
     freely. Inactive offers stay; offers without a declaration do not.
     """
     sources.check(SUPPLIER_SOURCES)
+    if all_broadcast(sources["hazmat_classification"]):
+        return _details_step_by_step(sources, status)
+    names = ("product", "supplier_part", "hazmat_classification")
+    listed, offered, declared = (sources[name].select("prsku") for name in names)
+    frequent = frequent_keys(listed.union(offered).union(declared).groupBy("prsku").count(), ROWS_PER_PRODUCT)
+    parts = zip(*(split_off(sources[name], "prsku", frequent) for name in names))
+    large, small = (sources.replacing(**dict(zip(names, tables))) for tables in parts)
+    return _details_by_product(small, status).union(_details_step_by_step(large, status))
+
+
+def _details_by_product(sources: Sources, status: str) -> DataFrame:
+    """The report for products with few rows: one shuffle of each source serves its grouping and both joins."""
+    declared = supplier_attributes(sources["hazmat_classification"].repartition("prsku"))
+    links = supplier_links(sources.replacing(supplier_part=sources["supplier_part"].repartition("prsku")))
+    products = _labelled_products(sources).where(F.col("prstatusname") == status).repartition("PrSKU").distinct()
+    # As an equation, the supplier would become a join key, and both sides would be shuffled again.
+    offers = links.join(declared, F.expr("PrSKU = SKU AND SupplierID BETWEEN Suppid AND Suppid"))
+    return _with_supplier(products.join(offers, "PrSKU"), sources).selectExpr(*SUPPLIER_DETAILS.columns)
+
+
+def _details_step_by_step(sources: Sources, status: str) -> DataFrame:
+    """The report for products with any number of rows. Each grouping and join is free to spread them."""
     declared = supplier_attributes(sources["hazmat_classification"]).selectExpr(
         "*", "SKU AS PrSKU", "Suppid AS SupplierID"
     )
     offers = _with_supplier(join_skewed(supplier_links(sources), declared, ["PrSKU", "SupplierID"]), sources)
-    join = join_skewed if all_broadcast(declared) else join_tiled
+    join = join_skewed if all_broadcast(declared) else partial(join_tiled, share_shuffles=True)
     return join(live_products(sources, status), offers, "PrSKU").selectExpr(*SUPPLIER_DETAILS.columns)

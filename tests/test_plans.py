@@ -207,3 +207,16 @@ def test_ordinary_goods_go_before_the_first_shuffle_when_only_the_bins_are_many(
     plan = planned(Reports.from_folder(as_if_large, write_extracts(tmp_path, tables), PINNED).shipping)
     below_first_shuffle = plan[: plan.index("/tran_log.parquet")].rpartition("Exchange hashpartitioning")[2]
     assert re.search("BroadcastHashJoin .* LeftSemi", below_first_shuffle)
+
+
+@pytest.mark.parametrize("report", ["inventory", "suppliers"])
+def test_declarations_are_shuffled_once_for_both_counting_and_joining(as_if_large, tmp_path, report):
+    tables = typical_tables(
+        hazmat_classification=[{"clid": 20}, {"clid": 21}],
+        stored_item=[{"location_id": "A"}, {"location_id": "B"}],
+        product=[{"clids": [20, 21]}],
+    )
+    rows = getattr(Reports.from_folder(as_if_large, write_extracts(tmp_path, tables), PINNED), report)
+    as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
+    assert len(re.findall(r"- Exchange hashpartitioning\(sprid#\w+, prsku#", planned(rows))) == 1
+    assert len(rows.collect()) == 4

@@ -4,8 +4,14 @@ from dataclasses import replace
 
 from hazledger.reports.suppliers import supplier_catalog
 from hazledger.settings import PINNED
+from collections import Counter
+from statistics import median_low
+
+from hazledger import Sources
+from hazledger.named import standalone_sql
+from hazledger.reports import suppliers
 from tests.builders import CODES, reports_of
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 def test_catalog_classes_and_declared_classes_combine_freely(spark):
@@ -37,3 +43,14 @@ def test_scan_sell_reason_wins_unless_it_is_null(spark):
     products = [{"prsku": f"P{code}", "pracsid": code, "prdrid": 1} for code in (1, 2, 3)]
     catalog = supplier_catalog(reports_of(spark, product=products, code_list=CODES + reasons).sources)
     assert_rows(catalog.select("PrSKU", "Status_Reason"), [("P1", ""), ("P2", "Recalled"), ("P3", "Recalled")])
+
+
+def test_large_catalog_gives_the_same_rows_for_frequent_and_rare_products(spark, messy_dir, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sources = Sources.from_folder(session, messy_dir)
+    names = ("product", "supplier_part", "hazmat_classification")
+    rows_per_product = Counter(row.prsku for name in names for row in sources[name].collect())
+    monkeypatch.setattr(suppliers, "ROWS_PER_PRODUCT", median_low(rows_per_product.values()))
+    rows = suppliers.supplier_details(sources, "Live Product")
+    assert_matches_sql(rows, standalone_sql("supplier_details"), messy_dir)
