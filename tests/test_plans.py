@@ -220,3 +220,11 @@ def test_declarations_are_shuffled_once_for_both_counting_and_joining(as_if_larg
     as_if_large.conf.set("spark.sql.adaptive.enabled", "false")
     assert len(re.findall(r"- Exchange hashpartitioning\(sprid#\w+, prsku#", planned(rows))) == 1
     assert len(rows.collect()) == 4
+
+
+def test_joins_on_a_text_shuffle_no_hash_and_each_split_a_hot_key(as_if_large):
+    facts = as_if_large.range(90_000, numPartitions=8).selectExpr("id", "string(if(id % 3 = 0, 0, id)) AS key")
+    sizes, ranks = (as_if_large.range(90_000).selectExpr("string(id) AS key", f"id AS {n}") for n in ("size", "rank"))
+    rows = join_skewed(join_skewed(facts, sizes, "key"), ranks, "key", "left")
+    assert sorted(map(len, shuffled_columns(rows))) == [2, 2, 2, 3]
+    assert executed(rows).count("skew=true") == 2
